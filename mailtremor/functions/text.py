@@ -1,9 +1,11 @@
 r"""Expressions that cut text into lines, sentences and words.
 
-In Java patterns `\s`, `\p{Alpha}` and `\p{Punct}` cover ASCII only, unless the flag `U` is on.
+In Java patterns `\s` and `\p{Punct}` cover ASCII only, unless the flag `U` is on.
 Every pattern here runs in time linear in the text, so a machine log of megabytes is no hazard.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from mailtremor.functions.arrays import let
 MIN_TOKEN_LENGTH = 3
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
-# Java matches the named class several times faster than the equivalent [^A-Za-z\s].
-_ALL_BUT_ASCII_LETTERS = r"[^\p{Alpha}\s]+"
-_ALL_BUT_LETTERS = r"[^\p{L}\s]+"
+# Java tests a class whose members are spelled out with one table lookup. Keeping such runs is
+# five times faster than deleting the equivalent [^A-Za-z\s].
+_ASCII_LETTER_RUNS = rf"[{string.ascii_letters} \t\n\x0B\f\r]+"
+_LETTER_RUNS = r"[\p{L}\s]+"
 
 # The lines with which mail programs introduce an earlier message.
 _QUOTE_MARKERS = "-----Original Message-----|-----Forwarded Message-----"
@@ -33,7 +36,8 @@ def normalize_text(text: Column | str, *, unicode: bool = False) -> Column:
 
     Only ASCII letters are kept, unless `unicode` is set.
     """
-    return F.lower(F.regexp_replace(text, _ALL_BUT_LETTERS if unicode else _ALL_BUT_ASCII_LETTERS, ""))
+    kept = F.regexp_extract_all(text, F.lit(_LETTER_RUNS if unicode else _ASCII_LETTER_RUNS), 0)
+    return F.lower(F.array_join(kept, ""))
 
 
 def split_words(text: Column | str, min_length: int = 1) -> Column:

@@ -2,38 +2,36 @@
 
 They are the five heuristics of Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for
 Sentiment Analysis of Social Media Text" (ICWSM 2014): capitals, degree words, negation, contrast
-and punctuation. Valences are decimals, so words that cancel sum to exactly zero.
+and punctuation.
 """
 
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailtremor.functions.arrays import let
 
-_ZERO = Decimal(0)
-_ONE = Decimal(1)
-_SUM_TYPE = "decimal(30,12)"
+# A valence has twelve decimals at most. Counted in units of that size it is a whole number, so
+# sums are exact and words that cancel give exactly zero, at a fraction of the cost of decimals.
+_UNITS = 1e12
 
 
 @dataclass(frozen=True)
 class ToneRules:
     """The weights of the scoring rules; the defaults are the published ones."""
 
-    capitals: Decimal = Decimal("0.733")
-    degree: Decimal = Decimal("0.293")
-    weight_by_distance: tuple[Decimal, ...] = (Decimal("1"), Decimal("0.95"), Decimal("0.9"))
-    negation: Decimal = Decimal("-0.74")
-    contrast_word: str = "but"
-    before_contrast: Decimal = Decimal("0.5")
-    after_contrast: Decimal = Decimal("1.5")
-    exclamation: Decimal = Decimal("0.292")
+    capitals: float = 0.733
+    degree: float = 0.293
+    weight_by_distance: tuple[float, ...] = (1.0, 0.95, 0.9)
+    negation: float = -0.74
+    before_contrast: float = 0.5
+    after_contrast: float = 1.5
+    exclamation: float = 0.292
     max_exclamations: int = 4
-    question: Decimal = Decimal("0.18")
+    question: float = 0.18
     max_questions: int = 3
-    many_questions: Decimal = Decimal("0.96")
+    many_questions: float = 0.96
     normalizer: float = 15.0
 
 
@@ -41,71 +39,67 @@ DEFAULT_RULES = ToneRules()
 
 
 def word_valences(words: Column, entries: Column, rules: ToneRules = DEFAULT_RULES) -> Column:
-    """The valence of each word of a sentence in its context; null for words outside the lexicon.
+    """A struct of `word_no` and `valence` in context for each lexicon word of a sentence.
 
     Args:
         words: The sentence's words in their own case.
-        entries: For each word, a struct of its lexicon `valence` and its modifier `kind`
-            ('up', 'down' or 'negate'), or null if it has neither.
+        entries: For each word, null or a struct of its lexicon `valence`, its `degree` (1 if it
+            strengthens the next words, -1 if it weakens them), whether it `negates` them and
+            whether it `contrasts` the parts of the sentence.
         rules: The weights to apply.
     """
     context = F.struct(
         words.alias("words"),
         entries.alias("entries"),
-        F.forall(words, _in_capitals).alias("all_capitals"),
-        (F.array_position(F.transform(words, lambda word: F.lower(word)), rules.contrast_word) - 1).alias(
-            "contrast_at"
-        ),
-    )
-    return let(
-        context,
-        lambda sentence: F.transform(
-            sentence["entries"],
-            lambda entry, place: F.when(
-                entry["valence"].isNotNull(), _in_context(entry["valence"], place, sentence, rules)
-            ),
-        ),
+        (~F.forall(words, _in_capitals)).alias("mixed_case"),
+        (F.array_position(entries["contrasts"], True) - 1).cast("int").alias("contrast_at"),
     )
 
+    def valences(sentence: Column) -> Column:
+        places = F.transform(sentence["entries"], lambda entry, place: F.when(entry["valence"].isNotNull(), place))
+        return F.transform(
+            F.array_compact(places),
+            lambda place: F.struct(place.alias("word_no"), _in_context(place, sentence, rules).alias("valence")),
+        )
+
+    return let(context, valences)
+
 
 def sentence_score(valences: Column, sentence: Column, rules: ToneRules = DEFAULT_RULES) -> Column:
-    """A score from -1 to 1, to four decimals, from a sentence's valences and its punctuation."""
-    total = F.aggregate(
-        F.array_compact(valences),
-        F.lit(_ZERO).cast(_SUM_TYPE),
-        lambda so_far, valence: (so_far + valence).cast(_SUM_TYPE),
-    )
-    emphasis = _punctuation_emphasis(sentence, rules)
-    emphasised = let(total, lambda s: F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).cast("double"))
-    return let(
-        emphasised, lambda s: F.coalesce(F.round(s / F.sqrt(s * s + rules.normalizer), 4), F.lit(0.0))
-    )
+    """A score from -1 to 1, to four decimals, from a sentence's `word_valences` and its punctuation."""
+
+    def score(units: Column) -> Column:
+        emphasised = units / _UNITS + F.signum(units) * _punctuation_emphasis(sentence, rules)
+        squashed = let(emphasised, lambda total: total / F.sqrt(total * total + rules.normalizer))
+        return F.when(units == 0, 0.0).otherwise(F.round(squashed, 4))
+
+    return F.aggregate(valences, F.lit(0.0), lambda units, word: units + F.rint(word["valence"] * _UNITS), score)
 
 
 def _in_capitals(word: Column) -> Column:
-    return (word == F.upper(word)) & (word != F.lower(word))
+    return (word != F.lower(word)) & (word == F.upper(word))
 
 
-def _in_context(valence: Column, place: Column, sentence: Column, rules: ToneRules) -> Column:
-    words, entries, contrast_at = sentence["words"], sentence["entries"], sentence["contrast_at"]
-    mixed_case = ~sentence["all_capitals"]
+def _in_context(place: Column, sentence: Column, rules: ToneRules) -> Column:
+    words, entries = sentence["words"], sentence["entries"]
+    mixed_case, contrast_at = sentence["mixed_case"], sentence["contrast_at"]
 
     def stress(at: Column) -> Column:
-        return F.when(mixed_case & _in_capitals(F.get(words, at)), rules.capitals).otherwise(_ZERO)
+        return F.when(mixed_case & _in_capitals(F.get(words, at)), rules.capitals).otherwise(0.0)
 
     boost = stress(place)
     factor = (
-        F.when((contrast_at < 0) | (place == contrast_at), _ONE)
+        F.when((contrast_at < 0) | (place == contrast_at), 1.0)
         .when(place < contrast_at, rules.before_contrast)
         .otherwise(rules.after_contrast)
     )
     for distance, weight in enumerate(rules.weight_by_distance, start=1):
         earlier = place - distance
-        kind = F.get(entries, earlier)["kind"]
-        step = (stress(earlier) + rules.degree) * weight
-        boost += F.when(kind == "up", step).when(kind == "down", -step).otherwise(_ZERO)
-        factor *= F.when(kind == "negate", rules.negation).otherwise(_ONE)
-    return (valence + F.signum(valence).cast("decimal(1,0)") * boost) * factor
+        modifier = F.get(entries, earlier)
+        boost += F.coalesce(modifier["degree"] * (stress(earlier) + rules.degree) * weight, F.lit(0.0))
+        factor *= F.when(modifier["negates"], rules.negation).otherwise(1.0)
+    valence = F.get(entries, place)["valence"]
+    return F.rint((valence + F.signum(valence) * boost) * factor * _UNITS).cast("long") / _UNITS
 
 
 def _punctuation_emphasis(sentence: Column, rules: ToneRules) -> Column:
@@ -113,7 +107,7 @@ def _punctuation_emphasis(sentence: Column, rules: ToneRules) -> Column:
         F.octet_length(sentence) - F.octet_length(F.replace(sentence, F.lit(mark))) for mark in "!?"
     )
     doubt = (
-        F.when(questions < 2, _ZERO)
+        F.when(questions < 2, 0.0)
         .when(questions <= rules.max_questions, questions * rules.question)
         .otherwise(rules.many_questions)
     )

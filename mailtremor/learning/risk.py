@@ -4,7 +4,6 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,7 +77,7 @@ def risk_by_month(
         if len(labels) < 2:
             return held_out.select(*months.columns, F.lit(float(any(labels))).alias("risk"))
         model = LogisticRegression(regParam=0.05, tol=1e-4).fit(examples.where(F.col("fold") != fold))
-        risk = vector_to_array(F.col("probability"))[1]
-        return model.transform(held_out).select(*months.columns, risk.alias("risk"))
+        weighted = (F.col(name) * float(weight) for name, weight in zip(SIGNALS, model.coefficients.toArray()))
+        return held_out.select(*months.columns, (1 / (1 + F.exp(-sum(weighted) - model.intercept))).alias("risk"))
 
     return reduce(DataFrame.union, map(score, range(folds))).drop("fold")

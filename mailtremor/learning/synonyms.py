@@ -42,7 +42,7 @@ def similar_tokens(
         widest=F.max("contexts"),
         smoothed=F.sum(F.pow("uses", _CONTEXT_SMOOTHING)),
     )
-    common = HotKeys.among(totals.select("token", "contexts"), measured["widest"] or 0, rows_per_task)
+    common = HotKeys.among(totals.select("token", "contexts"), measured["widest"], rows_per_task)
     chance = F.pow("uses", _CONTEXT_SMOOTHING) / measured["smoothed"] / 2
     contexts = totals.select(F.col("token").alias("context"), chance.alias("chance"))
     with_totals = common.join(seen, totals, "token", spread_by="context")

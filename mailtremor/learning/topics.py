@@ -12,6 +12,8 @@ from mailtremor.operators.cleaning import with_tokens
 from mailtremor.sources.scratch import materialize_and_measure
 from mailtremor.sources.tables import empty_table
 
+_PASSES = 2
+_SMALLEST_BATCH = 256
 _COLUMNS = "month string, topic int, top_words string, messages bigint, share double, change double"
 
 
@@ -21,14 +23,15 @@ def monthly_topic_shares(
     *,
     topics: int = 10,
     vocabulary_size: int = 5_000,
-    passes: int = 10,
+    updates: int = 20,
     label_words: int = 8,
 ) -> DataFrame:
     """Per `month` and `topic`: the topic's mean `share` of the month's `messages`, and its `change`.
 
     A message counts each token once, so that machine logs do not get topics to themselves. The model
-    describes the `vocabulary_size` most widely used tokens, which fixes its size, and every pass of
-    the training reads all messages. `top_words` names a topic by its likeliest tokens.
+    describes the `vocabulary_size` most widely used tokens, which fixes its size. It is trained online,
+    in `updates` mini-batches that add up to two passes over the mail, and then applied to every
+    message. `top_words` names a topic by its likeliest tokens.
     """
     spark = mail.sparkSession
     different = F.filter(F.array(F.array_distinct("tokens")), lambda tokens: F.size(tokens) > 0)
@@ -40,7 +43,8 @@ def monthly_topic_shares(
 
     encoding = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size).fit(messages)
     vectors = encoding.transform(messages)
-    model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(vectors)
+    batch_share = min(1.0, max(_PASSES / updates, _SMALLEST_BATCH / measured["count"]))
+    model = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=0).fit(vectors)
     vocabulary = encoding.vocabulary
     described = model.describeTopics(label_words).orderBy("topic").collect()
     labels = pa.table(

@@ -1,103 +1,119 @@
-"""Betweenness, estimated from the shortest paths of a sample of people."""
+"""Betweenness, estimated from the shortest paths between random pairs of people.
+
+Each pair is searched from both ends, always advancing the end with fewer links to follow, until
+the two searches meet (Borassi and Natale, "KADABRA is an ADaptive Algorithm for Betweenness via
+Random Approximation", ESA 2016). In a mail network that touches a tiny part of the graph, and a
+hub is usually where the searches meet rather than a node whose links they have to follow.
+"""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtremor.network.components import component_labels
 from mailtremor.network.graph import Graph
-from mailtremor.operators.joins import broadcast_if_small
+from mailtremor.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from mailtremor.sources.scratch import materialize, materialize_and_measure
 
-_STANDARD_ERRORS = 4
+# With this many pairs, 0.01 plus a tenth of the true value is six standard errors at the least.
+SAMPLED_PAIRS = 8_192
+
+_VISIT = ["pair", "side", "node"]
 
 
-def estimate_betweenness(
-    graph: Graph, absolute_error: float = 0.01, relative_error: float = 0.1, pivots_per_batch: int = 768
-) -> DataFrame:
-    """Each person's `betweenness`, scaled to lie between 0 and 1.
+def estimate_betweenness(graph: Graph, pairs: int = SAMPLED_PAIRS) -> DataFrame:
+    """Each person's `betweenness`: their mean share of the shortest paths between two other people.
 
-    The share of the shortest paths from a random pivot that pass through a person is an unbiased
-    estimate (Brandes and Pich, "Centrality estimation in large networks", 2007). Batches of pivots
-    are added until four standard errors of every estimate fit into the allowed error, which is
-    `absolute_error` plus `relative_error` of the value. The number of pivots that this takes does
-    not grow with the network. If the pivots run out first, the result is exact.
+    The estimate is unbiased, and exactly 0 for someone who lies on no shortest path. Its standard
+    error depends on the number of `pairs` but not on the size of the network.
     """
-    pairs = max((graph.size - 1) * (graph.size - 2), 1)
-    candidates, measured = materialize_and_measure(
-        _in_sizeable_components(graph, pairs * absolute_error / 10), population=F.count("*")
+    if graph.size < 3:
+        return graph.nodes.select("person", F.lit(0.0).alias("betweenness"))
+    shares = _path_shares(graph, _search_until_met(graph, _sample_ends(graph, pairs)))
+    # A random pair leaves a given person out with probability (size - 2) / size.
+    estimate = F.least(F.sum("share") * (graph.size / (graph.size - 2) / pairs), F.lit(1.0))
+    return graph.name(shares.groupBy("node").agg(estimate.alias("betweenness"))).fillna({"betweenness": 0.0})
+
+
+def _sample_ends(graph: Graph, pairs: int) -> DataFrame:
+    """The `node` at each `side` of each random `pair`. Pairs that no path joins need no search."""
+    # Nodes are hashes of names, so the smallest ones are a random sample and a run can be repeated.
+    size = min(graph.size, BROADCAST_ROWS)
+    sample = component_labels(graph).orderBy("node").limit(size)
+    pool = broadcast_if_small(sample.withColumn("place", F.row_number().over(Window.orderBy("node")) - 1))
+    draws = pool.sparkSession.range(pairs).selectExpr(
+        "id AS pair", f"id % {size} AS near", f"(id + 1 + pmod(xxhash64(id), {size - 1})) % {size} AS far"
+    )
+    return (
+        draws.join(pool.selectExpr("place AS near", "node AS start", "label"), "near")
+        .join(pool.selectExpr("place AS far", "node AS goal", "label"), ["far", "label"])
+        .selectExpr("pair", "stack(2, true, start, false, goal) AS (side, node)")
     )
-    population = measured["population"]
-    sums = graph.nodes.selectExpr("node", "0D AS total", "0D AS squares")
-    sampled, uncertain = 0, True
-    while uncertain and sampled < population:
-        # Nodes are hashes of names, so their order is as good as random.
-        pivots, batch = materialize_and_measure(
-            candidates.orderBy("node").limit(pivots_per_batch), size=F.count("*"), last=F.max("node")
-        )
-        candidates = candidates.where(F.col("node") > batch["last"])
-        sampled += batch["size"]
-
-        share = F.col("dependency") * (population / pairs)
-        observed = _dependencies(graph, pivots).select("node", share, share * share)
-        mean = F.col("total") / sampled
-        variance = (F.col("squares") / sampled - mean * mean) * (1 / sampled - 1 / population)
-        allowed = mean * relative_error + absolute_error
-        sums, measured = materialize_and_measure(
-            sums.union(observed).groupBy("node").agg(*(F.sum(name).alias(name) for name in ("total", "squares"))),
-            uncertain=F.count_if(variance * _STANDARD_ERRORS**2 > allowed * allowed),
-        )
-        uncertain = measured["uncertain"] > 0
-    return graph.name(sums.select("node", (F.col("total") / max(sampled, 1)).alias("betweenness")))
 
 
-def _in_sizeable_components(graph: Graph, negligible_pairs: float) -> DataFrame:
-    """The nodes of the components that hold enough pairs to give anyone a noticeable betweenness.
+def _search_until_met(graph: Graph, ends: DataFrame) -> DataFrame:
+    """Every node that a side has reached, with its `depth` and its number of shortest `paths`.
 
-    Searching the others would change no estimate by more than a tenth of the absolute error, yet a
-    single chain among them would add one pass over all links for each of its people.
+    The nodes of a side's last layer are `leading`; those that lead on both sides are where they met.
     """
-    labels = materialize(component_labels(graph))
-    members = F.col("count").cast("double")
-    sizeable = labels.groupBy("label").count().where((members - 1) * (members - 2) > negligible_pairs)
-    return labels.join(broadcast_if_small(sizeable), "label", "left_semi").select("node")
-
-
-def _dependencies(graph: Graph, pivots: DataFrame) -> DataFrame:
-    """Per pivot and `node`: its `dependency`, the summed share of the pivot's shortest paths through it."""
-    layers = _count_paths(graph, pivots)
-    scored = [layers.pop().selectExpr("*", "0D AS dependency")]
-    for layer in reversed(layers[1:]):
-        returned = graph.send(_fan_out(scored[-1])).selectExpr(
-            "pivot", "neighbour AS node", "(1 + dependency) / paths AS credit"
+    columns = [*_VISIT, "depth", "paths", "leading"]
+    visits = ends.selectExpr("*", "0 AS depth", "1D AS paths", "true AS leading")
+    finished = []
+    while True:
+        turns = broadcast_if_small(
+            visits.where("leading")
+            .join(graph.nodes, "node")
+            .groupBy("pair", "node")
+            .agg(F.expr("count(*) = 2 AS met"), F.expr("sum(IF(side, degree, -degree)) AS excess"))
+            .groupBy("pair")
+            .agg(F.expr("bool_or(met) AS met"), F.expr("sum(excess) < 0 AS turn"))
         )
-        gathered = (
-            layer.unionByName(returned, allowMissingColumns=True)
-            .groupBy("pivot", "node")
-            .agg(F.expr("max(paths) AS paths"), F.expr("max(paths) * coalesce(sum(credit), 0) AS dependency"))
+        judged = visits.join(turns, "pair")
+        finished.append(judged.where("met").select(columns))
+        if turns.where("NOT met").isEmpty():
+            return materialize(reduce(DataFrame.union, finished))
+
+        known = judged.where("NOT met").selectExpr(*columns[:-1], "leading AND side <> turn AS leading", "0D AS offer")
+        offers = graph.send(judged.where("NOT met AND leading AND side = turn")).selectExpr(
+            "pair", "side", "neighbour", "depth + 1", "double(NULL)", "true", "paths"
         )
-        scored.append(materialize(gathered.where("paths IS NOT NULL")))
-    return reduce(DataFrame.unionByName, scored)
-
-
-def _count_paths(graph: Graph, pivots: DataFrame) -> list[DataFrame]:
-    """For each distance, the nodes that far from each `pivot` and their number of shortest `paths`."""
-    layers = [pivots.selectExpr("node AS pivot", "node", "1D AS paths")]
-    while True:
-        offered = graph.send(_fan_out(layers[-1])).selectExpr("pivot", "neighbour AS node", "paths", "true AS new")
-        # In an undirected graph a neighbour is at most one layer nearer.
-        known = (layer.selectExpr("pivot", "node", "paths", "false") for layer in layers[-2:])
-        gathered = (
-            reduce(DataFrame.union, known, offered)
-            .groupBy("pivot", "node")
-            .agg(F.expr("sum(paths) AS paths"), F.expr("bool_and(new) AS new"))
+        visits = materialize(
+            known.union(offers)
+            .groupBy(_VISIT)
+            .agg(
+                F.expr("min(depth) AS depth"),
+                F.expr("coalesce(max(paths), sum(offer)) AS paths"),
+                F.expr("bool_and(leading) AS leading"),
+            )
         )
-        layer, measured = materialize_and_measure(gathered.where("new").drop("new"), size=F.count("*"))
-        if not measured["size"]:
-            return layers
-        layers.append(layer)
 
 
-def _fan_out(layer: DataFrame) -> DataFrame:
-    return layer
+def _path_shares(graph: Graph, visits: DataFrame) -> DataFrame:
+    """One row per pair and `node` between its ends, with its `share` of the pair's shortest paths."""
+    near, far = (visits.where(f"leading AND side = {side}").alias(name) for side, name in ((True, "n"), (False, "f")))
+    meetings = materialize(
+        near.join(far, ["pair", "node"]).selectExpr(
+            "pair", "node", "n.paths * f.paths AS paths", "n.depth > 0 AND f.depth > 0 AS inner_node"
+        )
+    )
+    totals = broadcast_if_small(meetings.groupBy("pair").agg(F.sum("paths").alias("all_paths")))
+    meetings = meetings.join(totals, "pair").withColumn("share", F.expr("paths / all_paths"))
+    # Steps are found forwards, along links that the search has already afforded to follow.
+    steps, measured = materialize_and_measure(
+        graph.send(visits.where("NOT leading AND depth > 0"))
+        .selectExpr("pair", "side", "neighbour AS node", "depth + 1 AS depth", "node AS previous", "paths AS brought")
+        .join(visits, [*_VISIT, "depth"])
+        .selectExpr(*_VISIT, "depth", "previous", "brought / paths AS fraction"),
+        deepest=F.max("depth"),
+    )
+    shares = [meetings.where("inner_node")]
+    flow = meetings.withColumn("side", F.explode(F.lit([True, False])))
+    for _ in range(1, measured["deepest"] or 0):
+        flow = materialize(
+            flow.join(steps, _VISIT)
+            .groupBy("pair", "side", F.col("previous").alias("node"))
+            .agg(F.expr("sum(share * fraction) AS share"))
+        )
+        shares.append(flow)
+    return reduce(DataFrame.union, (part.select("node", "share") for part in shares))

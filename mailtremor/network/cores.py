@@ -8,6 +8,17 @@ from mailtremor.sources.scratch import materialize, materialize_and_measure
 
 _STEPS_PER_STRETCH = 5
 
+# Going down the values that a node hears, the largest h such that h of them are at least h.
+_H_INDEX = """
+aggregate(
+    sort_array(collect_list(struct(core, count)), false),
+    struct(0L AS heard, 0L AS h),
+    (so_far, value) -> struct(
+        so_far.heard + value.count AS heard,
+        greatest(so_far.h, least(value.core, so_far.heard + value.count)) AS h),
+    so_far -> so_far.h)
+"""
+
 
 def core_levels(graph: Graph) -> DataFrame:
     """Each person's `core`: the largest k of a group in which they and all others have k contacts.
@@ -24,7 +35,7 @@ def core_levels(graph: Graph) -> DataFrame:
         settled = state.where(F.col("core") > settled_above)
         lowered = state
         for _ in range(_STEPS_PER_STRETCH):
-            lowered = _h_index(graph.send(lowered, links)).union(settled)
+            lowered = _h_index(graph.send(lowered, links), graph.hubs.any).union(settled)
         stretch, measured = materialize_and_measure(
             lowered.join(state.selectExpr("node", "core AS before"), "node"),
             highest_fall=F.expr("max(IF(core < before, before, NULL))"),
@@ -38,13 +49,7 @@ def core_levels(graph: Graph) -> DataFrame:
             links = materialize(unsettled.selectExpr("neighbour AS node", "node AS neighbour"))
 
 
-def _h_index(heard: DataFrame) -> DataFrame:
-    # Counting equal values first leaves even a hub with one row per different value.
-    at_least = "sum(count) OVER (PARTITION BY neighbour ORDER BY core DESC)"
-    return (
-        heard.groupBy("neighbour", "core")
-        .count()
-        .selectExpr("neighbour AS node", f"least(core, {at_least}) AS core")
-        .groupBy("node")
-        .agg(F.expr("max(core) AS core"))
-    )
+def _h_index(heard: DataFrame, with_hubs: bool) -> DataFrame:
+    # Other nodes' values fit one task. Counting equal values first makes those of a hub fit too.
+    values = heard.groupBy("neighbour", "core").count() if with_hubs else heard.selectExpr("*", "1L AS count")
+    return values.groupBy(F.expr("neighbour AS node")).agg(F.expr(f"{_H_INDEX} AS core"))

@@ -47,10 +47,24 @@ class Graph:
                 "received",
                 "person",
             )
-            graph, collisions = cls._build(links, links_per_task, name=F.col("person"))
-            if not collisions:
+            name = F.expr("IF(min(person) = max(person), min(person), NULL) AS person")
+            graph = cls.of_links(links, links_per_task, name)
+            if graph.nodes.where("person IS NULL").isEmpty():
                 return graph
 
+    @classmethod
+    def of_links(cls, links: DataFrame, links_per_task: int, *attributes: Column) -> "Graph":
+        """Store `links` and derive the nodes, with `attributes` as further aggregates of their links."""
+        links = materialize(links)
+        nodes, measured = materialize_and_measure(
+            links.groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"), *attributes),
+            size=F.expr("count(*)"),
+            volume=F.expr("coalesce(sum(strength), 0)"),
+            largest=F.expr("max(degree)"),
+        )
+        hubs = HotKeys.among(nodes.select("node", "degree"), measured["largest"], links_per_task)
+        return cls(links, nodes, measured["size"], measured["volume"], hubs, links_per_task)
+
     def send(self, values: DataFrame, links: DataFrame | None = None) -> DataFrame:
         """Join the `values` of each `node` to its links, or to its rows in `links`, splitting hubs."""
         links = self.links.select("node", "neighbour", "weight") if links is None else links
@@ -68,7 +82,7 @@ class Graph:
                 .groupBy(F.col("neighbour").alias("node"), F.col("label").alias("neighbour"))
                 .agg(F.sum("weight").alias("weight"))
             )
-        return self._build(links if keep_loops else links.where("node <> neighbour"), self.links_per_task)[0]
+        return self.of_links(links if keep_loops else links.where("node <> neighbour"), self.links_per_task)
 
     def name(self, values: DataFrame) -> DataFrame:
         """Replace `node` by `person`. People without a row in `values` get nulls."""
@@ -81,29 +95,9 @@ class Graph:
             named.groupBy("label").agg(F.min("person").alias(group), F.count("*").alias("members")),
             largest=F.max("members"),
         )
-        large = HotKeys.among(groups.select("label", "members"), measured["largest"] or 0, self.links_per_task)
+        large = HotKeys.among(groups.select("label", "members"), measured["largest"], self.links_per_task)
         return large.join(named, groups, "label", spread_by="person").drop("label")
 
-    @classmethod
-    def _build(cls, links: DataFrame, links_per_task: int, name: Column | None = None) -> tuple["Graph", int]:
-        links = materialize(links)
-        name = F.lit(0) if name is None else name
-        nodes, measured = materialize_and_measure(
-            links.groupBy("node").agg(
-                F.count("*").alias("degree"),
-                F.sum("weight").alias("strength"),
-                F.min(name).alias("person"),
-                (F.min(name) != F.max(name)).alias("ambiguous"),
-            ),
-            size=F.count("*"),
-            volume=F.zeroifnull(F.sum("strength")),
-            largest=F.zeroifnull(F.max("degree")),
-            collisions=F.count_if("ambiguous"),
-        )
-        hubs = HotKeys.among(nodes.select("node", "degree"), measured["largest"], links_per_task)
-        graph = cls(links, nodes, measured["size"], measured["volume"], hubs, links_per_task)
-        return graph, measured["collisions"]
-
 
 def compose_labels(levels: list[DataFrame]) -> DataFrame:
     """Each original `node` with its last `label`, given the labels of successive contractions."""

@@ -57,7 +57,7 @@ def cascades(mail: DataFrame, keywords: DataFrame, rows_per_task: int = ROWS_PER
         roles.groupBy("node").agg(F.min("date_time").alias("first_sent"), F.count("*").alias("messages")),
         busiest=F.max("messages"),
     )
-    busy = HotKeys.among(people.select("node", "messages"), measured["busiest"] or 0, rows_per_task)
+    busy = HotKeys.among(people.select("node", "messages"), measured["busiest"], rows_per_task)
     users = people.dropna(subset="first_sent").select("node", "first_sent")
     received = uses.select(recipient.alias("node"), F.struct("date_time", "sender").alias("message"))
     parents = (

@@ -31,14 +31,18 @@ class HotKeys:
     slices: DataFrame | None
 
     @classmethod
-    def among(cls, sizes: DataFrame, largest: int, rows_per_task: int = ROWS_PER_TASK) -> "HotKeys":
+    def among(cls, sizes: DataFrame, largest: int | None, rows_per_task: int = ROWS_PER_TASK) -> "HotKeys":
         """Pick the hot keys from two columns, a key and its row count, whose maximum is `largest`."""
-        if largest <= rows_per_task:
+        if largest is None or largest <= rows_per_task:
             return cls(None)
         hot = sizes.toDF("key", "size").where(F.col("size") > rows_per_task)
         slices = F.ceil(F.col("size") / rows_per_task).alias("slices")
         return cls(broadcast_if_small(hot.select("key", slices)))
 
+    @property
+    def any(self) -> bool:
+        return self.slices is not None
+
     def join(
         self, many: DataFrame, few: DataFrame, key: str, *, spread_by: str, how: str = "inner"
     ) -> DataFrame:

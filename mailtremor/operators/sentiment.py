@@ -52,16 +52,10 @@ def explain_scores(
     """One row per lexicon `word` of each sentence, with its `word_no` and its `valence` in context."""
     hits = F.transform(
         word_valences(F.col("words"), F.col("entries"), rules),
-        lambda valence, place: F.when(
-            valence.isNotNull(),
-            F.struct(
-                place.alias("word_no"),
-                F.lower(F.get("words", place)).alias("word"),
-                valence.cast("double").alias("valence"),
-            ),
-        ),
+        lambda hit: hit.withField("word", F.lower(F.get("words", hit["word_no"]))),
     )
-    return _with_entries(sentences, lexicon, keys).select(*keys, F.inline(F.array_compact(hits)))
+    explained = _with_entries(sentences, lexicon, keys).select(*keys, F.inline(hits))
+    return explained.select(*keys, "word_no", "word", "valence")
 
 
 def monthly_tone_by_sender(
@@ -82,7 +76,8 @@ def monthly_tone_by_sender(
 
 def _with_entries(sentences: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
     worded = sentences.withColumn("words", text.sentence_words("sentence"))
-    return map_words(worded, "words", lexicon, lambda _, entry: entry, into="entries", keys=keys)
+    lowered = F.transform("words", lambda word: F.lower(word))
+    return map_words(worded, lowered, lexicon, lambda _, entry: entry, into="entries", keys=keys)
 
 
 def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

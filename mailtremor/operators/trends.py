@@ -17,7 +17,7 @@ from mailtremor.operators.cleaning import drop_listed, with_tokens, word_rows
 from mailtremor.operators.emails import drop_incomplete
 from mailtremor.operators.joins import broadcast_if_small
 from mailtremor.operators.ranking import top_rows
-from mailtremor.settings import KEYWORD_THRESHOLD, NON_KEYWORDS, TRENDS_PER_YEAR
+from mailtremor.settings import DEFAULTS, KEYWORD_THRESHOLD, NON_KEYWORDS, TRENDS_PER_YEAR, Settings
 from mailtremor.sources.scratch import materialize
 
 
@@ -63,6 +63,13 @@ def trending_keywords(
     return trends.where((F.col("acceleration") > threshold) & ~F.col("token").isin(*excluded))
 
 
+def find_keywords(counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The `trending_keywords` of `find_trends`. Small jumps cannot displace large ones, so go unranked."""
+    large = with_acceleration(counts).where(F.col("acceleration") > settings.keyword_threshold)
+    ranked = top_trends(large, settings.trends_per_year)
+    return trending_keywords(ranked, settings.keyword_threshold, settings.non_keywords)
+
+
 def counts_of_years(counts: DataFrame, years: Sequence[int]) -> DataFrame:
     """The rows of the given years, by a filter that reaches the scan of stored counts."""
     return counts.where(reduce(or_, (F.col("month").startswith(f"{year:04}-") for year in years), F.lit(False)))
@@ -113,4 +120,4 @@ def daily_bursts(daily_counts: DataFrame, *, days: int = 28, min_freq: int = 20,
 
 
 def _token_series(reset_each_year: bool) -> WindowSpec:
-    return Window.partitionBy(["year", "token"] if reset_each_year else ["token"]).orderBy("month")
+    return Window.partitionBy(["token", "year"] if reset_each_year else ["token"]).orderBy("month")

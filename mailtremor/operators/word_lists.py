@@ -4,7 +4,8 @@ import json
 import zlib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +15,6 @@ from mailtremor.functions.dates import MONTH_NAMES
 BUILT_IN_STOP_WORDS = ("\n", "the", "[IMAGE]")
 
 INLINE_WORDS = 50_000
-_WORDS_PER_BUCKET = 4
 
 
 def build_stop_list(
@@ -23,19 +23,26 @@ def build_stop_list(
     extras: Sequence[str] = BUILT_IN_STOP_WORDS + MONTH_NAMES,
 ) -> DataFrame:
     """One row per `word` to ignore: stop words as stored, lower-cased first names and `extras`."""
-    fixed = stop_words.sparkSession.tvf.explode(F.lit(list(extras)).cast("array<string>"))
+    fixed = _word_table(stop_words.sparkSession, extras)
     return stop_words.select("word").union(first_names.select(F.lower("word"))).union(fixed).distinct()
 
 
-def build_lexicon(valences: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """One row per `word` that matters for tone, with an `entry` of its `valence` and modifier `kind`.
+def build_lexicon(
+    valences: DataFrame, modifiers: DataFrame, contrast_words: Sequence[str] = ("but",)
+) -> DataFrame:
+    """One row per `word` that matters for tone, with the `entry` that `valence.word_valences` needs.
 
     A word that is listed with several valences keeps the lowest.
     """
-    listed = valences.select("word", "valence").unionByName(
-        modifiers.select("word", "kind"), allowMissingColumns=True
+    contrasts = _word_table(valences.sparkSession, contrast_words).withColumn("kind", F.lit("contrast"))
+    kinds = modifiers.select("word", "kind").union(contrasts)
+    listed = valences.select("word", "valence").unionByName(kinds, allowMissingColumns=True)
+    entry = F.struct(
+        F.expr("double(min(valence)) AS valence"),
+        F.expr("max(CASE kind WHEN 'up' THEN 1D WHEN 'down' THEN -1D END) AS degree"),
+        F.expr("bool_or(kind = 'negate') AS negates"),
+        F.expr("bool_or(kind = 'contrast') AS contrasts"),
     )
-    entry = F.struct(F.min("valence").alias("valence"), F.min("kind").alias("kind"))
     return listed.groupBy("word").agg(entry.alias("entry"))
 
 
@@ -85,11 +92,15 @@ def map_words(
     return rows.join(mapped, list(keys), "left").select(*rows.columns, into)
 
 
+def _word_table(spark: SparkSession, words: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"word": pa.array(words, pa.string())}))
+
+
 def _inline_lookup(listed: list[Row], entry_type: T.DataType) -> Callable[[Column], Column]:
     # Spark searches a map from end to end, so the words are dealt by checksum into many tiny maps.
-    buckets: list[dict] = [{} for _ in range(len(listed) // _WORDS_PER_BUCKET + 1)]
+    buckets: list[dict] = [{} for _ in range(len(listed) + 1)]
     for row in listed:
         buckets[zlib.crc32(row.word.encode()) % len(buckets)][row.word] = row.asDict(recursive=True)["entry"]
     maps_type = T.ArrayType(T.MapType(T.StringType(), entry_type))
-    maps = F.from_json(F.lit(json.dumps(buckets, default=str)), maps_type)
+    maps = F.from_json(F.lit(json.dumps(buckets)), maps_type)
     return lambda word: F.get(maps, (F.crc32(word) % len(buckets)).cast("int"))[word]

@@ -11,7 +11,7 @@ from mailtremor.operators.extraction import parse_emails
 from mailtremor.operators.joins import broadcast_if_small
 from mailtremor.operators.keywords import score_keyword_sentences
 from mailtremor.operators.reports import negative_sentences
-from mailtremor.operators.trends import find_trends, trending_keywords
+from mailtremor.operators.trends import find_keywords, find_trends
 from mailtremor.operators.word_lists import build_lexicon, build_stop_list
 from mailtremor.settings import DEFAULTS, Settings
 from mailtremor.sources.scratch import scratch_folder
@@ -74,8 +74,12 @@ class Corpus:
     @cached_property
     def keywords(self) -> DataFrame:
         """Computed once, since these few rows take a pass over all the mail."""
-        keywords = trending_keywords(self.trends, self.settings.keyword_threshold, self.settings.non_keywords)
-        return broadcast_if_small(keywords)
+        return broadcast_if_small(find_keywords(self.counts, self.settings))
+
+    @cached_property
+    def watch_list(self) -> list[str]:
+        """The keywords of any month, of which there are `trends_per_year` a year at most."""
+        return sorted({row.token for row in self.keywords.collect()})
 
     @cached_property
     def keyword_sentences(self) -> DataFrame:

@@ -49,8 +49,7 @@ def incremental_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend rows that pass the keyword threshold, with the counts that got them there."""
-    corpus = Corpus(spark, data_dir)
-    return trends.trending_keywords(corpus.trends).select(_TREND_COLUMNS)
+    return trends.find_keywords(Corpus(spark, data_dir).counts).select(_TREND_COLUMNS)
 
 
 def keywords_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
