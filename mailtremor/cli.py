@@ -36,6 +36,8 @@ _TOKEN_STREAMS = {
 }
 STREAMS = ("extract", "edges", *_TOKEN_STREAMS, "windows", "report")
 
+_OPTION_KINDS = {tuple: {"nargs": "*"}, bool: {"action": argparse.BooleanOptionalAction}}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -126,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for field in fields(Settings) if with_settings else ():
-            kind = {"nargs": "*"} if isinstance(field.default, tuple) else {"type": field.type}
+            kind = _OPTION_KINDS.get(type(field.default), {"type": field.type})
             added.add_argument(f"--{field.name.replace('_', '-')}", help=f"normally {field.default}", **kind)
         return added
 

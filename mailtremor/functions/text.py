@@ -40,14 +40,17 @@ def normalize_text(text: Column | str, *, unicode: bool = False) -> Column:
     return F.lower(F.array_join(kept, ""))
 
 
-def split_words(text: Column | str, min_length: int = 1) -> Column:
-    """The pieces between ASCII white space that have at least `min_length` characters."""
-    return F.regexp_extract_all(text, F.lit(rf"\S{{{min_length},}}"), 0)
+def mail_words(body: Column | str, *, unicode: bool = False, min_length: int = MIN_TOKEN_LENGTH) -> Column:
+    """A body's normalised words of `min_length` letters or more, in order, stop words still included."""
+    letter = r"\S" if unicode else "[a-z]"
+    return F.regexp_extract_all(normalize_text(body, unicode=unicode), F.lit(f"{letter}{{{min_length},}}"), 0)
 
 
-def mail_words(body: Column | str, *, unicode: bool = False) -> Column:
-    """A body's normalised words of three or more letters, in order, stop words still included."""
-    return split_words(normalize_text(body, unicode=unicode), MIN_TOKEN_LENGTH)
+def split_at_white_space(text: Column | str) -> Column:
+    """The pieces between ASCII white space, empty ones included. It needs no pattern matching."""
+    for character in ASCII_WHITE_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.split(text, " ")
 
 
 def own_text(body: Column | str) -> Column:

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from mailtremor import schemas
 from mailtremor.functions.dates import utc_date
+from mailtremor.functions.text import first_line
 from mailtremor.operators.cleaning import clean_bodies, count_cleaned_tokens
 from mailtremor.operators.emails import bodies_by_month, mail_of_years
 from mailtremor.operators.extraction import parse_emails
@@ -14,36 +16,45 @@ from mailtremor.operators.keywords import score_keyword_sentences
 from mailtremor.operators.reports import negative_sentences
 from mailtremor.operators.trends import find_trends, trending_keywords
 from mailtremor.settings import DEFAULTS, Settings
+from mailtremor.sources.scratch import materialize
 from mailtremor.sources.study_folder import StudyFolder
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class YearsPresent:
-    """The UTC years of the mail `before` and `after` the year filter; None stands for undated mail."""
+class Cleaning:
+    """The UTC years of the mail before and after the year filter, and the cleaned rows if they were kept.
 
-    before: list[int | None]
-    after: list[int]
+    Among `years_before`, None stands for undated mail.
+    """
 
+    years_before: list[int | None]
+    years_after: list[int]
+    rows: DataFrame | None
 
-def extract(folder: StudyFolder, dump: DataFrame) -> None:
+
+def extract(folder: StudyFolder, dump: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Parse a raw dump; store the emails and their month-keyed bodies."""
-    folder.write_emails(parse_emails(dump))
+    folder.write_emails(parse_emails(dump, legacy=settings.legacy))
     folder.write_month_bodies(bodies_by_month(folder.read_emails()))
 
 
 def clean(
-    folder: StudyFolder, emails: DataFrame, stop_list: DataFrame, settings: Settings = DEFAULTS
-) -> YearsPresent:
-    """Store the content words of the study's years, and report which years there were."""
+    folder: StudyFolder, emails: DataFrame, stop_list: DataFrame, settings: Settings = DEFAULTS, *, keep: bool = False
+) -> Cleaning:
+    """Store the content words of the study's years, and report which years there were.
+
+    The store holds only dates and words; `keep` also retains the cleaned rows with file and names.
+    """
     seen = Observation()
     observed = emails.observe(seen, F.collect_set(F.struct(F.year(utc_date("date_time")))).alias("years"))
-    cleaned = clean_bodies(mail_of_years(observed, settings.years), stop_list)
-    after = folder.write_clean_bodies(cleaned, settings.years)
+    cleaned = clean_bodies(mail_of_years(observed, settings.years), stop_list, legacy=settings.legacy)
+    kept = materialize(cleaned.select(schemas.CLEAN_EMAILS.names)) if keep else None
+    after = folder.write_clean_bodies(kept if keep else cleaned, settings.years)
     before = sorted((year for (year,) in seen.get["years"]), key=lambda year: (year is not None, year))
     log.info("Years in the mail: %s. Years kept: %s.", before, after)
-    return YearsPresent(before, after)
+    return Cleaning(before, after, kept)
 
 
 def refresh_year(folder: StudyFolder, emails: DataFrame, stop_list: DataFrame, year: int) -> None:
@@ -61,8 +72,10 @@ def score(folder: StudyFolder, lexicon: DataFrame, settings: Settings = DEFAULTS
     """Score and store the sentences of the stored bodies that mention a keyword of the stored trends."""
     stored = folder.read_trends(settings.years)
     keywords = trending_keywords(stored, settings.keyword_threshold, settings.non_keywords)
-    scored = score_keyword_sentences(folder.read_month_bodies(), keywords, lexicon)
-    folder.write_scored_sentences(scored, settings.years)
+    bodies = folder.read_month_bodies()
+    if settings.legacy:
+        bodies = bodies.withColumn("body", first_line("body"))
+    folder.write_scored_sentences(score_keyword_sentences(bodies, keywords, lexicon), settings.years)
 
 
 def report(folder: StudyFolder, settings: Settings = DEFAULTS) -> None:

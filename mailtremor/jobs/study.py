@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 # The stages in order, each with the settings that it is the first to depend on.
 STAGES = {
-    "extract": (),
+    "extract": ("legacy",),
     "clean": ("first_year", "last_year"),
     "trends": ("trends_per_year",),
     "score": ("keyword_threshold", "non_keywords"),
@@ -123,7 +123,7 @@ def _run_stage(stage: str, folder: StudyFolder, progress: Progress) -> None:
     lists, settings = Tables(folder.spark, progress.word_lists), progress.settings
     match stage:
         case "extract":
-            stages.extract(folder, read_dump(folder.spark, progress.dump))
+            stages.extract(folder, read_dump(folder.spark, progress.dump), settings)
         case "clean":
             stop_list = build_stop_list(lists.read("stop_words"), lists.read("first_names"))
             stages.clean(folder, folder.read_emails(), stop_list, settings)

@@ -1,13 +1,12 @@
 """Learning tone from sentences that readers have rated from -1 to 1."""
 
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.functions.arrays import let
 from mailtremor.functions.text import sentence_words
-from mailtremor.learning.ridge import word_weights
+from mailtremor.learning.ridge import ridge_regression, word_weights
 from mailtremor.sources.scratch import materialize, materialize_and_measure
 
 HELD_OUT_EVERY = 5
@@ -37,13 +36,9 @@ def predict_ratings(rated: DataFrame, *, features: int = 1 << 16, penalty: float
     )
     if ratings["deviation"]:
         vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=features).transform(rows)
-        regression = LinearRegression(
-            labelCol="rating",
-            regParam=penalty * ratings["deviation"] / ratings["count"],
-            standardization=False,
-            solver="l-bfgs",
-            tol=1e-3,
-        )
+        regression = ridge_regression(penalty, ratings["count"], ratings["deviation"])
+        # Predictions settle long before the single weights do.
+        regression.setParams(labelCol="rating", tol=0.01)
         scored = regression.fit(vectors.where(training)).transform(vectors)
     else:
         scored = rows.withColumn("prediction", F.lit(ratings["mean"] or 0.0))

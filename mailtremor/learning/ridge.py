@@ -17,6 +17,21 @@ DENSE_MODEL_WORDS = 1 << 20
 _WEIGHT_ERROR = 0.005
 
 
+def ridge_regression(penalty: float, rows: int, deviation: float) -> LinearRegression:
+    """MLlib's regression, set up to minimise summed squared error plus `penalty` times squared weights.
+
+    MLlib itself averages over the `rows` and scales the labels by their standard `deviation`. The
+    fit stops once its progress is small beside what an error of `_WEIGHT_ERROR` would cost.
+    """
+    return LinearRegression(
+        regParam=penalty * deviation / rows,
+        standardization=False,
+        solver="l-bfgs",
+        tol=penalty * _WEIGHT_ERROR**2 / (rows * deviation**2),
+        maxIter=10_000,
+    )
+
+
 def word_weights(
     examples: DataFrame, *, min_examples: int, penalty: float, dense_limit: int = DENSE_MODEL_WORDS
 ) -> DataFrame:
@@ -41,20 +56,18 @@ def word_weights(
     if not measured["size"] or not labels.deviation:
         return vocabulary.withColumn("weight", F.lit(0.0))
     if measured["size"] <= dense_limit:
-        # MLlib averages the squared error and divides the penalty by the deviation of the labels.
-        weights = _fit_dense(examples, min_examples, measured["size"], penalty * labels.deviation / labels.rows)
+        encoder = CountVectorizer(
+            inputCol="words", outputCol="features", minDF=min_examples, vocabSize=measured["size"]
+        )
+        weights = _fit_dense(examples, encoder, ridge_regression(penalty, labels.rows, labels.deviation))
     else:
         common = HotKeys.among(vocabulary, measured["commonest"])
         weights = _fit_by_joins(examples, materialize(occurrences), vocabulary, common, penalty)
     return vocabulary.join(weights, "word")
 
 
-def _fit_dense(examples: DataFrame, min_examples: int, size: int, regularization: float) -> DataFrame:
-    encoder = CountVectorizer(inputCol="words", outputCol="features", minDF=min_examples, vocabSize=size)
+def _fit_dense(examples: DataFrame, encoder: CountVectorizer, regression: LinearRegression) -> DataFrame:
     encoding = encoder.fit(examples)
-    regression = LinearRegression(
-        regParam=regularization, standardization=False, solver="l-bfgs", tol=1e-12, maxIter=10_000
-    )
     model = regression.fit(encoding.transform(examples))
     weights = pa.table({"word": encoding.vocabulary, "weight": model.coefficients.toArray()})
     return examples.sparkSession.createDataFrame(weights)

@@ -34,7 +34,7 @@ def token_shapes(counts: DataFrame, min_months: int = 6) -> DataFrame:
     )
     return (
         counts.groupBy("token")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "freq"))).alias("series"), F.sum("freq").alias("total"))
+        .agg(F.expr("map_from_entries(collect_list(struct(month, freq))) AS series"), F.sum("freq").alias("total"))
         .where(F.size("series") >= min_months)
         .select("token", shape.alias("shape"))
     )

@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from mailtremor.network.components import component_labels
 from mailtremor.network.graph import Graph
 from mailtremor.operators.joins import BROADCAST_ROWS, broadcast_if_small
-from mailtremor.sources.scratch import materialize, materialize_and_measure
+from mailtremor.sources.scratch import materialize
 
 # With this many pairs, 0.01 plus a tenth of the true value is six standard errors at the least.
 SAMPLED_PAIRS = 8_192
 
-_VISIT = ["pair", "side", "node"]
-
 
 def estimate_betweenness(graph: Graph, pairs: int = SAMPLED_PAIRS) -> DataFrame:
     """Each person's `betweenness`: their mean share of the shortest paths between two other people.
@@ -30,10 +28,10 @@ def estimate_betweenness(graph: Graph, pairs: int = SAMPLED_PAIRS) -> DataFrame:
     """
     if graph.size < 3:
         return graph.nodes.select("person", F.lit(0.0).alias("betweenness"))
-    shares = _path_shares(graph, _search_until_met(graph, _sample_ends(graph, pairs)))
+    passed = _random_shortest_paths(graph, _sample_ends(graph, pairs)).selectExpr("explode(between) AS node")
     # A random pair leaves a given person out with probability (size - 2) / size.
-    estimate = F.least(F.sum("share") * (graph.size / (graph.size - 2) / pairs), F.lit(1.0))
-    return graph.name(shares.groupBy("node").agg(estimate.alias("betweenness"))).fillna({"betweenness": 0.0})
+    estimate = F.least(F.count("*") * (graph.size / (graph.size - 2) / pairs), F.lit(1.0))
+    return graph.name(passed.groupBy("node").agg(estimate.alias("betweenness"))).fillna({"betweenness": 0.0})
 
 
 def _sample_ends(graph: Graph, pairs: int) -> DataFrame:
@@ -52,68 +50,58 @@ def _sample_ends(graph: Graph, pairs: int) -> DataFrame:
     )
 
 
-def _search_until_met(graph: Graph, ends: DataFrame) -> DataFrame:
-    """Every node that a side has reached, with its `depth` and its number of shortest `paths`.
+def _random_shortest_paths(graph: Graph, ends: DataFrame) -> DataFrame:
+    """For each pair, the array of the nodes `between` its ends on one of its shortest paths.
 
-    The nodes of a side's last layer are `leading`; those that lead on both sides are where they met.
+    A visit records how many shortest `paths` lead from a side's end to a node, and one of them,
+    drawn evenly, as `route`. Its `age` is the number of layers that the side has advanced since.
     """
-    columns = [*_VISIT, "depth", "paths", "leading"]
-    visits = ends.selectExpr("*", "0 AS depth", "1D AS paths", "true AS leading")
-    finished = []
+    visits = ends.selectExpr("*", "0 AS age", "1D AS paths", "array(node) AS route")
+    found = []
     while True:
-        turns = broadcast_if_small(
-            visits.where("leading")
-            .join(graph.nodes, "node")
-            .groupBy("pair", "node")
-            .agg(F.expr("count(*) = 2 AS met"), F.expr("sum(IF(side, degree, -degree)) AS excess"))
-            .groupBy("pair")
-            .agg(F.expr("bool_or(met) AS met"), F.expr("sum(excess) < 0 AS turn"))
-        )
-        judged = visits.join(turns, "pair")
-        finished.append(judged.where("met").select(columns))
+        turns = broadcast_if_small(_next_turns(graph, visits.where("age = 0")))
+        found.append(turns.where("met").select("between"))
         if turns.where("NOT met").isEmpty():
-            return materialize(reduce(DataFrame.union, finished))
+            return reduce(DataFrame.union, found)
+        visits = materialize(_advance(graph, visits.join(turns.where("NOT met").select("pair", "turn"), "pair")))
+
 
-        known = judged.where("NOT met").selectExpr(*columns[:-1], "leading AND side <> turn AS leading", "0D AS offer")
-        offers = graph.send(judged.where("NOT met AND leading AND side = turn")).selectExpr(
-            "pair", "side", "neighbour", "depth + 1", "double(NULL)", "true", "paths"
+def _next_turns(graph: Graph, fronts: DataFrame) -> DataFrame:
+    """Per pair: whether its searches have `met` and on what path, or else which side has the `turn`."""
+    # Both routes run from an end to the meeting node. Ends and the second meeting node are left out.
+    joined = "concat(max(IF(side, route, NULL)), max(IF(side, NULL, slice(reverse(route), 2, size(route)))))"
+    return (
+        fronts.join(graph.nodes.select("node", "degree"), "node")
+        .groupBy("pair", "node")
+        .agg(
+            F.expr("sum(IF(side, degree, -degree)) AS excess"),
+            F.expr("IF(count(*) = 2, min(paths) * max(paths), NULL) AS paths"),
+            F.expr(f"{joined} AS route"),
         )
-        visits = materialize(
-            known.union(offers)
-            .groupBy(_VISIT)
-            .agg(
-                F.expr("min(depth) AS depth"),
-                F.expr("coalesce(max(paths), sum(offer)) AS paths"),
-                F.expr("bool_and(leading) AS leading"),
-            )
+        .groupBy("pair")
+        .agg(
+            F.expr("count(paths) > 0 AS met"),
+            F.expr(f"min_by(slice(route, 2, size(route) - 2), {_draw(1)}) AS between"),
+            F.expr("sum(excess) < 0 AS turn"),
         )
+    )
 
 
-def _path_shares(graph: Graph, visits: DataFrame) -> DataFrame:
-    """One row per pair and `node` between its ends, with its `share` of the pair's shortest paths."""
-    near, far = (visits.where(f"leading AND side = {side}").alias(name) for side, name in ((True, "n"), (False, "f")))
-    meetings = materialize(
-        near.join(far, ["pair", "node"]).selectExpr(
-            "pair", "node", "n.paths * f.paths AS paths", "n.depth > 0 AND f.depth > 0 AS inner_node"
-        )
+def _advance(graph: Graph, visits: DataFrame) -> DataFrame:
+    """Move the side that has the turn one layer on."""
+    known = visits.selectExpr("pair", "side", "node", "age + int(side = turn) AS age", "paths", "route")
+    reached = graph.send(visits.where("age = 0 AND side = turn")).selectExpr(
+        "pair", "side", "neighbour", "0", "paths", "array_append(route, neighbour)"
     )
-    totals = broadcast_if_small(meetings.groupBy("pair").agg(F.sum("paths").alias("all_paths")))
-    meetings = meetings.join(totals, "pair").withColumn("share", F.expr("paths / all_paths"))
-    # Steps are found forwards, along links that the search has already afforded to follow.
-    steps, measured = materialize_and_measure(
-        graph.send(visits.where("NOT leading AND depth > 0"))
-        .selectExpr("pair", "side", "neighbour AS node", "depth + 1 AS depth", "node AS previous", "paths AS brought")
-        .join(visits, [*_VISIT, "depth"])
-        .selectExpr(*_VISIT, "depth", "previous", "brought / paths AS fraction"),
-        deepest=F.max("depth"),
+    # A link leads back one layer at most, so older visits can be forgotten.
+    return (
+        known.union(reached)
+        .groupBy("pair", "side", "node")
+        .agg(F.expr("max(age) AS age"), F.expr("sum(paths) AS paths"), F.expr(f"min_by(route, {_draw(0)}) AS route"))
+        .where("age <= 1")
     )
-    shares = [meetings.where("inner_node")]
-    flow = meetings.withColumn("side", F.explode(F.lit([True, False])))
-    for _ in range(1, measured["deepest"] or 0):
-        flow = materialize(
-            flow.join(steps, _VISIT)
-            .groupBy("pair", "side", F.col("previous").alias("node"))
-            .agg(F.expr("sum(share * fraction) AS share"))
-        )
-        shares.append(flow)
-    return reduce(DataFrame.union, (part.select("node", "share") for part in shares))
+
+
+def _draw(seed: int) -> str:
+    """A random number that is smallest for a `route` with a probability proportional to its `paths`."""
+    return f"-ln(0.5 + xxhash64(pair, route, {seed}) / pow(2, 64)) / paths"

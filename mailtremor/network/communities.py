@@ -1,9 +1,12 @@
 """Communities by modularity (Blondel et al., "Fast unfolding of communities in large networks", 2008)."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.network.graph import Graph, compose_labels
+from mailtremor.operators.joins import HotKeys
 from mailtremor.sources.scratch import materialize
 
 # Neighbours that all move at once can swap places for ever, so some sit out each sweep.
@@ -18,21 +21,20 @@ def communities(graph: Graph, sweeps_per_level: int = 4, min_gain: float = 0.05)
     modularity by less than `min_gain`. A level that lowers it is discarded. Nodes only move along
     ties, so no community spans two components. The same mail always gives the same division.
     """
-    levels = [graph.nodes.selectExpr("node", "node AS label")]
-    current, quality = graph, modularity(graph)
-    while graph.size:
+    levels: list[DataFrame] = []
+    current, quality, gain = graph, _modularity(graph), math.inf
+    while graph.size and gain > min_gain:
         labels = _move_nodes(current, sweeps_per_level, seed=len(levels))
         current = current.contract(labels, keep_loops=True)
-        gain = modularity(current) - quality
+        gain = _modularity(current) - quality
         if gain > 0:
             levels.append(labels)
             quality += gain
-        if gain <= min_gain:
-            break
-    return graph.name_groups(compose_labels(levels[1:] or levels), "community")
+    labels = compose_labels(levels) if levels else graph.nodes.selectExpr("node", "node AS label")
+    return graph.name_groups(labels, "community")
 
 
-def modularity(graph: Graph) -> float:
+def _modularity(graph: Graph) -> float:
     """The modularity of the division in which each node of a contracted graph is one community."""
     inside = graph.links.where("node = neighbour").select((F.col("weight") / graph.volume).alias("term"))
     by_chance = graph.nodes.select(-((F.col("strength") / graph.volume) ** 2))
@@ -52,10 +54,12 @@ def _move_nodes(graph: Graph, sweeps: int, seed: int) -> DataFrame:
             .agg(F.expr("sum(weight) AS weight"))
         )
         volumes = state.groupBy("label").agg(F.expr("sum(strength) AS volume"))
+        large = HotKeys.among(volumes, graph.volume, graph.links_per_task)
+        options = large.join(options, volumes, "label", spread_by="node")
         movers = state.selectExpr("node", "label AS home", "strength")
         gain = f"weight - strength / {graph.volume} * (volume - IF(label = home, strength, 0))"
         state = materialize(
-            graph.hubs.join(options.join(volumes, "label"), movers, "node", spread_by="label")
+            graph.hubs.join(options, movers, "node", spread_by="label")
             .groupBy("node", "strength")
             .agg(F.expr(f"max(struct({gain}, label = home, label)).label AS label"))
         )

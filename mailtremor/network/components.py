@@ -23,9 +23,12 @@ def component_labels(graph: Graph) -> DataFrame:
         receiver = F.expr("neighbour AS node")
         smallest = F.expr(f"min_by(label, xxhash64(label, {len(levels)})) AS label")
         labels = graph.nodes.selectExpr("node", "node AS label")
-        for _ in range(_HOPS_PER_LEVEL):
+        hops = min(_HOPS_PER_LEVEL, graph.size - 1)
+        for _ in range(hops):
             labels = graph.send(labels, with_loops).groupBy(receiver).agg(smallest)
         levels.append(materialize(labels))
+        if hops == graph.size - 1:
+            break
         graph = graph.contract(levels[-1], keep_loops=False)
     return compose_labels(levels)
 

@@ -91,11 +91,8 @@ class Graph:
     def name_groups(self, labels: DataFrame, group: str) -> DataFrame:
         """Each `person` with the smallest name that shares their `label`, as `group`, and its `members`."""
         named = self.name(labels)
-        groups, measured = materialize_and_measure(
-            named.groupBy("label").agg(F.min("person").alias(group), F.count("*").alias("members")),
-            largest=F.max("members"),
-        )
-        large = HotKeys.among(groups.select("label", "members"), measured["largest"], self.links_per_task)
+        groups = named.groupBy("label").agg(F.min("person").alias(group), F.count("*").alias("members"))
+        large = HotKeys.among(labels.groupBy("label").count(), self.size, self.links_per_task)
         return large.join(named, groups, "label", spread_by="person").drop("label")
 
 

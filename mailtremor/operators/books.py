@@ -9,7 +9,7 @@ from mailtremor.functions.text import prose_words
 from mailtremor.operators.joins import broadcast_if_small
 from mailtremor.operators.word_lists import accepted_spellings
 
-_PAGES_PER_BLOCK = 1024
+_PAGES_PER_BLOCK = 256
 
 
 def pages_in_ranges(pages: DataFrame, ranges: DataFrame) -> DataFrame:

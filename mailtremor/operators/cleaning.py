@@ -15,26 +15,26 @@ from mailtremor.operators.joins import broadcast_if_small
 from mailtremor.operators.word_lists import map_words
 
 
-def with_tokens(mail: DataFrame, stop_list: DataFrame) -> DataFrame:
+def with_tokens(mail: DataFrame, stop_list: DataFrame, *, unicode: bool = False) -> DataFrame:
     """Add `tokens`: the array of a body's tokens, in order and with repeats; null for a null body."""
-    return _without_stop_words(mail, text.mail_words("body"), stop_list)
+    return _without_stop_words(mail, text.mail_words("body", unicode=unicode), stop_list)
 
 
-def clean_bodies(mail: DataFrame, stop_list: DataFrame, *, legacy: bool = False) -> DataFrame:
+def clean_bodies(mail: DataFrame, stop_list: DataFrame, *, unicode: bool = False, legacy: bool = False) -> DataFrame:
     """Replace `body` by `cleaned_body`, its tokens joined by spaces; it is empty, never null.
 
     With `legacy`, the body is cut at spaces only and line feeds are removed after the stop test,
     so stop words next to a line break survive, as they did in earlier results.
     """
     if legacy:
-        kept = _without_stop_words(mail, F.split(text.normalize_text("body"), " "), stop_list)
+        kept = _without_stop_words(mail, F.split(text.normalize_text("body", unicode=unicode), " "), stop_list)
         tidy = F.transform(
             "tokens",
             lambda piece: F.btrim(F.replace(piece, F.lit("\n"), F.lit(" ")), F.lit(text.ASCII_WHITE_SPACE)),
         )
         tokens = F.filter(tidy, lambda piece: F.length(piece) >= text.MIN_TOKEN_LENGTH)
     else:
-        kept, tokens = with_tokens(mail, stop_list), F.col("tokens")
+        kept, tokens = with_tokens(mail, stop_list, unicode=unicode), F.col("tokens")
     return kept.withColumn("cleaned_body", F.concat_ws(" ", tokens)).drop("body", "tokens")
 
 
@@ -52,7 +52,7 @@ def drop_listed(rows: DataFrame, word_list: DataFrame) -> DataFrame:
     Call it after aggregating where possible. Spark then moves it before the aggregation if the list
     is small enough to broadcast, and otherwise joins rows among which no token is hot.
     """
-    return rows.join(word_list, F.col("token") == F.col("word"), "left_anti")
+    return rows.join(word_list, F.expr("token = word"), "left_anti")
 
 
 def token_rows(
@@ -67,14 +67,16 @@ def count_tokens(
 ) -> DataFrame:
     """The occurrences (`freq`) of each `token` per group. Works on streams too."""
     counts = word_rows(mail, by, unicode=unicode).groupBy(*by, "token").agg(F.count("*").alias("freq"))
-    return drop_listed(counts, stop_list)
+    # Unlike an anti-join this stays after the aggregation: one lookup per count, not per occurrence.
+    return counts.join(stop_list, F.expr("token = word"), "left").where("word IS NULL").drop("word")
 
 
 def count_cleaned_tokens(cleaned: DataFrame) -> DataFrame:
     """The occurrences (`freq`) of each `token` per `month` in stored `date` and `cleaned_body` rows."""
     return (
         cleaned.withColumn("month", month_key("date"))
-        .select("month", F.explode(text.split_words("cleaned_body")).alias("token"))
+        .select("month", F.explode(text.split_at_white_space("cleaned_body")).alias("token"))
+        .where("token <> ''")
         .groupBy("month", "token")
         .agg(F.count("*").alias("freq"))
     )
@@ -82,7 +84,7 @@ def count_cleaned_tokens(cleaned: DataFrame) -> DataFrame:
 
 def count_stop_hits(mail: DataFrame, stop_list: DataFrame) -> DataFrame:
     """Each `word` of the stop list with the number of words (`hits`), of any length, that equal it."""
-    words = mail.select(F.explode(text.split_words(text.normalize_text("body"))).alias("word"))
+    words = mail.select(F.explode(text.mail_words("body", min_length=1)).alias("word"))
     hits = words.groupBy("word").agg(F.count("*").alias("hits")).join(stop_list, "word", "left_semi")
     return stop_list.join(hits, "word", "left").fillna({"hits": 0})
 

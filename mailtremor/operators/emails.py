@@ -36,9 +36,11 @@ def messages_per_year(emails: DataFrame, years: range = STUDY_YEARS) -> DataFram
     )
 
 
-def drop_incomplete(emails: DataFrame, columns: Sequence[str] = ("sender", "recipient", "body")) -> DataFrame:
-    """Drop rows in which one of `columns` is null or the empty string."""
-    return emails.where(reduce(and_, (F.col(name) != "" for name in columns)))
+def drop_incomplete(
+    emails: DataFrame, columns: Sequence[str] = ("sender", "recipient", "body"), *, keep_empty: bool = False
+) -> DataFrame:
+    """Drop rows in which one of `columns` is null or, unless `keep_empty`, the empty string."""
+    return emails.where(reduce(and_, (F.isnotnull(name) if keep_empty else F.col(name) != "" for name in columns)))
 
 
 def drop_blank_bodies(emails: DataFrame) -> DataFrame:

@@ -32,7 +32,10 @@ class HotKeys:
 
     @classmethod
     def among(cls, sizes: DataFrame, largest: int | None, rows_per_task: int = ROWS_PER_TASK) -> "HotKeys":
-        """Pick the hot keys from two columns, a key and its row count, whose maximum is `largest`."""
+        """Pick the hot keys from two columns, a key and its row count.
+
+        No count exceeds `largest`; if that already fits a task, `sizes` is not even computed.
+        """
         if largest is None or largest <= rows_per_task:
             return cls(None)
         hot = sizes.toDF("key", "size").where(F.col("size") > rows_per_task)

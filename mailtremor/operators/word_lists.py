@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailtremor.functions.dates import MONTH_NAMES
+from mailtremor.sources.scratch import materialize
 
 # Stop entries that every study uses besides its own lists and the month names.
 BUILT_IN_STOP_WORDS = ("\n", "the", "[IMAGE]")
@@ -80,12 +81,14 @@ def map_words(
         entry_of = _inline_lookup(listed, word_list.schema["entry"].dataType)
         return rows.withColumn(into, F.transform(words, lambda word: mapper(word, entry_of(word))))
 
+    # As a plain scan, the list lets adaptive execution split the rows of a very common word.
+    stored_list = materialize(word_list.select("word", "entry"))
     element = F.struct("place", mapper(F.col("word"), F.col("entry")).alias("value"))
     in_order = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), element)))["value"]
     mapped = (
         rows.where(F.isnotnull(words))
         .select(*keys, F.posexplode_outer(words).alias("place", "word"))
-        .join(word_list.select("word", "entry"), "word", "left")
+        .join(stored_list, "word", "left")
         .groupBy(*keys)
         .agg(in_order.alias(into))
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailtremor import schemas
 from mailtremor.jobs import stages
 from mailtremor.jobs.archive import MailArchive
 from mailtremor.jobs.quarantine import quarantine_dump
@@ -10,8 +11,6 @@ from mailtremor.plans.corpus import Corpus
 from mailtremor.sources.scratch import scratch_folder
 from mailtremor.sources.tables import Tables
 
-_CLEAN_COLUMNS = ["file", "date", "year", "sender", "recipient", "cleaned_body"]
-
 
 def extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The From, To, Date and Subject values of each dump message as written, to audit the parsing."""
@@ -56,14 +55,13 @@ def month_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the study's years reduced to its content words, which are also stored by year."""
     corpus = Corpus(spark, data_dir)
-    stages.clean(corpus.folder, corpus.emails, corpus.stop_list)
-    return cleaning.clean_bodies(corpus.mail, corpus.stop_list).select(_CLEAN_COLUMNS)
+    return stages.clean(corpus.folder, corpus.emails, corpus.stop_list, keep=True).rows
 
 
 def clean_emails_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bodies cleaned so that stop words leak at line breaks, to reproduce results obtained that way."""
     corpus = Corpus(spark, data_dir)
-    return cleaning.clean_bodies(corpus.mail, corpus.stop_list, legacy=True).select(_CLEAN_COLUMNS)
+    return cleaning.clean_bodies(corpus.mail, corpus.stop_list, legacy=True).select(schemas.CLEAN_EMAILS.names)
 
 
 def stop_list_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +73,7 @@ def stop_list_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_year_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's cleaned store after its last year has been rebuilt from the dump."""
     corpus = Corpus(spark, data_dir)
-    stages.clean(corpus.folder, corpus.emails, corpus.stop_list)
+    corpus.folder.write_clean_bodies(cleaning.clean_bodies(corpus.mail, corpus.stop_list))
     stages.refresh_year(corpus.folder, corpus.dump_emails, corpus.stop_list, corpus.settings.last_year)
     return corpus.folder.read_clean_bodies()
 

@@ -22,7 +22,8 @@ WITH parts AS (
     FROM parts
 ), headers AS (
     SELECT file, body,
-           [coalesce(ltrim([line FOR line IN lines IF starts_with(line, name)][1][length(name) + 1:], ' ' || chr(9)), '')
+           [coalesce(ltrim([line FOR line IN lines IF starts_with(line, name)][1][length(name) + 1:],
+                           ' ' || chr(9)), '')
             FOR name IN ['From:', 'To:', 'Cc:', 'Bcc:', 'Date:', 'Subject:']] AS found
     FROM lines
 )

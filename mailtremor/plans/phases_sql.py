@@ -31,7 +31,8 @@ grid AS (
     FROM grid JOIN phases USING (phase) LEFT JOIN counts USING (phase, token)
 )
 SELECT token, total::BIGINT AS freq,
-       sum((observed - expected) ** 2 * (1 / expected + if(total = everything, 0, 1 / (size - expected)))) AS chi_square,
+       sum((observed - expected) ** 2
+           * (1 / expected + if(total = everything, 0, 1 / (size - expected)))) AS chi_square,
        (count(*) - 1)::INT AS degrees, coalesce(chi_square > {_CRITICAL_VALUES}[degrees], false) AS significant,
        first(phase ORDER BY observed / size DESC, phase) AS top_phase
 FROM cells GROUP BY token, total

@@ -27,6 +27,7 @@ EMAILS_WITH_SOURCE = _schema(EMAILS, message=STRING)
 
 # Stages of the study. Where a stage is stored by year, the year is in the folder name.
 MONTH_BODIES = _schema(month=STRING, sender=STRING, recipient=STRING, body=STRING, file=STRING)
+CLEAN_EMAILS = _schema(file=STRING, date=DATE, year=INT, sender=STRING, recipient=STRING, cleaned_body=STRING)
 CLEAN_BODIES = _schema(date=DATE, cleaned_body=STRING)
 MONTHLY_COUNTS = _schema(month=STRING, token=STRING, freq=LONG)
 ACCELERATIONS = _schema(MONTHLY_COUNTS, prev_freq=LONG, acceleration=LONG)

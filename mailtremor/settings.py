@@ -26,6 +26,8 @@ class Settings:
         report_year: The year that the negative report and the charts cover.
         min_keywords: A reported sentence mentions at least this many different keywords.
         max_sentiment: A reported sentence scores this or lower.
+        legacy: Reproduce results of the loose header search, the cleaning that lets stop words
+            leak at line breaks, and the scoring of each body's first line only.
     """
 
     first_year: int = STUDY_YEARS[0]
@@ -36,6 +38,7 @@ class Settings:
     report_year: int = REPORT_YEAR
     min_keywords: int = MIN_KEYWORDS
     max_sentiment: float = MAX_SENTIMENT
+    legacy: bool = False
 
     def __post_init__(self) -> None:
         if self.first_year > self.last_year:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from mailtremor import schemas
 from mailtremor.functions.dates import in_years, utc_date, utc_midnight, year_of
@@ -10,7 +11,9 @@ from mailtremor.operators.cleaning import count_tokens, drop_listed, token_rows,
 from mailtremor.operators.emails import mail_of_years, with_calendar
 from mailtremor.operators.trends import counts_of_years, find_trends
 from mailtremor.settings import DEFAULTS, Settings
+from mailtremor.sources import filesystem
 from mailtremor.sources.study_folder import StudyFolder
+from mailtremor.sources.tables import empty_table
 from mailtremor.sources.versioned import KeyedTable, VersionedTable
 from mailtremor.streaming.job import StreamJob, on_changes
 
@@ -85,18 +88,26 @@ class ClosedMonthCounts(TokenJob):
             .agg(F.count("*").alias("freq"))
             .select(schemas.MONTHLY_COUNTS.names)
         )
-        return {
-            "closed_months": counts.writeStream.partitionBy("month").option("path", f"{self.store}/closed_months").format("parquet"),
-            "late_mail": stream.where(late).writeStream.option("path", f"{self.store}/late_mail").format("parquet"),
+        writers = {
+            "closed_months": counts.writeStream.partitionBy("month"),
+            "late_mail": stream.where(late).writeStream,
         }
+        return {name: writer.format("parquet").option("path", self._path(name)) for name, writer in writers.items()}
 
     def result(self) -> DataFrame:
-        stored = self.spark.read.schema(schemas.MONTHLY_COUNTS).parquet(f"{self.store}/closed_months")
-        return stored.select(schemas.MONTHLY_COUNTS.names)
+        return self._read("closed_months", schemas.MONTHLY_COUNTS)
 
     def late_mail(self) -> DataFrame:
         """The messages that arrived after their month had closed."""
-        return self.spark.read.schema(schemas.ARCHIVED_EMAILS).parquet(f"{self.store}/late_mail")
+        return self._read("late_mail", schemas.ARCHIVED_EMAILS)
+
+    def _path(self, name: str) -> str:
+        return f"{self.store}/{name}"
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        if not filesystem.find(self.spark, self._path(name)):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self._path(name)).select(schema.names)
 
 
 class NewTokens(TokenJob):

@@ -14,6 +14,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # On rows this few, the optimising compiler costs more time than it wins back.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, so that any result that depends on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -14,6 +14,7 @@ from tests.builders import arrow_table, email
 
 _ALARM = "The audit error is a TERRIBLE failure!"
 _FLOOD = "audit error one " * 10_050
+_MIXED_TONE = "good bad! GOOD BAD. NOT VERY GOOD 42 . “good” (good) :) never not good????"
 _LONG_WORD = "x" * 5_000
 
 _EMAILS = [
@@ -21,7 +22,7 @@ _EMAILS = [
     email("a/2", "2001-03-01T00:00:00", _FLOOD + "deal " * 10_001, sender="batch"),
     email("a/3", "2001-03-02", f"Hello.\n{_ALARM}  Terror in AUDIT's wake? Not bad!! ", "Lee, Ann", "Diaz, Bo"),
     email("a/3 copy", "2001-03-02", f"Hello.\n{_ALARM}  Terror in AUDIT's wake? Not bad!! ", stored="2001-09-01"),
-    email("a/4", "2001-03-03", f" \r\n {_ALARM} More\rtext", "Diaz, Bo", "Fox, Cy, "),
+    email("a/4", "2001-03-03", f"\u00a0\r\n {_ALARM} More\rtext", "Diaz, Bo", "Fox, Cy, "),
     email("a/5", "2001-03-03", "An auditor_error, audit-related fraud is very bad???", "Éon, Ød", "Fox, Cy, "),
     email("a/6", "2001-03-31T23:59:59.999999", _ALARM, "Fox, Cy, ", "Lee, Ann", stored="2001-04-30T23:59:59"),
     email("a/7", "2001-03-05", _ALARM, None, None, stored="2001-05-01", subject=None),
@@ -32,16 +33,16 @@ _EMAILS = [
     email("b/3", "2001-07-09", "The merger is good, BUT slightly bad but great.", "desk", "Lee, Ann"),
     email("c/1", "1998-12-31T23:59:59", "too early"),
     email("c/2", "1999-01-01", "Don't e-mail Q3 café [IMAGE] cost of\nthe deal\tis\vup\fnow, May Ann señor"),
-    email("c/3", "1999-03-10", f"Отчёт 予算会議 no break étude 👍👍 {_LONG_WORD} \\n \"q\", \0 nul"),
+    email("c/3", "1999-03-10", f"Отчёт 予算会議 no\u00a0break e\u0301tude 👍👍 {_LONG_WORD} \\n \"q\", \0 nul"),
     email("c/4", "2000-12-31T23:30:00", "own deal\n> quoted deal\n >kept\nx -----Original Message----- y\nold deal"),
-    email("c/5", "2000-12-15", "good bad! GOOD BAD. NOT VERY GOOD 42 . “good” (good) :) never not good????", "far", "away"),
+    email("c/5", "2000-12-15", _MIXED_TONE, "far", "away"),
     email("c/6", "2001-12-31T23:59:59", "last deal", "away", "far", stored="2001-02-01"),
     email("c/7", "2002-01-01", "too late", stored="2002-01-20"),
     email("c/8", "2044-01-01", "far future", "farther", "far", stored="2000-01-01"),
     email("d/1", None, "undated mail.", "Lee, Ann", "undated"),
     email("d/2", "2000-02-29", None),
     email("d/3", "2000-02-29", ""),
-    email("d/4", "2000-02-29", "  　\n"),
+    email("d/4", "2000-02-29", " \u00a0\u3000\n"),
 ]
 
 _HEADERS = "Date: {}\nFrom: ann.lee@example.com\nTo: bo.k.DIAZ@example.com\nSubject: Note\n\n"
@@ -51,7 +52,7 @@ _RAW_EMAILS = [
     ("r/3", _HEADERS.format("4 MAY 2000 09:05:00 +0530").replace("\n", "\r\n") + ' "one",\r\n\r\ntwo '),
     ("r/4", _HEADERS.format("Fri, 30 Feb 2001 10:00:00 -0800").replace("\n", "\\n") + "escaped\\nbody"),
     ("r/5", "Subject: \nX-To: All\nfrom: low@example.com\n\nFrom: quoted.one@example.com\nhi"),
-    ("r/6", 'From:\t<di.wu@x>\nTo: a@x,\n\tB@x; "A" <A@X>\nCc: di.wu@x\nBcc: nobody\nSubject: a b\rc \n'),
+    ("r/6", 'From:\t<di.wu@x>\nTo: a@x,\n\tB@x; "A" <A@X>\nCc: di.wu@x\nBcc: nobody\nSubject: a\u2028b\rc \n'),
     ("r/7", "no headers at all"),
     ("r/8", "\n\nonly a body"),
     ("r/9", ""),
@@ -66,7 +67,7 @@ _RAW_EMAILS = [
     ("a/4", None),
 ]
 
-_PROSE = "“Ann’s\tIT’S up—down o'shea well-fed, — note: ‘tis ﬁne ''ss ':s"
+_PROSE = "“Ann’s\tIT’S up—down o'shea well-fed, — note: ‘tis\u00a0ﬁne ''ss ':s"
 _SPELLINGS = "The THE tHe Paris PARIS paris Zorp zorp 42 Élan"
 
 ROWS = {

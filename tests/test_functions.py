@@ -17,7 +17,7 @@ from tests.builders import at, evaluate
         ("To: a@x,\n\t b@x\n\nhi", "To", "a@x, b@x", "a@x,"),
         ("to: a@x\n\nTo: quoted@x", "To", "", "quoted@x"),
         ("To:\t first \nTo: second", "To", "first ", "first "),
-        ("Subject: a b", "Subject", "a b", "a"),
+        ("Subject: a\u2028b", "Subject", "a\u2028b", "a"),
     ],
 )
 def test_header_values(spark, message, name, strict, loose):
@@ -78,23 +78,23 @@ def test_dates_are_utc_in_any_session(spark, instant, day):
 
 
 def test_normalising_deletes_rather_than_splits(spark):
-    body = "Don't e-mail Q3 café [IMAGE]"
+    body = "Don't e-mail Q3 café\u00a0[IMAGE]"
     assert evaluate(spark, text.normalize_text("text"), body) == "dont email q cafimage"
     assert evaluate(spark, text.mail_words("text", unicode=True), body) == ["dont", "email", "caféimage"]
 
 
 def test_sentences_end_at_punctuation_before_white_space(spark):
-    found = evaluate(spark, text.sentences("text"), "Dr. Lee left. Why?  No.Gap\nhere! ")
+    found = evaluate(spark, text.sentences("text"), "Dr. Lee left. Why?\u00a0 No.Gap\nhere! ")
     assert found == ["Dr.", "Lee left.", "Why?", "No.Gap\nhere!", ""]
 
 
 def test_sentence_words_lose_ascii_punctuation_only(spark):
-    found = evaluate(spark, text.sentence_words("text"), "(Don't) a! “go” $5 :) 👍 x-y　ok...")
+    found = evaluate(spark, text.sentence_words("text"), "(Don't) a! “go” $5 :) 👍 x-y\u3000ok...")
     assert found == ["Don't", "“go”", "x-y", "ok"]
 
 
 def test_prose_words(spark):
-    line = "“Ann’s IT’S up—down o'shea well-fed, — note:"
+    line = "“Ann’s IT’S\u00a0up—down o'shea well-fed, — note:"
     expected = ["Ann", "IT'S", "updown", "ohea", "well-fed"]
     assert evaluate(spark, text.prose_words("text"), line) == [*expected, "note:"]
     assert evaluate(spark, text.prose_words("text", drop_colons=True), line) == [*expected, "note"]
@@ -105,7 +105,7 @@ def test_own_text_drops_quotes(spark):
     assert evaluate(spark, text.own_text("text"), body).split() == ["mine", ">also", "mine"]
 
 
-@pytest.mark.parametrize(("body", "line"), [(" \r\n  two words \rnext", "  two words "), (" \n ", "")])
+@pytest.mark.parametrize(("body", "line"), [("\u00a0\r\n  two words \rnext", "  two words "), (" \n ", "")])
 def test_first_line(spark, body, line):
     assert evaluate(spark, text.first_line("text"), body) == line
 

@@ -20,7 +20,7 @@ from mailtremor.settings import DEFAULTS, Settings
 from mailtremor.sources.csv_files import read_dump, write_csv
 from mailtremor.sources.study_folder import StudyFolder
 from mailtremor.sources.tables import Tables
-from tests.builders import email, emails, words
+from tests.builders import email, emails, table, words
 from tests.comparison import assert_same, rows_of, run_sql
 
 
@@ -76,6 +76,25 @@ def test_a_half_written_stage_is_redone_without_the_dump(spark, awkward_tables,
     assert_same(resumed.read_trends(), of_dump(TRENDS, awkward_tables))
 
 
+@pytest.mark.parametrize(
+    ("legacy", "expected"),
+    [
+        (False, [("audit", "Another audit.", ""), ("audit", "Audit of\naudit.", "")]),
+        (True, [("audit", "Audit of", "Staff, All")]),
+    ],
+)
+def test_the_legacy_study_keeps_its_three_quirks(spark, awkward_tables, tmp_path, legacy, expected):
+    rows = [
+        ("1", "Date: 1 Jan 2001 09:00:00 +0000\n\naudit"),
+        ("2", "Date: 1 Feb 2001 09:00:00 +0000\nX-To: all.staff@x\n\nAudit of\naudit. Another audit."),
+    ]
+    write_csv(table(spark, schemas.RAW_EMAILS, rows), f"{tmp_path}/dump")
+    settings = Settings(keyword_threshold=1, legacy=legacy)
+    folder = run_study(spark, f"{tmp_path}/dump", awkward_tables, f"{tmp_path}/out", settings, until="score")
+    assert folder.read_trends().where("token = 'of'").count() == int(legacy)
+    assert rows_of(folder.read_scored_sentences().select("tokens", "sentence", "recipient")) == expected
+
+
 def test_a_study_refuses_what_it_cannot_do(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         resume_study(spark, str(tmp_path))
@@ -87,9 +106,9 @@ def test_a_study_refuses_what_it_cannot_do(spark, tmp_path):
 
 def test_cleaning_reports_the_years_before_and_after_the_filter(spark, awkward_tables):
     corpus = Corpus(spark, awkward_tables)
-    years = stages.clean(corpus.folder, corpus.emails, corpus.stop_list)
-    assert years.before == [None, 1998, 1999, 2000, 2001, 2002, 2044]
-    assert years.after == [1999, 2000, 2001]
+    cleaning = stages.clean(corpus.folder, corpus.emails, corpus.stop_list)
+    assert cleaning.years_before == [None, 1998, 1999, 2000, 2001, 2002, 2044]
+    assert cleaning.years_after == [1999, 2000, 2001]
 
 
 def test_quarantined_and_accepted_rows_add_up_to_the_dump(spark, awkward_tables, tmp_path):

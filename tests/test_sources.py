@@ -14,7 +14,7 @@ from mailtremor.sources.study_folder import StudyFolder
 from tests.builders import at, table
 from tests.comparison import assert_same, rows_of
 
-TROUBLE = ['"', '""', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "﻿", "\x85", "é", "👍", "null"]
+TROUBLE = ['"', '""', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\ufeff", "\x85", "é", "👍", "null"]
 
 
 def lines_in(folder: Path) -> list[str]:
@@ -44,7 +44,7 @@ def test_csv_with_another_header_is_refused(spark, tmp_path):
     "content",
     [
         'file,message\na,"one ""two""\r\nthree\n"\nb,plain\nc,\n',
-        '﻿"file","message"\r\n"a","one ""two""\r\nthree\n"\r\nb,plain\r\nc,\r\n',
+        '\ufeff"file","message"\r\n"a","one ""two""\r\nthree\n"\r\nb,plain\r\nc,\r\n',
         'message,size,file\n"one ""two""\r\nthree\n",1,a\nplain,2,b\n,3,c',
     ],
     ids=["plain", "windows", "other columns"],
