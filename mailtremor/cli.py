@@ -86,7 +86,7 @@ def _query(arguments: argparse.Namespace) -> None:
     elif arguments.format == "csv":
         write_csv(result, arguments.output)
     else:
-        result.write.parquet(arguments.output, mode="overwrite")
+        result.write.parquet(arguments.output)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -145,11 +145,11 @@ def _parser() -> argparse.ArgumentParser:
 
     check = command("check", _check, with_settings=True)
     check.add_argument("dump", help="a CSV file, or a folder of them")
-    check.add_argument("output", help="the folder for accepted and quarantined rows")
+    check.add_argument("output", help="a new folder for accepted and quarantined rows")
 
     words = command("words", _words)
     words.add_argument("texts", nargs="+", help="UTF-8 text files or folders")
-    words.add_argument("--output", required=True, help="the folder to overwrite with the counts")
+    words.add_argument("--output", required=True, help="a new folder for the counts")
     words.add_argument("--dictionary", help="a Parquet table with the column word")
 
     command("list", _list)
@@ -157,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command list")
     query.add_argument("--tables", required=True, help="the folder with the input tables")
-    query.add_argument("--output", help="the folder to overwrite with the result")
+    query.add_argument("--output", help="a new folder for the result")
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
     stream = command("stream", _stream, with_settings=True)

@@ -1 +1,5 @@
-"""Batch jobs that read and write stored results. Running a job twice leaves the same result as once."""
+"""Batch jobs that read and write stored results.
+
+The study and the archives can run again in their own folders. The other jobs refuse a folder that
+already holds a result.
+"""

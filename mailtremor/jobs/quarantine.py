@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mailtremor.operators.extraction import dump_problems
 from mailtremor.settings import STUDY_YEARS
+from mailtremor.sources import filesystem
 from mailtremor.sources.csv_files import require_dump_columns, write_partitions
 from mailtremor.sources.scratch import materialize
 
@@ -19,6 +20,8 @@ def quarantine_dump(dump: DataFrame, output: str, years: range = STUDY_YEARS) ->
     commas; every other row goes to `verdict=accepted`. Both folders can be read as dumps again.
     """
     require_dump_columns(dump.columns)
+    if filesystem.find(dump.sparkSession, f"{output}/verdict=*"):
+        raise FileExistsError(f"{output} already holds a checked dump")
     problems = materialize(dump_problems(dump, years))
     reasons = problems.groupBy("file").agg(
         F.array_join(F.sort_array(F.collect_list("problem")), ",").alias("reasons")

@@ -74,7 +74,8 @@ def run_study(
         settings: Years and thresholds.
         until: The last of `STAGES` to run.
     """
-    return _run(StudyFolder(spark, output), Progress(dump, word_lists, settings), until)
+    progress = Progress(filesystem.absolute(spark, dump), filesystem.absolute(spark, word_lists), settings)
+    return _run(StudyFolder(spark, output), progress, until)
 
 
 def resume_study(

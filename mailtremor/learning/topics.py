@@ -1,6 +1,6 @@
 """Topics of the mail by latent Dirichlet allocation."""
 
-import pyarrow as pa
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -22,7 +22,7 @@ def monthly_topic_shares(
     stop_list: DataFrame,
     *,
     topics: int = 10,
-    vocabulary_size: int = 5_000,
+    vocabulary_size: int = 20_000,
     updates: int = 20,
     label_words: int = 8,
 ) -> DataFrame:
@@ -31,34 +31,37 @@ def monthly_topic_shares(
     A message counts each token once, so that machine logs do not get topics to themselves. The model
     describes the `vocabulary_size` most widely used tokens, which fixes its size. It is trained online,
     in `updates` mini-batches that add up to two passes over the mail, and then applied to every
-    message. `top_words` names a topic by its likeliest tokens.
+    message. `top_words` names a topic by the tokens that set it apart most.
     """
-    spark = mail.sparkSession
     different = F.filter(F.array(F.array_distinct("tokens")), lambda tokens: F.size(tokens) > 0)
     messages, measured = materialize_and_measure(
         with_tokens(mail, stop_list).select("month", F.explode(different).alias("tokens")), count=F.count("*")
     )
     if not measured["count"]:
-        return empty_table(spark, StructType.fromDDL(_COLUMNS))
+        return empty_table(mail.sparkSession, StructType.fromDDL(_COLUMNS))
 
     encoding = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size).fit(messages)
     vectors = encoding.transform(messages)
     batch_share = min(1.0, max(_PASSES / updates, _SMALLEST_BATCH / measured["count"]))
     model = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=0).fit(vectors)
-    vocabulary = encoding.vocabulary
-    described = model.describeTopics(label_words).orderBy("topic").collect()
-    labels = pa.table(
-        {
-            "topic": pa.array([row.topic for row in described], pa.int32()),
-            "top_words": [",".join(vocabulary[index] for index in row.termIndices) for row in described],
-        }
-    )
+    names = _name_topics(model.topicsMatrix().toArray(), encoding.vocabulary, label_words)
+    # A message without any of the model's tokens belongs to all topics alike.
+    unassigned = 1 - F.sum("share").over(Window.partitionBy("month"))
     return (
         model.transform(vectors)
         .select("month", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share"))
         .groupBy("month", "topic")
         .agg(F.count("*").alias("messages"), F.avg("share").alias("share"))
+        .withColumn("share", F.col("share") + unassigned / topics)
         .withColumn("change", F.col("share") - F.lag("share").over(Window.partitionBy("topic").orderBy("month")))
-        .join(spark.createDataFrame(labels), "topic")
+        .withColumn("top_words", F.get(F.lit(names), "topic"))
         .select(StructType.fromDDL(_COLUMNS).names)
     )
+
+
+def _name_topics(counts: np.ndarray, vocabulary: list[str], size: int) -> list[str]:
+    """Per column of token `counts`, the tokens that add most to its divergence from all topics together."""
+    within = counts / counts.sum(axis=0)
+    overall = counts.sum(axis=1, keepdims=True) / counts.sum()
+    best = np.argsort(-within * np.log(within / overall), axis=0, kind="stable")[:size]
+    return [",".join(vocabulary[index] for index in topic) for topic in best.T]

@@ -29,9 +29,9 @@ _DIALECT = {
 READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False, "nullValue": "\uffffnull\uffff"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder."""
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write a CSV folder in one of Spark's save modes."""
+    rows.write.options(**_DIALECT).csv(path, mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, **options: str) -> DataFrame:
@@ -50,7 +50,7 @@ def write_partitions(rows: DataFrame, path: str, column: str, expected: Iterable
     writer.options(**_DIALECT, partitionOverwriteMode="dynamic").csv(path, mode="overwrite")
     written = sorted(seen.get["values"])
     for value in set(expected).difference(written):
-        write_csv(empty_table(rows.sparkSession, rows.drop(column).schema), f"{path}/{column}={value}")
+        write_csv(empty_table(rows.sparkSession, rows.drop(column).schema), f"{path}/{column}={value}", "overwrite")
     return written
 
 

@@ -28,18 +28,18 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder in the shared root. It lasts until the application exits."""
-    path = f"{shared_root(spark).rstrip('/')}/mailtremor-{label}-{uuid.uuid4().hex}"
-    file_system, location = filesystem.resolve(spark, path)
+    """An unused path in the shared root. What is written there lasts until the application exits."""
+    parent = f"{shared_root(spark).rstrip('/')}/mailtremor-{uuid.uuid4().hex}"
+    file_system, location = filesystem.resolve(spark, parent)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return path
+    return f"{parent}/{label}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them as a table without lineage."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    path = scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -70,7 +70,7 @@ class StudyFolder:
         return self._read(report_name(settings), schemas.REPORT)
 
     def _write(self, rows: DataFrame, name: str, schema: StructType) -> None:
-        write_csv(rows.select(schema.names), f"{self.path}/{name}")
+        write_csv(rows.select(schema.names), f"{self.path}/{name}", "overwrite")
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return read_csv(self.spark, f"{self.path}/{name}", schema)

@@ -14,14 +14,14 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Overwrite a folder of text files with the column `line`."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Write the column `line` to a new folder of text files."""
+    lines.select("line").write.text(path)
 
 
 def write_excerpts(excerpts: DataFrame, path: str) -> None:
-    """Overwrite `path` with one folder of running text per range. A line feed ends each excerpt."""
+    """Write running text to a new folder, divided by range. A line feed ends each excerpt."""
     ordered = excerpts.sortWithinPartitions("range_id", "doc_id").select("range_id", "text")
-    ordered.write.mode("overwrite").partitionBy("range_id").text(path)
+    ordered.write.partitionBy("range_id").text(path)
 
 
 def read_range_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,10 +33,10 @@ def read_range_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_word_counts(counts: DataFrame, path: str, *, by_range: bool = False) -> None:
-    """Overwrite `path` with lines of a word, a tab and its count; optionally one folder per range."""
+    """Write lines of a word, a tab and its count to a new folder, optionally divided by range."""
     folders = ["range_id"] if by_range else []
     lines = counts.select(*folders, F.concat_ws("\t", "word", "freq"))
-    lines.write.mode("overwrite").partitionBy(folders).text(path)
+    lines.write.partitionBy(folders).text(path)
 
 
 def read_word_counts(spark: SparkSession, path: str, *, by_range: bool = False) -> DataFrame:

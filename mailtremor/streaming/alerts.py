@@ -1,6 +1,6 @@
 """Streams that watch keywords."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -60,10 +60,11 @@ class KeywordAlerts(TokenJob):
     def _revise(self, series: DataFrame, batch: int) -> None:
         counts = series.select("year", "token", F.posexplode("freqs").alias("place", "freq")).where("freq > 0")
         self._counts.add(counts.withColumn("month", F.expr("format_string('%04d-%02d', year, place + 1)")), batch)
-        old, new, key = self._alerts(batch), self._alerts(batch + 1), ["month", "token"]
-        raised = new.join(old, key, "left_anti").withColumn("event", F.lit("raised"))
-        withdrawn = old.join(new, key, "left_anti").withColumn("event", F.lit("withdrawn"))
-        self._log.add(raised.union(withdrawn).withColumn("batch", F.lit(batch).cast("long")), batch)
+        old = self._alerts(before=batch).withColumn("event", F.lit("withdrawn"))
+        new = self._alerts(before=batch + 1).withColumn("event", F.lit("raised"))
+        # An alert that stands both before and after the batch is no event.
+        sides = old.union(new).withColumn("sides", F.count("*").over(Window.partitionBy("month", "token")))
+        self._log.add(sides.where("sides = 1").withColumn("batch", F.lit(batch).cast("long")), batch)
 
 
 class KeywordWindows(StreamJob):

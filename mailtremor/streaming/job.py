@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoints and its results in the folder `store`.
@@ -27,16 +29,29 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the latest complete batch."""
 
-    def start(self, stream: DataFrame, **trigger: bool | str) -> list[StreamingQuery]:
-        """Start the job with the given arguments of `DataStreamWriter.trigger`."""
-        return [
-            writer.option("checkpointLocation", f"{self.store}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(stream).items()
-        ]
+    def start(
+        self, stream: DataFrame, *, partitions: int | None = None, **trigger: bool | str
+    ) -> list[StreamingQuery]:
+        """Start the job with the given arguments of `DataStreamWriter.trigger`.
+
+        The first start divides the job's state into `partitions`, by default the session's number
+        of shuffle partitions. Spark keeps that number for the life of the store.
+        """
+        writers, trigger = self.writers(stream), trigger or {"processingTime": "0 seconds"}
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        # A query copies the session's settings as it starts.
+        self.spark.conf.set(_PARTITIONS_SETTING, partitions or usual)
+        try:
+            return [
+                writer.option("checkpointLocation", f"{self.store}/checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in writers.items()
+            ]
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, *, partitions: int | None = None) -> None:
         """Process everything that has arrived, batch by batch, and stop."""
-        queries = self.start(stream, availableNow=True)
+        queries = self.start(stream, partitions=partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -1,6 +1,7 @@
 """The command line. The mail here is made up for the tests."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from mailtremor.cli import QUERIES, main
 from mailtremor.settings import Settings
@@ -39,16 +40,19 @@ def test_check_counts_problems(spark, tmp_path, capsys):
 
 def test_words_writes_tab_separated_counts(spark, awkward_tables, tmp_path):
     (tmp_path / "text.txt").write_text("The THE Paris\nparis Zorp’s note:")
-    command = ["words", str(tmp_path / "text.txt"), "--output", str(tmp_path / "out")]
-    main(command)
-    assert text_in(tmp_path / "out") == ["note:\t1", "paris\t2", "the\t2", "zorp\t1"]
-    main([*command, "--dictionary", f"{awkward_tables}/dictionary_words.parquet"])
-    assert text_in(tmp_path / "out") == ["paris\t1", "zorp\t1"]
-
-
-def test_query_stores_its_result(spark, awkward_tables, tmp_path):
-    main(["query", "years_covered", "--tables", awkward_tables, "--output", str(tmp_path), "--format", "csv"])
-    assert "2044,1,false" in text_in(tmp_path)
+    command = ["words", f"{tmp_path}/text.txt", "--output"]
+    main([*command, f"{tmp_path}/all"])
+    assert text_in(tmp_path / "all") == ["note:\t1", "paris\t2", "the\t2", "zorp\t1"]
+    main([*command, f"{tmp_path}/unknown", "--dictionary", f"{awkward_tables}/dictionary_words.parquet"])
+    assert text_in(tmp_path / "unknown") == ["paris\t1", "zorp\t1"]
+
+
+def test_query_stores_its_result_but_never_over_other_files(spark, awkward_tables, tmp_path):
+    command = ["query", "years_covered", "--tables", awkward_tables, "--format", "csv", "--output"]
+    main([*command, f"{tmp_path}/years"])
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main([*command, str(tmp_path)])
+    assert "2044,1,false" in text_in(tmp_path / "years")
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -120,6 +120,8 @@ def test_quarantined_and_accepted_rows_add_up_to_the_dump(spark, awkward_tables,
     assert accepted.join(faulty, "file").isEmpty()
     stored = "".join(part.read_text() for part in tmp_path.glob("verdict=quarantine/part-*"))
     assert 'r/10,,"no_message,repeated"' in stored
+    with pytest.raises(FileExistsError):
+        quarantine_dump(raw, str(tmp_path))
     with pytest.raises(ValueError, match="lacks these columns: file"):
         quarantine_dump(raw.drop("file"), str(tmp_path))
 

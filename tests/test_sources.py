@@ -1,4 +1,4 @@
-"""Round trips through files. The garbled text here is made up for the tests."""
+"""Writing files and reading them back. The garbled text here is made up for the tests."""
 
 import random
 from datetime import date
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailtremor import schemas
+from mailtremor.functions.mail import parse_mail_date
 from mailtremor.sources import csv_files, filesystem, scratch, text_files
 from mailtremor.sources.study_folder import StudyFolder
 from tests.builders import at, table
@@ -30,8 +31,16 @@ def test_csv_returns_every_character_and_tells_null_from_empty(spark, tmp_path):
     instants = [None, at("2001-03-04T05:06:07.000008"), at("0100-01-01")]
     rows = [(text(), generator.choice(instants), text()) for _ in range(3_000)] + [("x" * 2_000_000, None, "")]
     original = table(spark, "a string, b timestamp, c string", rows)
-    csv_files.write_csv(original, str(tmp_path))
-    assert_same(csv_files.read_csv(spark, str(tmp_path), original.schema), original)
+    csv_files.write_csv(original, f"{tmp_path}/rows")
+    assert_same(csv_files.read_csv(spark, f"{tmp_path}/rows", original.schema), original)
+
+
+def test_csv_returns_dates_that_an_offset_pushes_past_four_digits(spark, tmp_path):
+    headers = table(spark, "text string", [("1 Jan 0000 00:00:00 +0100",), ("31 Dec 9999 23:00:00 -0800",)])
+    instants = headers.select(parse_mail_date("text").alias("instant"))
+    csv_files.write_csv(instants, f"{tmp_path}/rows")
+    stored = csv_files.read_csv(spark, f"{tmp_path}/rows", instants.schema)
+    assert assert_same(*(rows.dropna().select(F.unix_micros("instant")) for rows in (stored, instants))) == 2
 
 
 def test_csv_with_another_header_is_refused(spark, tmp_path):
@@ -94,12 +103,12 @@ def test_trends_are_stored_in_rank_order(spark, tmp_path):
 
 def test_excerpts_of_different_books_stay_on_different_lines(spark, tmp_path):
     excerpts = table(spark, "doc_id bigint, range_id bigint, text string", [(1, 7, "é\nb"), (2, 7, "c"), (1, 8, "d")])
-    text_files.write_excerpts(excerpts.coalesce(1), str(tmp_path))
-    assert lines_in(tmp_path / "range_id=7") == ["é", "b", "c"]
-    assert rows_of(text_files.read_range_lines(spark, str(tmp_path))) == [("b", 7), ("c", 7), ("d", 8), ("é", 7)]
+    text_files.write_excerpts(excerpts.coalesce(1), f"{tmp_path}/some")
+    assert lines_in(tmp_path / "some/range_id=7") == ["é", "b", "c"]
+    assert rows_of(text_files.read_range_lines(spark, f"{tmp_path}/some")) == [("b", 7), ("c", 7), ("d", 8), ("é", 7)]
 
-    text_files.write_excerpts(excerpts.limit(0), str(tmp_path))
-    assert text_files.read_range_lines(spark, str(tmp_path)).isEmpty()
+    text_files.write_excerpts(excerpts.limit(0), f"{tmp_path}/none")
+    assert text_files.read_range_lines(spark, f"{tmp_path}/none").isEmpty()
 
 
 def test_a_note_can_be_rewritten(spark, tmp_path):
