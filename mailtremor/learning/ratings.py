@@ -28,7 +28,7 @@ def predict_ratings(rated: DataFrame, *, features: int = 1 << 16, penalty: float
             "sentence_id",
             "rating",
             (F.col("sentence_id") % HELD_OUT_EVERY == 0).alias("held_out"),
-            _terms("sentence").alias("terms"),
+            let(_lowered_words("sentence"), _mark_negated).alias("terms"),
         ),
         count=F.count_if(training),
         mean=F.avg(F.when(training, F.col("rating"))),
@@ -56,7 +56,7 @@ def learn_valences(
     """
     examples = rated.dropna(subset=["sentence", "rating"]).select(
         F.col("sentence_id").alias("example"),
-        F.array_distinct(sentence_words(F.lower("sentence"))).alias("words"),
+        F.array_distinct(_lowered_words("sentence")).alias("words"),
         F.col("rating").alias("label"),
     )
     weights = word_weights(materialize(examples), min_examples=min_sentences, penalty=penalty)
@@ -66,15 +66,18 @@ def learn_valences(
     )
 
 
-def _terms(sentence: str) -> Column:
-    def mark_negated(words: Column) -> Column:
-        def term(word: Column, place: Column) -> Column:
-            reach = F.least(place, F.lit(_NEGATION_REACH))
-            negated = F.exists(
-                F.slice(words, place - reach + 1, reach), lambda before: before.isin(*NEGATORS) | before.endswith("n't")
-            )
-            return F.when(negated, F.concat(F.lit("not "), word)).otherwise(word)
+def _lowered_words(sentence: str) -> Column:
+    return F.transform(sentence_words(sentence), lambda word: F.lower(word))
 
-        return F.transform(words, term)
 
-    return let(sentence_words(F.lower(sentence)), mark_negated)
+def _is_negator(word: Column) -> Column:
+    return word.isin(*NEGATORS) | word.endswith("n't")
+
+
+def _mark_negated(words: Column) -> Column:
+    def mark(word: Column, place: Column) -> Column:
+        reach = F.least(place, F.lit(_NEGATION_REACH))
+        negated = F.exists(F.slice(words, place - reach + 1, reach), _is_negator)
+        return F.when(negated, F.concat(F.lit("not "), word)).otherwise(word)
+
+    return F.transform(words, mark)

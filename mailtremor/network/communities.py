@@ -9,21 +9,20 @@ from mailtremor.network.graph import Graph, compose_labels
 from mailtremor.operators.joins import HotKeys
 from mailtremor.sources.scratch import materialize
 
-# Neighbours that all move at once can swap places for ever, so some sit out each sweep.
-_MOVING_PERCENT = 70
+_FREE_MOVERS_PERCENT = 70
 
 
-def communities(graph: Graph, sweeps_per_level: int = 4, min_gain: float = 0.05) -> DataFrame:
+def communities(graph: Graph, sweeps_per_level: int = 3, min_gain: float = 0.03) -> DataFrame:
     """Each `person` with their `community`, named after its smallest name, and its number of `members`.
 
     Nodes move in parallel to the neighbouring community that raises modularity most. After a few
-    sweeps each community becomes one node of a smaller graph, and so on until a level raises
-    modularity by less than `min_gain`. A level that lowers it is discarded. Nodes only move along
-    ties, so no community spans two components. The same mail always gives the same division.
+    sweeps each community becomes one node of a smaller graph, and so on until a level adds less
+    than the share `min_gain` to the modularity. A level that lowers it is discarded. Nodes only
+    move along ties, so no community spans two components. The same mail gives the same division.
     """
     levels: list[DataFrame] = []
     current, quality, gain = graph, _modularity(graph), math.inf
-    while graph.size and gain > min_gain:
+    while graph.size and gain > min_gain * abs(quality):
         labels = _move_nodes(current, sweeps_per_level, seed=len(levels))
         current = current.contract(labels, keep_loops=True)
         gain = _modularity(current) - quality
@@ -42,25 +41,38 @@ def _modularity(graph: Graph) -> float:
 
 
 def _move_nodes(graph: Graph, sweeps: int, seed: int) -> DataFrame:
+    # Neighbours that all move at once can swap places for ever. So sweeps alternate between
+    # letting nodes join larger communities only, and letting a random part of them move freely.
     state = graph.nodes.selectExpr("node", "node AS label", "strength")
     for sweep in range(sweeps):
-        moves = f"node <> neighbour AND pmod(xxhash64(neighbour, {seed}, {sweep}), 100) < {_MOVING_PERCENT}"
-        options = (
-            graph.send(state)
-            .where(moves)
-            .selectExpr("neighbour AS node", "label", "weight")
-            .union(state.selectExpr("node", "label", "0L"))
-            .groupBy("node", "label")
-            .agg(F.expr("sum(weight) AS weight"))
-        )
-        volumes = state.groupBy("label").agg(F.expr("sum(strength) AS volume"))
-        large = HotKeys.among(volumes, graph.volume, graph.links_per_task)
-        options = large.join(options, volumes, "label", spread_by="node")
-        movers = state.selectExpr("node", "label AS home", "strength")
-        gain = f"weight - strength / {graph.volume} * (volume - IF(label = home, strength, 0))"
-        state = materialize(
-            graph.hubs.join(options, movers, "node", spread_by="label")
-            .groupBy("node", "strength")
-            .agg(F.expr(f"max(struct({gain}, label = home, label)).label AS label"))
-        )
+        if sweep % 2:
+            may_move = f"pmod(xxhash64(node, {seed}, {sweep}), 100) < {_FREE_MOVERS_PERCENT}"
+        else:
+            may_move = "best.volume > home_volume OR best.volume = home_volume AND best.label > home"
+        moved = _best_moves(graph, state).selectExpr("node", f"IF({may_move}, best.label, home) AS label", "strength")
+        state = materialize(moved)
     return state.select("node", "label")
+
+
+def _best_moves(graph: Graph, state: DataFrame) -> DataFrame:
+    """Each node's `home` community and the `best` one for it, with their volumes (summed strengths)."""
+    ties = (
+        graph.send(state)
+        .where("node <> neighbour")
+        .selectExpr("neighbour AS node", "label", "weight")
+        .union(state.selectExpr("node", "label", "0L"))
+        .groupBy("node", "label")
+        .agg(F.expr("sum(weight) AS weight"))
+    )
+    volumes = state.groupBy("label").agg(F.expr("sum(strength) AS volume"))
+    large = HotKeys.among(volumes, graph.volume, graph.links_per_task)
+    options = large.join(ties, volumes, "label", spread_by="node")
+    gain = f"weight - strength / {graph.volume} * (volume - IF(label = home, strength, 0))"
+    return (
+        graph.hubs.join(options, state.withColumnRenamed("label", "home"), "node", spread_by="label")
+        .groupBy("node", "home", "strength")
+        .agg(
+            F.expr(f"max(struct({gain}, label = home, label, volume)) AS best"),
+            F.expr("max(IF(label = home, volume, NULL)) AS home_volume"),
+        )
+    )

@@ -7,7 +7,7 @@ failure replaces its own earlier attempt. Streams use their batch number as the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -128,12 +128,12 @@ class KeyedTable(VersionedTable):
 
     def _combine(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         touched = changes.select(self._keys)
+        values = [name for name in self._schema.names if name not in self._keys]
         if self._keep_smallest is None:
-            rivals, order = changes, F.desc("version")
+            rivals, picks = changes, [F.max_by(name, "version").alias(name) for name in values]
         else:
             rivals = changes.drop("version").unionByName(base.join(touched, self._keys, "left_semi"))
-            order = F.asc(self._keep_smallest)
-        # A key has at most one row per version, so these groups stay small.
-        place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(order))
-        winners = rivals.withColumn("place", place).where("place = 1").select(self._schema.names)
+            smallest = F.min_by(F.struct(values), self._keep_smallest)
+            picks = [smallest[name].alias(name) for name in values]
+        winners = rivals.groupBy(self._keys).agg(*picks).select(self._schema.names)
         return winners.unionByName(base.join(touched, self._keys, "left_anti"))

@@ -105,6 +105,17 @@ def test_communities_find_the_teams(graph):
         assert component[row.person] == component[row.community]
 
 
+def test_a_star_is_one_community(spark):
+    star = graph_of(spark, [("centre", f"ray {number}") for number in range(200)])
+    assert communities(star).select("community", "members").distinct().collect() == [("centre", 201)]
+
+
+def test_communities_are_found_beside_a_pair_that_has_most_of_the_mail(spark):
+    generator = random.Random(1)
+    edges = [("a", "b")] * 3_000 + [tuple(map(str, generator.sample(range(500), 2))) for _ in range(1_500)]
+    assert brute_force.modularity(edges, column(communities(graph_of(spark, edges)), "community")) >= 0.4
+
+
 def test_the_smallest_network(spark):
     pair = graph_of(spark, [("a", "b")])
     assert column(page_rank(pair), "score") == pytest.approx(brute_force.page_rank([("a", "b")]), rel=0.001)
