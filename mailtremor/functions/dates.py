@@ -1,6 +1,6 @@
 """Calendar keys in UTC, whatever the time zone of the session."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,5 +62,14 @@ def month_number(month: Column | str) -> Column:
 
 def in_years(instant: Column, years: range) -> Column:
     """Whether a timestamp lies in the given UTC years, as bounds that reach a Parquet scan."""
-    start, end = (datetime(year, 1, 1, tzinfo=UTC) for year in (years.start, years.stop))
+    return _between(instant, datetime(years.start, 1, 1, tzinfo=UTC), datetime(years.stop, 1, 1, tzinfo=UTC))
+
+
+def in_month(instant: Column, month: str) -> Column:
+    """Whether a timestamp lies in a UTC month ('yyyy-MM'), as bounds that reach a Parquet scan."""
+    start = datetime.strptime(month, "%Y-%m").replace(tzinfo=UTC)
+    return _between(instant, start, (start + timedelta(days=31)).replace(day=1))
+
+
+def _between(instant: Column, start: datetime, end: datetime) -> Column:
     return (instant >= F.lit(start)) & (instant < F.lit(end))

@@ -44,7 +44,9 @@ class TrendArchive:
         spark = emails.sparkSession
         self._stop_list = stop_list
         self._settings = settings
-        self._emails = KeyedTable(spark, f"{path}/merged_emails", schemas.EMAILS, ["file"], initial=emails)
+        self._emails = KeyedTable(
+            spark, f"{path}/merged_emails", schemas.EMAILS, ["file"], initial=emails, snapshot_every=None
+        )
         self._counts = KeyedTable(spark, f"{path}/monthly_counts", schemas.MONTHLY_COUNTS, ["month", "token"])
         self._folder = StudyFolder(spark, path)
 

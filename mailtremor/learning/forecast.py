@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mailtremor.functions.dates import month_number
 from mailtremor.functions.text import mail_words
 from mailtremor.operators.cleaning import drop_listed
-from mailtremor.operators.joins import broadcast_if_small
+from mailtremor.operators.joins import broadcast_if_small, compute_once
 from mailtremor.sources.scratch import materialize
 
 DECAYS = (0.1, 0.3, 0.5, 0.7, 0.85, 0.95)
@@ -25,10 +25,10 @@ def forecast_shares(mail: DataFrame, stop_list: DataFrame, target: str) -> DataF
     """
     months_back = month_number(F.lit(target)) - month_number("month")
     usage = materialize(_usage(mail.withColumn("age", months_back).where("age >= 0"), stop_list))
-    totals = broadcast_if_small(
+    totals = compute_once(
         usage.groupBy("age").agg(F.sum("freq").alias("all_freq"), F.sum("messages").alias("all_messages"))
     )
-    usage = usage.join(totals, "age").withColumn("share", F.col("freq") / F.col("all_freq"))
+    usage = usage.join(broadcast_if_small(totals), "age").withColumn("share", F.col("freq") / F.col("all_freq"))
     history = {row.age: row.all_messages for row in totals.where("age > 0").collect()}
     decay = _best_decay(usage.where("age > 0"), history, DECAYS)
     return (

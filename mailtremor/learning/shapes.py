@@ -4,11 +4,11 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.functions.arrays import let
-from mailtremor.operators.joins import broadcast_if_small
+from mailtremor.operators.joins import broadcast_if_small, compute_once
 from mailtremor.operators.trends import month_totals
 from mailtremor.sources.scratch import materialize
 
@@ -25,18 +25,11 @@ def token_shapes(counts: DataFrame, min_months: int = 6) -> DataFrame:
         F.lit(np.array([row.month_tokens for row in months], dtype=float)),
         lambda month, total: F.zeroifnull(F.col("series")[month]) / F.col("total") / total,
     )
-    shape = let(
-        shares,
-        lambda values: let(
-            F.sqrt(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value)),
-            lambda length: F.transform(values, lambda value: value / length),
-        ),
-    )
     return (
         counts.groupBy("token")
         .agg(F.expr("map_from_entries(collect_list(struct(month, freq))) AS series"), F.sum("freq").alias("total"))
         .where(F.size("series") >= min_months)
-        .select("token", shape.alias("shape"))
+        .select("token", let(shares, _to_length_one).alias("shape"))
     )
 
 
@@ -56,8 +49,17 @@ def cluster_shapes(shapes: DataFrame, k: int = 8) -> DataFrame:
             means = KMeans(k=k, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster")
             assigned = means.fit(different if seed else points).transform(points)
         centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
-        centres = broadcast_if_small(assigned.groupBy("cluster").agg(centre))
+        centres = compute_once(assigned.groupBy("cluster").agg(centre))
         if centres.count() == k:
-            gap = F.expr("sqrt(aggregate(zip_with(shape, centre, (a, b) -> pow(a - b, 2)), 0D, (a, b) -> a + b))")
-            return assigned.join(centres, "cluster").select("token", "cluster", gap.alias("distance"))
+            gaps = F.zip_with("shape", "centre", lambda own, mean: own - mean)
+            placed = assigned.join(broadcast_if_small(centres), "cluster")
+            return placed.select("token", "cluster", _length(gaps).alias("distance"))
     raise RuntimeError(f"k-means left a cluster empty with each of {len(_SEEDS)} seeds")
+
+
+def _length(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value * value))
+
+
+def _to_length_one(vector: Column) -> Column:
+    return let(_length(vector), lambda length: F.transform(vector, lambda value: value / length))

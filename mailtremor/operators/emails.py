@@ -1,14 +1,14 @@
 """Selecting, deduplicating and merging parsed mail (`schemas.EMAILS`)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor import schemas
-from mailtremor.functions.dates import in_years, month_key, utc_date
+from mailtremor.functions.dates import in_month, in_years, month_key, utc_date
 from mailtremor.functions.text import has_text
 from mailtremor.settings import STUDY_YEARS
 
@@ -27,6 +27,12 @@ def mail_of_years(emails: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     return with_calendar(emails.where(in_years(F.col("date_time"), years)))
 
 
+def mail_of_months(emails: DataFrame, months: Iterable[str]) -> DataFrame:
+    """The mail sent in the given UTC months, with its calendar columns."""
+    sent = F.col("date_time")
+    return with_calendar(emails.where(reduce(or_, (in_month(sent, month) for month in sorted(months)), F.lit(False))))
+
+
 def messages_per_year(emails: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     """The number of `messages` per claimed `year`, null included, and whether the year is `kept`."""
     return (

@@ -12,16 +12,28 @@ BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 1_000_000
 
 
+def compute_once(rows: DataFrame) -> DataFrame:
+    """Compute a result that is probably small, so that it can be used several times.
+
+    It is held in memory if it proves to be small, and materialised if not.
+    """
+    small = _if_small(rows, BROADCAST_ROWS)
+    return materialize(rows) if small is None else small
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a join side now, and mark it for broadcast only if it proves to be small.
 
-    A larger side is materialised instead and joins by shuffle. Either way the result can be used
-    several times without repeating the work behind it.
+    A larger side is materialised instead and joins by shuffle.
     """
+    small = _if_small(rows, max_rows)
+    return materialize(rows) if small is None else F.broadcast(small)
+
+
+def _if_small(rows: DataFrame, max_rows: int) -> DataFrame | None:
     head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    fits = head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES
+    return rows.sparkSession.createDataFrame(head, rows.schema) if fits else None
 
 
 @dataclass(frozen=True)

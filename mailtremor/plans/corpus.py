@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtremor.network.graph import Graph
 from mailtremor.operators.cleaning import count_tokens
-from mailtremor.operators.emails import bodies_by_month, mail_of_years
+from mailtremor.operators.emails import bodies_by_month, mail_of_months, mail_of_years
 from mailtremor.operators.extraction import parse_emails
-from mailtremor.operators.joins import broadcast_if_small
+from mailtremor.operators.joins import compute_once
 from mailtremor.operators.keywords import score_keyword_sentences
 from mailtremor.operators.reports import negative_sentences
 from mailtremor.operators.trends import find_keywords, find_trends
@@ -74,16 +74,26 @@ class Corpus:
     @cached_property
     def keywords(self) -> DataFrame:
         """Computed once, since these few rows take a pass over all the mail."""
-        return broadcast_if_small(find_keywords(self.counts, self.settings))
+        return compute_once(find_keywords(self.counts, self.settings))
 
     @cached_property
     def watch_list(self) -> list[str]:
-        """The keywords of any month, of which there are `trends_per_year` a year at most."""
-        return sorted({row.token for row in self.keywords.collect()})
+        """The keywords of any month."""
+        return sorted(self._keyword_values("token"))
+
+    @cached_property
+    def keyword_mail(self) -> DataFrame:
+        """The part of `mail` whose month has keywords; the scan skips the rest."""
+        return mail_of_months(self.emails, self._keyword_values("month"))
+
+    @cached_property
+    def compared_mail(self) -> DataFrame:
+        """Like `keyword_mail`, with the earlier months from which the keywords jumped."""
+        return mail_of_months(self.emails, self._keyword_values("month", "prev_month"))
 
     @cached_property
     def keyword_sentences(self) -> DataFrame:
-        return score_keyword_sentences(bodies_by_month(self.mail), self.keywords, self.lexicon)
+        return score_keyword_sentences(bodies_by_month(self.keyword_mail), self.keywords, self.lexicon)
 
     @cached_property
     def report(self) -> DataFrame:
@@ -92,3 +102,7 @@ class Corpus:
     @cached_property
     def graph(self) -> Graph:
         return Graph.of_mail(self.tables.read("emails"))
+
+    def _keyword_values(self, *columns: str) -> set[str]:
+        # There are no more keywords than `trends_per_year` for each year.
+        return {value for row in self.keywords.select(*columns).collect() for value in row}

@@ -80,7 +80,7 @@ def source_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword traced from person to person, back to those who used it unprompted."""
     corpus = Corpus(spark, data_dir)
-    return paths.cascades(corpus.mail, corpus.keywords)
+    return paths.cascades(corpus.keyword_mail, corpus.keywords)
 
 
 def _suspects(report: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_sentiment_first_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword sentences of each body's first line only, to reproduce results obtained that way."""
     corpus = Corpus(spark, data_dir)
-    openings = bodies_by_month(corpus.mail).withColumn("body", first_line("body"))
+    openings = bodies_by_month(corpus.keyword_mail).withColumn("body", first_line("body"))
     scored = keywords.score_keyword_sentences(openings, corpus.keywords, corpus.lexicon)
     return scored.select(schemas.SCORED_SENTENCES.names)
 
@@ -46,7 +46,7 @@ def keyword_sentiment_first_line(spark: SparkSession, data_dir: str) -> DataFram
 def keyword_sentiment_whole_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword sentences by whole-word mentions, so that 'error' does not match 'terror'."""
     corpus = Corpus(spark, data_dir)
-    bodies = bodies_by_month(corpus.mail)
+    bodies = bodies_by_month(corpus.keyword_mail)
     scored = keywords.score_keyword_sentences(bodies, corpus.keywords, corpus.lexicon, whole_word=True)
     return scored.select(schemas.SCORED_SENTENCES.names)
 
@@ -78,7 +78,7 @@ def suspicious_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole messages, of any study year, that hold a strongly negative keyword sentence."""
     corpus = Corpus(spark, data_dir)
-    return reports.flagged_messages(corpus.mail, corpus.keywords, corpus.lexicon)
+    return reports.flagged_messages(corpus.keyword_mail, corpus.keywords, corpus.lexicon)
 
 
 def sender_monthly_tone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,8 +73,9 @@ FROM (WITH matches AS (FROM ({_CANDIDATES}) WHERE contains(lower(sentence), toke
 
 KEYWORD_SENTENCES = f"WITH keywords AS ({KEYWORDS}) {_SUBSTRING_MATCHES}"
 
-FIRST_LINE_KEYWORD_SENTENCES = rf"""
-WITH keywords AS ({KEYWORDS}), openings AS (
+# The sentences of first lines that mention a row of a relation `keywords`.
+FIRST_LINE_MATCHES = rf"""
+WITH openings AS (
     SELECT * REPLACE ([line FOR line IN string_split_regex(body, '[\r\n]')
                        IF regexp_matches(line, '[^{UNICODE_SPACE}]')][1] AS body)
     FROM emails
@@ -82,6 +83,8 @@ WITH keywords AS ({KEYWORDS}), openings AS (
 FROM (WITH emails AS (FROM openings) {_SUBSTRING_MATCHES})
 """
 
+FIRST_LINE_KEYWORD_SENTENCES = f"WITH keywords AS ({KEYWORDS}) FROM ({FIRST_LINE_MATCHES})"
+
 WHOLE_WORD_KEYWORD_SENTENCES = rf"""
 WITH keywords AS ({KEYWORDS}),
 matches AS (FROM ({_CANDIDATES}) WHERE regexp_matches(lower(sentence), '\b' || token || '\b'))

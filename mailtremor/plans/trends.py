@@ -124,13 +124,13 @@ def monthly_distinctive_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each keyword is about: the ten words that share most messages with it in its month."""
     corpus = Corpus(spark, data_dir)
-    return keywords.associated_tokens(corpus.mail, corpus.keywords, corpus.stop_list)
+    return keywords.associated_tokens(corpus.keyword_mail, corpus.keywords, corpus.stop_list)
 
 
 def keyword_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who drives each trend: a keyword's jump split among its senders."""
     corpus = Corpus(spark, data_dir)
-    return keywords.gains_by_sender(corpus.mail, corpus.keywords)
+    return keywords.gains_by_sender(corpus.compared_mail, corpus.keywords)
 
 
 def top_keywords_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,15 +27,18 @@ SELECT year, row_number() OVER (PARTITION BY year ORDER BY acceleration DESC NUL
 FROM jumps QUALIFY rank <= 100
 """
 
-_TRENDS_OF_COUNTS = f"FROM (WITH jumps AS ({_JUMPS_OF_COUNTS}) {_TOP_OF_JUMPS})"
+# The trends of a relation `counts`.
+TRENDS_OF_COUNTS = f"FROM (WITH jumps AS ({_JUMPS_OF_COUNTS}) {_TOP_OF_JUMPS})"
 
 ACCELERATIONS = f"WITH counts AS ({MONTHLY_COUNTS}) {_JUMPS_OF_COUNTS}"
 
-TRENDS = f"WITH counts AS ({MONTHLY_COUNTS}) {_TRENDS_OF_COUNTS}"
+TRENDS = f"WITH counts AS ({MONTHLY_COUNTS}) {TRENDS_OF_COUNTS}"
 
 TRENDS_OF_MERGED_EMAILS = f"WITH merged AS ({MERGED_EMAILS}) FROM (WITH emails AS (FROM merged) FROM ({TRENDS}))"
 
-KEYWORDS = f"SELECT * FROM ({TRENDS}) WHERE acceleration > 10000 AND token NOT IN ('the', 'one', 'to', 'from')"
+IS_KEYWORD = "acceleration > 10000 AND token NOT IN ('the', 'one', 'to', 'from')"
+
+KEYWORDS = f"SELECT * FROM ({TRENDS}) WHERE {IS_KEYWORD}"
 
 KEYWORDS_BY_MONTH = f"""
 SELECT month, string_agg(token, ',' ORDER BY acceleration DESC, token) AS keywords, count(*)::INT AS keyword_count
@@ -71,7 +74,7 @@ FROM gains QUALIFY rank <= 100
 
 SENDER_TRENDS = f"""
 WITH counts AS (SELECT month, token, count(DISTINCT sender) AS freq FROM ({TOKENS}) WHERE sender <> '' GROUP BY ALL)
-{_TRENDS_OF_COUNTS}
+{TRENDS_OF_COUNTS}
 """
 
 OWN_TEXT_TRENDS = f"""
@@ -95,12 +98,12 @@ PHRASE_TRENDS = f"""
 WITH phrases AS (
     SELECT month, token || ' ' || lead(token) OVER (PARTITION BY file ORDER BY place) AS phrase FROM ({TOKENS})
 ), counts AS (SELECT month, phrase AS token, count(*) AS freq FROM phrases WHERE phrase IS NOT NULL GROUP BY ALL)
-SELECT * RENAME (token AS phrase) {_TRENDS_OF_COUNTS}
+SELECT * RENAME (token AS phrase) {TRENDS_OF_COUNTS}
 """
 
 JARGON_TRENDS = f"""
 WITH counts AS (FROM ({MONTHLY_COUNTS}) WHERE token NOT IN (SELECT lower(word) FROM dictionary_words))
-{_TRENDS_OF_COUNTS}
+{TRENDS_OF_COUNTS}
 """
 
 DAILY_BURSTS = f"""

@@ -22,6 +22,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of one small file, or None if it does not exist."""
     file_system, location = resolve(spark, path)

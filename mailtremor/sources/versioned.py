@@ -28,8 +28,9 @@ class VersionedTable:
         path: The table's folder.
         schema: The table's columns.
         initial: The rows before the first version; they are not copied. Defaults to none.
-        snapshot_every: After this many additions the next one writes a snapshot, which bounds the
-            number of folders that a reader opens.
+        snapshot_every: How many additions pass between checks of whether a snapshot is due, or None
+            for no snapshots. One is due when the additions have reached a quarter of the size of
+            the last, so the cost of snapshots stays proportional to what was added.
     """
 
     def __init__(
@@ -39,7 +40,7 @@ class VersionedTable:
         schema: StructType,
         *,
         initial: DataFrame | None = None,
-        snapshot_every: int = SNAPSHOT_EVERY,
+        snapshot_every: int | None = SNAPSHOT_EVERY,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -60,7 +61,7 @@ class VersionedTable:
     def add(self, rows: DataFrame, version: int) -> None:
         """Add rows as the given version, writing only them unless a snapshot is due."""
         snapshot, changes = self._live_versions(version)
-        if len(changes) < self._snapshot_every:
+        if not self._snapshot_is_due(snapshot, changes):
             self._write(rows, _CHANGES, version)
             return
         latest = rows.select(*self._schema.names, F.lit(version).alias("version"))
@@ -74,6 +75,12 @@ class VersionedTable:
     def _combine(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.unionByName(changes.drop("version"))
 
+    def _snapshot_is_due(self, snapshot: int | None, changes: list[int]) -> bool:
+        if self._snapshot_every is None or not changes or len(changes) % self._snapshot_every:
+            return False
+        added = sum(filesystem.size(self._spark, self._folder(_CHANGES, version)) for version in changes)
+        return snapshot is None or 4 * added >= filesystem.size(self._spark, self._folder(_SNAPSHOTS, snapshot))
+
     def _folder(self, kind: str, version: int | str) -> str:
         return f"{self._path}/{kind}/version={version}"
 
@@ -120,7 +127,7 @@ class KeyedTable(VersionedTable):
         *,
         keep_smallest: str | None = None,
         initial: DataFrame | None = None,
-        snapshot_every: int = SNAPSHOT_EVERY,
+        snapshot_every: int | None = SNAPSHOT_EVERY,
     ) -> None:
         super().__init__(spark, path, schema, initial=initial, snapshot_every=snapshot_every)
         self._keys = list(keys)

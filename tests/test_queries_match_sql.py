@@ -1,5 +1,7 @@
 """Every named query that SQL can state returns the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from mailtremor.plans import (
@@ -83,14 +85,22 @@ STATEMENTS = {
     network.keyword_cascades: network_sql.KEYWORD_CASCADES,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running side by side: on so few rows one query leaves most cores idle."""
+
+    def compare(query, tables):
+        return assert_same(query(spark, tables), run_sql(STATEMENTS[query], tables))
 
-@each_query
-def test_on_generated_tables(spark, small_tables, query):
-    assert assert_same(query(spark, small_tables), run_sql(STATEMENTS[query], small_tables)) > 0
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["query"], params["tables"]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(query, name): pool.submit(compare, query, request.getfixturevalue(name)) for query, name in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_rows(spark, awkward_tables, query):
-    assert assert_same(query(spark, awkward_tables), run_sql(STATEMENTS[query], awkward_tables)) > 0
+@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_rows_equal_those_of_the_statement(comparisons, query, tables):
+    assert comparisons[query, tables].result() > 0

@@ -1,6 +1,7 @@
 """The properties that keep jobs fast and safe on large or skewed data."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -85,6 +86,11 @@ def test_trends_read_two_columns_and_cut_before_shuffling(spark, small_tables):
     assert "100, Partial" in plan
 
 
+def test_the_search_for_keyword_sentences_scans_only_their_months(spark, awkward_tables):
+    pushed = [line for line in plan_of(Corpus(spark, awkward_tables).report).splitlines() if "PushedFilters" in line]
+    assert re.findall(r"\d{4}-\d\d-\d\d", "".join(pushed)) == ["2001-03-01", "2001-04-01", "2001-07-01", "2001-08-01"]
+
+
 def test_cleaning_and_scoring_shuffle_no_text(spark, small_tables, no_automatic_broadcast):
     corpus = Corpus(spark, small_tables)
     mail = mail_of_years(corpus.tables.read("emails"))

@@ -39,6 +39,15 @@ def test_repeating_a_version_replaces_it(spark, tmp_path, snapshot_every):
     assert rows_of(stored.read(before=0)) == []
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_rows(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), SCHEMA, snapshot_every=1)
+    stored.replace(spark.range(50_000).selectExpr("int(id) AS key", "hash(id) AS value"), 0)
+    for version in (1, 2, 3):
+        stored.add(table(spark, SCHEMA, [(-version, 0)]), version)
+    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["version=0"]
+    assert stored.read().count() == 50_003
+
+
 def test_an_unfinished_version_is_invisible(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), SCHEMA)
     stored.replace(table(spark, SCHEMA, [(1, 1)]), 0)
