@@ -9,7 +9,7 @@ from mailtremor.sources.scratch import materialize
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 100_000
 
 
 def compute_once(rows: DataFrame) -> DataFrame:
@@ -50,7 +50,9 @@ class HotKeys:
         """
         if largest is None or largest <= rows_per_task:
             return cls(None)
-        hot = sizes.toDF("key", "size").where(F.col("size") > rows_per_task)
+        # However many keys are large, those after the hottest each hold a negligible share of the rows.
+        large = sizes.toDF("key", "size").where(F.col("size") > rows_per_task)
+        hot = large.orderBy(F.desc("size")).limit(BROADCAST_ROWS)
         slices = F.ceil(F.col("size") / rows_per_task).alias("slices")
         return cls(broadcast_if_small(hot.select("key", slices)))
 
