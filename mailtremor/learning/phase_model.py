@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.operators.cleaning import token_rows
-from mailtremor.operators.joins import ROWS_PER_TASK, HotKeys, broadcast_if_small, compute_once
+from mailtremor.operators.joins import ROWS_PER_TASK, HotKeys, broadcast_if_small
 from mailtremor.operators.phases import phase_of_each_day
 from mailtremor.settings import STUDY_YEARS
 from mailtremor.sources.scratch import materialize_and_measure
@@ -31,9 +31,9 @@ def classify_phases(
     count there to the count that it would have if it ignored the phases; `smoothing` is added to
     both, which silences rare tokens. Mail of every fifth day of the month is `held_out`.
     """
-    calendar = compute_once(phase_of_each_day(phases, years))
+    calendar = broadcast_if_small(phase_of_each_day(phases, years))
     names = sorted({day.phase for day in calendar.collect()})
-    labelled = mail.join(broadcast_if_small(calendar), "date")
+    labelled = mail.join(calendar, "date")
     labelled = labelled.withColumn("held_out", F.dayofmonth("date") % HELD_OUT_EVERY == 0)
     message = ["file", "phase", "held_out"]
     tokens = token_rows(labelled, stop_list, message, distinct=True)

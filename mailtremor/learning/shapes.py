@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.functions.arrays import let
-from mailtremor.operators.joins import broadcast_if_small, compute_once
+from mailtremor.operators.joins import broadcast_if_small
 from mailtremor.operators.trends import month_totals
 from mailtremor.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def cluster_shapes(shapes: DataFrame, k: int = 8) -> DataFrame:
             means = KMeans(k=k, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster")
             assigned = means.fit(different if seed else points).transform(points)
         centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
-        centres = compute_once(assigned.groupBy("cluster").agg(centre))
+        centres = materialize(assigned.groupBy("cluster").agg(centre))
         if centres.count() == k:
             gaps = F.zip_with("shape", "centre", lambda own, mean: own - mean)
             placed = assigned.join(broadcast_if_small(centres), "cluster")

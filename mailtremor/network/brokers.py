@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailtremor.network.components import component_labels
 from mailtremor.network.graph import Graph
-from mailtremor.operators.joins import BROADCAST_ROWS, broadcast_if_small, compute_once
+from mailtremor.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from mailtremor.sources.scratch import materialize
 
 # With this many pairs, 0.01 plus a tenth of the true value is six standard errors at the least.
@@ -59,7 +59,7 @@ def _random_shortest_paths(graph: Graph, ends: DataFrame) -> DataFrame:
     visits = ends.selectExpr("*", "0 AS age", "1D AS paths", "array(node) AS route")
     found = []
     while True:
-        turns = compute_once(_next_turns(graph, visits.where("age = 0")))
+        turns = materialize(_next_turns(graph, visits.where("age = 0")))
         found.append(turns.where("met").select("between"))
         searching = turns.where("NOT met").select("pair", "turn")
         if searching.isEmpty():

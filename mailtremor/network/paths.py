@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailtremor.network.graph import Graph
 from mailtremor.operators.emails import drop_incomplete
-from mailtremor.operators.joins import ROWS_PER_TASK, HotKeys, broadcast_if_small, compute_once
+from mailtremor.operators.joins import ROWS_PER_TASK, HotKeys, broadcast_if_small
 from mailtremor.operators.keywords import keyword_messages
 from mailtremor.sources.scratch import materialize, materialize_and_measure
 
@@ -19,7 +19,7 @@ def distances_from(graph: Graph, sources: DataFrame) -> DataFrame:
     the smallest name. A source is at 0 hops even if it has no edges.
     """
     outgoing = graph.links.where("sent > 0").select("node", "neighbour")
-    sources = compute_once(sources)
+    sources = materialize(sources)
     starts = graph.nodes.join(broadcast_if_small(sources), F.col("person") == F.col("source"))
     reached = starts.selectExpr("node", "source", "0 AS hops")
     for hops in count(1):

@@ -4,36 +4,30 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
-from mailtremor.sources.scratch import materialize
+from mailtremor.sources.scratch import materialize_and_measure
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 100_000
 
 
-def compute_once(rows: DataFrame) -> DataFrame:
-    """Compute a result that is probably small, so that it can be used several times.
-
-    It is held in memory if it proves to be small, and materialised if not.
-    """
-    small = _if_small(rows, BROADCAST_ROWS)
-    return materialize(rows) if small is None else small
-
-
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a join side now, and mark it for broadcast only if it proves to be small.
+    """Compute a join side once, and mark it for broadcast only if it proves to be small.
 
-    A larger side is materialised instead and joins by shuffle.
+    The executors count its rows and bytes while they store it. A larger side joins by shuffle.
     """
-    small = _if_small(rows, max_rows)
-    return materialize(rows) if small is None else F.broadcast(small)
+    width = " + ".join(_bytes_of(field) for field in rows.schema)
+    table, measured = materialize_and_measure(rows, count=F.expr("count(*)"), size=F.expr(f"sum({width})"))
+    fits = measured["count"] <= max_rows and (measured["size"] or 0) <= BROADCAST_BYTES
+    return F.broadcast(table) if fits else table
 
 
-def _if_small(rows: DataFrame, max_rows: int) -> DataFrame | None:
-    head = rows.limit(max_rows + 1).toArrow()
-    fits = head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES
-    return rows.sparkSession.createDataFrame(head, rows.schema) if fits else None
+def _bytes_of(field: StructField) -> str:
+    if isinstance(field.dataType, NumericType):
+        return "8L"
+    return f"8L + coalesce(octet_length(CAST(`{field.name.replace('`', '``')}` AS STRING)), 0)"
 
 
 @dataclass(frozen=True)
@@ -75,3 +69,13 @@ class HotKeys:
         salted = many.join(hot, key, "left").withColumn("slice", F.pmod(F.xxhash64(spread_by), slices))
         repeated = few.join(hot, key, "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         return salted.drop("slices").join(repeated.drop("slices"), [key, "slice"], how).drop("slice")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, *, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to a summary of theirs that has one row for each `key`, with the key's row `count`.
+
+    The summary is computed once, and its counts decide which keys are split.
+    """
+    summary, measured = materialize_and_measure(summary, largest=F.max("count"))
+    hot = HotKeys.among(summary.select(key, "count"), measured["largest"], ROWS_PER_TASK)
+    return hot.join(rows, summary, key, spread_by=spread_by, how=how)

@@ -8,13 +8,12 @@ from mailtremor.network.graph import Graph
 from mailtremor.operators.cleaning import count_tokens
 from mailtremor.operators.emails import bodies_by_month, mail_of_months, mail_of_years
 from mailtremor.operators.extraction import parse_emails
-from mailtremor.operators.joins import compute_once
 from mailtremor.operators.keywords import score_keyword_sentences
 from mailtremor.operators.reports import negative_sentences
 from mailtremor.operators.trends import find_keywords, find_trends
 from mailtremor.operators.word_lists import build_lexicon, build_stop_list
 from mailtremor.settings import DEFAULTS, Settings
-from mailtremor.sources.scratch import scratch_folder
+from mailtremor.sources.scratch import materialize, scratch_folder
 from mailtremor.sources.study_folder import StudyFolder
 from mailtremor.sources.tables import Tables, spread
 
@@ -74,7 +73,7 @@ class Corpus:
     @cached_property
     def keywords(self) -> DataFrame:
         """Computed once, since these few rows take a pass over all the mail."""
-        return compute_once(find_keywords(self.counts, self.settings))
+        return materialize(find_keywords(self.counts, self.settings))
 
     @cached_property
     def watch_list(self) -> list[str]:

@@ -1,5 +1,8 @@
 """A Spark session for the command line. Library functions use whatever session they are given."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Results depend on none of these; they only make the jobs faster or steadier.
@@ -31,3 +34,16 @@ def build_session(options: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended options, overridden by `options`."""
     builder = SparkSession.builder.appName("mailtremor")
     return builder.config(map=RECOMMENDED_OPTIONS | (options or {})).getOrCreate()
+
+
+@contextmanager
+def temporary_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of `options` that the session's owner has not set."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -6,15 +6,28 @@ from its true size.
 """
 
 import tempfile
+import threading
 import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from mailtremor.session import temporary_options
 from mailtremor.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing can need the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class _MadeByThisThread(threading.local):
+    def __init__(self) -> None:
+        self.folders: set[str] = set()
+
+
+_made = _MadeByThisThread()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -23,25 +36,22 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="mailtremor-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared root. What is written there lasts until the application exits."""
-    parent = f"{shared_root(spark).rstrip('/')}/mailtremor-{uuid.uuid4().hex}"
-    file_system, location = filesystem.resolve(spark, parent)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return f"{parent}/{label}"
+    return f"{_new_folder(spark)}/{label}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them as a table without lineage."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark)
+    _made.folders.add(folder)
+    with temporary_options(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(f"{folder}/table")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -49,3 +59,29 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     observation = Observation()
     measures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return materialize(rows.observe(observation, *measures)), observation.get
+
+
+class Workspace:
+    """The tables that this thread materialises from now on. A loop uses it to free its finished passes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._older = frozenset(_made.folders)
+
+    def keep_only(self, *needed: DataFrame | None) -> None:
+        """Delete the workspace's tables, except for those that one of the `needed` DataFrames reads."""
+        read = {part for rows in needed if rows is not None for file in rows.inputFiles() for part in file.split("/")}
+        for folder in _made.folders - self._older:
+            if folder.rpartition("/")[2] not in read:
+                file_system, location = filesystem.resolve(self._spark, folder)
+                file_system.delete(location, True)
+                file_system.cancelDeleteOnExit(location)
+                _made.folders.remove(folder)
+
+
+def _new_folder(spark: SparkSession) -> str:
+    folder = f"{shared_root(spark).rstrip('/')}/mailtremor-{uuid.uuid4().hex}"
+    file_system, location = filesystem.resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder

@@ -4,6 +4,7 @@ import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,7 +135,19 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    folders = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
-    session = SimpleNamespace(sparkContext=context, conf={})
-    assert scratch.shared_root(session) == scratch.shared_root(session) == str(next(tmp_path.iterdir()))
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch.shared_root(SimpleNamespace(sparkContext=context, conf={})) == tmp_path.as_uri()
+
+
+def test_a_workspace_frees_only_its_own_tables_that_nothing_needs(spark):
+    def exists(files):
+        return all(Path(urlparse(file).path).exists() for file in files)
+
+    older = scratch.materialize(spark.range(3))
+    workspace = scratch.Workspace(spark)
+    finished = scratch.materialize(older)
+    current = scratch.materialize(finished).where("id > 0")
+    files = [rows.inputFiles() for rows in (older, finished, current)]
+    workspace.keep_only(current)
+    assert [exists(each) for each in files] == [True, False, True]
+    assert current.count() == 2
