@@ -25,6 +25,7 @@ BLOCK_WORDS = 1_024
 SHARD_BLOCKS = 4_096
 MAX_SOURCES = 100_000
 
+_SLOT_COLUMNS = ["shard", "slot", "source_no", "epoch", "block", "length"]
 _SHARDS_PER_ROUND = 16
 _FEISTEL_ROUNDS = 4
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -143,7 +144,7 @@ def mix_sources(
 
     schedule = _Schedule(sizes, np.rint(targets).astype(np.int64), block_words, shard_blocks, seed)
     rounds = spark.range(0, schedule.rounds, 1, max(1, ceil(schedule.rounds / 16)))
-    slots = rounds.mapInArrow(schedule.slots, "shard long, slot long, source_no long, epoch long, block long, length long")
+    slots = rounds.mapInArrow(schedule.slots, ", ".join(f"{name} long" for name in _SLOT_COLUMNS))
     return Mix(documents, sources.drop("earlier"), layout, slots, block_words)
 
 
@@ -209,7 +210,7 @@ class _Schedule:
         order = np.lexsort((generator.random(len(shard)), shard))
         slot = np.argsort(order) - np.searchsorted(shard[order], shard)
         columns = [number * len(counts) + shard, slot, source, epoch, block, length]
-        return pa.record_batch(columns, ["shard", "slot", "source_no", "epoch", "block", "length"])
+        return pa.record_batch(columns, _SLOT_COLUMNS)
 
     def _fill(self, source: int, draws: np.ndarray) -> np.ndarray:
         """Source, epoch, block and length of a source's numbered slots. A short block stays last in every epoch."""

@@ -30,6 +30,9 @@ SUFFIXES_PER_SLICE = 512
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 _DOCUMENT = ["doc_id", "version"]
+_SUFFIXES = "doc_id long, version int, position int, first int, last int, head long"
+_CONTEXTS = f"{_SUFFIXES}, count long, right binary, left binary"
+_MATCHES = "doc_id long, version int, start int, end int, later boolean, window long, until long"
 _RESULT = (
     "doc_id long, n_words long, repeated_words long, removed_words long,"
     " removed_spans array<struct<start: long, end: long>>, text string"
@@ -57,17 +60,10 @@ def remove_repeated_passages(
 
     shared = materialize(_shared_suffixes(texts.dropna(subset="doc_id"), windows))
     workspace.keep_only(shared)
-    contexts = texts.join(shared, _DOCUMENT).mapInArrow(
-        windows.contexts,
-        "doc_id long, version int, position int, first int, last int, head long, count long, right binary, left binary",
-    )
+    contexts = texts.join(shared, _DOCUMENT).mapInArrow(windows.contexts, _CONTEXTS)
     own_slice = F.pmod(F.xxhash64("doc_id", "position"), F.ceil(F.col("count") / suffixes_per_slice))
     suffix_array = contexts.repartition("head", own_slice).sortWithinPartitions("head", "right", "left")
-    matches = materialize(
-        suffix_array.mapInArrow(
-            windows.compare_neighbours, "doc_id long, version int, start int, end int, later boolean, window long, until long"
-        )
-    )
+    matches = materialize(suffix_array.mapInArrow(windows.compare_neighbours, _MATCHES))
     spans = materialize(_repeated_spans(matches))
     workspace.keep_only(spans)
     return texts.join(spans, _DOCUMENT, "left").select("doc_id", "text", "spans").mapInArrow(_cut, _RESULT)
@@ -75,9 +71,7 @@ def remove_repeated_passages(
 
 def _shared_suffixes(texts: DataFrame, windows: "_Windows") -> DataFrame:
     """For each document, those of its `suffixes` whose `head` starts one in another document, with their `count`."""
-    suffixes = materialize(
-        texts.mapInArrow(windows.minimisers, "doc_id long, version int, position int, first int, last int, head long")
-    )
+    suffixes = materialize(texts.mapInArrow(windows.minimisers, _SUFFIXES))
     heads = suffixes.groupBy("head").agg(F.expr("count(*) AS count"), F.expr("min(doc_id) < max(doc_id) AS shared"))
     return (
         join_summary(suffixes, heads.where("shared").drop("shared"), "head", spread_by="doc_id")
@@ -160,7 +154,7 @@ class _Windows:
         """
         for batch in batches:
             doc_id, first, last, count = (batch[name].to_numpy() for name in ("doc_id", "first", "last", "count"))
-            right, left = (to_bytes(batch[side])[0].view(np.uint32).reshape(len(batch), -1) for side in ("right", "left"))
+            right, left = _code_rows(batch["right"]), _code_rows(batch["left"])
             to_right, to_left = _shared_with_previous(right), _shared_with_previous(left)
             window_hashes = _run_hashes(np.hstack([left[:, ::-1], right]), self.size)
             later, original = np.zeros((2, len(batch), self.reach + 1), bool)
@@ -211,8 +205,8 @@ def _word_codes(words: Words) -> np.ndarray:
 
 def _run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit polynomial hash of every run of `length` codes along the last axis."""
-    count = codes.shape[-1]
-    powers, inverses = (np.cumprod(np.full(count, base, np.uint64)) for base in (_HASH_BASE, pow(_HASH_BASE, -1, 2**64)))
+    count, bases = codes.shape[-1], (_HASH_BASE, pow(_HASH_BASE, -1, 2**64))
+    powers, inverses = (np.cumprod(np.full(count, base, np.uint64)) for base in bases)
     sums = np.cumulative_sum(codes * powers, axis=-1, include_initial=True)
     return (sums[..., length:] - sums[..., :-length]) * inverses[: count - length + 1] * np.uint64(_HASH_BASE)
 
@@ -221,6 +215,10 @@ def _binary_rows(matrix: np.ndarray) -> pa.Array:
     return from_bytes(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).cast(pa.binary())
 
 
+def _code_rows(values: pa.Array) -> np.ndarray:
+    return to_bytes(values)[0].view(np.uint32).reshape(len(values), -1)
+
+
 def _shared_with_previous(words: np.ndarray) -> np.ndarray:
     """For each row, the number of its first words that equal those of the row before."""
     return np.append(0, np.logical_and.accumulate(words[1:] == words[:-1], axis=1).sum(axis=1))

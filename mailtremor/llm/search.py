@@ -14,7 +14,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.llm.batches import sliced
@@ -90,7 +90,8 @@ def top_inner_products(
     hits = search(queries.withColumns({"band": F.lit(0), "floor": F.lit(_NO_SCORE)}), ranked.where("band = 0"))
     if bands > 1:
         hits = materialize(hits)
-        floors = hits.groupBy(F.expr("query_id AS vec_id")).agg(F.expr(f"IF(count(*) = {k}, min(score), NULL) AS floor"))
+        kth_score = F.when(F.count("*") == k, F.min("score"))
+        floors = hits.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
         heads = ranked.where(F.col("offset") % band_size == 0).select("length").toArrow()
         longest = F.lit(np.sort(heads["length"].to_numpy())[::-1])[F.col("band")]
         visits = (

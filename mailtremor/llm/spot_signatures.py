@@ -146,7 +146,8 @@ def matching_classes(documents: DataFrame, threshold: float = THRESHOLD, scheme:
     strays, majority = members.where("label <> largest.label"), members.where("label = largest.label")
     links = links.union(links_between(members, strays.where("indexed")))
     links = links.union(links_between(majority.where("indexed"), strays.where("NOT indexed")))
-    classes = join_summary(signed, with_components(sets.drop("signatures"), "set_id", links), "set_id", spread_by="doc_id")
+    components = with_components(sets.drop("signatures"), "set_id", links)
+    classes = join_summary(signed, components, "set_id", spread_by="doc_id")
     workspace.keep_only(classes)
     return classes.select("doc_id", "component_id")
 

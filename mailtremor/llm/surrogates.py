@@ -76,7 +76,8 @@ def assign_surrogates(entities: DataFrame, secret: str, formats: Sequence[Format
     claims = Window.partitionBy("surrogate").orderBy(F.desc("settled"), "entity")
     state = entities.withColumns({"surrogate": F.lit(None).cast("string"), "settled": F.lit(False)})
     for attempt in count():
-        seed = F.sha2(F.concat(outer, F.sha2(F.concat_ws(":", inner, F.lit(str(attempt)), "entity.canonical"), 256)), 256)
+        message = F.concat_ws(":", inner, F.lit(str(attempt)), "entity.canonical")
+        seed = F.sha2(F.concat(outer, F.sha2(message, 256)), 256)
         draw = Draw(F.col("seed"), outer, max(0, attempt + 1 - _ATTEMPTS_AT_OWN_LENGTH))
         invented = _by_kind(formats, lambda own: own.invent(draw, F.col("entity.canonical")))
         state, measured = materialize_and_measure(
@@ -132,7 +133,8 @@ def _names_in(text: Column, styles: Sequence[NameStyle]) -> Column:
         F.regexp_extract_all(text, F.lit(_POSSIBLE_PERSON), 1),
         lambda words: F.lower(F.substring_index(words, " ", 1)).isin(openers),
     )
-    return F.array_except(F.regexp_extract_all(F.lower(F.array_join(people, " ")), F.lit("[^ .]{2,}"), 0), F.lit(titles))
+    words = F.regexp_extract_all(F.lower(F.array_join(people, " ")), F.lit("[^ .]{2,}"), 0)
+    return F.array_except(words, F.lit(titles))
 
 
 def _name_format(styles: Sequence[NameStyle]) -> Format:

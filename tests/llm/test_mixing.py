@@ -36,7 +36,8 @@ def assert_targets_are_met(usage, max_epochs=2):
 
 
 def test_excess_is_shared_anew_until_nothing_is_above_its_limit():
-    assert share_by_weight(100, np.array([5.0, 2, 1, 1, 0]), np.array([10, 30, 99, 99, 99])).tolist() == [10, 30, 30, 30, 0]
+    weights, limits = np.array([5.0, 2, 1, 1, 0]), np.array([10, 30, 99, 99, 99])
+    assert share_by_weight(100, weights, limits).tolist() == [10, 30, 30, 30, 0]
     assert share_by_weight(100, np.array([1.0, 1]), np.array([10, 0])).tolist() == [10, 0]
 
 
@@ -56,7 +57,8 @@ def test_blocks_passages_and_usage_agree(mix):
     in_blocks = Counter(word for block in blocks for word in block.words)
     assert in_blocks == Counter(word for row in passages for word in row.text.split())
     assert max(in_blocks.values()) == 2
-    assert Counter(int(word.split("/")[0]) for word in in_blocks.elements()) == +Counter({r.doc_id: r.taken for r in usage})
+    by_document = Counter(int(word.split("/")[0]) for word in in_blocks.elements())
+    assert by_document == Counter({row.doc_id: row.taken for row in usage})
     assert all(ROWS[int(word.split("/")[0])][3] == block.source for block in blocks for word in block.words)
     assert max(Counter(block.source for block in blocks if len(block.words) != 8).values()) <= 2
     assert mix.passages().columns == mix.documents.columns
@@ -65,7 +67,8 @@ def test_blocks_passages_and_usage_agree(mix):
 def test_shards_are_even_and_their_source_counts_vary(mix):
     slots = mix.slots.collect()
     sizes = Counter(row.shard for row in slots)
-    assert {(row.shard, row.slot) for row in slots} == {(n, slot) for n in range(len(sizes)) for slot in range(sizes[n])}
+    without_gaps = {(shard, slot) for shard in range(len(sizes)) for slot in range(sizes[shard])}
+    assert {(row.shard, row.slot) for row in slots} == without_gaps
     assert max(sizes.values()) - min(sizes.values()) <= 2
     largest = Counter(row.source_no for row in slots).most_common(1)[0][0]
     assert len(set(Counter(row.shard for row in slots if row.source_no == largest).values())) > 3

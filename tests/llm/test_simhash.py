@@ -29,7 +29,7 @@ def unsigned(rows) -> list[tuple]:
     return in_order((doc_id, fingerprint % 2**64, component) for doc_id, fingerprint, component in rows.collect())
 
 
-@pytest.mark.parametrize(("distance", "variants_per_bucket"), [(4, 1 << 22), (4, 20_000), (3, 1 << 22), (2, 3), (0, 99)])
+@pytest.mark.parametrize(("distance", "variants_per_bucket"), [(4, 2**22), (4, 20_000), (3, 2**22), (2, 3), (0, 99)])
 def test_classes_are_exact_however_buckets_are_split(spark, distance, variants_per_bucket):
     generator, values = random.Random(distance), [0, 2**64 - 1, 2**63, 0b1111, 0b1111 << 60, 0b11111 << 30]
 

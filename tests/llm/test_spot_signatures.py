@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from mailtremor.llm import queries
 from mailtremor.llm.spot_signatures import SpotSigs, fingerprint, jaccard, matches, matching_classes
-from tests.llm.corpus import ODD_TEXTS, documents, edited, frame, in_order, odd_rows, prose, smallest_linked, stored_rows
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    frame,
+    in_order,
+    odd_rows,
+    prose,
+    smallest_linked,
+    stored_rows,
+)
 
 
 def plain_signatures(text: str | None, scheme: SpotSigs = SpotSigs()) -> set[tuple]:
@@ -46,7 +56,8 @@ def test_likeness_equals_that_of_the_plain_sets(spark, scheme):
     texts = [*ODD_TEXTS, "no anchors here", "no anchors there", *(edited(prose(200, 1), 3 * n, n) for n in range(5))]
     pairs = frame(spark, "a string, b string", [*combinations(texts, 2), *zip(texts, texts)])
     signed = pairs.withColumns({"x": scheme.signatures("a"), "y": scheme.signatures("b")})
-    result = signed.select("a", "b", F.size("x"), jaccard("x", "y"), matches("x", "y"), fingerprint("x") == fingerprint("y"))
+    same_fingerprint = fingerprint("x") == fingerprint("y")
+    result = signed.select("a", "b", F.size("x"), jaccard("x", "y"), matches("x", "y"), same_fingerprint)
     for a, b, *found in result.collect():
         x, y = plain_signatures(a, scheme), plain_signatures(b, scheme)
         assert found == [len(x), plain_jaccard(x, y), plain_jaccard(x, y) >= 0.8, x == y]

@@ -74,7 +74,8 @@ def test_all_mentions_of_one_entity_agree(spark):
         "+1 (743) 555-3824|743.555.3824|Ann@x.example.org|ann@X.EXAMPLE.ORG|bob@x.example.org",
     ]
     story, title, contacts = (row.text for row in replaced(spark, texts))
-    woman, family, man, shouted = re.fullmatch(r"(\w+) (\w+) met (\w+) \2\. Then \1 wrote to (\w+) and Paris\.", story).groups()
+    told = re.fullmatch(r"(\w+) (\w+) met (\w+) \2\. Then \1 wrote to (\w+) and Paris\.", story)
+    woman, family, man, shouted = told.groups()
     assert woman.lower() in set(names.FEMALE_LATIN) - {"mary"} and man.lower() in set(names.MALE_LATIN) - {"john"}
     assert (shouted, title) == (family.upper(), f"Dr. {family}") and family != "Quill"
     long, short, first, second, other = contacts.split("|")
@@ -112,7 +113,8 @@ def test_the_query_replaces_all_personal_data_and_nothing_else(spark, medium_tab
     real = {value for text in texts.values() for value in personal.findall(text)}
     result = queries.pseudonymised_documents(spark, medium_tables).collect()
     assert real and not real & {value for row in result for value in personal.findall(row.text)}
-    assert {row.doc_id: personal.sub("#", row.text) for row in result} == {k: personal.sub("#", texts[k]) for k in texts}
+    blanked = {doc_id: personal.sub("#", text) for doc_id, text in texts.items()}
+    assert {row.doc_id: personal.sub("#", row.text) for row in result} == blanked
 
 
 def test_no_documents_give_no_rows(spark):
