@@ -15,7 +15,7 @@ MIN_TOKEN_LENGTH = 3
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 # Java tests a class whose members are spelled out with one table lookup. Keeping such runs is
-# five times faster than deleting the equivalent [^A-Za-z\s].
+# about twice as fast as deleting the equivalent [^A-Za-z\s].
 _ASCII_LETTER_RUNS = rf"[{string.ascii_letters} \t\n\x0B\f\r]+"
 _LETTER_RUNS = r"[\p{L}\s]+"
 
@@ -65,7 +65,7 @@ def first_line(body: Column | str) -> Column:
 
 def sentences(text: Column | str) -> Column:
     """Cut text at the white space that follows '.', '!' or '?'. Nothing else changes."""
-    return F.split(text, r"(?U)\s(?<=[.!?]\s)\s*")
+    return F.split(text, r"(?U)(?<=[.!?])\s+")
 
 
 def sentence_words(sentence: Column | str) -> Column:

@@ -96,6 +96,5 @@ def _without_stop_words(mail: DataFrame, words: Column, stop_list: DataFrame) ->
         stop_list.withColumn("entry", F.lit(True)),
         lambda word, listed: F.when(listed.isNull(), word),
         into="tokens",
-        keys=["file"],
     )
     return blanked.withColumn("tokens", F.array_compact("tokens"))

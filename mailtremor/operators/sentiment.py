@@ -24,16 +24,10 @@ def sentence_rows(mail: DataFrame) -> DataFrame:
     return drop_blank_bodies(mail).select("*", pieces).drop("body")
 
 
-def score_sentences(
-    sentences: DataFrame,
-    lexicon: DataFrame,
-    *,
-    keys: Sequence[str] = SENTENCE_KEYS,
-    rules: ToneRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Add each `sentence`'s `sentiment`, from -1 to 1. `keys` identify a row."""
+def score_sentences(sentences: DataFrame, lexicon: DataFrame, *, rules: ToneRules = DEFAULT_RULES) -> DataFrame:
+    """Add each `sentence`'s `sentiment`, from -1 to 1."""
     score = sentence_score(word_valences(F.col("words"), F.col("entries"), rules), F.col("sentence"), rules)
-    scored = _with_column_once(_with_entries(sentences, lexicon, keys), "sentiment", score)
+    scored = _with_column_once(_with_entries(sentences, lexicon), "sentiment", score)
     return scored.select(*sentences.columns, "sentiment")
 
 
@@ -54,7 +48,7 @@ def explain_scores(
         word_valences(F.col("words"), F.col("entries"), rules),
         lambda hit: hit.withField("word", F.lower(F.get("words", hit["word_no"]))),
     )
-    explained = _with_entries(sentences, lexicon, keys).select(*keys, F.inline(hits))
+    explained = _with_entries(sentences, lexicon).select(*keys, F.inline(hits))
     return explained.select(*keys, "word_no", "word", "valence")
 
 
@@ -74,10 +68,10 @@ def monthly_tone_by_sender(
     )
 
 
-def _with_entries(sentences: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_entries(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     worded = sentences.withColumn("words", text.sentence_words("sentence"))
     lowered = F.transform("words", lambda word: F.lower(word))
-    return map_words(worded, lowered, lexicon, lambda _, entry: entry, into="entries", keys=keys)
+    return map_words(worded, lowered, lexicon, lambda _, entry: entry, into="entries")
 
 
 def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailtremor.functions.dates import MONTH_NAMES
+from mailtremor.operators.joins import join_summary
 from mailtremor.sources.scratch import materialize
 
 # Stop entries that every study uses besides its own lists and the month names.
 BUILT_IN_STOP_WORDS = ("\n", "the", "[IMAGE]")
 
 INLINE_WORDS = 50_000
+INLINE_WORD_BYTES = 256
 
 
 def build_stop_list(
@@ -61,12 +63,11 @@ def map_words(
     mapper: Callable[[Column, Column], Column],
     *,
     into: str,
-    keys: Sequence[str],
 ) -> DataFrame:
     """Add the array `into`, which holds `mapper(word, entry)` for each element of `words`.
 
-    A list of up to `INLINE_WORDS` words travels inside the plan, so the text is never shuffled.
-    A longer one is joined to the exploded words, which are then put back in order.
+    A list of up to `INLINE_WORDS` words of ordinary length travels inside the plan, so the text is never
+    shuffled. Any other is joined to the exploded words, which are then put back in order. The result is the same.
 
     Args:
         rows: The table with the text.
@@ -74,25 +75,27 @@ def map_words(
         word_list: One row per `word`, with its `entry`. The entry of an unlisted word is null.
         mapper: Makes an element of the result from a word and its entry.
         into: The name of the new column.
-        keys: Non-null columns that identify a row.
     """
-    listed = word_list.select("word", "entry").limit(INLINE_WORDS + 1).collect()
-    if len(listed) <= INLINE_WORDS:
+    word_list = word_list.dropna(subset="word").select("word", "entry")
+    if_short = F.when(F.octet_length("word") <= INLINE_WORD_BYTES, F.col("word"))
+    listed = word_list.withColumn("word", if_short).limit(INLINE_WORDS + 1).collect()
+    if len(listed) <= INLINE_WORDS and all(row.word is not None for row in listed):
         entry_of = _inline_lookup(listed, word_list.schema["entry"].dataType)
         return rows.withColumn(into, F.transform(words, lambda word: mapper(word, entry_of(word))))
 
-    # As a plain scan, the list lets adaptive execution split the rows of a very common word.
-    stored_list = materialize(word_list.select("word", "entry"))
+    # Once stored, a row keeps its number even if a task is retried.
+    numbered = rows.select(F.struct("*"), words, F.monotonically_increasing_id())
+    numbered = materialize(numbered.toDF("row", "words", "id"))
+    exploded = numbered.select("id", F.posexplode("words").alias("place", "word"))
+    entries = exploded.groupBy("word").count().join(word_list, "word", "left")
     element = F.struct("place", mapper(F.col("word"), F.col("entry")).alias("value"))
-    in_order = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), element)))["value"]
     mapped = (
-        rows.where(F.isnotnull(words))
-        .select(*keys, F.posexplode_outer(words).alias("place", "word"))
-        .join(stored_list, "word", "left")
-        .groupBy(*keys)
-        .agg(in_order.alias(into))
+        join_summary(exploded, entries, "word", spread_by="id", how="left")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(element))["value"].alias("mapped"))
     )
-    return rows.join(mapped, list(keys), "left").select(*rows.columns, into)
+    whole = F.col("row").withField(into, F.expr("IF(words IS NULL, NULL, coalesce(mapped, array()))"))
+    return numbered.join(mapped, "id", "left").select(whole.alias("row")).select("row.*")
 
 
 def _word_table(spark: SparkSession, words: Sequence[str]) -> DataFrame:

@@ -47,7 +47,7 @@ def test_worked_scores(spark):
         ),
     )
     sentences = table(spark, "sentence string", [(sentence,) for sentence in SUMS])
-    scores = dict(score_sentences(sentences, lexicon, keys=["sentence"]).where("sentiment <= 1").collect())
+    scores = dict(score_sentences(sentences, lexicon).where("sentiment <= 1").collect())
     assert scores == {sentence: round(s / math.sqrt(s * s + 15), 4) for sentence, s in SUMS.items()}
 
 
