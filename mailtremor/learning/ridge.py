@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.operators.joins import HotKeys
-from mailtremor.sources.scratch import materialize, materialize_and_measure
+from mailtremor.sources.scratch import Workspace, materialize, materialize_and_measure
 
 # MLlib sends the whole weight vector to every task, which is sound up to about this many words.
 DENSE_MODEL_WORDS = 1 << 20
@@ -38,8 +38,9 @@ def word_weights(
     """Each `word` of at least `min_examples` examples, with their number (`examples`) and its `weight`.
 
     A prediction is a free constant plus the weights of an example's words. The weights minimise the
-    summed squared error plus `penalty` times their own summed squares. A vocabulary of up to
-    `dense_limit` words is fitted by MLlib; for a larger one the weights stay a distributed table.
+    summed squared error plus `penalty` times their own summed squares. They are a distributed table
+    that is improved until its residual proves every weight to be within `_WEIGHT_ERROR`. For up to
+    `dense_limit` words, MLlib supplies a start that usually passes that test at once.
 
     Args:
         examples: A unique `example`, the array of its different `words`, and its `label`.
@@ -52,18 +53,19 @@ def word_weights(
     vocabulary, measured = materialize_and_measure(
         counts.where(F.col("examples") >= min_examples), size=F.count("*"), commonest=F.max("examples")
     )
-    labels = examples.agg(F.count("*").alias("rows"), F.stddev("label").alias("deviation")).first()
+    labels = examples.selectExpr("count(*) AS rows", "avg(label) AS mean", "stddev(label) AS deviation").first()
     if not measured["size"] or not labels.deviation:
         return vocabulary.withColumn("weight", F.lit(0.0))
     if measured["size"] <= dense_limit:
         encoder = CountVectorizer(
             inputCol="words", outputCol="features", minDF=min_examples, vocabSize=measured["size"]
         )
-        weights = _fit_dense(examples, encoder, ridge_regression(penalty, labels.rows, labels.deviation))
+        regression = ridge_regression(penalty, labels.rows, labels.deviation)
+        start = vocabulary.join(_fit_dense(examples, encoder, regression.setTol(regression.getTol() / 1e4)), "word")
     else:
-        common = HotKeys.among(vocabulary, measured["commonest"])
-        weights = _fit_by_joins(examples, materialize(occurrences), vocabulary, common, penalty)
-    return vocabulary.join(weights, "word")
+        start = vocabulary.withColumn("weight", F.lit(0.0))
+    common = HotKeys.among(vocabulary, measured["commonest"])
+    return _refine(examples, occurrences, start, common, penalty, labels.rows, labels.mean)
 
 
 def _fit_dense(examples: DataFrame, encoder: CountVectorizer, regression: LinearRegression) -> DataFrame:
@@ -73,39 +75,40 @@ def _fit_dense(examples: DataFrame, encoder: CountVectorizer, regression: Linear
     return examples.sparkSession.createDataFrame(weights)
 
 
-def _fit_by_joins(
-    examples: DataFrame, occurrences: DataFrame, vocabulary: DataFrame, common: HotKeys, penalty: float
+def _refine(
+    examples: DataFrame,
+    occurrences: DataFrame,
+    start: DataFrame,
+    common: HotKeys,
+    penalty: float,
+    rows: int,
+    mean_label: float,
 ) -> DataFrame:
-    """Conjugate gradients on the centred normal equations, scaled by their diagonal."""
-    rows, mean_label = examples.agg(F.count("*"), F.avg("label")).first()
-
-    def sum_by_word(values: DataFrame) -> DataFrame:
-        return occurrences.join(values, "example").groupBy("word").agg(F.sum("value").alias("summed"))
-
-    scaled = F.col("residual") / (F.col("examples") + penalty)
-    centred = examples.select("example", (F.col("label") - mean_label).alias("value"))
-    state = vocabulary.join(sum_by_word(centred), "word").selectExpr(
-        "word", "examples", "0D AS weight", "summed AS residual", "0D AS direction"
-    )
-    previous_energy = math.inf
+    """Conjugate gradients from `start` on the centred normal equations, scaled by their diagonal."""
+    workspace = Workspace(examples.sparkSession)
+
+    def with_image(words: DataFrame, vector: str, offsets: DataFrame | None = None) -> DataFrame:
+        """Add `image`: the system's matrix times the column `vector`, with `offsets` added to the predictions."""
+        words, sums = materialize_and_measure(words, predicted=F.sum(F.col(vector) * F.col("examples")))
+        terms = common.join(occurrences, words.select("word", vector), "word", spread_by="example").drop("word")
+        terms = terms if offsets is None else terms.union(offsets)
+        predictions = terms.groupBy("example").agg(F.sum(vector).alias("value"))
+        summed = occurrences.join(predictions, "example").groupBy("word").agg(F.sum("value").alias("summed"))
+        image = F.col("summed") - F.col("examples") * (sums["predicted"] / rows) + F.col(vector) * penalty
+        return words.join(summed, "word").withColumn("image", image).drop("summed")
+
+    state = with_image(start, "weight", examples.select("example", mean_label - F.col("label")))
+    state = materialize(state.selectExpr("word", "examples", "weight", "-image AS residual", "0D AS direction"))
+    scaled, previous_energy = F.col("residual") / (F.col("examples") + penalty), math.inf
     while True:
+        workspace.keep_only(state)
         energy, squares = state.agg(F.sum(scaled * F.col("residual")), F.sum(F.col("residual") ** 2)).first()
         # No eigenvalue of the system is below the penalty, so this bounds the error of every weight.
         if math.sqrt(squares) / penalty <= _WEIGHT_ERROR:
-            return state.select("word", "weight")
-        state, sums = materialize_and_measure(
-            state.withColumn("direction", scaled + F.col("direction") * (energy / previous_energy)),
-            predicted=F.expr("sum(direction * examples)"),
-        )
-        predictions = (
-            common.join(occurrences, state.select("word", "direction"), "word", spread_by="example")
-            .groupBy("example")
-            .agg(F.sum("direction").alias("value"))
-        )
-        image = F.col("summed") - F.col("examples") * (sums["predicted"] / rows) + F.col("direction") * penalty
+            return state.select("word", "examples", "weight")
+        state = state.withColumn("direction", scaled + F.col("direction") * (energy / previous_energy))
         state, sums = materialize_and_measure(
-            state.join(sum_by_word(predictions), "word").withColumn("image", image),
-            curvature=F.expr("sum(direction * image)"),
+            with_image(state, "direction"), curvature=F.expr("sum(direction * image)")
         )
         step, previous_energy = energy / sums["curvature"], energy
         state = state.withColumns(
@@ -113,4 +116,4 @@ def _fit_by_joins(
                 "weight": F.col("weight") + F.col("direction") * step,
                 "residual": F.col("residual") - F.col("image") * step,
             }
-        ).drop("summed", "image")
+        ).drop("image")

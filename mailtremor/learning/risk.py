@@ -1,10 +1,12 @@
-"""A monthly score for the risk that a major event is near."""
+"""A monthly score for the risk that a major event is near, from what was known in that month.
 
-from functools import reduce
+One event cannot validate such a score. Until an event has been seen, it only says how unusual a month
+looks in the directions that are presumed to be bad.
+"""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtremor.functions.dates import month_key, month_number
@@ -12,10 +14,15 @@ from mailtremor.network.edges import with_pair
 from mailtremor.operators.cleaning import count_tokens
 from mailtremor.operators.sentiment import score_mail
 from mailtremor.operators.trends import with_acceleration
-from mailtremor.settings import EVENT_PHASE, MAX_SENTIMENT
-from mailtremor.sources.scratch import materialize_and_measure
+from mailtremor.settings import AFTERMATH_PHASE, EVENT_PHASE, MAX_SENTIMENT, WARNING_MONTHS
 
-SIGNALS = ("keyword_jump", "mean_sentiment", "negative_share", "new_tie_share")
+# Each signal, with the direction in which it is presumed to move before an event.
+SIGNALS = {"keyword_jump": 1, "mean_sentiment": -1, "negative_share": 1, "new_tie_share": 1}
+
+# Before anything is learned, an ordinary month has these odds, and one deviation in all signals adds 1 to their log.
+_PRIOR_ODDS = 1 / 9
+_LARGEST_DEVIATION = 4.0
+_WEIGHT_ERROR = 1e-9
 
 
 def monthly_signals(mail: DataFrame, stop_list: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -23,7 +30,8 @@ def monthly_signals(mail: DataFrame, stop_list: DataFrame, lexicon: DataFrame) -
 
     `keyword_jump` is the month's largest jump of a token as a share of all its tokens,
     `mean_sentiment` and `negative_share` describe its sentences, and `new_tie_share` is the share
-    of its corresponding pairs who did not correspond in the month before.
+    of its corresponding pairs who did not correspond in the month before. A signal is null where it
+    cannot be measured, as are the two that compare if the month before has no mail.
     """
     jumps = (
         with_acceleration(count_tokens(mail, stop_list), reset_each_year=False, zero_fill=True)
@@ -38,46 +46,78 @@ def monthly_signals(mail: DataFrame, stop_list: DataFrame, lexicon: DataFrame) -
             F.avg((F.col("sentiment") <= MAX_SENTIMENT).cast("int")).alias("negative_share"),
         )
     )
-    last_active = F.lag("month").over(Window.partitionBy("low", "high").orderBy("month"))
     ties = (
         with_pair(mail)
         .select("low", "high", "month")
         .distinct()
-        .withColumn("continued", (month_number(last_active) + 1).eqNullSafe(month_number("month")))
+        .withColumn("continued", _follows_directly("low", "high"))
         .groupBy("month")
         .agg((1 - F.avg(F.col("continued").cast("int"))).alias("new_tie_share"))
     )
-    return jumps.join(tone, "month", "full").join(ties, "month", "full").fillna(0.0)
+    comparisons = {name: F.when(_follows_directly(), F.col(name)) for name in ("keyword_jump", "new_tie_share")}
+    return jumps.join(tone, "month", "full").join(ties, "month", "full").withColumns(comparisons)
 
 
 def risk_by_month(
-    signals: DataFrame, phases: DataFrame, *, event: str = EVENT_PHASE, horizon: int = 3, folds: int = 3
+    signals: DataFrame, phases: DataFrame, *, horizon: int = WARNING_MONTHS, min_history: int = 6
 ) -> DataFrame:
-    """Add `near_event` and `risk`, the learned probability of it, to monthly signals.
+    """Add `near_event`, `risk`, which is the learned probability of it, and the `events_seen` by then.
 
-    A month is near the event from `horizon` months before its start until its end. The model is a
-    penalised logistic regression. Months are dealt into `folds` in turn, and each is scored by the
-    model of the other folds, so no month's own label shapes its score.
+    A month is near an event in the `horizon` months before one starts. Months during and after an event
+    are neither near nor calm: they teach nothing and have no risk. Every other month is scored by a
+    logistic regression on the earlier months whose label was already certain, and has no risk until
+    `min_history` of those are calm. The weights start from the presumed directions of the `SIGNALS`.
     """
-    the_event = phases.where(F.col("phase") == event)
-    start, end = (
-        the_event.select(month_number(month_key(F.min(day)))).scalar() for day in ("start_date", "end_date")
-    )
-    near = F.coalesce(month_number("month").between(start - horizon, end), F.lit(False))
-    months, seen = materialize_and_measure(
-        signals.withColumns({"near_event": near, "fold": month_number("month") % folds}),
-        labels=F.collect_set(F.struct("fold", "near_event")),
-    )
-    examples = VectorAssembler(inputCols=list(SIGNALS), outputCol="features").transform(months)
-    examples = examples.withColumn("label", F.col("near_event").cast("double"))
-
-    def score(fold: int) -> DataFrame:
-        held_out = examples.where(F.col("fold") == fold)
-        labels = {label for other, label in seen["labels"] if other != fold}
-        if len(labels) < 2:
-            return held_out.select(*months.columns, F.lit(float(any(labels))).alias("risk"))
-        model = LogisticRegression(regParam=0.05, tol=1e-4).fit(examples.where(F.col("fold") != fold))
-        weighted = (F.col(name) * float(weight) for name, weight in zip(SIGNALS, model.coefficients.toArray()))
-        return held_out.select(*months.columns, (1 / (1 + F.exp(-sum(weighted) - model.intercept))).alias("risk"))
-
-    return reduce(DataFrame.union, map(score, range(folds))).drop("fold")
+    # There is one row for each month, and the phases are reduced to months.
+    months = signals.withColumn("number", month_number("month")).toArrow().sort_by("month")
+    numbers, values = months["number"].to_numpy(), np.array([months[name].to_numpy() for name in SIGNALS]).T
+    first, last = (month_number(month_key(day)) for day in ("start_date", "end_date"))
+    spans = phases.where(F.col("phase").isin(EVENT_PHASE, AFTERMATH_PHASE)).select("phase", first, last).distinct()
+    ordinary, lead, seen = np.ones(len(numbers), bool), np.full(len(numbers), np.inf), np.zeros(len(numbers), np.int32)
+    for phase, start, end in spans.collect():
+        ordinary &= (numbers < start) | (numbers > end)
+        if phase == EVENT_PHASE:
+            lead = np.where(numbers < start, np.minimum(lead, start - numbers), lead)
+            seen += numbers >= start
+
+    near, risk = lead <= horizon, np.full(len(numbers), np.nan)
+    for now in np.flatnonzero(ordinary):
+        certain = ordinary & (numbers + np.minimum(lead, horizon) <= numbers[now])
+        if np.count_nonzero(certain & ~near) >= min_history:
+            features = _deviations(values, values[certain & ~near])
+            risk[now] = _sigmoid(features[now] @ _fit(features[certain], near[certain]))
+    columns = {name: months[name] for name in signals.columns} | {
+        "near_event": pa.array(near, mask=~ordinary),
+        "risk": pa.array(risk, mask=np.isnan(risk)),
+        "events_seen": seen,
+    }
+    return signals.sparkSession.createDataFrame(pa.table(columns))
+
+
+def _follows_directly(*series: str) -> Column:
+    previous = F.lag("month").over(Window.partitionBy(*series).orderBy("month"))
+    return (month_number(previous) + 1).eqNullSafe(month_number("month"))
+
+
+def _deviations(values: np.ndarray, calm: np.ndarray) -> np.ndarray:
+    """A constant, and each signal's bounded distance from the calm months in standard deviations; 0 if unknown."""
+    calm = np.ma.masked_invalid(calm)
+    deviations = ((np.ma.masked_invalid(values) - calm.mean(axis=0)) / calm.std(axis=0)).filled(0)
+    return np.column_stack([np.ones(len(values)), deviations.clip(-_LARGEST_DEVIATION, _LARGEST_DEVIATION)])
+
+
+def _fit(features: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """The most probable weights under a normal prior of variance 1. Calm months alone leave the prior as it is."""
+    weights = prior = np.array([np.log(_PRIOR_ODDS), *(direction / len(SIGNALS) for direction in SIGNALS.values())])
+    # No curvature of the log-likelihood exceeds this, so every step is an improvement.
+    curvature = features.T @ features / 4 + np.eye(len(prior))
+    while near.any():
+        step = np.linalg.solve(curvature, features.T @ (near - _sigmoid(features @ weights)) - (weights - prior))
+        weights = weights + step
+        if np.abs(step).max() < _WEIGHT_ERROR:
+            break
+    return weights
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.functions.arrays import let
-from mailtremor.operators.joins import broadcast_if_small
 from mailtremor.operators.trends import month_totals
 from mailtremor.sources.scratch import materialize
 
+MIN_SETTLED = 0.99
+
 _SEEDS = range(20)
 
 
@@ -33,30 +34,43 @@ def token_shapes(counts: DataFrame, min_months: int = 6) -> DataFrame:
     )
 
 
-def cluster_shapes(shapes: DataFrame, k: int = 8) -> DataFrame:
+def cluster_shapes(shapes: DataFrame, k: int = 8, iterations: int = 200) -> DataFrame:
     """Each `token` with its k-means `cluster` and its `distance` from the mean of that cluster.
 
-    All `k` clusters have members; there are fewer only if there are fewer different shapes.
+    All `k` clusters have members; there are fewer only if there are fewer different shapes. For a
+    share `MIN_SETTLED` of the tokens no other mean is nearer, even if that takes more than `iterations`.
     """
     points = materialize(shapes).withColumn("features", array_to_vector(F.col("shape")))
     different = points.select("features").distinct()
     k = different.limit(k).count()
+    if k == 0:
+        return points.selectExpr("token", "0 AS cluster", "0D AS distance")
     for seed in _SEEDS:
-        if k < 2:
+        if k == 1:
             assigned = points.withColumn("cluster", F.lit(0))
         else:
             # Many copies of a few shapes can starve the seeding, so further attempts leave them out.
-            means = KMeans(k=k, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster")
+            means = KMeans(k=k, seed=seed, maxIter=iterations, tol=1e-3, predictionCol="cluster")
             assigned = means.fit(different if seed else points).transform(points)
-        centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
-        centres = materialize(assigned.groupBy("cluster").agg(centre))
-        if centres.count() == k:
-            gaps = F.zip_with("shape", "centre", lambda own, mean: own - mean)
-            placed = assigned.join(broadcast_if_small(centres), "cluster")
-            return placed.select("token", "cluster", _length(gaps).alias("distance"))
+        if (settled := _settle(points, assigned, k)) is not None:
+            return settled
     raise RuntimeError(f"k-means left a cluster empty with each of {len(_SEEDS)} seeds")
 
 
+def _settle(points: DataFrame, assigned: DataFrame, k: int) -> DataFrame | None:
+    """Move tokens to their nearest mean until enough of them stay. None if a cluster runs empty."""
+    while True:
+        means = sorted(assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features")))).collect())
+        if len(means) < k:
+            return None
+        centres = F.array(*(F.lit(np.array(centre)) for _, centre in means))
+        distances = F.transform(centres, lambda centre: _length(F.zip_with("shape", centre, lambda a, b: a - b)))
+        own = distances[F.col("cluster")]
+        if assigned.agg(F.avg((own <= F.array_min(distances)).cast("int"))).first()[0] >= MIN_SETTLED:
+            return assigned.select("token", "cluster", own.alias("distance"))
+        assigned = points.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+
 def _length(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value * value))
 

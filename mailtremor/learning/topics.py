@@ -1,19 +1,18 @@
-"""Topics of the mail by latent Dirichlet allocation."""
+"""Topics of the mail, by expectation-maximisation (Hofmann, "Probabilistic latent semantic analysis", 1999)."""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailtremor.operators.cleaning import with_tokens
+from mailtremor.operators.ranking import top_rows
 from mailtremor.sources.scratch import materialize_and_measure
 from mailtremor.sources.tables import empty_table
 
-_PASSES = 2
-_SMALLEST_BATCH = 256
 _COLUMNS = "month string, topic int, top_words string, messages bigint, share double, change double"
 
 
@@ -22,46 +21,90 @@ def monthly_topic_shares(
     stop_list: DataFrame,
     *,
     topics: int = 10,
-    vocabulary_size: int = 20_000,
-    updates: int = 20,
+    features: int = 1 << 18,
+    passes: int = 12,
     label_words: int = 8,
 ) -> DataFrame:
     """Per `month` and `topic`: the topic's mean `share` of the month's `messages`, and its `change`.
 
-    A message counts each token once, so that machine logs do not get topics to themselves. The model
-    describes the `vocabulary_size` most widely used tokens, which fixes its size. It is trained online,
-    in `updates` mini-batches that add up to two passes over the mail, and then applied to every
-    message. `top_words` names a topic by the tokens that set it apart most.
+    A message counts each token once, so that machine logs do not get topics to themselves. Tokens are
+    hashed to a fixed number of `features`, which bounds the model without leaving any out, and every
+    one of the `passes` learns from all messages. `top_words` names a topic by the tokens that set it
+    apart most.
     """
+    spark = mail.sparkSession
     different = F.filter(F.array(F.array_distinct("tokens")), lambda tokens: F.size(tokens) > 0)
     messages, measured = materialize_and_measure(
-        with_tokens(mail, stop_list).select("month", F.explode(different).alias("tokens")), count=F.count("*")
+        with_tokens(mail, stop_list)
+        .select("month", F.explode(different).alias("tokens"))
+        .withColumn("features", F.transform("tokens", lambda token: F.pmod(F.hash(token), F.lit(features)))),
+        count=F.count("*"),
     )
     if not measured["count"]:
-        return empty_table(mail.sparkSession, StructType.fromDDL(_COLUMNS))
-
-    encoding = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size).fit(messages)
-    vectors = encoding.transform(messages)
-    batch_share = min(1.0, max(_PASSES / updates, _SMALLEST_BATCH / measured["count"]))
-    model = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=0).fit(vectors)
-    names = _name_topics(model.topicsMatrix().toArray(), encoding.vocabulary, label_words)
-    # A message without any of the model's tokens belongs to all topics alike.
-    unassigned = 1 - F.sum("share").over(Window.partitionBy("month"))
+        return empty_table(spark, StructType.fromDDL(_COLUMNS))
+
+    names = [f"topic_{number}" for number in range(topics)]
+    by_topic = ", ".join(f"{name} double" for name in names)
+
+    def summed(column: str, by: str, key_type: str) -> DataFrame:
+        partial_sums = messages.select(list({"features", column})).mapInArrow(
+            _expectations(spark, model, column), f"{by} {key_type}, {by_topic}"
+        )
+        return partial_sums.groupBy(by).agg(F.array(*map(F.sum, names)).alias("uses"))
+
+    model = np.random.default_rng(0).exponential(size=(topics, features))
+    for _ in range(passes):
+        counted = summed("features", "feature", "int").toArrow()
+        model, uses = np.zeros_like(model), counted["uses"].combine_chunks().flatten().to_numpy()
+        model[:, counted["feature"].to_numpy()] = uses.reshape(-1, topics).T
+
+    labels = _name_topics(summed("tokens", "token", "string"), model.sum(axis=1), label_words)
     return (
-        model.transform(vectors)
-        .select("month", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share"))
-        .groupBy("month", "topic")
-        .agg(F.count("*").alias("messages"), F.avg("share").alias("share"))
-        .withColumn("share", F.col("share") + unassigned / topics)
+        summed("month", "month", "string")
+        .select("month", F.posexplode("uses").alias("topic", "own"), _total("uses").alias("all"))
+        .withColumns({"messages": F.round("all").cast("long"), "share": F.col("own") / F.col("all")})
         .withColumn("change", F.col("share") - F.lag("share").over(Window.partitionBy("topic").orderBy("month")))
-        .withColumn("top_words", F.get(F.lit(names), "topic"))
+        .join(F.broadcast(labels), "topic")
         .select(StructType.fromDDL(_COLUMNS).names)
     )
 
 
-def _name_topics(counts: np.ndarray, vocabulary: list[str], size: int) -> list[str]:
-    """Per column of token `counts`, the tokens that add most to its divergence from all topics together."""
-    within = counts / counts.sum(axis=0)
-    overall = counts.sum(axis=1, keepdims=True) / counts.sum()
-    best = np.argsort(-within * np.log(within / overall), axis=0, kind="stable")[:size]
-    return [",".join(vocabulary[index] for index in topic) for topic in best.T]
+def _expectations(
+    spark: SparkSession, uses: np.ndarray, column: str, *, steps: int = 8, smoothing: float = 0.01
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that divides its messages among the topics, given the `uses` of each feature by each topic.
+
+    It sums the topics' parts for each value of `column`: of the tokens if that is an array, else of the messages.
+    """
+    totals = uses.sum(axis=1, keepdims=True) + smoothing * np.count_nonzero(uses.any(axis=0))
+    shared = spark.sparkContext.broadcast(((uses + smoothing) / totals).astype(np.float32))
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(start, 2_048) for whole in batches for start in range(0, len(whole), 2_048)):
+            sizes = batch["features"].value_lengths().to_numpy()
+            parts = own = shared.value.take(batch["features"].flatten(), axis=1)
+            for _ in range(steps):
+                shares = np.add.reduceat(parts / parts.sum(axis=0), np.cumsum(sizes) - sizes, axis=1) + smoothing
+                parts = own * np.repeat(shares, sizes, axis=1)
+            keys = batch[column]
+            keys, parts = (keys.flatten(), parts) if pa.types.is_nested(keys.type) else (keys, shares)
+            keys = keys.dictionary_encode()
+            places = keys.indices.to_numpy().astype(np.intp)
+            sums = [np.bincount(places, part) for part in parts / parts.sum(axis=0)]
+            yield pa.record_batch([keys.dictionary, *sums], list(map(str, range(len(sums) + 1))))
+
+    return divide
+
+
+def _name_topics(tokens: DataFrame, topic_sizes: np.ndarray, size: int) -> DataFrame:
+    """Each `topic` with the `top_words` that add most to its divergence from all topics together."""
+    within = F.try_divide("own", F.lit(topic_sizes)[F.col("topic")])
+    scored = tokens.select("token", _total("uses").alias("all"), F.posexplode("uses").alias("topic", "own"))
+    scored = scored.withColumn("divergence", within * F.ln(within / F.col("all") * topic_sizes.sum()))
+    best = top_rows(scored, size, [F.desc("divergence"), "token"], by=["topic"])
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "token")))["token"]
+    return best.groupBy("topic").agg(F.array_join(in_order, ",").alias("top_words"))
+
+
+def _total(values: str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -11,6 +11,8 @@ REPORT_YEAR = 2001
 MIN_KEYWORDS = 2
 MAX_SENTIMENT = -0.7
 EVENT_PHASE = "during"
+AFTERMATH_PHASE = "after"
+WARNING_MONTHS = 3
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,9 @@
 
 import random
 import string
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from mailtremor.learning.ridge import word_weights
 from mailtremor.learning.synonyms import similar_tokens
 from mailtremor.learning.topics import monthly_topic_shares
 from mailtremor.operators.emails import mail_of_years
+from mailtremor.operators.word_lists import build_lexicon
 from mailtremor.plans import learning
 from mailtremor.plans.corpus import Corpus
 from mailtremor.plans.trends_sql import MONTHLY_COUNTS
@@ -118,6 +120,24 @@ def test_clusters_are_a_k_means_solution(spark, medium_tables):
     assert np.mean(distances.argmin(axis=1) == found.cluster) >= 0.99
 
 
+def test_clusters_settle_even_if_the_first_fit_is_cut_short(spark):
+    points = np.random.default_rng(3).random((400, 2)) ** 3
+    rows = table(spark, "token string, shape array<double>", [(f"{n:03}", list(p)) for n, p in enumerate(points)])
+    found = shapes.cluster_shapes(rows, k=5, iterations=0).toPandas().sort_values("token").cluster.to_numpy()
+    centres = np.array([points[found == cluster].mean(axis=0) for cluster in range(5)])
+    assert np.mean(np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == found) >= shapes.MIN_SETTLED
+
+
+def test_a_poor_start_from_the_dense_solver_is_not_accepted(spark, monkeypatch):
+    examples = [({"a", "b"}, 1.0), ({"a"}, 0.5), ({"b"}, -1.0), (set(), 0.2)] * 10
+    rows = [(number, sorted(chosen), label) for number, (chosen, label) in enumerate(examples)]
+    poor = table(spark, "word string, weight double", [("a", 9.0), ("b", -3.0)])
+    monkeypatch.setattr("mailtremor.learning.ridge._fit_dense", lambda *_: poor)
+    frame = table(spark, "example long, words array<string>, label double", rows)
+    weights = word_weights(frame, min_examples=1, penalty=2)
+    assert dict(weights.select("word", "weight").collect()) == pytest.approx(exact_ridge(examples, 1, 2), abs=0.005)
+
+
 @pytest.mark.parametrize("different", [1, 3])
 def test_fewer_shapes_give_fewer_clusters(spark, different):
     rows = [
@@ -161,6 +181,16 @@ def test_topics_follow_a_planted_change_of_subject(spark):
         assert (major.messages, major.share + minor.share) == (60, pytest.approx(1))
 
 
+def test_a_topic_among_the_rarest_of_many_tokens_is_found(spark):
+    tokens = ["".join(letters) for letters in product("bcdfghjklmnpqr", repeat=4)]
+    common, rare = tokens[:21_000], tokens[21_000:]
+    rows = [email(f"common {n}", "2001-01-01", " ".join(common)) for n in range(6)]
+    rows += [email(f"rare {n}", "2001-02-01", " ".join(rare)) for n in range(5)]
+    found = monthly_topic_shares(mail_of_years(emails(spark, rows)), words(spark), topics=2).collect()
+    newcomer = max(found, key=lambda row: row.change or 0)
+    assert newcomer.change > 0.9 and set(newcomer.top_words.split(",")) < set(rare)
+
+
 def test_synonyms_share_their_neighbours(spark):
     frames = {
         ("audit", "review"): [("annual", "begins"), ("external", "report"), ("tax", "findings")],
@@ -173,19 +203,44 @@ def test_synonyms_share_their_neighbours(spark):
     assert rows_of(found) == [("audit", 1, "review", 1.0), ("lunch", 1, "dinner", 1.0)]
 
 
-def test_risk_is_high_in_unseen_months_that_look_like_the_event(spark):
+def test_monthly_signals_worked_by_hand(spark):
+    rows = [
+        email("1", "2001-01-05", "audit deal.", "a", "b"),
+        email("2", "2001-02-05", "audit audit audit. fraud.", "b", "a"),
+        email("3", "2001-02-06", "deal.", "a", "c"),
+        email("4", "2001-04-01", "fraud.", "a", "c"),
+    ]
+    lexicon = build_lexicon(
+        table(spark, "word string, valence double", [("fraud", -7.0)]), table(spark, "word string, kind string", [])
+    )
+    # "fraud" alone scores -7 / sqrt(49 + 15).
+    assert rows_of(risk.monthly_signals(mail_of_years(emails(spark, rows)), words(spark), lexicon)) == [
+        ("2001-01", None, 0.0, 0.0, None),
+        ("2001-02", 2 / 5, pytest.approx(-0.875 / 3), 1 / 3, 1 / 2),
+        ("2001-04", None, -0.875, 1.0, None),
+    ]
+
+
+def test_risk_rises_before_a_second_event_and_knows_nothing_of_later_months(spark):
     generator = random.Random(6)
-    months = [f"{year}-{month:02}" for year in (2000, 2001) for month in range(1, 13)]
-    near = {month: "2001-02" <= month <= "2001-09" for month in months}
-    rows = [(m, generator.random(), generator.gauss(-near[m], 0.1), 0.0, generator.random()) for m in months]
+    months = [f"{year}-{month:02}" for year in range(2000, 2004) for month in range(1, 13)]
+    first, second = ["2001-03", "2001-04", "2001-05"], ["2003-06", "2003-07", "2003-08"]
+    # Both events are heralded by fewer new ties, against the presumed direction, so this must be learned.
+    rows = [(m, generator.random(), 0.0, None, generator.gauss(m not in first + second, 0.1)) for m in months]
     signals = table(spark, ", ".join(["month string", *(f"{name} double" for name in risk.SIGNALS)]), rows)
-
-    risks = defaultdict(list)
-    for row in risk.risk_by_month(signals, phase_table(spark)).collect():
-        assert row.near_event == near[row.month]
-        risks[row.near_event].append(row.risk)
-    assert 0 <= max(risks[False]) < min(risks[True]) <= 1
-    assert {row.risk for row in risk.risk_by_month(signals, phase_table(spark, PHASES[:1])).collect()} == {0}
+    phases = [
+        ("during", date(2001, 6, 15), date(2001, 7, 31)),
+        ("after", date(2001, 8, 1), date(2001, 9, 30)),
+        ("during", date(2003, 9, 1), date(2003, 12, 31)),
+    ]
+    found = {row.month: row for row in risk.risk_by_month(signals, phase_table(spark, phases)).collect()}
+    assert [month for month in months if found[month].near_event] == first + second
+    assert {(found[m].near_event, found[m].risk) for m in months if "2001-06" <= m <= "2001-09"} == {(None, None)}
+    calm = [found[month].risk for month in months if "2001-10" <= month < second[0]]
+    assert min(found[month].risk for month in second) > max(0.5, *calm) > max(found[month].risk for month in first)
+
+    blind = risk.risk_by_month(signals.where("month <= '2003-07'"), phase_table(spark, phases[:2])).collect()
+    assert [row.risk for row in blind] == [found[row.month].risk for row in blind]
 
 
 @pytest.mark.parametrize(
