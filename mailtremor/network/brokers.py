@@ -2,23 +2,47 @@
 
 Each pair is searched from both ends, always advancing the end with fewer links to follow, until
 the two searches meet (Borassi and Natale, "KADABRA is an ADaptive Algorithm for Betweenness via
-Random Approximation", ESA 2016). In a mail network that touches a tiny part of the graph, and a
-hub is usually where the searches meet rather than a node whose links they have to follow.
+Random Approximation", ESA 2016). In a mail network that touches a tiny part of the graph. The steps
+are then walked backwards, which gives each person's exact share of the pair's shortest paths.
+
+Two things keep a hub's contacts from being copied for every pair. Searches that have reached the same
+two fronts go on as one, and two short fronts are first looked up in the links to see if they touch.
 """
 
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtremor.network.components import component_labels
 from mailtremor.network.graph import Graph
-from mailtremor.operators.joins import BROADCAST_ROWS, broadcast_if_small
-from mailtremor.sources.scratch import materialize
+from mailtremor.operators.joins import BROADCAST_ROWS
+from mailtremor.operators.ranking import rank_rows
+from mailtremor.sources.scratch import Workspace, materialize, materialize_and_measure
 
 # With this many pairs, 0.01 plus a tenth of the true value is six standard errors at the least.
 SAMPLED_PAIRS = 8_192
 
+# Two fronts are looked up in the links if that takes this many times fewer rows than advancing one of them.
+_LOOKUP_ADVANTAGE = 8
+_TURNS_PER_STRETCH = 12
+
+
+@dataclass(frozen=True)
+class _Turn:
+    """One advance of all searches.
+
+    Attributes:
+        searches: Each `search` before it, with the pairs that it stands for as `weight`. It has either met,
+            with a `total` of shortest paths, or goes on as the search of its `leader`.
+        meetings: The `node`s at which a `search` has met, with the paths from its `near` and its `far` end.
+        steps: The links from a `node` with so many `paths` to a `neighbour`, by `search` and `side`.
+    """
+
+    searches: DataFrame
+    meetings: DataFrame
+    steps: DataFrame | None
+
 
 def estimate_betweenness(graph: Graph, pairs: int = SAMPLED_PAIRS) -> DataFrame:
     """Each person's `betweenness`: their mean share of the shortest paths between two other people.
@@ -26,83 +50,129 @@ def estimate_betweenness(graph: Graph, pairs: int = SAMPLED_PAIRS) -> DataFrame:
     The estimate is unbiased, and exactly 0 for someone who lies on no shortest path. Its standard
     error depends on the number of `pairs` but not on the size of the network.
     """
+    if not 0 < pairs <= BROADCAST_ROWS:
+        raise ValueError(f"pairs must be from 1 to {BROADCAST_ROWS}, since a row for each is broadcast")
     if graph.size < 3:
         return graph.nodes.select("person", F.lit(0.0).alias("betweenness"))
-    passed = _random_shortest_paths(graph, _sample_ends(graph, pairs)).selectExpr("explode(between) AS node")
+    workspace = Workspace(graph.links.sparkSession)
+    passed = materialize(_walk_back(_search(graph, _sample_ends(graph, pairs))))
+    workspace.keep_only(passed)
     # A random pair leaves a given person out with probability (size - 2) / size.
-    estimate = F.least(F.count("*") * (graph.size / (graph.size - 2) / pairs), F.lit(1.0))
-    return graph.name(passed.groupBy("node").agg(estimate.alias("betweenness"))).fillna({"betweenness": 0.0})
+    estimate = F.least(F.col("pairs") * (graph.size / (graph.size - 2) / pairs), F.lit(1.0))
+    return graph.name(passed.select("node", estimate.alias("betweenness"))).fillna({"betweenness": 0.0})
 
 
 def _sample_ends(graph: Graph, pairs: int) -> DataFrame:
-    """The `node` at each `side` of each random `pair`. Pairs that no path joins need no search."""
-    # Nodes are hashes of names, so the smallest ones are a random sample and a run can be repeated.
-    size = min(graph.size, BROADCAST_ROWS)
-    sample = component_labels(graph).orderBy("node").limit(size)
-    pool = broadcast_if_small(sample.withColumn("place", F.row_number().over(Window.orderBy("node")) - 1))
-    draws = pool.sparkSession.range(pairs).selectExpr(
-        "id AS pair", f"id % {size} AS near", f"(id + 1 + pmod(xxhash64(id), {size - 1})) % {size} AS far"
-    )
-    return (
-        draws.join(pool.selectExpr("place AS near", "node AS start", "label"), "near")
-        .join(pool.selectExpr("place AS far", "node AS goal", "label"), ["far", "label"])
-        .selectExpr("pair", "stack(2, true, start, false, goal) AS (side, node)")
+    """The `node` at each `side` of each random pair's `search`. Pairs that no path joins need none."""
+    numbered = rank_rows(component_labels(graph), ["node"])
+    # Each pair starts in its own equal slice of all the people, and ends at any other person.
+    draws = graph.links.sparkSession.range(pairs).selectExpr(
+        "id AS search",
+        f"(id * {graph.size} + pmod(xxhash64(id, 0), {graph.size})) DIV {pairs} AS near",
+        f"(near + 1 + pmod(xxhash64(id, 1), {graph.size - 1})) % {graph.size} AS far",
     )
+    ends = F.broadcast(draws.selectExpr("search", "stack(2, true, near + 1, false, far + 1) AS (side, rank)"))
+    together = F.count("*").over(Window.partitionBy("search", "label")) == 2
+    return numbered.join(ends, "rank").select("search", "side", "node", together.alias("joined")).where("joined")
 
 
-def _random_shortest_paths(graph: Graph, ends: DataFrame) -> DataFrame:
-    """For each pair, the array of the nodes `between` its ends on one of its shortest paths.
+def _search(graph: Graph, ends: DataFrame) -> list[_Turn]:
+    """Advance until every search has met.
 
-    A visit records how many shortest `paths` lead from a side's end to a node, and one of them,
-    drawn evenly, as `route`. Its `age` is the number of layers that the side has advanced since.
+    A visit records how many shortest `paths` lead from a side's end to a node. Its `age` is the
+    number of layers that the side has advanced since.
     """
-    visits = ends.selectExpr("*", "0 AS age", "1D AS paths", "array(node) AS route")
-    found = []
+    visits = materialize(ends.selectExpr("search", "side", "node", "0 AS age", "1D AS paths"))
+    weights, turns = visits.where("side").selectExpr("search", "1L AS weight"), []
     while True:
-        turns = materialize(_next_turns(graph, visits.where("age = 0")))
-        found.append(turns.where("met").select("between"))
-        searching = turns.where("NOT met").select("pair", "turn")
-        if searching.isEmpty():
-            return reduce(DataFrame.union, found)
-        visits = materialize(_advance(graph, visits.join(broadcast_if_small(searching), "pair")))
-
-
-def _next_turns(graph: Graph, fronts: DataFrame) -> DataFrame:
-    """Per pair: whether its searches have `met` and on what path, or else which side has the `turn`."""
-    # Both routes run from an end to the meeting node. Ends and the second meeting node are left out.
-    joined = "concat(max(IF(side, route, NULL)), max(IF(side, NULL, slice(reverse(route), 2, size(route)))))"
+        fronts = visits.where("age = 0").drop("age")
+        near = fronts.where("side").selectExpr("search", "node", "paths AS near")
+        meetings = near.join(fronts.where("NOT side").selectExpr("search", "node", "paths AS far"), ["search", "node"])
+        searches, measured = materialize_and_measure(
+            _survey(graph, fronts, meetings, weights),
+            open=F.expr("count(leader)"),
+            short=F.expr("count_if(short AND search = leader)"),
+        )
+        if not measured["open"]:
+            return [*turns, _Turn(searches, meetings, None)]
+        leaders = searches.where("search = leader")
+        steps = materialize(_steps(graph, fronts, leaders, measured["short"] > 0))
+        turns.append(_Turn(searches, meetings, steps))
+        weights = leaders.selectExpr("search", "led AS weight")
+        known = visits.join(F.broadcast(leaders), "search")
+        # A link leads back one layer at most, so older visits can be forgotten.
+        visits = materialize(
+            known.selectExpr("search", "side", "node", "age + int(side = turn) AS age", "paths")
+            .union(steps.selectExpr("search", "side", "neighbour", "0", "paths"))
+            .groupBy("search", "side", "node")
+            .agg(F.expr("max(age) AS age"), F.expr("sum(paths) AS paths"))
+            .where("age <= 1")
+        )
+
+
+def _survey(graph: Graph, fronts: DataFrame, meetings: DataFrame, weights: DataFrame) -> DataFrame:
+    """The `searches` of a turn, with the side that has the `turn`, if their fronts are `short`, and pairs `led`."""
+    alike = Window.partitionBy("fronts")
     return (
         fronts.join(graph.nodes.select("node", "degree"), "node")
-        .groupBy("pair", "node")
+        .unionByName(meetings.selectExpr("search", "near * far AS through"), allowMissingColumns=True)
+        .groupBy("search")
         .agg(
-            F.expr("sum(IF(side, degree, -degree)) AS excess"),
-            F.expr("IF(count(*) = 2, min(paths) * max(paths), NULL) AS paths"),
-            F.expr(f"{joined} AS route"),
+            F.expr("sum(through) AS total"),
+            F.expr("bit_xor(IF(node IS NULL, 0, xxhash64(side, node, paths))) AS fronts"),
+            F.expr("sum(IF(side, degree, 0)) AS near_links"),
+            F.expr("sum(IF(NOT side, degree, 0)) AS far_links"),
+            F.expr("double(count_if(side)) * count_if(NOT side) AS lookups"),
         )
-        .groupBy("pair")
-        .agg(
-            F.expr("count(paths) > 0 AS met"),
-            F.expr(f"min_by(slice(route, 2, size(route) - 2), {_draw(1)}) AS between"),
-            F.expr("sum(excess) < 0 AS turn"),
+        .join(F.broadcast(weights), "search")
+        .select(
+            *("search", "weight", "total"),
+            F.when(F.isnull("total"), F.min("search").over(alike)).alias("leader"),
+            F.sum("weight").over(alike).alias("led"),
+            F.expr("near_links < far_links AS turn"),
+            F.expr(f"{_LOOKUP_ADVANTAGE} * lookups < least(near_links, far_links) AS short"),
         )
     )
 
 
-def _advance(graph: Graph, visits: DataFrame) -> DataFrame:
-    """Move the side that has the turn one layer on."""
-    known = visits.selectExpr("pair", "side", "node", "age + int(side = turn) AS age", "paths", "route")
-    reached = graph.send(visits.where("age = 0 AND side = turn")).selectExpr(
-        "pair", "side", "neighbour", "0", "paths", "array_append(route, neighbour)"
-    )
-    # A link leads back one layer at most, so older visits can be forgotten.
-    return (
-        known.union(reached)
-        .groupBy("pair", "side", "node")
-        .agg(F.expr("max(age) AS age"), F.expr("sum(paths) AS paths"), F.expr(f"min_by(route, {_draw(0)}) AS route"))
-        .where("age <= 1")
-    )
+def _steps(graph: Graph, fronts: DataFrame, leaders: DataFrame, any_short: bool) -> DataFrame:
+    """The links that leave each moving front; only those to the other front, if it is known to have some."""
+    columns = ["search", "side", "node", "neighbour", "paths"]
+    fronts = fronts.join(F.broadcast(leaders.select("search", "turn", "short")), "search")
+    moving = fronts.where("side = turn")
+    if not any_short:
+        return graph.send(moving).select(columns)
+    facing = moving.join(fronts.where("short AND side <> turn").selectExpr("search", "node AS neighbour"), "search")
+    touching = materialize(facing.join(graph.links, ["node", "neighbour"], "left_semi").select(columns))
+    apart = moving.join(F.broadcast(touching.select("search").distinct()), "search", "left_anti")
+    return touching.union(graph.send(apart).select(columns))
+
 
+def _walk_back(turns: list[_Turn]) -> DataFrame:
+    """Each `node` with the number of `pairs` whose paths pass through it, counting each by its share of them.
 
-def _draw(seed: int) -> str:
-    """A random number that is smallest for a `route` with a probability proportional to its `paths`."""
-    return f"-ln(0.5 + xxhash64(pair, route, {seed}) / pow(2, 64)) / paths"
+    In a row of a search, `share` is what one path from the side's end to the node adds to that share.
+    It moves from the meeting towards the ends, one turn at a time. A node that hands it on is no end, and
+    is credited in a row without a search. Both sides would credit the meeting, so that starts in debt.
+    """
+    flow = None
+    for number, turn in enumerate(reversed(turns), 1):
+        searches = F.broadcast(turn.searches)
+        rows = turn.meetings.join(searches, "search").selectExpr(
+            "node",
+            "stack(3, search, true, far / total, search, false, near / total,"
+            " NULL, NULL, -near * far / total * weight) AS (search, side, share)",
+        )
+        if turn.steps is not None:
+            arrivals = turn.steps.selectExpr("search", "side", "neighbour AS node", "node AS parent", "paths")
+            rows = rows.union(
+                flow.join(arrivals, ["search", "side", "node"], "left")
+                .join(searches.selectExpr("leader AS search", "search AS follower", "weight"), "search", "left")
+                .selectExpr(
+                    "stack(2, coalesce(parent, node), follower, side, share, node, NULL, NULL, share * paths * weight)"
+                )
+            )
+        flow = rows.dropna(subset="share").groupBy("search", "side", "node").agg(F.sum("share").alias("share"))
+        flow = flow if number % _TURNS_PER_STRETCH else materialize(flow)
+    # Where the debt and the credit of an end cancel, rounding may leave a trace.
+    return flow.where("search IS NULL AND share > 1e-6").selectExpr("node", "share AS pairs")

@@ -1,35 +1,49 @@
 """Communities by modularity (Blondel et al., "Fast unfolding of communities in large networks", 2008)."""
 
-import math
+import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtremor.network.graph import Graph, compose_labels
+from mailtremor.network.graph import Graph
 from mailtremor.operators.joins import HotKeys
-from mailtremor.sources.scratch import materialize
+from mailtremor.sources.scratch import Workspace, materialize
+
+log = logging.getLogger(__name__)
 
 _FREE_MOVERS_PERCENT = 70
+_STALLS_TO_GIVE_UP = 2
 
 
-def communities(graph: Graph, sweeps_per_level: int = 3, min_gain: float = 0.03) -> DataFrame:
+def communities(graph: Graph, sweeps_per_level: int = 3, min_gain: float = 0.03, wanted: float = 0.4) -> DataFrame:
     """Each `person` with their `community`, named after its smallest name, and its number of `members`.
 
     Nodes move in parallel to the neighbouring community that raises modularity most. After a few
-    sweeps each community becomes one node of a smaller graph, and so on until a level adds less
-    than the share `min_gain` to the modularity. A level that lowers it is discarded. Nodes only
-    move along ties, so no community spans two components. The same mail gives the same division.
+    sweeps each community becomes one node of a smaller graph, and so on; a level that lowers the
+    modularity is discarded. Once it has reached `wanted`, a level that adds less than the share
+    `min_gain` is the last. Below that, the search goes on until even longer levels add nothing, and
+    then warns. Nodes only move along ties, so no community spans two components. The same mail gives
+    the same division.
     """
     levels: list[DataFrame] = []
-    current, quality, gain = graph, _modularity(graph), math.inf
-    while graph.size and gain > min_gain * abs(quality):
-        labels = _move_nodes(current, sweeps_per_level, seed=len(levels))
-        current = current.contract(labels, keep_loops=True)
-        gain = _modularity(current) - quality
-        if gain > 0:
+    current, quality, stalls, workspace = graph, _modularity(graph), 0, Workspace(graph.links.sparkSession)
+    for attempt in count() if graph.size else ():
+        labels = _move_nodes(current, sweeps_per_level * (1 + stalls), seed=attempt)
+        contracted = current.contract(labels, keep_loops=True)
+        gain = _modularity(contracted) - quality
+        if gain > 0 and contracted.size < current.size:
             levels.append(labels)
-            quality += gain
-    labels = compose_labels(levels) if levels else graph.nodes.selectExpr("node", "node AS label")
+            current, quality, stalls = contracted, quality + gain, 0
+        else:
+            stalls += 1
+        workspace.keep_only(*levels, *current.tables)
+        if quality >= wanted and gain <= min_gain * quality:
+            break
+        if stalls == _STALLS_TO_GIVE_UP or current.size == 1:
+            log.warning("No move raises the modularity above %.3f; the network has no clear communities", quality)
+            break
+    labels = graph.compose_labels(levels) if levels else graph.nodes.selectExpr("node", "node AS label")
     return graph.name_groups(labels, "community")
 
 
@@ -44,6 +58,7 @@ def _move_nodes(graph: Graph, sweeps: int, seed: int) -> DataFrame:
     # Neighbours that all move at once can swap places for ever. So sweeps alternate between
     # letting nodes join larger communities only, and letting a random part of them move freely.
     state = graph.nodes.selectExpr("node", "node AS label", "strength")
+    workspace = Workspace(state.sparkSession)
     for sweep in range(sweeps):
         if sweep % 2:
             may_move = f"pmod(xxhash64(node, {seed}, {sweep}), 100) < {_FREE_MOVERS_PERCENT}"
@@ -51,6 +66,7 @@ def _move_nodes(graph: Graph, sweeps: int, seed: int) -> DataFrame:
             may_move = "best.volume > home_volume OR best.volume = home_volume AND best.label > home"
         moved = _best_moves(graph, state).selectExpr("node", f"IF({may_move}, best.label, home) AS label", "strength")
         state = materialize(moved)
+        workspace.keep_only(state)
     return state.select("node", "label")
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtremor.network.graph import Graph, compose_labels
-from mailtremor.sources.scratch import materialize
+from mailtremor.network.graph import Graph
+from mailtremor.sources.scratch import Workspace, materialize
 
 _HOPS_PER_LEVEL = 6
 
@@ -18,6 +18,7 @@ def component_labels(graph: Graph) -> DataFrame:
     "In-database connected component analysis", ICDE 2020).
     """
     levels: list[DataFrame] = []
+    whole, workspace = graph, Workspace(graph.links.sparkSession)
     while graph.size or not levels:
         with_loops = graph.links.select("node", "neighbour").union(graph.nodes.select("node", "node"))
         receiver = F.expr("neighbour AS node")
@@ -30,7 +31,9 @@ def component_labels(graph: Graph) -> DataFrame:
         if hops == graph.size - 1:
             break
         graph = graph.contract(levels[-1], keep_loops=False)
-    return compose_labels(levels)
+        workspace.keep_only(*levels, *graph.tables)
+    workspace.keep_only(*levels)
+    return whole.compose_labels(levels)
 
 
 def components(graph: Graph) -> DataFrame:

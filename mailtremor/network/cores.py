@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.network.graph import Graph
-from mailtremor.sources.scratch import materialize, materialize_and_measure
+from mailtremor.sources.scratch import Workspace, materialize, materialize_and_measure
 
 _STEPS_PER_STRETCH = 5
 
@@ -30,7 +30,7 @@ def core_levels(graph: Graph) -> DataFrame:
     """
     links = graph.links.select("node", "neighbour")
     state = graph.nodes.selectExpr("node", "degree AS core")
-    settled_above = graph.size
+    settled_above, workspace = graph.size, Workspace(links.sparkSession)
     while True:
         settled = state.where(F.col("core") > settled_above)
         lowered = state
@@ -41,6 +41,7 @@ def core_levels(graph: Graph) -> DataFrame:
             highest_fall=F.expr("max(IF(core < before, before, NULL))"),
         )
         state = stretch.select("node", "core")
+        workspace.keep_only(state, links)
         if measured["highest_fall"] is None:
             return graph.name(state.selectExpr("node", "int(core) AS core"))
         if 4 * measured["highest_fall"] <= settled_above:

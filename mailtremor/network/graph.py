@@ -65,6 +65,11 @@ class Graph:
         hubs = HotKeys.among(nodes.select("node", "degree"), measured["largest"], links_per_task)
         return cls(links, nodes, measured["size"], measured["volume"], hubs, links_per_task)
 
+    @property
+    def tables(self) -> list[DataFrame | None]:
+        """What must stay stored for as long as the graph is used."""
+        return [self.links, self.nodes, self.hubs.slices]
+
     def send(self, values: DataFrame, links: DataFrame | None = None) -> DataFrame:
         """Join the `values` of each `node` to its links, or to its rows in `links`, splitting hubs."""
         links = self.links.select("node", "neighbour", "weight") if links is None else links
@@ -95,11 +100,12 @@ class Graph:
         large = HotKeys.among(labels.groupBy("label").count(), self.size, self.links_per_task)
         return large.join(named, groups, "label", spread_by="person").drop("label")
 
-
-def compose_labels(levels: list[DataFrame]) -> DataFrame:
-    """Each original `node` with its last `label`, given the labels of successive contractions."""
-    labels = levels[-1]
-    for earlier in reversed(levels[:-1]):
-        later = labels.selectExpr("node AS label", "label AS later_label")
-        labels = earlier.join(later, "label", "left").selectExpr("node", "coalesce(later_label, label) AS label")
-    return labels
+    def compose_labels(self, levels: list[DataFrame]) -> DataFrame:
+        """Each `node` with its last `label`, given the labels of successive contractions."""
+        labels = levels[-1]
+        for earlier in reversed(levels[:-1]):
+            large = HotKeys.among(earlier.groupBy("label").count(), self.size, self.links_per_task)
+            later = labels.selectExpr("node AS label", "label AS later_label")
+            joined = large.join(earlier, later, "label", spread_by="node", how="left")
+            labels = joined.selectExpr("node", "coalesce(later_label, label) AS label")
+        return labels

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.network.graph import Graph
-from mailtremor.sources.scratch import materialize, materialize_and_measure
+from mailtremor.sources.scratch import Workspace, materialize, materialize_and_measure
 
 _STEPS_PER_STRETCH = 8
 
@@ -19,6 +19,7 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) ->
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
+    workspace = Workspace(graph.links.sparkSession)
     flows = _flows(graph, damping)
     state = graph.nodes.selectExpr("node", "0D AS score", "1D AS residual")
     while True:
@@ -29,6 +30,7 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) ->
             along=F.expr("sum(residual * (residual - remaining))"),
             squared=F.expr("sum(pow(residual - remaining, 2))"),
         )
+        workspace.keep_only(stretch, flows)
         # Normalising can double the error, since the total is as uncertain as each score.
         if measured["worst"] <= tolerance / (2 + tolerance):
             score = (F.col("score") + F.col("gained")) / measured["total"]

@@ -1,5 +1,6 @@
 """Following mail from person to person."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -9,30 +10,35 @@ from mailtremor.network.graph import Graph
 from mailtremor.operators.emails import drop_incomplete
 from mailtremor.operators.joins import ROWS_PER_TASK, HotKeys, broadcast_if_small
 from mailtremor.operators.keywords import keyword_messages
-from mailtremor.sources.scratch import materialize, materialize_and_measure
+from mailtremor.sources.scratch import Workspace, materialize, materialize_and_measure
+
+_HOPS_PER_STRETCH = 6
 
 
 def distances_from(graph: Graph, sources: DataFrame) -> DataFrame:
     """Each `person` whom mail can reach from a `source`: the fewest `hops` and the nearest source.
 
     This is a breadth-first search from sender to recipient, from all sources at once. Ties go to
-    the smallest name. A source is at 0 hops even if it has no edges.
+    the smallest name. A source is at 0 hops even if it has no edges. The search takes several hops at a
+    stretch, and stores each person once, when they are found.
     """
-    outgoing = graph.links.where("sent > 0").select("node", "neighbour")
-    sources = materialize(sources)
-    starts = graph.nodes.join(broadcast_if_small(sources), F.col("person") == F.col("source"))
-    reached = starts.selectExpr("node", "source", "0 AS hops")
-    for hops in count(1):
-        found = (
-            graph.send(reached.where(F.col("hops") == hops - 1), outgoing)
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("source").alias("source"))
-            .join(reached, "node", "left_anti")
-            .withColumn("hops", F.lit(hops))
-        )
-        reached, measured = materialize_and_measure(reached.union(found), farthest=F.max("hops"))
-        if measured["farthest"] != hops:
+    # A loop at every node carries what the node already knows through a hop.
+    outgoing = graph.links.where("sent > 0").select("node", "neighbour").union(graph.nodes.select("node", "node"))
+    sources = broadcast_if_small(sources)
+    starts = graph.nodes.join(sources, F.col("person") == F.col("source"))
+    stretches = [starts.selectExpr("node", "0 AS hops", "source")]
+    nearest = F.expr("min(struct(hops + int(node <> neighbour) AS hops, source)) AS nearest")
+    for distance in count(0, _HOPS_PER_STRETCH):
+        found = stretches[-1].where(F.col("hops") == distance)
+        for _ in range(_HOPS_PER_STRETCH):
+            found = graph.send(found, outgoing).groupBy("neighbour").agg(nearest)
+            found = found.selectExpr("neighbour AS node", "nearest.*")
+        new = found.join(reduce(DataFrame.union, stretches), "node", "left_anti")
+        new, measured = materialize_and_measure(new, farthest=F.max("hops"))
+        stretches.append(new)
+        if measured["farthest"] != distance + _HOPS_PER_STRETCH:
             break
+    reached = reduce(DataFrame.union, stretches)
     others = reached.where("hops > 0").join(graph.nodes, "node").select("person", "hops", "source")
     return others.union(sources.selectExpr("source", "0", "source"))
 
@@ -68,10 +74,12 @@ def cascades(mail: DataFrame, keywords: DataFrame, rows_per_task: int = ROWS_PER
     )
     parent_node = F.when(F.isnotnull("parent"), F.col("node").withField("person", F.col("parent")))
     forest = users.join(parents, "node", "left").withColumn("parent_node", parent_node)
-    return follow_to_roots(forest).selectExpr("node.*", "first_sent", "parent", "root.person AS origin", "depth")
+    return follow_to_roots(forest, rows_per_task).selectExpr(
+        "node.*", "first_sent", "parent", "root.person AS origin", "depth"
+    )
 
 
-def follow_to_roots(forest: DataFrame) -> DataFrame:
+def follow_to_roots(forest: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Add each `node`'s `root` and `depth`, given its `parent_node`, which is null for a root.
 
     In each pass a node jumps to its ancestor's ancestor, so a chain of n nodes takes log n passes.
@@ -83,13 +91,16 @@ def follow_to_roots(forest: DataFrame) -> DataFrame:
             "arrived": F.isnull("parent_node"),
         }
     )
+    workspace = Workspace(forest.sparkSession)
     while True:
         state, measured = materialize_and_measure(state, travelling=F.expr("count_if(NOT arrived)"))
+        workspace.keep_only(state)
         if not measured["travelling"]:
             return state.drop("arrived")
         ancestors = state.selectExpr("node AS root", "struct(root, depth, arrived) AS above")
-        # Both sides are plain scans, which lets adaptive execution split a popular ancestor's rows.
-        jumped = state.where("NOT arrived").join(ancestors, "root")
+        travelling = state.where("NOT arrived")
+        popular = HotKeys.among(travelling.groupBy("root").count(), measured["travelling"], rows_per_task)
+        jumped = popular.join(travelling, ancestors, "root", spread_by="node")
         state = state.where("arrived").unionByName(
             jumped.selectExpr(*forest.columns, "above.root", "depth + above.depth AS depth", "above.arrived")
         )

@@ -5,7 +5,9 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from mailtremor.network import brokers, paths
 from mailtremor.network.brokers import estimate_betweenness
 from mailtremor.network.communities import communities
 from mailtremor.network.components import components
@@ -15,9 +17,11 @@ from mailtremor.network.influence import page_rank
 from mailtremor.network.neighbourhoods import person_profiles
 from mailtremor.network.paths import cascades, distances_from
 from mailtremor.operators.emails import mail_of_years
+from mailtremor.plans import estimates, network
+from mailtremor.sources import scratch
 from tests import brute_force
 from tests.builders import email, emails, table
-from tests.comparison import rows_of
+from tests.comparison import rows_of, run_sql
 
 
 def _edges() -> brute_force.Edges:
@@ -91,6 +95,53 @@ def test_betweenness(graph):
     assert_betweenness_close(column(estimate_betweenness(graph), "betweenness"), EDGES)
 
 
+@pytest.fixture
+def stored_sizes(monkeypatch) -> list[int]:
+    """The number of rows of each table that the searches store."""
+    sizes = []
+
+    def counted(rows, **aggregates):
+        stored, measured = scratch.materialize_and_measure(rows, **aggregates, rows_stored=F.count("*"))
+        sizes.append(measured["rows_stored"])
+        return (stored, measured) if aggregates else stored
+
+    for module in (brokers, paths):
+        monkeypatch.setattr(module, "materialize", counted)
+        monkeypatch.setattr(module, "materialize_and_measure", counted)
+    return sizes
+
+
+@pytest.mark.parametrize(("bridge", "paired"), [("ab", False), ("ab", True), ("axyb", False)])
+def test_the_contacts_of_hubs_are_not_copied_for_each_pair(spark, stored_sizes, bridge, paired):
+    edges = [*pairwise(bridge), *((hub, f"{hub}{number}") for hub in "ab" for number in range(5_000))]
+    edges += [(f"{hub}{number}", f"{hub}{number + 1}") for hub in "ab" for number in range(0, 5_000 * paired, 2)]
+    found = column(estimate_betweenness(graph_of(spark, edges)).where("betweenness > 0"), "betweenness")
+    assert found == pytest.approx({person: 0.75 if person in "ab" else 0.5 for person in bridge}, abs=0.02)
+    assert max(stored_sizes) < 4 * (brokers.SAMPLED_PAIRS + len(edges))
+
+
+def test_the_graph_queries_on_generated_mail(spark, small_tables):
+    statement = "SELECT sender, recipient FROM emails WHERE sender <> recipient AND sender <> '' AND recipient <> ''"
+    edges = rows_of(run_sql(statement, small_tables))
+    scores = column(network.influence_scores(spark, small_tables), "score")
+    assert scores == pytest.approx(brute_force.page_rank(edges), rel=0.001)
+    assert column(network.core_numbers(spark, small_tables), "core") == brute_force.cores(edges)
+    assert brute_force.modularity(edges, column(network.mail_communities(spark, small_tables), "community")) >= 0.4
+    assert_betweenness_close(column(estimates.approx_network_brokers(spark, small_tables), "betweenness"), edges)
+
+
+def test_small_gains_do_not_end_the_search_below_the_wanted_modularity(graph):
+    hasty = communities(graph, sweeps_per_level=1, min_gain=100, wanted=0.7)
+    assert brute_force.modularity(EDGES, column(hasty, "community")) >= 0.7
+
+
+def test_distances_along_a_chain_store_each_person_once(spark, stored_sizes):
+    chain = graph_of(spark, list(pairwise(map(str, range(21)))))
+    found = distances_from(chain, table(spark, "source string", [("0",)]))
+    assert column(found, "hops") == {str(number): number for number in range(21)}
+    assert stored_sizes == [6, 6, 6, 2]
+
+
 def test_communities_find_the_teams(graph):
     found = communities(graph).collect()
     community = {row.person: row.community for row in found}
