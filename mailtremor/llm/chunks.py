@@ -27,8 +27,11 @@ class ChunkEncoder(ABC):
         self._memo_bytes = 0
 
     @abstractmethod
-    def cuts(self, data: np.ndarray) -> np.ndarray:
-        """For every two adjacent bytes of UTF-8, whether the text on either side can be encoded alone."""
+    def cuts(self, pairs: np.ndarray) -> np.ndarray:
+        """For every two adjacent bytes of UTF-8, whether the text on either side can be encoded alone.
+
+        A pair is 256 times its first byte plus its second, which is 0 at the end of a text.
+        """
 
     @abstractmethod
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
@@ -42,8 +45,8 @@ class ChunkEncoder(ABC):
         """The ids of all the texts in one array, and each text's offset in it. Null counts as empty."""
         data, offsets = to_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self.cuts(data)
         is_cut[offsets] = True
+        is_cut[1:-1] |= self.cuts(data[:-1].astype(np.uint16) << 8 | data[1:] * ~is_cut[1:-1])
         bounds = np.flatnonzero(is_cut)
         chunks, occurrences = distinct_values(from_bytes(data, bounds))
         ids, id_offsets = to_bytes(pa.array(self._look_up(chunks), pa.large_binary()).take(occurrences))

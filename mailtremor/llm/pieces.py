@@ -211,9 +211,9 @@ class PieceModel(ChunkEncoder):
     def _normalize(self) -> Callable[[str], str]:
         return SentencePieceProcessor(model_proto=self._serialized).normalize
 
-    def cuts(self, data: np.ndarray) -> np.ndarray:
+    def cuts(self, pairs: np.ndarray) -> np.ndarray:
         """All paths converge between two characters that no piece holds side by side."""
-        return self._apart.take(data[:-1].astype(np.intp) << 8 | data[1:])
+        return self._apart.take(pairs)
 
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         pieces, known = self.viterbi.pieces, self._packed_ids.get

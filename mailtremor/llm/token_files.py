@@ -108,7 +108,7 @@ class LibraryEncoder(ChunkEncoder):
             self._before[ord(" "), [char.encode()[0] for char in map(chr, range(0x3001)) if char.isspace()]] = False
             for token in added:
                 content = list(token["content"].encode())
-                self._between[content[:-1], content[1:]] = False
+                self._between[content[:-1], content[1:]] = self._before[:, content[0]] = False
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -117,8 +117,7 @@ class LibraryEncoder(ChunkEncoder):
         tokenizer.no_padding()
         return tokenizer
 
-    def cuts(self, data: np.ndarray) -> np.ndarray:
-        pairs = data[:-1].astype(np.intp) << 8 | data[1:]
+    def cuts(self, pairs: np.ndarray) -> np.ndarray:
         cuts = self._between.take(pairs)
         cuts[:-1] |= self._before.take(pairs[1:])
         return cuts

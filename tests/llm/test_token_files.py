@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -48,7 +48,8 @@ def test_control_bytes_lie_apart_from_the_data():
     assert (control.tolist(), data.tolist()) == ([0b11_10_01_00, 0], [*range(1, 12), 0, 0, 0])
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=1_000, deadline=None)
+@example(["a\n\n", "0", "b\n\n<|endoftext|>", "c\n\nd \u00a0e"])
 @given(st.lists(st.one_of(st.none(), st.text(), st.lists(st.sampled_from(FRAGMENTS)).map("".join)), max_size=4))
 def test_encoding_by_chunks_equals_encoding_whole_texts(encoder, library, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
