@@ -5,22 +5,26 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailtremor.jobs.excerpts import export_excerpt_files
 from mailtremor.jobs.quarantine import quarantine_dump
-from mailtremor.jobs.study import STAGES, Progress, resume_study, run_study
+from mailtremor.jobs.study import STAGES, Progress, chart_study, report_every_year, resume_study, run_study
 from mailtremor.jobs.word_counts import count_file_words
 from mailtremor.plans import books, estimates, learning, mail, network, phases, sentiment, trends
 from mailtremor.plans.corpus import Corpus
-from mailtremor.session import STREAMING_OPTIONS, build_session
+from mailtremor.session import build_session
 from mailtremor.settings import DEFAULTS, Settings
-from mailtremor.sources.csv_files import read_dump, write_csv
+from mailtremor.sources.csv_files import write_csv
+from mailtremor.sources.dumps import read_dump
+from mailtremor.sources.tables import Tables
 from mailtremor.streaming import alerts, counts, inbox
 from mailtremor.streaming.job import StreamJob
 from mailtremor.streaming.mail import CorrespondenceEdges, ParsedMail
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (mail, trends, sentiment, phases, network, estimates, learning, books)
     for name, function in vars(module).items()
@@ -33,6 +37,7 @@ _TOKEN_STREAMS = {
     "closed-months": counts.ClosedMonthCounts,
     "new-tokens": counts.NewTokens,
     "alerts": alerts.KeywordAlerts,
+    "alert-log": alerts.MonthlyAlertLog,
 }
 STREAMS = ("extract", "edges", *_TOKEN_STREAMS, "windows", "report")
 
@@ -57,11 +62,25 @@ def _resume(arguments: argparse.Namespace) -> None:
     spark = build_session()
     settings = _settings(arguments, Progress.load(spark, arguments.output).settings)
     resume_study(spark, arguments.output, settings, redo=arguments.redo, until=arguments.until)
+    if arguments.every_year:
+        report_every_year(spark, arguments.output, settings)
+
+
+def _charts(arguments: argparse.Namespace) -> None:
+    """Give the data of the four trend charts for one year of a stored study."""
+    _deliver(chart_study(build_session(), arguments.study, arguments.year), arguments)
+
+
+def _excerpts(arguments: argparse.Namespace) -> None:
+    """Keep every page range of every book as a text file."""
+    tables = Tables(build_session(), arguments.tables)
+    print(export_excerpt_files(tables.read("book_pages"), tables.read("page_ranges"), arguments.output))
 
 
 def _check(arguments: argparse.Namespace) -> None:
     """Divide a raw CSV dump into accepted and quarantined rows, and count its problems."""
-    problems = quarantine_dump(read_dump(build_session(), arguments.dump), arguments.output, _settings(arguments).years)
+    dump = read_dump(build_session(), arguments.dump, keep_damaged=True)
+    problems = quarantine_dump(dump, arguments.output, _settings(arguments).years)
     problems.groupBy("problem").count().orderBy("problem").show()
 
 
@@ -80,7 +99,17 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a named query; store its result or show its first rows."""
-    result = QUERIES[arguments.name](build_session(), arguments.tables)
+    query, settings = QUERIES[arguments.name], _settings(arguments)
+    if settings.legacy:
+        raise SystemExit("--legacy is for studies; the queries that reproduce earlier results have their own names")
+    if "settings" in inspect.signature(query).parameters:
+        query = partial(query, settings=settings)
+    elif settings != DEFAULTS:
+        raise SystemExit(f"The query {arguments.name} depends on no settings")
+    _deliver(query(build_session(), arguments.tables), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output is None:
         result.show()
     elif arguments.format == "csv":
@@ -91,7 +120,7 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Keep a result current as files arrive in an inbox."""
-    spark = build_session(STREAMING_OPTIONS)
+    spark = build_session()
     read = inbox.stream_dumps if arguments.name == "extract" else inbox.stream_emails
     job, stream = _stream_job(spark, arguments), read(spark, arguments.inbox, arguments.files_per_batch)
     if arguments.every is None:
@@ -124,12 +153,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mailtremor")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *, with_settings: bool = False) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, *, with_settings: bool = False, with_result: bool = False
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for field in fields(Settings) if with_settings else ():
             kind = _OPTION_KINDS.get(type(field.default), {"type": field.type})
             added.add_argument(f"--{field.name.replace('_', '-')}", help=f"normally {field.default}", **kind)
+        if with_result:
+            added.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
+            added.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         return added
 
     study = command("study", _study, with_settings=True)
@@ -142,6 +176,15 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("output", help="the folder of a study")
     resume.add_argument("--redo", choices=STAGES, help="run this stage and the later ones again")
     resume.add_argument("--until", choices=STAGES, default="report", help="the last stage to run")
+    resume.add_argument("--every-year", action="store_true", help="write a report for each of the study's years")
+
+    charts = command("charts", _charts, with_result=True)
+    charts.add_argument("study", help="the folder of a study")
+    charts.add_argument("--year", type=int, help="normally the study's report year")
+
+    excerpts = command("excerpts", _excerpts)
+    excerpts.add_argument("output", help="the folder for the text files")
+    excerpts.add_argument("--tables", required=True, help="the folder with book_pages and page_ranges")
 
     check = command("check", _check, with_settings=True)
     check.add_argument("dump", help="a CSV file, or a folder of them")
@@ -154,17 +197,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
 
-    query = command("query", _query)
+    query = command("query", _query, with_settings=True, with_result=True)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command list")
     query.add_argument("--tables", required=True, help="the folder with the input tables")
-    query.add_argument("--output", help="a new folder for the result")
-    query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
     stream = command("stream", _stream, with_settings=True)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox", help="receives CSV dumps for extract, else Parquet files of archived mail")
     stream.add_argument("store", help="the folder for checkpoints and results")
     stream.add_argument("--tables", help="the folder with the word lists, and the archive that gives keywords")
-    stream.add_argument("--files-per-batch", type=int, default=inbox.FILES_PER_BATCH)
+    stream.add_argument("--files-per-batch", type=int, default=inbox.FILES_PER_BATCH, help="0 for all there are")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")
     return parser

@@ -9,12 +9,16 @@ from mailtremor import schemas
 from mailtremor.functions.dates import year_of
 from mailtremor.operators.cleaning import count_tokens
 from mailtremor.operators.emails import mail_of_years, merge_emails
+from mailtremor.operators.joins import bloom_filter
 from mailtremor.operators.trends import counts_of_years, find_trends
 from mailtremor.settings import DEFAULTS, Settings
 from mailtremor.sources.scratch import materialize, materialize_and_measure
 from mailtremor.sources.study_folder import StudyFolder
+from mailtremor.sources.tables import spread
 from mailtremor.sources.versioned import KeyedTable, VersionedTable
 
+COMPACT_EVERY = 8
+
 
 class MailArchive:
     """A stored table with one row per file. It starts as `emails` and lives in `path`."""
@@ -37,15 +41,25 @@ class TrendArchive:
 
     The archive `emails` is counted once and never copied. After that only arriving mail, and the
     stored mail that it replaces, is tokenised. An update writes counts, then trends, then the mail;
-    it counts as done only after the last, so one that stops early is simply done again.
+    it counts as done only after the last, so one that stops early is simply done again. The mail
+    of past updates is compacted, if that is worth it, after every `compact_every` of them.
     """
 
-    def __init__(self, emails: DataFrame, stop_list: DataFrame, path: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self,
+        emails: DataFrame,
+        stop_list: DataFrame,
+        path: str,
+        settings: Settings = DEFAULTS,
+        *,
+        compact_every: int = COMPACT_EVERY,
+    ) -> None:
         spark = emails.sparkSession
+        self._archive = emails.select(schemas.EMAILS.names)
         self._stop_list = stop_list
         self._settings = settings
         self._emails = KeyedTable(
-            spark, f"{path}/merged_emails", schemas.EMAILS, ["file"], initial=emails, snapshot_every=None
+            spark, f"{path}/merged_emails", schemas.EMAILS, ["file"], snapshot_every=compact_every
         )
         self._counts = KeyedTable(spark, f"{path}/monthly_counts", schemas.MONTHLY_COUNTS, ["month", "token"])
         self._folder = StudyFolder(spark, path)
@@ -61,10 +75,9 @@ class TrendArchive:
     def build(self) -> None:
         """Count the whole archive, unless that has been done."""
         if self._emails.next_version() == 0:
-            archive = self._emails.read()
-            self._counts.replace(self._count(archive), 0)
+            self._counts.replace(self._count(spread(self._archive)), 0)
             self._publish(self._settings.years, 0)
-            self._emails.add(archive.limit(0), 0)
+            self._emails.add(self._archive.limit(0), 0)
 
     def update(self, incoming: DataFrame) -> list[int]:
         """Insert or replace emails by file. Returns the years whose trends were rewritten."""
@@ -72,7 +85,7 @@ class TrendArchive:
         version = self._emails.next_version()
         interrupted = self._counts.next_version() > version
         incoming = materialize(incoming.select(schemas.EMAILS.names))
-        replaced = self._emails.read().join(incoming.select("file"), "file", "left_semi")
+        replaced = self.stored_mail(incoming.select("file"))
         changes, measured = materialize_and_measure(
             self._count(incoming)
             .union(self._count(replaced).withColumn("freq", -F.col("freq")))
@@ -89,6 +102,20 @@ class TrendArchive:
         self._emails.add(incoming, version)
         return years
 
+    def stored_mail(self, files: DataFrame) -> DataFrame:
+        """The current mail under each `file`. The names are matched first, so hardly any other body is shuffled."""
+        merged_files = files.join(self._emails.read().select("file"), "file", "left_semi")
+        archived_files = files.join(self._archive.select("file"), "file", "left_semi")
+        found = materialize(
+            merged_files.select("file", F.lit(True).alias("merged"))
+            .union(archived_files.select("file", F.lit(False)))
+            .groupBy("file")
+            .agg(F.max("merged").alias("merged"))
+        )
+        likely = bloom_filter(found, "file")
+        merged = self._emails.read(narrow=likely).join(found, "file", "left_semi")
+        return merged.union(likely(self._archive).join(found.where("NOT merged"), "file", "left_semi"))
+
     def _count(self, emails: DataFrame) -> DataFrame:
         return count_tokens(mail_of_years(emails, self._settings.years), self._stop_list)
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.operators.extraction import dump_problems
+from mailtremor.operators.joins import join_summary
 from mailtremor.settings import STUDY_YEARS
 from mailtremor.sources import filesystem
-from mailtremor.sources.csv_files import require_dump_columns, write_partitions
+from mailtremor.sources.csv_files import write_partitions
+from mailtremor.sources.dumps import require_dump_columns
 from mailtremor.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -18,16 +20,25 @@ def quarantine_dump(dump: DataFrame, output: str, years: range = STUDY_YEARS) ->
 
     Every row of a file with a problem goes to `verdict=quarantine`, with its `reasons` joined by
     commas; every other row goes to `verdict=accepted`. Both folders can be read as dumps again.
+    If the dump has the column `damaged`, a row with text there is quarantined with that text as its message.
     """
     require_dump_columns(dump.columns)
     if filesystem.find(dump.sparkSession, f"{output}/verdict=*"):
         raise FileExistsError(f"{output} already holds a checked dump")
-    problems = materialize(dump_problems(dump, years))
-    reasons = problems.groupBy("file").agg(
-        F.array_join(F.sort_array(F.collect_list("problem")), ",").alias("reasons")
+    dump = dump if "damaged" in dump.columns else dump.withColumn("damaged", F.lit(None).cast("string"))
+    sound, damaged = dump.where("damaged IS NULL"), dump.where("damaged IS NOT NULL")
+    damage = damaged.groupBy("file", F.lit("damaged").alias("problem")).count()
+    problems = materialize(dump_problems(sound, years).union(damage))
+    # Joining on a struct keeps the rows whose file is null.
+    reasons = (
+        problems.where("problem <> 'damaged'")
+        .groupBy(F.struct("file").alias("key"))
+        .agg(F.expr("array_join(sort_array(collect_list(problem)), ',') AS reasons"), F.max("raw_rows").alias("count"))
     )
-    # With plain scans on both sides, adaptive execution can split a file that is repeated very often.
-    judged = dump.select("file", "message").join(materialize(reasons), "file", "left")
+    # Copies of a row are alike in every column, so only their place can spread them. A retried scan gives the same.
+    rows = sound.select(F.struct("file").alias("key"), "message", F.monotonically_increasing_id().alias("place"))
+    judged = join_summary(rows, reasons, "key", spread_by="place", how="left").select("key.file", "message", "reasons")
+    judged = judged.union(damaged.select("file", "damaged", F.lit("damaged")))
     verdict = F.when(F.isnull("reasons"), ACCEPTED).otherwise(QUARANTINE)
     write_partitions(judged.withColumn("verdict", verdict), output, "verdict", (ACCEPTED, QUARANTINE))
     return problems

@@ -72,7 +72,8 @@ def score(folder: StudyFolder, lexicon: DataFrame, settings: Settings = DEFAULTS
     """Score and store the sentences of the stored bodies that mention a keyword of the stored trends."""
     stored = folder.read_trends(settings.years)
     keywords = trending_keywords(stored, settings.keyword_threshold, settings.non_keywords)
-    bodies = folder.read_month_bodies()
+    # There are no more keywords than `trends_per_year` for each year.
+    bodies = folder.read_month_bodies({row.month for row in keywords.select("month").collect()})
     if settings.legacy:
         bodies = bodies.withColumn("body", first_line("body"))
     folder.write_scored_sentences(score_keyword_sentences(bodies, keywords, lexicon), settings.years)

@@ -8,15 +8,18 @@ of a stage that was cut short are written again rather than read.
 import json
 import logging
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailtremor.jobs import stages
+from mailtremor.operators.charts import all_charts
 from mailtremor.operators.word_lists import build_lexicon, build_stop_list
 from mailtremor.settings import DEFAULTS, Settings
 from mailtremor.sources import filesystem
-from mailtremor.sources.csv_files import read_dump
-from mailtremor.sources.study_folder import StudyFolder
+from mailtremor.sources.dumps import read_dump
+from mailtremor.sources.study_folder import StudyFolder, report_name
 from mailtremor.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -88,17 +91,49 @@ def resume_study(
 ) -> StudyFolder:
     """Go on with the study in `output` from its stored files, skipping the complete stages.
 
-    The stage named in `redo`, or the first that new `settings` affect, runs again with all after it.
+    The stage named in `redo`, the first that new `settings` affect, or the first that has lost a
+    folder, runs again with all after it.
     """
     _check_stage(redo or until)
     saved = Progress.load(spark, output)
     settings = settings or saved.settings
-    still_valid = []
+    folder, still_valid = StudyFolder(spark, output), []
     for stage in saved.complete:
-        if stage == redo or any(getattr(settings, name) != getattr(saved.settings, name) for name in STAGES[stage]):
+        affected = any(getattr(settings, name) != getattr(saved.settings, name) for name in STAGES[stage])
+        if stage == redo or affected or not _is_stored(stage, folder, settings):
             break
         still_valid.append(stage)
-    return _run(StudyFolder(spark, output), replace(saved, settings=settings, complete=tuple(still_valid)), until)
+    return _run(folder, replace(saved, settings=settings, complete=tuple(still_valid)), until)
+
+
+def report_every_year(spark: SparkSession, output: str, settings: Settings) -> DataFrame:
+    """Bring the study in `output` to `settings`, store a report for each of its years, and read them with `year`."""
+    reports = []
+    for own in (replace(settings, report_year=year) for year in settings.years):
+        stored = resume_study(spark, output, own).read_report(own)
+        reports.append(stored.select(F.lit(own.report_year).alias("year"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
+def chart_study(spark: SparkSession, output: str, year: int | None = None) -> DataFrame:
+    """The data of `all_charts` for one year of the study in `output`, by default its report year.
+
+    Only that year's stored trends are read.
+    """
+    saved, folder = Progress.load(spark, output), StudyFolder(spark, output)
+    year = saved.settings.report_year if year is None else year
+    if "trends" not in saved.complete or year not in saved.settings.years or not folder.holds("trends", [year]):
+        raise ValueError(f"The study in {output} has no finished trends for {year}")
+    return all_charts(folder.read_trends([year])).select(F.lit(year).alias("year"), "*")
+
+
+def _is_stored(stage: str, folder: StudyFolder, settings: Settings) -> bool:
+    if stage == "extract":
+        return folder.holds("emails") and folder.holds("month_bodies")
+    if stage == "report":
+        return folder.holds(report_name(settings))
+    by_year = {"clean": "clean_bodies", "trends": "trends", "score": "scored_sentences"}
+    return folder.holds(by_year[stage], settings.years)
 
 
 def _check_stage(stage: str) -> None:

@@ -2,36 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.functions.text import prose_words
-from mailtremor.operators.joins import broadcast_if_small
+from mailtremor.operators.joins import BROADCAST_ROWS, HotKeys
 from mailtremor.operators.word_lists import accepted_spellings
+from mailtremor.sources.scratch import materialize_and_measure
 
-_PAGES_PER_BLOCK = 256
+_BLOCKS_PER_DOUBLING = 8
 
 
-def pages_in_ranges(pages: DataFrame, ranges: DataFrame) -> DataFrame:
+def pages_in_ranges(pages: DataFrame, ranges: DataFrame, *, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
     """Each page once for every range that holds it, with the `range_id`.
 
     A range covers `page_count` pages from index `base_page + page_offset - 1` of every book. One
     with a null number or without pages covers nothing. Ranges are cut into blocks of pages, which
-    turns the range join into an equi-join.
+    turns the range join into an equi-join. Blocks widen with the page number, so the first pages,
+    which every book has, get blocks of their own, and even an endless range has only a few hundred.
     """
     first = F.col("base_page").cast("long") + F.col("page_offset") - 1
-    blocks = F.sequence(*(F.floor(F.col(end) / _PAGES_PER_BLOCK) for end in ("first", "last")))
-    spans = (
-        ranges.where(F.col("page_count") > 0)
-        .select("range_id", first.alias("first"), (first + F.col("page_count") - 1).alias("last"))
-        .withColumn("block", F.explode(blocks))
-    )
-    return (
-        pages.withColumn("block", F.floor(F.col("page_no") / _PAGES_PER_BLOCK))
-        .join(broadcast_if_small(spans), "block")
-        .where(F.col("page_no").between(F.col("first"), F.col("last")))
-        .select("range_id", *pages.columns)
+    ranges = ranges.where(F.isnotnull(first) & (F.col("page_count") > 0)).select(
+        "range_id", first.alias("first"), (first + F.col("page_count") - 1).alias("last")
     )
+    blocks = F.sequence(_block_of("first"), _block_of("last"))
+    spans = ranges.withColumn("block", F.explode(blocks))
+    # A row for each block in which ranges start: the pages that they need, and their number of spans.
+    extents = ranges.groupBy(_block_of("first")).agg(F.min("first"), F.max("last"), F.sum(F.size(blocks))).collect()
+    wanted = " OR ".join(f"(page_no >= {low} AND page_no <= {high})" for _, low, high, _ in sorted(extents))
+    placed = pages.where(wanted or "false").withColumn("block", _block_of("page_no"))
+    if sum(count for *_, count in extents) <= max_broadcast:
+        joined = placed.join(F.broadcast(spans), "block")
+    else:
+        sizes, measured = materialize_and_measure(placed.groupBy("block").count(), largest=F.max("count"))
+        placed = placed.withColumn("page", F.struct("doc_id", "page_no"))
+        joined = HotKeys.among(sizes, measured["largest"]).join(placed, spans, "block", spread_by="page")
+    return joined.where(F.col("page_no").between(F.col("first"), F.col("last"))).select("range_id", *pages.columns)
 
 
 def cut_excerpts(pages: DataFrame, ranges: DataFrame, separator: str = "") -> DataFrame:
@@ -95,6 +101,10 @@ def profile_books(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def _block_of(page: str) -> Column:
+    return F.floor(F.signum(page) * F.log2(F.abs(F.col(page).cast("double")) + 1) * _BLOCKS_PER_DOUBLING)
+
+
 def _count_spellings(rows: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
     words = rows.select(*by, F.explode(prose_words(text, drop_colons=True)).alias("word"))
     return words.groupBy(*by, "word").agg(F.count("*").alias("freq"))

@@ -1,6 +1,8 @@
 """The data behind the trend charts. The input is trend rows, usually those of one year."""
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtremor.functions.dates import month_start
@@ -25,3 +27,19 @@ def leading_series(trends: DataFrame, n: int = CHART_ROWS) -> DataFrame:
     """Every trend row of the tokens that appear in `most_frequent`."""
     leading = trends.join(most_frequent(trends, n), "token", "left_semi")
     return leading.select("token", "month", month_start("month").alias("month_start"), "freq")
+
+
+def all_charts(trends: DataFrame, n: int = CHART_ROWS) -> DataFrame:
+    """The points of the four charts of one year's trend rows, each with its `chart` and its `position` there."""
+    top = most_frequent(trends, n)
+    charts = {
+        "comparison": top,
+        "frequency": top.drop("prev_freq"),
+        "month_totals": totals_by_month(trends),
+        "series": leading_series(trends, n),
+    }
+    named = (points.withColumn("chart", F.lit(name)) for name, points in charts.items())
+    position = F.row_number().over(Window.partitionBy("chart").orderBy("rank", "token", "month"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).select(
+        "chart", position.alias("position"), "month", "token", "freq", "prev_freq"
+    )

@@ -1,17 +1,20 @@
 """Joins that stay safe when a side is larger, or a key hotter, than expected."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from mailtremor.sources.scratch import materialize_and_measure
+from mailtremor.sources.scratch import materialize, materialize_and_measure
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 100_000
 
+_BLOOM_WORDS = BROADCAST_BYTES // 16
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a join side once, and mark it for broadcast only if it proves to be small.
@@ -79,3 +82,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, *, spread_by: st
     summary, measured = materialize_and_measure(summary, largest=F.max("count"))
     hot = HotKeys.among(summary.select(key, "count"), measured["largest"], ROWS_PER_TASK)
     return hot.join(rows, summary, key, spread_by=spread_by, how=how)
+
+
+def bloom_filter(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows whose `key` is among `keys`, and a few others, without shuffling any.
+
+    The filter is a broadcast table of at most `_BLOOM_WORDS` words, in one of which each key sets three
+    bits. It lets one in a hundred other rows through at ten million keys, and more as they grow.
+    """
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {_BLOOM_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = F.broadcast(materialize(keys.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))))
+    held = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.col("bloom_bits")) == bits)
+    return lambda rows: rows.join(words, held, "left_semi")

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from mailtremor import schemas
 from mailtremor.functions.dates import year_of
-from mailtremor.functions.text import mentioned_keywords
+from mailtremor.functions.text import mentioned_keywords, sentences
+from mailtremor.operators.joins import broadcast_if_small, join_summary
 from mailtremor.operators.keywords import with_month_keywords
 from mailtremor.operators.ranking import top_rows
 from mailtremor.operators.sentiment import score_mail
 from mailtremor.settings import DEFAULTS, Settings
+from mailtremor.sources.scratch import materialize
 
 
 def negative_sentences(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -17,9 +19,12 @@ def negative_sentences(scored: DataFrame, settings: Settings = DEFAULTS) -> Data
 
     Copies of a message collapse into one row of `schemas.REPORT`.
     """
-    alarming = _is_alarming(F.col("token_count"), settings)
-    in_year = year_of("month") == settings.report_year
-    return scored.where(in_year & alarming).select(schemas.REPORT.names).distinct()
+    return alarming_sentences(scored.where(year_of("month") == settings.report_year), settings)
+
+
+def alarming_sentences(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of `negative_sentences` for all years at once."""
+    return scored.where(_is_alarming(F.col("token_count"), settings)).select(schemas.REPORT.names).distinct()
 
 
 def most_negative(report: DataFrame, n: int = 5) -> DataFrame:
@@ -69,5 +74,38 @@ def flagged_messages(
     )
 
 
+def trace_findings(report: DataFrame, mail: DataFrame) -> DataFrame:
+    """Each report row with the first message that carried its wording, and how many `messages` and `senders` did.
+
+    Quoting and rewrapping a sentence keeps its wording, since '>' and white space do not count.
+    """
+    findings = materialize(report.select("month", "sentence", "sender", "recipient"))
+    worded = findings.withColumns({"wording": _wording(F.col("sentence")), "pair": F.struct("sender", "recipient")})
+    wanted = broadcast_if_small(worded.groupBy("wording").count())
+    carried = F.explode(F.array_distinct(F.transform(sentences("body"), _wording)))
+    origins = (
+        mail.select("date_time", "file", F.coalesce("sender", F.lit("")).alias("sender"), carried.alias("wording"))
+        .groupBy("wording", "sender")
+        .agg(F.min(F.struct("date_time", "file", "sender")).alias("first"), F.count("*").alias("messages"))
+        # Spark moves this before the grouping if it is a broadcast; after it, a wording has one row per sender.
+        .join(wanted, "wording", "left_semi")
+        .groupBy("wording")
+        .agg(
+            F.min("first").alias("first"),
+            F.sum("messages").alias("messages"),
+            F.count_if(F.col("sender") != "").alias("senders"),
+        )
+    )
+    return join_summary(worded, origins.join(wanted, "wording"), "wording", spread_by="pair").selectExpr(
+        *findings.columns,
+        *("first.file AS origin_file", "first.sender AS origin_sender", "first.date_time AS origin_sent"),
+        *("messages", "senders"),
+    )
+
+
+def _wording(sentence: Column) -> Column:
+    return F.regexp_replace(sentence, r"(?U)[\s>]+", "")
+
+
 def _is_alarming(keyword_count: Column, settings: Settings) -> Column:
     return (F.col("sentiment") <= settings.max_sentiment) & (keyword_count >= settings.min_keywords)

@@ -18,11 +18,11 @@ from mailtremor.operators.emails import drop_incomplete
 from mailtremor.operators.joins import broadcast_if_small
 from mailtremor.operators.ranking import top_rows
 from mailtremor.settings import DEFAULTS, KEYWORD_THRESHOLD, NON_KEYWORDS, TRENDS_PER_YEAR, Settings
-from mailtremor.sources.scratch import materialize
+from mailtremor.sources.scratch import materialize, materialize_and_measure
 
 
 def with_acceleration(
-    counts: DataFrame, *, reset_each_year: bool = True, zero_fill: bool = False
+    counts: DataFrame, *, reset_each_year: bool = True, zero_fill: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add `year`, `prev_month`, `prev_freq` and `acceleration`, which is `freq` minus `prev_freq`.
 
@@ -32,8 +32,9 @@ def with_acceleration(
         zero_fill: Compare with the previous calendar month, counting 0 if the token was absent.
             By default the comparison is with `prev_month`, the latest earlier month that has the
             token, and null if there is none.
+        by: Columns that divide the counts into separate sets.
     """
-    series = _token_series(reset_each_year)
+    series = _token_series(reset_each_year, by)
     lagged = counts.withColumn("year", year_of("month")).withColumns(
         {"prev_month": F.lag("month").over(series), "prev_freq": F.lag("freq").over(series)}
     )
@@ -70,6 +71,23 @@ def find_keywords(counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return trending_keywords(ranked, settings.keyword_threshold, settings.non_keywords)
 
 
+def jumps_as_known(arrivals: DataFrame, threshold: int) -> DataFrame:
+    """The rows of `with_acceleration` as they stood at each time `known`, for tokens that can jump by over `threshold`.
+
+    `arrivals` are monthly counts, divided further by the month in which they became `known`. They are read
+    twice. Counts only grow, so a token is replayed only if one of its final counts is above the threshold.
+    """
+    arrivals = arrivals.withColumn("year", year_of("month"))
+    final = arrivals.groupBy("year", "month", "token").agg(F.sum("freq").alias("freq"))
+    frequent = final.where(F.col("freq") > threshold)
+    replayed, seen = materialize_and_measure(
+        arrivals.join(frequent, ["year", "token"], "left_semi"), times=F.collect_set("known")
+    )
+    from_then_on = F.filter(F.lit(seen["times"]).cast("array<string>"), lambda time: time >= F.col("known"))
+    totals = replayed.withColumn("known", F.explode(from_then_on)).groupBy("known", "month", "token")
+    return with_acceleration(totals.agg(F.sum("freq").alias("freq")), by=["known"])
+
+
 def counts_of_years(counts: DataFrame, years: Sequence[int]) -> DataFrame:
     """The rows of the given years, by a filter that reaches the scan of stored counts."""
     return counts.where(reduce(or_, (F.col("month").startswith(f"{year:04}-") for year in years), F.lit(False)))
@@ -119,5 +137,5 @@ def daily_bursts(daily_counts: DataFrame, *, days: int = 28, min_freq: int = 20,
     )
 
 
-def _token_series(reset_each_year: bool) -> WindowSpec:
-    return Window.partitionBy(["token", "year"] if reset_each_year else ["token"]).orderBy("month")
+def _token_series(reset_each_year: bool, by: Sequence[str] = ()) -> WindowSpec:
+    return Window.partitionBy([*by, "token", "year"] if reset_each_year else [*by, "token"]).orderBy("month")

@@ -1,7 +1,9 @@
 """Queries on books."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mailtremor.jobs.excerpts import export_excerpt_files, read_excerpt_files
 from mailtremor.jobs.word_counts import count_excerpt_words
 from mailtremor.operators import books
 from mailtremor.sources.scratch import materialize, scratch_folder
@@ -23,6 +25,14 @@ def extract_page_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return excerpts
 
 
+def export_excerpts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of every excerpt, as read back from a text file of its own."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "excerpts")
+    export_excerpt_files(tables.read("book_pages"), tables.read("page_ranges"), output)
+    lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    return read_excerpt_files(spark, output).select("doc_id", "range_id", lines)
+
+
 def excerpt_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of all words and of unknown words in each page range, over all books."""
     tables = Tables(spark, data_dir)

@@ -37,3 +37,8 @@ SELECT doc_id, count(DISTINCT page_no) AS pages, count(word) AS words, count(DIS
        count(*) FILTER (NOT known) AS unknown_words, top_unknown
 FROM texts LEFT JOIN found USING (doc_id, page_no) LEFT JOIN top USING (doc_id) GROUP BY ALL
 """
+
+EXCERPT_LINES = f"""
+SELECT doc_id, range_id, (generate_subscripts(lines, 1) - 1)::INT AS line_no, unnest(lines) AS line
+FROM (SELECT *, string_split(text, chr(10)) AS lines FROM ({EXCERPTS}))
+"""

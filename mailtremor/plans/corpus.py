@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtremor.network.graph import Graph
 from mailtremor.operators.cleaning import count_tokens
-from mailtremor.operators.emails import bodies_by_month, mail_of_months, mail_of_years
+from mailtremor.operators.emails import bodies_by_month, mail_of_months, mail_of_years, with_calendar
 from mailtremor.operators.extraction import parse_emails
 from mailtremor.operators.keywords import score_keyword_sentences
 from mailtremor.operators.reports import negative_sentences
@@ -26,9 +26,9 @@ class Corpus:
         self.settings = settings
 
     @classmethod
-    def of_report_year(cls, spark: SparkSession, data_dir: str) -> "Corpus":
+    def of_report_year(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Corpus":
         """For results that concern the report year only, to which no other year contributes."""
-        return cls(spark, data_dir, DEFAULTS.for_report_year())
+        return cls(spark, data_dir, settings.for_report_year())
 
     @cached_property
     def folder(self) -> StudyFolder:
@@ -57,6 +57,11 @@ class Corpus:
         """The whole archive, laid out for work on its text."""
         return spread(self.tables.read("emails"))
 
+    @cached_property
+    def emails_by_month(self) -> DataFrame:
+        """Like `emails`, but a small archive is dealt out by month, so that storing it by month takes few files."""
+        return spread(with_calendar(self.tables.read("emails")), "month")
+
     @cached_property
     def mail(self) -> DataFrame:
         """The archive's mail of the study's years, with calendar columns."""

@@ -7,33 +7,33 @@ from mailtremor.operators import sketches
 from mailtremor.operators.cleaning import token_rows
 from mailtremor.operators.sentiment import score_mail
 from mailtremor.plans.corpus import Corpus
-from mailtremor.settings import DEFAULTS
+from mailtremor.settings import DEFAULTS, Settings
 
 
-def approx_monthly_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_monthly_vocabulary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The estimated number of different words per month and per year."""
-    return sketches.vocabulary_sizes(_monthly_tokens(spark, data_dir))
+    return sketches.vocabulary_sizes(_monthly_tokens(spark, data_dir, settings))
 
 
-def approx_keyword_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_keyword_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The estimated number of people who use each keyword, in each month and up to it."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return sketches.keyword_reach(corpus.mail, corpus.keywords)
 
 
-def approx_heavy_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_tokens(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each month's dominant words: all with 0.5% of its text, and none with under 0.4%."""
-    return sketches.heavy_tokens(_monthly_tokens(spark, data_dir))
+    return sketches.heavy_tokens(_monthly_tokens(spark, data_dir, settings))
 
 
-def approx_heavy_risers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_risers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Words that jump between calendar months: all that gain 0.5% of both months' text, none under 0.3%."""
-    return sketches.heavy_risers(_monthly_tokens(spark, data_dir), first_month=f"{DEFAULTS.first_year}-01")
+    return sketches.heavy_risers(_monthly_tokens(spark, data_dir, settings), first_month=f"{settings.first_year}-01")
 
 
-def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sentiment_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The spread of sentence tone in each month, which shows how unusual the report's bound is."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return sketches.tone_quantiles(score_mail(corpus.mail, corpus.lexicon))
 
 
@@ -42,6 +42,6 @@ def approx_network_brokers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_betweenness(Corpus(spark, data_dir).graph)
 
 
-def _monthly_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus = Corpus(spark, data_dir)
+def _monthly_tokens(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    corpus = Corpus(spark, data_dir, settings)
     return token_rows(corpus.mail, corpus.stop_list, ["month"])

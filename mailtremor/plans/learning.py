@@ -8,13 +8,14 @@ from mailtremor.learning.phase_model import classify_phases
 from mailtremor.learning.synonyms import similar_tokens
 from mailtremor.learning.topics import monthly_topic_shares
 from mailtremor.plans.corpus import Corpus
+from mailtremor.settings import DEFAULTS, Settings
 from mailtremor.sources.tables import Tables
 
 
-def phase_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def phase_classifier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether a message was written before, during or after the event, told from its words alone."""
-    corpus = Corpus(spark, data_dir)
-    return classify_phases(corpus.mail, corpus.stop_list, corpus.phases)
+    corpus = Corpus(spark, data_dir, settings)
+    return classify_phases(corpus.mail, corpus.stop_list, corpus.phases, years=settings.years)
 
 
 def learned_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,30 +29,30 @@ def learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.learn_valences(tables.read("rated_sentences"), tables.read("sentiment_lexicon"))
 
 
-def trend_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_shape_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Eight groups of words whose use rises and falls together over the months."""
-    return shapes.cluster_shapes(shapes.token_shapes(Corpus(spark, data_dir).counts))
+    return shapes.cluster_shapes(shapes.token_shapes(Corpus(spark, data_dir, settings).counts))
 
 
-def token_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_share_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Word use in the study's last month as forecast from the months before, so surprises stand out."""
-    corpus = Corpus(spark, data_dir)
-    return forecast_shares(corpus.mail, corpus.stop_list, target=f"{corpus.settings.last_year}-12")
+    corpus = Corpus(spark, data_dir, settings)
+    return forecast_shares(corpus.mail, corpus.stop_list, target=f"{settings.last_year}-12")
 
 
-def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Ten topics of the mail, and each one's share from month to month."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return monthly_topic_shares(corpus.mail, corpus.stop_list)
 
 
-def keyword_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_synonyms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each keyword, ten words that are used in the same way, with which to widen a search."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return similar_tokens(corpus.mail, corpus.keywords, corpus.stop_list)
 
 
-def event_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_risk_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each month's keyword, tone and network signals, and the risk of a near event learned from them."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return risk.risk_by_month(risk.monthly_signals(corpus.mail, corpus.stop_list, corpus.lexicon), corpus.phases)

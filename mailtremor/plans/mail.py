@@ -8,6 +8,7 @@ from mailtremor.jobs.archive import MailArchive
 from mailtremor.jobs.quarantine import quarantine_dump
 from mailtremor.operators import cleaning, emails, extraction
 from mailtremor.plans.corpus import Corpus
+from mailtremor.settings import DEFAULTS, Settings
 from mailtremor.sources.scratch import scratch_folder
 from mailtremor.sources.tables import Tables
 
@@ -30,14 +31,15 @@ def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.address_book(Tables(spark, data_dir).read("raw_emails"))
 
 
-def validate_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_dump(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The dump's missing, repeated, incomplete and misdated messages, set aside with their reasons."""
-    return quarantine_dump(Tables(spark, data_dir).read_as_found("raw_emails"), scratch_folder(spark, "checked"))
+    dump = Tables(spark, data_dir).read_as_found("raw_emails")
+    return quarantine_dump(dump, scratch_folder(spark, "checked"), settings.years)
 
 
-def years_covered(spark: SparkSession, data_dir: str) -> DataFrame:
+def years_covered(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The years that the mail claims to be from, and which of them the study keeps."""
-    return emails.messages_per_year(Tables(spark, data_dir).read("emails"))
+    return emails.messages_per_year(Tables(spark, data_dir).read("emails"), settings.years)
 
 
 def distinct_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,33 +50,33 @@ def distinct_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank raw bodies by month, as scoring receives them after the hand-over through CSV."""
     corpus = Corpus(spark, data_dir)
-    corpus.folder.write_month_bodies(emails.bodies_by_month(corpus.emails))
+    corpus.folder.write_month_bodies(emails.bodies_by_month(corpus.emails_by_month))
     return emails.drop_blank_bodies(corpus.folder.read_month_bodies()).drop("file")
 
 
-def clean_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_emails(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each message of the study's years reduced to its content words, which are also stored by year."""
-    corpus = Corpus(spark, data_dir)
-    return stages.clean(corpus.folder, corpus.emails, corpus.stop_list, keep=True).rows
+    corpus = Corpus(spark, data_dir, settings)
+    return stages.clean(corpus.folder, corpus.emails, corpus.stop_list, settings, keep=True).rows
 
 
-def clean_emails_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_emails_legacy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bodies cleaned so that stop words leak at line breaks, to reproduce results obtained that way."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return cleaning.clean_bodies(corpus.mail, corpus.stop_list, legacy=True).select(schemas.CLEAN_EMAILS.names)
 
 
-def stop_list_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_list_hits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The combined stop list, with how many words of the mail each entry removes."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return cleaning.count_stop_hits(corpus.mail, corpus.stop_list)
 
 
-def refresh_year_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_year_folder(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The archive's cleaned store after its last year has been rebuilt from the dump."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     corpus.folder.write_clean_bodies(cleaning.clean_bodies(corpus.mail, corpus.stop_list))
-    stages.refresh_year(corpus.folder, corpus.dump_emails, corpus.stop_list, corpus.settings.last_year)
+    stages.refresh_year(corpus.folder, corpus.dump_emails, corpus.stop_list, settings.last_year)
     return corpus.folder.read_clean_bodies()
 
 

@@ -11,6 +11,7 @@ from mailtremor.network.influence import page_rank
 from mailtremor.operators.extraction import address_edges
 from mailtremor.operators.reports import most_reported_senders
 from mailtremor.plans.corpus import Corpus
+from mailtremor.settings import DEFAULTS, Settings
 from mailtremor.sources.scratch import materialize
 from mailtremor.sources.tables import Tables
 
@@ -56,9 +57,9 @@ def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return core_levels(Corpus(spark, data_dir).graph)
 
 
-def source_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_networks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The contacts of each suspicious sender, with the mail, findings and contacts that they share."""
-    corpus = Corpus.of_report_year(spark, data_dir)
+    corpus = Corpus.of_report_year(spark, data_dir, settings)
     report = materialize(corpus.report)
     findings = report.groupBy(F.col("sender").alias("source"), F.col("recipient").alias("contact")).agg(
         F.count("*").alias("report_rows")
@@ -71,15 +72,15 @@ def source_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_distances(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many mail steps separate everyone from the suspicious senders."""
-    corpus = Corpus.of_report_year(spark, data_dir)
+    corpus = Corpus.of_report_year(spark, data_dir, settings)
     return paths.distances_from(corpus.graph, _suspects(corpus.report))
 
 
-def keyword_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_cascades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each keyword traced from person to person, back to those who used it unprompted."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return paths.cascades(corpus.keyword_mail, corpus.keywords)
 
 

@@ -3,33 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtremor.operators import phases
+from mailtremor.operators.backtest import judge_warnings, replay_months
 from mailtremor.operators.cleaning import count_tokens
 from mailtremor.operators.keywords import tone_by_keyword
 from mailtremor.operators.trends import with_acceleration
 from mailtremor.plans.corpus import Corpus
+from mailtremor.settings import DEFAULTS, Settings
 
 
-def phase_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def phase_top_keywords(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 100 words that rose most in each phase."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return phases.top_jumps_by_phase(with_acceleration(corpus.counts), corpus.phases)
 
 
-def phase_keyword_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def phase_keyword_significance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every word, a chi-square test of whether its use differs between the phases."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     counts = count_tokens(phases.in_phases(corpus.mail, corpus.phases), corpus.stop_list, ["phase"])
     return phases.chi_square_by_token(counts)
 
 
-def phase_sentiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def phase_sentiment_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Welch's test of whether the tone of keyword sentences differs between each two phases."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return phases.compare_tone(corpus.keyword_sentences, corpus.phases)
 
 
-def early_warning_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_warning_keywords(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many months before the event each keyword first trended, and in what tone."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     tone = tone_by_keyword(corpus.keyword_sentences, corpus.keywords)
     return phases.keyword_lead_times(corpus.keywords, tone, corpus.phases)
+
+
+def early_warning_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether the study, run at each month's end on the mail known by then, would have warned of the event."""
+    corpus = Corpus(spark, data_dir, settings)
+    return judge_warnings(replay_months(corpus.emails, corpus.stop_list, corpus.lexicon, settings), corpus.phases)

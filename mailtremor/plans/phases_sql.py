@@ -1,8 +1,8 @@
 """The results of `plans.phases` in DuckDB SQL."""
 
 from mailtremor.plans.mail_sql import STUDY_MAIL, TOKENS
-from mailtremor.plans.sentiment_sql import KEYWORD_SENTENCES, TONE_BY_KEYWORD
-from mailtremor.plans.trends_sql import ACCELERATIONS, KEYWORDS
+from mailtremor.plans.sentiment_sql import KEYWORD_SENTENCES, SUBSTRING_MATCHES, TONE_BY_KEYWORD
+from mailtremor.plans.trends_sql import ACCELERATIONS, IS_KEYWORD, JUMPS_BY_SNAPSHOT, KEYWORDS
 
 # The chi-square statistics with a p-value of 0.05, for one to five degrees of freedom.
 _CRITICAL_VALUES = [3.841458820694124, 5.991464547107979, 7.814727903251179, 9.487729036781154, 11.070497693516351]
@@ -58,3 +58,29 @@ SELECT token AS keyword, k.month AS first_month, acceleration,
 FROM ({KEYWORDS}) k JOIN ({TONE_BY_KEYWORD}) t ON t.month = k.month AND t.keyword = k.token
 QUALIFY k.month = min(k.month) OVER (PARTITION BY token)
 """
+
+MONTH_END_WARNINGS = f"""
+WITH keywords AS (
+    FROM (FROM ({JUMPS_BY_SNAPSHOT}) WHERE month <= snapshot
+          QUALIFY row_number() OVER (PARTITION BY snapshot, year ORDER BY acceleration DESC, month, token) <= 100)
+    WHERE month = snapshot AND {IS_KEYWORD}
+), prompt AS (
+    SELECT file, month FROM ({STUDY_MAIL}) WHERE strftime(make_timestamp(epoch_us(stored_at)), '%Y-%m') <= month
+), found AS (
+    SELECT DISTINCT month, sentence, sender, recipient FROM ({SUBSTRING_MATCHES}) SEMI JOIN prompt USING (file)
+    WHERE token_count >= 2 AND sentiment <= -0.7
+), months AS (
+    SELECT strftime(day, '%Y-%m') AS month,
+           date_diff('month', day, (SELECT start_date FROM event_phases WHERE phase = 'during'))::INT AS lead_months
+    FROM range(DATE '1999-01-01', DATE '2002-01-01', INTERVAL 1 MONTH) days(day)
+), replayed AS (
+    SELECT month, (SELECT count(*) FROM prompt WHERE month = m.month) AS messages,
+           (SELECT coalesce(string_agg(token, ',' ORDER BY acceleration DESC, token), '')
+            FROM keywords WHERE month = m.month) AS keywords,
+           (SELECT count(*) FROM found WHERE month = m.month) AS findings, lead_months
+    FROM months m
+)
+SELECT *, CASE WHEN lead_months > 3 THEN if(findings > 0, 'false_alarm', 'quiet')
+               WHEN lead_months > 0 THEN if(findings > 0, 'hit', 'miss') END AS outcome
+FROM replayed
+"""

@@ -6,8 +6,9 @@ from mailtremor import schemas
 from mailtremor.functions.text import first_line
 from mailtremor.jobs import stages
 from mailtremor.operators import keywords, reports, sentiment
-from mailtremor.operators.emails import bodies_by_month
+from mailtremor.operators.emails import bodies_by_month, mail_of_years
 from mailtremor.plans.corpus import Corpus
+from mailtremor.settings import DEFAULTS, Settings
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,62 +27,68 @@ def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.score_mail(corpus.emails, corpus.lexicon).select("file", "sentence_no", "sentiment")
 
 
-def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_sentiment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every sentence that mentions a keyword of its month, scored from the stored trends and bodies."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     corpus.folder.write_trends(corpus.trends)
-    corpus.folder.write_month_bodies(bodies_by_month(corpus.mail))
-    stages.score(corpus.folder, corpus.lexicon)
+    corpus.folder.write_month_bodies(bodies_by_month(mail_of_years(corpus.emails_by_month, settings.years)))
+    stages.score(corpus.folder, corpus.lexicon, settings)
     return corpus.folder.read_scored_sentences().drop("year")
 
 
-def keyword_sentiment_first_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_sentiment_first_line(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keyword sentences of each body's first line only, to reproduce results obtained that way."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     openings = bodies_by_month(corpus.keyword_mail).withColumn("body", first_line("body"))
     scored = keywords.score_keyword_sentences(openings, corpus.keywords, corpus.lexicon)
     return scored.select(schemas.SCORED_SENTENCES.names)
 
 
-def keyword_sentiment_whole_word(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_sentiment_whole_word(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keyword sentences by whole-word mentions, so that 'error' does not match 'terror'."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     bodies = bodies_by_month(corpus.keyword_mail)
     scored = keywords.score_keyword_sentences(bodies, corpus.keywords, corpus.lexicon, whole_word=True)
     return scored.select(schemas.SCORED_SENTENCES.names)
 
 
-def keyword_month_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_month_sentiment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The overall tone of the sentences that mention each keyword in its month."""
-    corpus = Corpus(spark, data_dir)
-    return keywords.tone_by_keyword(corpus.keyword_sentences, corpus.keywords)
+    corpus = Corpus(spark, data_dir, settings)
+    return keywords.tone_by_keyword(corpus.keyword_sentences, corpus.keywords, settings.max_sentiment)
 
 
-def negative_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The report year's strongly negative sentences that mention at least two keywords."""
-    corpus = Corpus.of_report_year(spark, data_dir)
+    corpus = Corpus.of_report_year(spark, data_dir, settings)
     corpus.folder.write_scored_sentences(corpus.keyword_sentences)
-    stages.report(corpus.folder, corpus.settings)
-    return corpus.folder.read_report(corpus.settings)
+    stages.report(corpus.folder, settings)
+    return corpus.folder.read_report(settings)
 
 
-def report_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The five most negative rows of the report."""
-    return reports.most_negative(Corpus.of_report_year(spark, data_dir).report)
+    return reports.most_negative(Corpus.of_report_year(spark, data_dir, settings).report)
 
 
-def suspicious_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_senders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten senders with the most rows in the report."""
-    return reports.most_reported_senders(Corpus.of_report_year(spark, data_dir).report)
+    return reports.most_reported_senders(Corpus.of_report_year(spark, data_dir, settings).report)
 
 
-def negative_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_emails(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole messages, of any study year, that hold a strongly negative keyword sentence."""
-    corpus = Corpus(spark, data_dir)
-    return reports.flagged_messages(corpus.keyword_mail, corpus.keywords, corpus.lexicon)
+    corpus = Corpus(spark, data_dir, settings)
+    return reports.flagged_messages(corpus.keyword_mail, corpus.keywords, corpus.lexicon, settings)
 
 
-def sender_monthly_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_monthly_tone(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sender's tone from month to month, to see whose mail turns negative."""
-    corpus = Corpus(spark, data_dir)
-    return sentiment.monthly_tone_by_sender(corpus.mail, corpus.lexicon)
+    corpus = Corpus(spark, data_dir, settings)
+    return sentiment.monthly_tone_by_sender(corpus.mail, corpus.lexicon, settings.max_sentiment)
+
+
+def finding_origins(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each sentence of the report traced to its first message, to tell its source from those who passed it on."""
+    report = Corpus.of_report_year(spark, data_dir, settings).report
+    return reports.trace_findings(report, Corpus(spark, data_dir, settings).mail)

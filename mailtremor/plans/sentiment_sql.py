@@ -67,11 +67,12 @@ SELECT file, sentence_no, month, string_agg(token, ',' ORDER BY acceleration DES
 FROM matches GROUP BY ALL
 """
 
-_SUBSTRING_MATCHES = f"""
+# The sentences that mention a row of a relation `keywords`.
+SUBSTRING_MATCHES = f"""
 FROM (WITH matches AS (FROM ({_CANDIDATES}) WHERE contains(lower(sentence), token)) {_MATCHES_PER_SENTENCE})
 """
 
-KEYWORD_SENTENCES = f"WITH keywords AS ({KEYWORDS}) {_SUBSTRING_MATCHES}"
+KEYWORD_SENTENCES = f"WITH keywords AS ({KEYWORDS}) {SUBSTRING_MATCHES}"
 
 # The sentences of first lines that mention a row of a relation `keywords`.
 FIRST_LINE_MATCHES = rf"""
@@ -80,7 +81,7 @@ WITH openings AS (
                        IF regexp_matches(line, '[^{UNICODE_SPACE}]')][1] AS body)
     FROM emails
 )
-FROM (WITH emails AS (FROM openings) {_SUBSTRING_MATCHES})
+FROM (WITH emails AS (FROM openings) {SUBSTRING_MATCHES})
 """
 
 FIRST_LINE_KEYWORD_SENTENCES = f"WITH keywords AS ({KEYWORDS}) FROM ({FIRST_LINE_MATCHES})"
@@ -131,3 +132,19 @@ SELECT sender, month, count(*) AS sentences, count(*) FILTER (sentiment <= -0.7)
        avg(sentiment) AS mean_sentiment, lag(avg(sentiment)) OVER (PARTITION BY sender ORDER BY month) AS prev_mean
 FROM ({SCORED_SENTENCES}) JOIN ({STUDY_MAIL}) USING (file) WHERE sender <> '' GROUP BY sender, month
 """
+
+_WORDING = f"regexp_replace(sentence, '[>{UNICODE_SPACE}]', '', 'g') AS wording"
+
+FINDING_ORIGINS = f"""
+WITH carriers AS (
+    SELECT DISTINCT {_WORDING}, file, coalesce(sender, '') AS sender, date_time
+    FROM ({SENTENCES}) JOIN ({STUDY_MAIL}) USING (file)
+), origins AS (
+    SELECT wording, first(file ORDER BY date_time, file) AS origin_file,
+           first(sender ORDER BY date_time, file) AS origin_sender, min(date_time) AS origin_sent,
+           count(*) AS messages, count(DISTINCT sender) FILTER (sender <> '') AS senders
+    FROM carriers GROUP BY wording
+)
+SELECT month, sentence, sender, recipient, origins.* EXCLUDE (wording)
+FROM (SELECT *, {_WORDING} FROM ({NEGATIVE_REPORT})) JOIN origins USING (wording)
+"""

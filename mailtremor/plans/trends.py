@@ -10,145 +10,152 @@ from mailtremor.jobs.archive import TrendArchive
 from mailtremor.operators import charts, cleaning, keywords, trends, vocabulary
 from mailtremor.operators.emails import CONTENT_COLUMNS, mail_of_years
 from mailtremor.plans.corpus import Corpus
+from mailtremor.settings import DEFAULTS, Settings
 from mailtremor.sources.scratch import scratch_folder
 
 _TREND_COLUMNS = ["year", *schemas.TRENDS.names]
 
 
-def monthly_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_token_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The occurrences of every content word in every month."""
-    return Corpus(spark, data_dir).counts
+    return Corpus(spark, data_dir, settings).counts
 
 
-def unicode_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unicode_token_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly word counts that keep the letters of every script."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return cleaning.count_tokens(corpus.mail, corpus.stop_list, unicode=True)
 
 
-def token_acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_acceleration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every monthly count with its change since the word's previous month of the same year."""
-    return trends.with_acceleration(Corpus(spark, data_dir).counts).select("year", *schemas.ACCELERATIONS.names)
+    jumps = trends.with_acceleration(Corpus(spark, data_dir, settings).counts)
+    return jumps.select("year", *schemas.ACCELERATIONS.names)
 
 
-def keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each year's 100 largest month-to-month jumps in a word's count, found from the cleaned store."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     corpus.folder.write_clean_bodies(cleaning.clean_bodies(corpus.mail, corpus.stop_list))
-    stages.trends(corpus.folder)
+    stages.trends(corpus.folder, settings)
     return corpus.folder.read_trends()
 
 
-def incremental_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_trend_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The archive's trends brought up to date with the dump, without counting the archive again."""
-    corpus = Corpus(spark, data_dir)
-    archive = TrendArchive(corpus.emails, corpus.stop_list, scratch_folder(spark, "archive"))
+    corpus = Corpus(spark, data_dir, settings)
+    archive = TrendArchive(corpus.tables.read("emails"), corpus.stop_list, scratch_folder(spark, "archive"), settings)
     archive.update(corpus.dump_emails)
     return archive.trends()
 
 
-def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_keywords(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The trend rows that pass the keyword threshold, with the counts that got them there."""
-    return trends.find_keywords(Corpus(spark, data_dir).counts).select(_TREND_COLUMNS)
+    return trends.find_keywords(Corpus(spark, data_dir, settings).counts, settings).select(_TREND_COLUMNS)
 
 
-def keywords_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def keywords_by_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each month's trending keywords, which steer the search for sentences."""
-    return keywords.keyword_lists(trending_keywords(spark, data_dir)).select(
+    return keywords.keyword_lists(trending_keywords(spark, data_dir, settings)).select(
         "month", F.array_join("keywords", ",").alias("keywords"), F.size("keywords").alias("keyword_count")
     )
 
 
-def trends_across_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def trends_across_years(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 100 largest jumps of the whole period, with no reset at New Year."""
-    jumps = trends.with_acceleration(Corpus(spark, data_dir).counts, reset_each_year=False)
-    return trends.top_trends(jumps, per_year=False).select(schemas.TRENDS.names)
+    jumps = trends.with_acceleration(Corpus(spark, data_dir, settings).counts, reset_each_year=False)
+    return trends.top_trends(jumps, settings.trends_per_year, per_year=False).select(schemas.TRENDS.names)
 
 
-def trends_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def trends_zero_filled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Jumps against the previous calendar month, which finds words that burst from nothing."""
-    jumps = trends.with_acceleration(Corpus(spark, data_dir).counts, zero_fill=True)
-    return trends.top_trends(jumps).select(_TREND_COLUMNS)
+    jumps = trends.with_acceleration(Corpus(spark, data_dir, settings).counts, zero_fill=True)
+    return trends.top_trends(jumps, settings.trends_per_year).select(_TREND_COLUMNS)
 
 
-def trends_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def trends_by_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rises in a word's share of its month, so that growing mail volume is not taken for a trend."""
-    ranked = trends.top_trends(trends.with_share_gain(Corpus(spark, data_dir).counts), measure="gain")
+    gains = trends.with_share_gain(Corpus(spark, data_dir, settings).counts)
+    ranked = trends.top_trends(gains, settings.trends_per_year, measure="gain")
     return ranked.select("year", "rank", "month", "token", "freq", "share", "prev_share", "gain")
 
 
-def trends_by_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+def trends_by_senders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Jumps in the number of people who use a word, so that one machine's logs cannot make a trend."""
-    corpus = Corpus(spark, data_dir)
-    return trends.find_trends(trends.count_senders(corpus.mail, corpus.stop_list)).select(_TREND_COLUMNS)
+    corpus = Corpus(spark, data_dir, settings)
+    return _trends_of(trends.count_senders(corpus.mail, corpus.stop_list), settings)
 
 
-def trends_own_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def trends_own_text(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Jumps in what people wrote themselves, without folder copies and quoted replies."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     originals = mail_of_years(corpus.tables.read("emails").select(*CONTENT_COLUMNS).distinct())
     counts = cleaning.count_tokens(originals.withColumn("body", own_text("body")), corpus.stop_list)
-    return trends.find_trends(counts).select(_TREND_COLUMNS)
+    return _trends_of(counts, settings)
 
 
-def phrase_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def phrase_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The two-word phrases whose monthly count jumps most."""
-    corpus = Corpus(spark, data_dir)
-    ranked = trends.find_trends(trends.count_phrases(corpus.mail, corpus.stop_list))
-    return ranked.select(_TREND_COLUMNS).withColumnRenamed("token", "phrase")
+    corpus = Corpus(spark, data_dir, settings)
+    counts = trends.count_phrases(corpus.mail, corpus.stop_list)
+    return _trends_of(counts, settings).withColumnRenamed("token", "phrase")
 
 
-def jargon_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def jargon_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trending code names and jargon: the jumps among words that the dictionary does not know."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     known = corpus.tables.read("dictionary_words").select(F.lower("word").alias("word"))
-    return trends.find_trends(cleaning.drop_listed(corpus.counts, known)).select(_TREND_COLUMNS)
+    return _trends_of(cleaning.drop_listed(corpus.counts, known), settings)
 
 
-def daily_token_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_token_bursts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which a word is used far more than in the four weeks before."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return trends.daily_bursts(cleaning.count_tokens(corpus.mail, corpus.stop_list, ["date"]))
 
 
-def monthly_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_vocabulary_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each month's word use moved from the month before, a sign that something is happening."""
-    return vocabulary.vocabulary_drift(Corpus(spark, data_dir).counts)
+    return vocabulary.vocabulary_drift(Corpus(spark, data_dir, settings).counts)
 
 
-def monthly_distinctive_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_distinctive_tokens(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 20 words that set each month apart from the others."""
-    return vocabulary.distinctive_tokens(Corpus(spark, data_dir).counts)
+    return vocabulary.distinctive_tokens(Corpus(spark, data_dir, settings).counts)
 
 
-def keyword_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_associations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each keyword is about: the ten words that share most messages with it in its month."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return keywords.associated_tokens(corpus.keyword_mail, corpus.keywords, corpus.stop_list)
 
 
-def keyword_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Who drives each trend: a keyword's jump split among its senders."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return keywords.gains_by_sender(corpus.compared_mail, corpus.keywords)
 
 
-def top_keywords_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_keywords_by_frequency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Chart data: the report year's 20 most frequent trend rows, current beside previous count."""
-    return charts.most_frequent(_stored_report_year_trends(spark, data_dir))
+    return charts.most_frequent(_stored_report_year_trends(spark, data_dir, settings))
 
 
-def trend_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_month_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Chart data: the total count of the report year's trend rows in each month."""
-    return charts.totals_by_month(_stored_report_year_trends(spark, data_dir))
+    return charts.totals_by_month(_stored_report_year_trends(spark, data_dir, settings))
 
 
-def top_keyword_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_keyword_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Chart data: the monthly course of the report year's most frequent trending words."""
-    return charts.leading_series(_stored_report_year_trends(spark, data_dir))
+    return charts.leading_series(_stored_report_year_trends(spark, data_dir, settings))
 
 
-def _stored_report_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus = Corpus.of_report_year(spark, data_dir)
+def _trends_of(counts: DataFrame, settings: Settings) -> DataFrame:
+    return trends.find_trends(counts, settings.trends_per_year).select(_TREND_COLUMNS)
+
+
+def _stored_report_year_trends(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    corpus = Corpus.of_report_year(spark, data_dir, settings)
     corpus.folder.write_trends(corpus.trends)
-    return corpus.folder.read_trends([corpus.settings.report_year])
+    return corpus.folder.read_trends([settings.report_year])

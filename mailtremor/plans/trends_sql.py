@@ -14,7 +14,8 @@ SELECT month, token, count(*) AS freq FROM words
 WHERE length(token) >= 3 AND token NOT IN ({STOP_LIST}) GROUP BY ALL
 """
 
-_JUMPS_OF_COUNTS = """
+# The jumps of a relation `counts`.
+JUMPS_OF_COUNTS = """
 SELECT month[:4]::INT AS year, month, token, freq,
        lag(freq) OVER (PARTITION BY month[:4], token ORDER BY month) AS prev_freq,
        freq - prev_freq AS acceleration
@@ -28,9 +29,9 @@ FROM jumps QUALIFY rank <= 100
 """
 
 # The trends of a relation `counts`.
-TRENDS_OF_COUNTS = f"FROM (WITH jumps AS ({_JUMPS_OF_COUNTS}) {_TOP_OF_JUMPS})"
+TRENDS_OF_COUNTS = f"FROM (WITH jumps AS ({JUMPS_OF_COUNTS}) {_TOP_OF_JUMPS})"
 
-ACCELERATIONS = f"WITH counts AS ({MONTHLY_COUNTS}) {_JUMPS_OF_COUNTS}"
+ACCELERATIONS = f"WITH counts AS ({MONTHLY_COUNTS}) {JUMPS_OF_COUNTS}"
 
 TRENDS = f"WITH counts AS ({MONTHLY_COUNTS}) {TRENDS_OF_COUNTS}"
 
@@ -183,3 +184,17 @@ TREND_MONTH_TOTALS = f"SELECT month, month_start, sum(freq)::BIGINT AS freq FROM
 LEADING_SERIES = f"""
 SELECT token, month, month_start, freq FROM ({_REPORT_YEAR_TRENDS}) SEMI JOIN ({MOST_FREQUENT_TRENDS}) USING (token)
 """
+
+# Every token's jumps as they stood after each month in which mail of their year was stored or dated.
+JUMPS_BY_SNAPSHOT = f"""
+WITH arrivals AS (
+    SELECT strftime(make_timestamp(epoch_us(stored_at)), '%Y-%m') AS stored, month, token, count(*) AS freq
+    FROM ({TOKENS}) JOIN emails USING (file) GROUP BY ALL
+), snapshots AS (SELECT DISTINCT month[:4] AS year, unnest([stored, month]) AS snapshot FROM arrivals), counts AS (
+    SELECT snapshot, year, month, token, sum(freq)::BIGINT AS freq
+    FROM arrivals JOIN snapshots ON month[:4] = year AND stored <= snapshot GROUP BY ALL
+)
+SELECT *, lag(freq) OVER (PARTITION BY snapshot, year, token ORDER BY month) AS prev_freq,
+       freq - prev_freq AS acceleration
+FROM counts
+"""

@@ -45,6 +45,10 @@ SCORED_SENTENCES = _schema(_schema(file=STRING, sentence_no=INT), REPORT)
 
 # Tables that streams keep current
 ALERT_LOG = _schema(_schema(batch=LONG, event=STRING), ACCELERATIONS)
+ARRIVED_COUNTS = _schema(_schema(known=STRING), MONTHLY_COUNTS)
+MONTHLY_ALERT_LOG = _schema(
+    batch=STRING, month=STRING, token=STRING, action=STRING, freq=LONG, prev_freq=LONG, acceleration=LONG
+)
 KEYWORD_WINDOWS = _schema(window_start=DATE, keyword=STRING, freq=LONG, messages=LONG)
 FIRST_SIGHTINGS = _schema(token=STRING, file=STRING, sender=STRING, stored_at=TIMESTAMP)
 EDGES = _schema(

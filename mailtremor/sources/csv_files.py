@@ -1,7 +1,6 @@
-"""CSV folders that give back exactly what was written, and mail dumps in the same dialect."""
+"""CSV folders that give back exactly what was written."""
 
-import csv
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +28,14 @@ _DIALECT = {
 READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False, "nullValue": "\uffffnull\uffff"}
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a CSV folder in one of Spark's save modes."""
-    rows.write.options(**_DIALECT).csv(path, mode=mode)
+def write_csv(rows: DataFrame, path: str, mode: str = "error", *, folders: Sequence[str] = ()) -> None:
+    """Write a CSV folder in one of Spark's save modes, divided by the columns `folders`."""
+    rows.write.partitionBy(list(folders)).options(**_DIALECT).csv(path, mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, **options: str) -> DataFrame:
     """Read what `write_csv` wrote. Another header or a damaged record is an error."""
-    return spark.read.schema(schema).options(**READ_OPTIONS | {"mode": "FAILFAST"} | options).csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS, **options, mode="FAILFAST").csv(path)
 
 
 def write_partitions(rows: DataFrame, path: str, column: str, expected: Iterable[object] = ()) -> list:
@@ -70,24 +69,3 @@ def read_years(
     if not chosen:
         return empty_table(spark, with_year)
     return read_csv(spark, [f"{path}/year={year}" for year in chosen], with_year, basePath=path)
-
-
-def require_dump_columns(columns: Iterable[str]) -> None:
-    """Refuse a dump that lacks the `file` or the `message` column."""
-    if missing := sorted(set(schemas.RAW_EMAILS.names).difference(columns)):
-        raise ValueError(f"The mail dump lacks these columns: {', '.join(missing)}")
-
-
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw mail dump, one CSV file or a folder of them, as `file` and `message`.
-
-    The header line tells the order of the columns and whether records end in LF or CRLF. Spark
-    cannot split a CSV file with multi-line fields, so a large dump should come as many files.
-    """
-    first = spark.read.text(path, lineSep="\n").first()
-    header = first.value if first else ""
-    columns = next(csv.reader([header]))
-    require_dump_columns(columns)
-    schema = StructType([StructField(name, schemas.STRING) for name in columns])
-    line_end = "\r\n" if header.endswith("\r") else "\n"
-    return read_csv(spark, path, schema, lineSep=line_end, mode="PERMISSIVE").select(schemas.RAW_EMAILS.names)

@@ -4,11 +4,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailtremor import schemas
 from mailtremor.settings import Settings
-from mailtremor.sources.csv_files import read_csv, read_years, write_csv, write_partitions
+from mailtremor.sources import filesystem
+from mailtremor.sources.csv_files import read_csv, read_years, stored_years, write_csv, write_partitions
 
 
 @dataclass(frozen=True)
@@ -18,7 +20,7 @@ class StudyFolder:
     ::
 
         emails/                          parsed messages
-        month_bodies/                    raw bodies, keyed by month
+        month_bodies/sent=YYYY-MM/       raw bodies, keyed by month
         clean_bodies/year=YYYY/          content words
         trends/year=YYYY/                the largest jumps, in rank order
         scored_sentences/year=YYYY/      keyword sentences with their tone
@@ -38,10 +40,13 @@ class StudyFolder:
         return self._read("emails", schemas.EMAILS)
 
     def write_month_bodies(self, bodies: DataFrame) -> None:
-        self._write(bodies, "month_bodies", schemas.MONTH_BODIES)
+        by_month = bodies.select(*schemas.MONTH_BODIES.names, F.coalesce("month", F.lit("undated")).alias("sent"))
+        write_csv(by_month, f"{self.path}/month_bodies", "overwrite", folders=["sent"])
 
-    def read_month_bodies(self) -> DataFrame:
-        return self._read("month_bodies", schemas.MONTH_BODIES)
+    def read_month_bodies(self, months: Iterable[str] | None = None) -> DataFrame:
+        """The bodies of all months, or of some; the files of the others are not opened."""
+        stored = self._read("month_bodies", StructType([*schemas.MONTH_BODIES]).add("sent", "string"))
+        return (stored if months is None else stored.where(F.col("sent").isin(list(months)))).drop("sent")
 
     def write_clean_bodies(self, cleaned: DataFrame, years: Iterable[int] = ()) -> list[int]:
         """Returns the years that had rows."""
@@ -69,6 +74,11 @@ class StudyFolder:
     def read_report(self, settings: Settings) -> DataFrame:
         return self._read(report_name(settings), schemas.REPORT)
 
+    def holds(self, name: str, years: Iterable[int] = ()) -> bool:
+        """Whether one of the folders exists, with a folder for each of `years` in it."""
+        path = f"{self.path}/{name}"
+        return bool(filesystem.find(self.spark, path)) and set(years) <= set(stored_years(self.spark, path))
+
     def _write(self, rows: DataFrame, name: str, schema: StructType) -> None:
         write_csv(rows.select(schema.names), f"{self.path}/{name}", "overwrite")
 

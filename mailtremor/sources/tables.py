@@ -27,14 +27,14 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits to occupy them.
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a scan that has too few splits to occupy them, by `keys` if given.
 
     Text work costs far more than reading, so this pays for small inputs. Large inputs have more
     splits than there are cores and are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

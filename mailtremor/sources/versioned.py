@@ -5,7 +5,7 @@ there. A reader therefore never sees half a change, and a job that repeats versi
 failure replaces its own earlier attempt. Streams use their batch number as the version.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,9 @@ class VersionedTable:
         path: The table's folder.
         schema: The table's columns.
         initial: The rows before the first version; they are not copied. Defaults to none.
-        snapshot_every: How many additions pass between checks of whether a snapshot is due, or None
-            for no snapshots. One is due when the additions have reached a quarter of the size of
-            the last, so the cost of snapshots stays proportional to what was added.
+        snapshot_every: How many additions pass between checks of whether a snapshot is due. One is
+            due when the additions have reached a quarter of the size of the last, so the cost of
+            snapshots stays proportional to what was added.
     """
 
     def __init__(
@@ -40,7 +40,7 @@ class VersionedTable:
         schema: StructType,
         *,
         initial: DataFrame | None = None,
-        snapshot_every: int | None = SNAPSHOT_EVERY,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -52,11 +52,16 @@ class VersionedTable:
         """The number after the latest complete version."""
         return max(self._complete(_SNAPSHOTS) + self._complete(_CHANGES), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given version."""
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows, or the rows as they were before the given version.
+
+        `narrow` picks rows by their key as they are scanned, before the versions are combined.
+        """
         snapshot, changes = self._live_versions(before)
-        base = self._read_base(snapshot)
-        return self._combine(base, self._read_folders(_CHANGES, changes)) if changes else base
+        base = narrow(self._read_base(snapshot))
+        return self._combine(base, narrow(self._read_folders(_CHANGES, changes))) if changes else base
 
     def add(self, rows: DataFrame, version: int) -> None:
         """Add rows as the given version, writing only them unless a snapshot is due."""
@@ -76,7 +81,7 @@ class VersionedTable:
         return base.unionByName(changes.drop("version"))
 
     def _snapshot_is_due(self, snapshot: int | None, changes: list[int]) -> bool:
-        if self._snapshot_every is None or not changes or len(changes) % self._snapshot_every:
+        if not changes or len(changes) % self._snapshot_every:
             return False
         added = sum(filesystem.size(self._spark, self._folder(_CHANGES, version)) for version in changes)
         return snapshot is None or 4 * added >= filesystem.size(self._spark, self._folder(_SNAPSHOTS, snapshot))
@@ -127,7 +132,7 @@ class KeyedTable(VersionedTable):
         *,
         keep_smallest: str | None = None,
         initial: DataFrame | None = None,
-        snapshot_every: int | None = SNAPSHOT_EVERY,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ) -> None:
         super().__init__(spark, path, schema, initial=initial, snapshot_every=snapshot_every)
         self._keys = list(keys)

@@ -6,15 +6,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from mailtremor import schemas
 from mailtremor.functions.arrays import let
-from mailtremor.functions.dates import utc_date
+from mailtremor.functions.dates import month_key, utc_date, year_of
 from mailtremor.functions.text import mail_words
-from mailtremor.operators.cleaning import drop_listed, word_rows
+from mailtremor.operators.cleaning import count_tokens, drop_listed, word_rows
 from mailtremor.operators.emails import bodies_by_month, mail_of_years
 from mailtremor.operators.keywords import matching_sentences
 from mailtremor.operators.reports import negative_sentences
 from mailtremor.operators.sentiment import score_sentences
-from mailtremor.operators.trends import trending_keywords, with_acceleration
+from mailtremor.operators.trends import counts_of_years, jumps_as_known, trending_keywords, with_acceleration
 from mailtremor.settings import DEFAULTS, Settings
+from mailtremor.sources.scratch import materialize_and_measure
 from mailtremor.sources.versioned import KeyedTable, VersionedTable
 from mailtremor.streaming.counts import TokenJob
 from mailtremor.streaming.job import StreamJob, on_changes
@@ -67,6 +68,51 @@ class KeywordAlerts(TokenJob):
         self._log.add(sides.where("sides = 1").withColumn("batch", F.lit(batch).cast("long")), batch)
 
 
+class MonthlyAlertLog(TokenJob):
+    """Logs the alerts that each month's arrivals raise or withdraw, however many months come at once.
+
+    The stream must be in order of `stored_at` and bring whole UTC months of it; a `batch` of the log is
+    such a month. The job holds no state. It stores what each month brought, and replays from that the
+    few frequent tokens of the years that new mail touches.
+    """
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        mail = mail_of_years(stream, self.settings.years).withColumn("known", month_key(utc_date("stored_at")))
+        return {"log": on_changes(mail, self._revise)}
+
+    def result(self) -> DataFrame:
+        return self._log.read()
+
+    @property
+    def _arrivals(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.store}/arrivals", schemas.ARRIVED_COUNTS)
+
+    @property
+    def _log(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.store}/alert_log", schemas.MONTHLY_ALERT_LOG)
+
+    def _revise(self, mail: DataFrame, version: int) -> None:
+        counts, seen = materialize_and_measure(
+            count_tokens(mail, self.stop_list, ["known", "month"]),
+            years=F.collect_set(year_of("month")),
+            first=F.min("known"),
+        )
+        is_new = F.col("known") >= F.lit(seen["first"])
+        earlier = counts_of_years(self._arrivals.read(before=version), seen["years"])
+        if not earlier.where(is_new).isEmpty():
+            raise ValueError(f"More mail stored in {seen['first']} has come after that month was logged")
+        jumps = jumps_as_known(earlier.union(counts), self.settings.keyword_threshold)
+        stands = F.coalesce(F.col("acceleration") > self.settings.keyword_threshold, F.lit(False))
+        stood = F.lag(stands, 1, False).over(Window.partitionBy("month", "token").orderBy("known"))
+        changes = (
+            jumps.where(~F.col("token").isin(*self.settings.non_keywords))
+            .withColumn("action", F.when(stands & ~stood, "raised").when(stood & ~stands, "withdrawn"))
+            .where(is_new & F.isnotnull("action"))
+        )
+        self._arrivals.add(counts, version)
+        self._log.add(changes.withColumnRenamed("known", "batch"), version)
+
+
 class KeywordWindows(StreamJob):
     """Counts the tokens of a short watch list in windows that start at every UTC midnight.
 
@@ -107,7 +153,10 @@ class KeywordWindows(StreamJob):
 
 
 class NegativeReport(StreamJob):
-    """Scores arriving mail against fixed `keywords` and appends the findings not yet in the report."""
+    """Scores arriving mail against fixed `keywords` and appends the findings not yet in the report.
+
+    The state store knows which sentences have been seen, so the report is never read back.
+    """
 
     def __init__(
         self, spark: SparkSession, store: str, keywords: DataFrame, lexicon: DataFrame, settings: Settings = DEFAULTS
@@ -121,12 +170,11 @@ class NegativeReport(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         bodies = bodies_by_month(mail_of_years(stream, self._settings.for_report_year().years))
         sentences = matching_sentences(bodies, self._keywords)
-        return {"report": on_changes(sentences.where(F.col("token_count") >= self._settings.min_keywords), self._add)}
+        eligible = sentences.where(F.col("token_count") >= self._settings.min_keywords)
+        return {"report": on_changes(eligible.dropDuplicates(["month", "sentence", "sender", "recipient"]), self._add)}
 
     def result(self) -> DataFrame:
         return self._report.read()
 
     def _add(self, sentences: DataFrame, batch: int) -> None:
-        findings = negative_sentences(score_sentences(sentences, self._lexicon), self._settings)
-        reported = self._report.read(before=batch)
-        self._report.add(findings.join(reported, ["month", "sentence", "sender", "recipient"], "left_anti"), batch)
+        self._report.add(negative_sentences(score_sentences(sentences, self._lexicon), self._settings), batch)

@@ -113,11 +113,18 @@ class ClosedMonthCounts(TokenJob):
 class NewTokens(TokenJob):
     """Appends each token once, with the first message that held it.
 
-    The stream must be in order of `stored_at`, then `file`.
+    The stream must be in order of `stored_at`, then `file`. The state store knows which tokens have
+    been announced, so a batch costs the same however many there are.
     """
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"tokens": on_changes(mail_of_years(stream, self.settings.years), self._announce)}
+        message = ["stored_at", "file", "sender"]
+        uses = word_rows(mail_of_years(stream, self.settings.years), message, distinct=True)
+        # In a stream this is the time of the batch, and the same again if the batch is repeated.
+        batch = F.current_timestamp()
+        firsts = uses.withColumn("batch", batch).groupBy("token").agg(F.min(F.struct("batch", *message)).alias("first"))
+        announced = drop_listed(firsts.where(F.col("first.batch") == batch), self.stop_list).select("token", "first.*")
+        return {"tokens": on_changes(announced, self._sightings.add)}
 
     def result(self) -> DataFrame:
         return self._sightings.read()
@@ -126,12 +133,6 @@ class NewTokens(TokenJob):
     def _sightings(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.store}/first_sightings", schemas.FIRST_SIGHTINGS)
 
-    def _announce(self, mail: DataFrame, batch: int) -> None:
-        message = ["stored_at", "file", "sender"]
-        firsts = word_rows(mail, message, distinct=True).groupBy("token").agg(F.min(F.struct(message)).alias("first"))
-        unseen = drop_listed(firsts, self.stop_list).join(self._sightings.read(before=batch), "token", "left_anti")
-        self._sightings.add(unseen.select("token", "first.*"), batch)
-
 
 def _month_boundary(instant: str, months_later: int) -> Column:
     return utc_midnight(F.add_months(F.trunc(utc_date(instant), "month"), months_later))

@@ -1,20 +1,26 @@
-"""Folders that receive mail, read as streams. Files are taken oldest first."""
+"""Folders that receive mail, read as streams. Files are taken oldest first.
+
+Without `files_per_batch`, a batch takes all the files that have arrived.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from mailtremor import schemas
-from mailtremor.sources.csv_files import READ_OPTIONS
+from mailtremor.sources.dumps import dump_records, refuse_damage
 
 FILES_PER_BATCH = 1_000
 
 
-def stream_emails(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_emails(spark: SparkSession, inbox: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Parquet files of archived mail (`schemas.ARCHIVED_EMAILS`)."""
-    reader = spark.readStream.schema(schemas.ARCHIVED_EMAILS)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    return _reader(spark, files_per_batch).schema(schemas.ARCHIVED_EMAILS).parquet(inbox)
+
+
+def stream_dumps(spark: SparkSession, inbox: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Multi-line CSV files of raw mail with the header `file,message`. A damaged record stops the stream."""
+    return refuse_damage(dump_records(_reader(spark, files_per_batch), inbox, schemas.RAW_EMAILS.names))
 
 
-def stream_dumps(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Multi-line CSV files of raw mail, with the header `file,message` and records that end in LF."""
-    reader = spark.readStream.schema(schemas.RAW_EMAILS).options(**READ_OPTIONS)
-    return reader.option("maxFilesPerTrigger", files_per_batch).csv(inbox)
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream

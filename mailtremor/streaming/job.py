@@ -6,6 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mailtremor.session import STREAMING_OPTIONS, temporary_options
+from mailtremor.sources.scratch import Workspace
+
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
@@ -35,17 +38,19 @@ class StreamJob(ABC):
         """Start the job with the given arguments of `DataStreamWriter.trigger`.
 
         The first start divides the job's state into `partitions`, by default the session's number
-        of shuffle partitions. Spark keeps that number for the life of the store.
+        of shuffle partitions. Spark keeps that number for the life of the store. The state lives in
+        RocksDB, unless the session names another provider.
         """
         writers, trigger = self.writers(stream), trigger or {"processingTime": "0 seconds"}
         usual = self.spark.conf.get(_PARTITIONS_SETTING)
         # A query copies the session's settings as it starts.
         self.spark.conf.set(_PARTITIONS_SETTING, partitions or usual)
         try:
-            return [
-                writer.option("checkpointLocation", f"{self.store}/checkpoints/{name}").trigger(**trigger).start()
-                for name, writer in writers.items()
-            ]
+            with temporary_options(self.spark, STREAMING_OPTIONS):
+                return [
+                    writer.option("checkpointLocation", f"{self.store}/checkpoints/{name}").trigger(**trigger).start()
+                    for name, writer in writers.items()
+                ]
         finally:
             self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
@@ -62,4 +67,10 @@ class StreamJob(ABC):
 
 def on_changes(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands each batch's new or changed rows, and its number, to `handle`."""
-    return rows.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        workspace = Workspace(batch.sparkSession)
+        handle(batch, number)
+        workspace.keep_only()
+
+    return rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy)

@@ -31,6 +31,34 @@ def test_study_stops_and_resumes_with_its_settings(spark, awkward_tables, tmp_pa
     report = StudyFolder(spark, output).read_report(Settings(report_year=2000, min_keywords=1))
     assert report.collect() == [("2000-02", "audit", 1, "The audit is a terrible failure!", "Lee, Ann", "", -0.7777)]
 
+    main(["charts", output, "--year", "2000", "--format", "csv", "--output", f"{tmp_path}/charts"])
+    assert {"2000,comparison,1,2000-02,audit,3,1", "2000,series,1,2000-01,audit,1,"} < set(text_in(tmp_path / "charts"))
+    with pytest.raises(ValueError, match="no finished trends for 2005"):
+        main(["charts", output, "--year", "2005"])
+
+
+def test_a_damaged_dump_fails_the_study_and_is_quarantined(spark, awkward_tables, tmp_path):
+    (tmp_path / "dump.csv").write_text(DUMP + "3,cut, short\n")
+    with pytest.raises(Exception, match="damaged record"):
+        main(["study", f"{tmp_path}/dump.csv", f"{tmp_path}/study", "--tables", awkward_tables])
+    main(["check", f"{tmp_path}/dump.csv", f"{tmp_path}/checked"])
+    assert '3,"3,cut, short",damaged' in text_in(tmp_path / "checked/verdict=quarantine")
+
+
+def test_excerpts_go_to_the_named_folder(spark, awkward_tables, tmp_path):
+    main(["excerpts", str(tmp_path), "--tables", awkward_tables])
+    expected = QUERIES["extract_page_ranges"](spark, awkward_tables).collect()
+    stored = [file.read_bytes().decode() for file in tmp_path.rglob("*.txt")]
+    assert sorted(stored) == sorted(f"{row.text}\n" for row in expected)
+
+
+def test_query_takes_settings(spark, awkward_tables, tmp_path):
+    options = ["--tables", awkward_tables, *"--first-year 2002 --last-year 2044 --trends-per-year 1".split()]
+    main(["query", "keyword_trends", *options, "--output", f"{tmp_path}/trends"])
+    assert sorted(spark.read.parquet(f"{tmp_path}/trends").select("year", "rank").collect()) == [(2002, 1), (2044, 1)]
+    with pytest.raises(SystemExit, match="no settings"):
+        main(["query", "mail_components", *options])
+
 
 def test_check_counts_problems(spark, tmp_path, capsys):
     (tmp_path / "dump.csv").write_text(DUMP)

@@ -1,5 +1,6 @@
 """The batch jobs end to end, including reruns and failures. All mail here is made up for the tests."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,9 @@ import pytest
 from mailtremor import schemas
 from mailtremor.jobs import stages
 from mailtremor.jobs.archive import MailArchive, TrendArchive
+from mailtremor.jobs.excerpts import export_excerpt_files, read_excerpt_files
 from mailtremor.jobs.quarantine import quarantine_dump
-from mailtremor.jobs.study import Progress, resume_study, run_study
+from mailtremor.jobs.study import Progress, report_every_year, resume_study, run_study
 from mailtremor.operators.cleaning import count_tokens
 from mailtremor.operators.emails import mail_of_years
 from mailtremor.operators.trends import find_trends
@@ -17,7 +19,8 @@ from mailtremor.plans.mail_sql import PARSED_EMAILS
 from mailtremor.plans.sentiment_sql import NEGATIVE_REPORT
 from mailtremor.plans.trends_sql import TRENDS
 from mailtremor.settings import DEFAULTS, Settings
-from mailtremor.sources.csv_files import read_dump, write_csv
+from mailtremor.sources.csv_files import write_csv
+from mailtremor.sources.dumps import read_dump
 from mailtremor.sources.study_folder import StudyFolder
 from mailtremor.sources.tables import Tables
 from tests.builders import email, emails, table, words
@@ -76,6 +79,21 @@ def test_a_half_written_stage_is_redone_without_the_dump(spark, awkward_tables,
     assert_same(resumed.read_trends(), of_dump(TRENDS, awkward_tables))
 
 
+@pytest.mark.parametrize("lost", ["clean_bodies", "clean_bodies/year=2001"])
+def test_a_stage_that_has_lost_a_folder_is_redone(spark, awkward_tables, dump, tmp_path, lost):
+    folder = run_study(spark, str(dump), awkward_tables, str(tmp_path / "out"), until="clean")
+    shutil.rmtree(tmp_path / "out" / lost)
+    assert_same(resume_study(spark, folder.path, until="trends").read_trends(), of_dump(TRENDS, awkward_tables))
+
+
+def test_a_restudy_equals_a_first_run_with_its_settings(spark, awkward_tables, dump, tmp_path):
+    own = Settings(2001, 2002, trends_per_year=3, keyword_threshold=5, min_keywords=1, max_sentiment=-0.1)
+    fresh = run_study(spark, str(dump), awkward_tables, str(tmp_path / "fresh"), own)
+    redone = run_study(spark, str(dump), awkward_tables, str(tmp_path / "redone"))
+    assert assert_same(report_every_year(spark, redone.path, own).drop("year"), fresh.read_report(own)) > 0
+    assert (tmp_path / "redone/negative_report_2002_min1_max-0.1").is_dir()
+
+
 @pytest.mark.parametrize(
     ("legacy", "expected"),
     [
@@ -157,6 +175,28 @@ def test_trend_updates_touch_only_affected_years_and_only_once(spark, tmp_path):
     assert_as_if_recounted(spark, archive, ARCHIVE[1:] + ARRIVALS)
 
 
+def test_merged_mail_is_compacted_without_copying_the_archive(spark, tmp_path):
+    archive = TrendArchive(emails(spark, ARCHIVE), words(spark, "the"), str(tmp_path), compact_every=2)
+    for body in ("audit", "deal deal", "merger"):
+        archive.update(emails(spark, [email("1", "2000-03-01", body)]))
+    assert spark.read.parquet(f"{tmp_path}/merged_emails/snapshots").count() == 1
+    assert_as_if_recounted(spark, archive, [*ARCHIVE[1:], email("1", "2000-03-01", "merger")])
+
+
+def test_an_export_keeps_every_character_and_replaces_the_one_before(spark, tmp_path):
+    texts = [(1, 0, "\ufeff a\r\n"), (1, 1, '"b"\t\n'), (2, 1, None)]
+    pages = table(spark, schemas.INPUT_TABLES["book_pages"], texts)
+    ranges = table(spark, schemas.INPUT_TABLES["page_ranges"], [(7, 0, 1, 2), (8, 0, 1, 1)])
+    first = export_excerpt_files(pages, ranges, str(tmp_path))
+    (file,) = Path(first).glob("doc_id=1/range_id=7/*.txt")
+    assert file.read_bytes().decode() == '\ufeff a\r\n"b"\t\n\n'
+    assert rows_of(read_excerpt_files(spark, str(tmp_path)))[1:] == [(1, 8, "\ufeff a\r\n"), (2, 7, "")]
+    assert export_excerpt_files(pages, ranges, str(tmp_path)) == first
+    assert len(list(tmp_path.rglob("*.txt"))) == 3
+    export_excerpt_files(pages.where("doc_id = 2"), ranges, str(tmp_path))
+    assert rows_of(read_excerpt_files(spark, str(tmp_path))) == [(2, 7, "")]
+
+
 def test_an_interrupted_trend_update_leaves_no_trace(spark, tmp_path, monkeypatch):
     archive = TrendArchive(emails(spark, ARCHIVE), words(spark, "the"), str(tmp_path))
     archive.build()

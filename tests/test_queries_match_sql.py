@@ -67,6 +67,8 @@ STATEMENTS = {
     sentiment.suspicious_senders: sentiment_sql.MOST_REPORTED_SENDERS,
     sentiment.negative_emails: sentiment_sql.FLAGGED_MESSAGES,
     sentiment.sender_monthly_tone: sentiment_sql.MONTHLY_TONE_BY_SENDER,
+    sentiment.finding_origins: sentiment_sql.FINDING_ORIGINS,
+    books.export_excerpts: books_sql.EXCERPT_LINES,
     books.select_page_ranges: books_sql.PAGES_IN_RANGES,
     books.extract_page_ranges: books_sql.EXCERPTS,
     books.excerpt_word_counts: books_sql.EXCERPT_WORD_COUNTS,
@@ -75,6 +77,7 @@ STATEMENTS = {
     phases.phase_keyword_significance: phases_sql.CHI_SQUARE_BY_TOKEN,
     phases.phase_sentiment_comparison: phases_sql.TONE_COMPARISON,
     phases.early_warning_keywords: phases_sql.KEYWORD_LEAD_TIMES,
+    phases.early_warning_backtest: phases_sql.MONTH_END_WARNINGS,
     network.correspondence_edges: network_sql.EDGES,
     network.recipient_edges: network_sql.ADDRESS_EDGES,
     network.phase_network_change: network_sql.CONTACT_CHANGES,

@@ -2,20 +2,29 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailtremor.operators.cleaning import clean_bodies
+from mailtremor import schemas
+from mailtremor.jobs import stages
+from mailtremor.jobs.archive import TrendArchive
+from mailtremor.operators import word_lists
+from mailtremor.operators.books import pages_in_ranges
+from mailtremor.operators.cleaning import clean_bodies, token_rows
 from mailtremor.operators.emails import bodies_by_month, mail_of_years
-from mailtremor.operators.joins import HotKeys, broadcast_if_small
+from mailtremor.operators.extraction import one_message_per_file
+from mailtremor.operators.joins import HotKeys, bloom_filter, broadcast_if_small
 from mailtremor.operators.keywords import score_keyword_sentences
 from mailtremor.operators.ranking import rank_rows, top_rows
 from mailtremor.plans import books, network, phases, sentiment, trends
 from mailtremor.plans.corpus import Corpus
-from mailtremor.sources.tables import spread
-from tests.builders import table
+from mailtremor.session import temporary_options
+from mailtremor.sources.dumps import read_dump
+from mailtremor.sources.tables import Tables, spread
+from tests.builders import table, words
 from tests.comparison import assert_same
 
 
@@ -73,6 +82,74 @@ def test_only_a_small_side_is_broadcast(spark, no_automatic_broadcast):
     assert_same(large, small)
 
 
+def test_a_side_of_few_but_huge_rows_is_not_broadcast(spark, no_automatic_broadcast):
+    side = spark.range(4).withColumn("text", F.repeat(F.col("id").cast("string"), 10_000_000))
+    assert "Broadcast" not in plan_of(spark.range(100).join(broadcast_if_small(side), "id"))
+
+
+def test_a_bloom_filter_keeps_all_its_keys_and_few_others(spark):
+    kept = bloom_filter(spark.range(0, 200_000, 10), "id")(spark.range(200_000))
+    assert kept.where("id % 10 = 0").count() == 20_000 <= kept.count() < 20_100
+
+
+def test_a_long_word_list_gives_the_same_rows_as_a_short_one(spark, monkeypatch):
+    rows = [(None, "omega the words"), ("a", "alpha beta"), *[("a", "gamma the")] * 2, ("b", None), ("c", "")]
+    mail, stop_list = table(spark, "file string, body string", rows), words(spark, "the", "beta")
+    inline = clean_bodies(mail, stop_list)
+    monkeypatch.setattr(word_lists, "INLINE_WORDS", 1)
+    monkeypatch.setattr("mailtremor.operators.joins.ROWS_PER_TASK", 1)
+    assert_same(clean_bodies(mail, stop_list), inline)
+
+
+def test_a_common_word_is_split_against_a_huge_stop_list(spark, no_automatic_broadcast, monkeypatch):
+    monkeypatch.setattr("mailtremor.operators.joins.BROADCAST_BYTES", 0)
+    mail = spark.range(0, 20_000, 1, 8).selectExpr("xxhash64(id) AS file", "IF(id % 99 = 0, 'rare', 'audit') AS body")
+    limits = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    with temporary_options(spark, {f"spark.sql.adaptive.{limit}": "4k" for limit in limits}):
+        tokens = token_rows(mail, words(spark, "the"), ["file"])
+        assert len(tokens.collect()) == 20_000
+    assert "skew=true" in plan_of(tokens)
+
+
+def test_scoring_opens_only_the_bodies_of_keyword_months(spark, awkward_tables):
+    corpus = Corpus(spark, awkward_tables)
+    corpus.folder.write_trends(corpus.trends)
+    corpus.folder.write_month_bodies(bodies_by_month(corpus.emails))
+    parts = Path(corpus.folder.path).glob("month_bodies/*/part-*")
+    others = [part for part in parts if part.parent.name not in ("sent=2001-03", "sent=2001-07")]
+    for part in others:
+        part.write_text("corrupted on purpose")
+    stages.score(corpus.folder, corpus.lexicon)
+    assert others and corpus.folder.read_scored_sentences().count() == corpus.keyword_sentences.count()
+
+
+def test_page_bounds_reach_the_scan_and_an_endless_range_is_broadcast(spark, small_tables, no_automatic_broadcast):
+    pages = Tables(spark, small_tables).read("book_pages")
+    ranges = table(spark, schemas.INPUT_TABLES["page_ranges"], [(1, 3, 1, 2), (2, 40, 1, 2**31 - 1), (3, -9, 1, 10)])
+    plan = plan_of(pages_in_ranges(pages, ranges))
+    assert "BroadcastHashJoin" in plan
+    assert "LessThanOrEqual(page_no,4)" in plan and "GreaterThanOrEqual(page_no,40)" in plan
+    expected = pages.join(ranges, F.expr("page_no - base_page BETWEEN 0 AND page_count - 1"))
+    for max_broadcast in (0, 1_000):
+        found = pages_in_ranges(pages, ranges, max_broadcast=max_broadcast)
+        assert assert_same(found, expected.select(found.columns)) > 0
+
+
+def test_a_dump_of_one_file_is_not_sorted_before_its_only_shuffle(spark, tmp_path):
+    (tmp_path / "dump.csv").write_text("file,message\na,b\n")
+    tree = plan_of(one_message_per_file(read_dump(spark, str(tmp_path)))).partition("\n\n")[0]
+    assert tree.count("Exchange") == 1 and "Sort" not in tree.partition("Exchange")[2]
+
+
+def test_archived_bodies_are_filtered_before_any_shuffle(spark, small_tables, tmp_path, no_automatic_broadcast):
+    emails = Tables(spark, small_tables).read("emails")
+    wanted = table(spark, "file string", [tuple(emails.select("file").first()), ("unknown",)])
+    replaced = TrendArchive(emails, words(spark), str(tmp_path)).stored_mail(wanted)
+    tree = plan_of(replaced).partition("\n\n")[0]
+    assert re.findall("Exchange|BroadcastHashJoin|Scan", tree)[:3] == ["Exchange", "BroadcastHashJoin", "Scan"]
+    assert replaced.count() == 1
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert "Exchange" not in plan_of(spread(spark.range(0, 100, 1, 64)))
     assert "Exchange" in plan_of(spread(spark.range(0, 100, 1, 1)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mailtremor import schemas
 from mailtremor.functions.mail import parse_mail_date
-from mailtremor.sources import csv_files, filesystem, scratch, text_files
+from mailtremor.sources import csv_files, dumps, filesystem, scratch, text_files
 from mailtremor.sources.study_folder import StudyFolder
 from tests.builders import at, table
 from tests.comparison import assert_same, rows_of
@@ -61,14 +61,42 @@ def test_csv_with_another_header_is_refused(spark, tmp_path):
 )
 def test_dumps_of_other_tools_are_read(spark, tmp_path, content):
     (tmp_path / "dump.csv").write_bytes(content.encode())
-    dump = csv_files.read_dump(spark, str(tmp_path / "dump.csv"))
+    dump = dumps.read_dump(spark, str(tmp_path / "dump.csv"))
     assert rows_of(dump) == [("a", 'one "two"\r\nthree\n'), ("b", "plain"), ("c", None)]
 
 
+def test_a_dump_returns_every_character(spark, tmp_path):
+    generator = random.Random(8)
+    rows = [(f"{n}", "".join(generator.choices(TROUBLE, k=generator.randrange(6)))) for n in range(3_000)]
+    original = table(spark, schemas.RAW_EMAILS, [*rows, ("long", 'x"\n' * 700_000), ("none", None), (None, "no file")])
+    csv_files.write_csv(original, f"{tmp_path}/dump")
+    assert_same(dumps.read_dump(spark, f"{tmp_path}/dump"), original)
+
+
+def test_each_file_of_a_dump_may_have_its_own_line_ends(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'file,message\na,"x\r\n"\nb,plain \n')
+    (tmp_path / "b.csv").write_bytes(b'file,message\r\nc,"x\r"\r\n\r\nd,plain \r\ne,""\r\nf,\r\n')
+    expected = [("a", "x\r\n"), ("b", "plain "), ("c", "x\r"), ("d", "plain "), ("e", ""), ("f", None)]
+    assert rows_of(dumps.read_dump(spark, str(tmp_path))) == expected
+
+
+@pytest.mark.parametrize(
+    "damage",
+    ["b,one,two\n", "b,1,2,3\n", "b\n", 'b,"open\nc,"next"\n', 'b,"a "stray" quote"\n', 'b,"cut off', "message,file\n"],
+    ids=["extra field", "two more", "missing field", "unclosed quote", "stray quote", "cut off", "other header"],
+)
+def test_a_damaged_record_fails_the_read_or_is_kept_whole(spark, tmp_path, damage):
+    (tmp_path / "dump.csv").write_text(f'file,message\na,"sound\nmessage"\n{damage}')
+    with pytest.raises(Exception, match="damaged record"):
+        dumps.read_dump(spark, str(tmp_path)).dropna().select("file").collect()
+    sound, damaged = rows_of(dumps.read_dump(spark, str(tmp_path), keep_damaged=True))
+    assert (sound, damaged[2]) == (("a", "sound\nmessage", None), damage.rstrip("\n"))
+
+
 def test_a_dump_without_messages_is_refused(spark, tmp_path):
     (tmp_path / "dump.csv").write_text("file,text\na,b\n")
     with pytest.raises(ValueError, match="lacks these columns: message"):
-        csv_files.read_dump(spark, str(tmp_path))
+        dumps.read_dump(spark, str(tmp_path))
 
 
 def test_writing_a_year_replaces_it_and_no_other(spark, tmp_path):

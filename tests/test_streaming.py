@@ -11,7 +11,7 @@ from mailtremor import schemas
 from mailtremor.plans import mail_sql, network_sql, sentiment_sql, trends_sql
 from mailtremor.plans.corpus import Corpus
 from mailtremor.settings import Settings
-from mailtremor.streaming.alerts import KeywordAlerts, KeywordWindows, NegativeReport
+from mailtremor.streaming.alerts import KeywordAlerts, KeywordWindows, MonthlyAlertLog, NegativeReport
 from mailtremor.streaming.counts import ClosedMonthCounts, KeywordTrends, MonthlyCounts, NewTokens
 from mailtremor.streaming.inbox import stream_dumps, stream_emails
 from mailtremor.streaming.mail import CorrespondenceEdges, ParsedMail
@@ -73,6 +73,31 @@ def test_a_crashed_and_resumed_stream_equals_the_batch_result(spark, awkward_tab
     post.crash_before_commit()
     post.deliver(rows[2::3], [])
     assert_same(post.job().result(), run_sql(statement, awkward_tables))
+    assert post.raw or any(post.store.rglob("*.changelog"))
+
+
+def test_a_stream_reads_dumps_with_either_line_end(spark, tmp_path):
+    post = Post(spark, tmp_path, ParsedMail)
+    (post.inbox / "windows.csv").write_bytes(b'file,message\r\na,"Subject: one\r\n\r\nbody"\r\nb,Subject: two\r\n')
+    assert [row[4:] for row in post.deliver([("c", "Subject: three")])] == [("one", "body"), ("two", ""), ("three", "")]
+
+
+def test_the_monthly_log_tells_apart_months_that_come_together(spark, tmp_path):
+    post = Post(spark, tmp_path, MonthlyAlertLog, words(spark, "the"), Settings(keyword_threshold=3))
+    post.deliver([email("1", "2001-01-01", "audit one"), email("2", "2001-03-01", "audit one " * 5)])
+    post.crash_before_commit()
+    late = [
+        email("3", "2001-02-01", "audit audit", stored="2001-04-01"),
+        email("4", "2001-03-09", "audit audit", stored="2002-01-01"),
+        email("5", "2001-03-09", "audit", stored="2002-02-01"),
+    ]
+    assert post.deliver(late, []) == [
+        ("2001-03", "2001-03", "audit", "raised", 5, 1, 4),
+        ("2001-04", "2001-03", "audit", "withdrawn", 5, 2, 3),
+        ("2002-01", "2001-03", "audit", "raised", 7, 2, 5),
+    ]
+    with pytest.raises(Exception, match="after that month was logged"):
+        post.deliver([email("6", "2001-03-09", "audit", stored="2002-02-02")])
 
 
 def test_months_close_by_arrival_time_and_never_change(spark, tmp_path):
