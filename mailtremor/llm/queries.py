@@ -20,7 +20,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the pages as web archives, copies as revisits, and index what the archives hold."""
     folder = scratch_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    return page_index(read_archives(spark, folder))
+    return page_index(read_archives(spark, folder)).drop("url")
 
 
 def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
