@@ -35,9 +35,8 @@ def quarantine_dump(dump: DataFrame, output: str, years: range = STUDY_YEARS) ->
         .groupBy(F.struct("file").alias("key"))
         .agg(F.expr("array_join(sort_array(collect_list(problem)), ',') AS reasons"), F.max("raw_rows").alias("count"))
     )
-    # Copies of a row are alike in every column, so only their place can spread them. A retried scan gives the same.
-    rows = sound.select(F.struct("file").alias("key"), "message", F.monotonically_increasing_id().alias("place"))
-    judged = join_summary(rows, reasons, "key", spread_by="place", how="left").select("key.file", "message", "reasons")
+    rows = sound.select(F.struct("file").alias("key"), "message")
+    judged = join_summary(rows, reasons, "key", spread_by=None, how="left").select("key.file", "message", "reasons")
     judged = judged.union(damaged.select("file", "damaged", F.lit("damaged")))
     verdict = F.when(F.isnull("reasons"), ACCEPTED).otherwise(QUARANTINE)
     write_partitions(judged.withColumn("verdict", verdict), output, "verdict", (ACCEPTED, QUARANTINE))

@@ -74,14 +74,20 @@ class HotKeys:
         return salted.drop("slices").join(repeated.drop("slices"), [key, "slice"], how).drop("slice")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, *, spread_by: str, how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str, *, spread_by: str | None, how: str = "inner"
+) -> DataFrame:
     """Join `rows` to a summary of theirs that has one row for each `key`, with the key's row `count`.
 
-    The summary is computed once, and its counts decide which keys are split.
+    The summary is computed once, and its counts decide which keys are split. If no column can spread
+    them, the rows of those keys are read apart and joined by broadcast.
     """
     summary, measured = materialize_and_measure(summary, largest=F.max("count"))
     hot = HotKeys.among(summary.select(key, "count"), measured["largest"], ROWS_PER_TASK)
-    return hot.join(rows, summary, key, spread_by=spread_by, how=how)
+    if spread_by is not None or not hot.any:
+        return hot.join(rows, summary, key, spread_by=spread_by, how=how)
+    of_hot = broadcast_if_small(summary.join(hot.slices.withColumnRenamed("key", key), key, "left_semi"))
+    return rows.join(of_hot, key).union(rows.join(of_hot, key, "left_anti").join(summary, key, how))
 
 
 def bloom_filter(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

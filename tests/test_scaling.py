@@ -16,7 +16,7 @@ from mailtremor.operators.books import pages_in_ranges
 from mailtremor.operators.cleaning import clean_bodies, token_rows
 from mailtremor.operators.emails import bodies_by_month, mail_of_years
 from mailtremor.operators.extraction import one_message_per_file
-from mailtremor.operators.joins import HotKeys, bloom_filter, broadcast_if_small
+from mailtremor.operators.joins import HotKeys, bloom_filter, broadcast_if_small, join_summary
 from mailtremor.operators.keywords import score_keyword_sentences
 from mailtremor.operators.ranking import rank_rows, top_rows
 from mailtremor.plans import books, network, phases, sentiment, trends
@@ -63,6 +63,15 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same(hot.join(skewed, few, "key", spread_by="id", how=how), skewed.join(few, "key", how))
 
 
+@pytest.mark.parametrize("spread_by", ["id", None])
+def test_a_join_to_a_summary_equals_a_plain_one(skewed, spread_by, no_automatic_broadcast, monkeypatch):
+    monkeypatch.setattr("mailtremor.operators.joins.ROWS_PER_TASK", 200)
+    summary = skewed.groupBy("key").count().where("key IS NULL OR key <> 'warm'")
+    joined = join_summary(skewed, summary, "key", spread_by=spread_by, how="left")
+    assert "BroadcastHashJoin" in plan_of(joined)
+    assert_same(joined, skewed.join(summary, "key", "left"))
+
+
 def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, skewed, no_automatic_broadcast):
     hot = HotKeys.among(skewed.groupBy("key").count(), largest=3_000, rows_per_task=100)
     joined = hot.join(skewed, table(spark, "key string", [("hot",)]), "key", spread_by="id")
