@@ -23,7 +23,7 @@ from mailtremor.sources.scratch import materialize_and_measure
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 LANGUAGE_PENALTY = 10.0
-MIN_SCORE = 0.3
+MIN_SCORE = 0.5
 
 _LONGEST_GRAM = 4
 _HASH_BITS = 17
