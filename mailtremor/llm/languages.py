@@ -99,8 +99,11 @@ def learn_languages(documents: DataFrame, max_languages: int = MAX_LANGUAGES) ->
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows whose text has a main language with at least `min_score`, which becomes their `lang`.
 
-    Null texts and those without a letter go. Other columns, and repeated rows, stay as they are.
+    Null texts and those without a letter go. Other columns, and repeated rows, stay as they are. A model
+    that has learned nothing cannot judge, so it keeps every text with a letter and changes no `lang`.
     """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = documents.select(F.struct("*").alias("row"), model.identify("text").alias("found"))
     accepted = found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_score))
     return accepted.select(F.col("row").withField("lang", F.col("found.lang")).alias("row")).select("row.*")

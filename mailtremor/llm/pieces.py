@@ -220,7 +220,8 @@ class PieceModel(ChunkEncoder):
         return [b"".join([known(piece) or self._spell(piece) for piece in pieces(chunk)]) for chunk in chunks]
 
     def to_ids(self, texts: pa.Array) -> pa.Array:
-        normal = [self._normalize(text or "").replace(SPACE_MARK, " ") for text in texts.to_pylist()]
+        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        normal = [self._normalize(text.decode(errors="replace")).replace(SPACE_MARK, " ") for text in raw]
         ids, offsets = self.encode(pa.array(normal, pa.large_string()))
         if not self._packed_bytes:
             # A run of unknown characters within a text is one unknown piece.

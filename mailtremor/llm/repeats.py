@@ -28,6 +28,7 @@ from mailtremor.sources.scratch import Workspace, materialize
 MIN_WORDS = 50
 SUFFIXES_PER_SLICE = 512
 
+_CONTEXTS_AT_ONCE = 1 << 14
 _HASH_BASE = 0x9E3779B97F4A7C15
 _DOCUMENT = ["doc_id", "version"]
 _SUFFIXES = "doc_id long, version int, position int, first int, last int, head long"
@@ -135,17 +136,19 @@ class _Windows:
     def contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each listed suffix with the words to its `right`, and those to its `left` from the nearest on."""
         for batch in sliced(batches, "text"):
-            words, suffixes = Words.of(batch["text"]), pa.RecordBatch.from_struct_array(batch["suffixes"].flatten())
-            text = np.repeat(np.arange(len(batch)), batch["suffixes"].value_lengths())
+            words, listed = Words.of(batch["text"]), pa.RecordBatch.from_struct_array(batch["suffixes"].flatten())
+            texts = np.repeat(np.arange(len(batch)), batch["suffixes"].value_lengths())
             padded = np.pad(_word_codes(words), (self.reach, self.size))
-            around = sliding_window_view(padded, self.reach + self.size)
-            around = around[words.first[text] + suffixes["position"].to_numpy()]
-            # Words beyond the windows that chose the suffix do not matter. Blank, they cost little in the shuffle.
-            first, last = (suffixes[name].to_numpy()[:, None] for name in ("first", "last"))
-            right = np.where(np.arange(self.size) < self.size - first, around[:, self.reach :], 0)
-            left = np.where(np.arange(self.reach) < last, around[:, self.reach - 1 :: -1], 0)
-            own = dict(zip(suffixes.column_names, suffixes.columns))
-            yield _rows(batch, text, **own, right=_binary_rows(right), left=_binary_rows(left))
+            surroundings = sliding_window_view(padded, self.reach + self.size)
+            for start in range(0, len(texts), _CONTEXTS_AT_ONCE):
+                suffixes, text = listed.slice(start, _CONTEXTS_AT_ONCE), texts[start : start + _CONTEXTS_AT_ONCE]
+                around = surroundings[words.first[text] + suffixes["position"].to_numpy()]
+                # Words beyond the windows that chose the suffix do not matter. Blank, they cost little to shuffle.
+                first, last = (suffixes[name].to_numpy()[:, None] for name in ("first", "last"))
+                right = np.where(np.arange(self.size) < self.size - first, around[:, self.reach :], 0)
+                left = np.where(np.arange(self.reach) < last, around[:, self.reach - 1 :: -1], 0)
+                own = dict(zip(suffixes.column_names, suffixes.columns))
+                yield _rows(batch, text, **own, right=_binary_rows(right), left=_binary_rows(left))
 
     def compare_neighbours(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Spans that are known to repeat, and single windows that other stretches of suffixes must decide.

@@ -72,8 +72,11 @@ def test_the_filter_relabels_what_it_keeps(spark, model):
     assert in_order(kept.select("doc_id", "lang").collect()) == [(None, "cc"), (1, "bb"), (1, "bb")]
 
 
-def test_without_labels_nothing_is_learned(spark):
-    assert identified(spark, learn_languages(documents(spark, [])), ["words"])[0].lang == "und"
+def test_without_labels_nothing_is_learned_and_no_real_text_is_lost(spark):
+    unlabelled = documents(spark, [(1, "words"), (2, "123"), (3, None)])
+    model = learn_languages(unlabelled)
+    assert identified(spark, model, ["words"])[0].lang == "und"
+    assert [row.doc_id for row in keep_identified(unlabelled, model).collect()] == [1]
 
 
 def test_too_many_labels_are_refused(spark):

@@ -54,7 +54,8 @@ def test_fifty_words_are_caught_and_forty_nine_are_not(spark):
     for number in range(40):
         passage = prose(49 + number % 2, number % 8)
         rows.append((number, f"{prose(number, 100 + number)} before{number}\n{passage}\n\nafter{number} "))
-    rows += [(50, prose(50, 1)), (51, "la " * 500), (52, "la " * 60), (53, f"{prose(80, 53)} " * 3), (None, "la " * 60)]
+    rows += [(50, prose(50, 1)), (51, "la " * 20_000), (52, "la " * 60), (None, "la " * 60)]
+    rows += [(53, f"{prose(80, 53)} " * 3)]
     result = remove_repeated_passages(documents(spark, rows)).collect()
     assert comparable(result) == from_all_windows(rows, 50)
 
