@@ -53,13 +53,16 @@ class ChunkEncoder(ABC):
         return ids.view(np.int32), id_offsets[np.searchsorted(bounds, offsets)] // 4
 
     def _look_up(self, chunks: list[bytes]) -> list[bytes]:
+        found = list(map(self._memo.get, chunks))
+        unknown = [at for at, ids in enumerate(found) if ids is None]
+        for at, ids in zip(unknown, self.encode_chunks([chunks[at].decode(errors="replace") for at in unknown])):
+            found[at] = self._memo[chunks[at]] = ids
+            self._memo_bytes += len(chunks[at]) + len(ids) + _BYTES_PER_ENTRY
+        # Frequent chunks turn up early, so those that came last are forgotten first.
         if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        unknown = [chunk for chunk in chunks if chunk not in self._memo]
-        encoded = self.encode_chunks([chunk.decode(errors="replace") for chunk in unknown])
-        self._memo.update(zip(unknown, encoded))
-        self._memo_bytes += sum(map(len, unknown)) + sum(map(len, encoded)) + _BYTES_PER_ENTRY * len(unknown)
-        return list(map(self._memo.__getitem__, chunks))
+            while self._memo_bytes > MEMO_BYTES // 2:
+                self._memo_bytes -= sum(map(len, self._memo.popitem())) + _BYTES_PER_ENTRY
+        return found
 
 
 class _WithItsCode:

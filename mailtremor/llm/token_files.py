@@ -13,8 +13,11 @@ control bytes, and the data bytes.
 """
 
 import json
+import re
 import struct
 import zlib
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import cached_property, partial
 from itertools import groupby
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mailtremor.llm import vbyte
-from mailtremor.llm.batches import from_bytes, offsets_of, run_starts, sliced, to_bytes
+from mailtremor.llm.batches import SLICE_BYTES, from_bytes, offsets_of, run_starts, sliced, to_bytes
 from mailtremor.llm.chunks import ChunkEncoder
 from mailtremor.llm.files import create_file, create_folder, open_file
 from mailtremor.llm.ordering import with_offsets
@@ -40,7 +43,10 @@ from mailtremor.sources.scratch import Workspace, materialize
 # Magic, documents, those at the front that have no id, data bytes, CRC-32 of the rest of the frame.
 _FRAME_HEADER = "<4sIIQI"
 _MAGIC = b"TOK1"
-_CHUNKS_PER_CALL = 256
+
+# The character by which byte-level vocabularies spell each byte: itself if visible, else the next from U+0100.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, *, end_id: int = 0) -> None:
@@ -94,21 +100,23 @@ class LibraryEncoder(ChunkEncoder):
         self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
         settings = json.loads(definition)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._between, self._before = np.zeros((2, 256, 256), bool)
-        if (
+        self._byte_level = (
             settings["normalizer"] is None
             and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
             and not settings["model"].get("dropout")
             and not any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip"))
-            and not any(" " in token["content"] for token in added)
-        ):
-            # Its pattern starts anew where ASCII letters end, and at a space that no white space follows.
-            self._between[np.ix_(list(ascii_letters.encode()), list((punctuation + whitespace).encode()))] = True
-            self._before[ord(" "), 0x21:] = True
-            self._before[ord(" "), [char.encode()[0] for char in map(chr, range(0x3001)) if char.isspace()]] = False
-            for token in added:
-                content = list(token["content"].encode())
-                self._between[content[:-1], content[1:]] = self._before[:, content[0]] = False
+            and all(re.fullmatch(r"\S*[^\w\s]\S*", token["content"]) for token in added)
+        )
+        # What may be cut, by pairs of bytes. The pattern that splits byte-level text starts anew where ASCII
+        # letters end, and at the last of a run of white space, which only joins the next word if it is a space.
+        self._after_letters, self._last_blank = np.zeros((2, 256, 256), bool)
+        if self._byte_level:
+            self._after_letters[np.ix_(list(ascii_letters.encode()), list((punctuation + whitespace).encode()))] = True
+            self._last_blank[list(whitespace.encode()), 0x21:] = True
+            self._last_blank[:, [char.encode()[0] for char in map(chr, range(0x3001)) if char.isspace()]] = False
+            # An added token stays whole, and the text before it is split as if it ended there.
+            for content in (list(token["content"].encode()) for token in added):
+                self._after_letters[content[:-1], content[1:]] = self._last_blank[:, content[0]] = False
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -118,25 +126,26 @@ class LibraryEncoder(ChunkEncoder):
         return tokenizer
 
     def cuts(self, pairs: np.ndarray) -> np.ndarray:
-        cuts = self._between.take(pairs)
-        cuts[:-1] |= self._before.take(pairs[1:])
-        return cuts
+        cuts, last_blank = self._after_letters.take(pairs), self._last_blank.take(pairs)
+        cuts[:-1] |= last_blank[1:]
+        return cuts | last_blank & (pairs >> 8 != ord(" "))
 
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[start : start + _CHUNKS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))).tolist()
-            packed += (ids[first:last] for first, last in zip(bounds, bounds[1:]))
+        encode, merge, packed = self._tokenizer.encode, self._tokenizer.model.tokenize, []
+        for chunk in chunks:
+            if self._byte_level and chunk.removeprefix(" ").isalpha():
+                # A plain word needs no splitting, which is most of the library's work.
+                ids = [token.id for token in merge(charmap_decode(chunk.encode(), "strict", _BYTE_SYMBOLS)[0])]
+            else:
+                ids = encode(chunk, add_special_tokens=False).ids
+            packed.append(array("i", ids).tobytes())
         return packed
 
 
 def _tokenize(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "text"):
+    for batch in sliced(batches, "text", 2 * SLICE_BYTES):
         ids, offsets = encoder.value.encode(batch["text"])
         ended = from_bytes(np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets)))
         yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "ids": ended.cast(pa.binary())})
