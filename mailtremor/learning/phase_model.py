@@ -31,7 +31,7 @@ def classify_phases(
     count there to the count that it would have if it ignored the phases; `smoothing` is added to
     both, which silences rare tokens. Mail of every fifth day of the month is `held_out`.
     """
-    calendar = broadcast_if_small(phase_of_each_day(phases, years))
+    calendar = broadcast_if_small(phase_of_each_day(phases, years), cheap=True)
     names = sorted({day.phase for day in calendar.collect()})
     labelled = mail.join(calendar, "date")
     labelled = labelled.withColumn("held_out", F.dayofmonth("date") % HELD_OUT_EVERY == 0)

@@ -52,7 +52,7 @@ def similar_tokens(
         .where("weight > 0")
     )
     lengths = vectors.groupBy("token").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-    wanted = broadcast_if_small(keywords.select("token"))
+    wanted = broadcast_if_small(keywords.select("token"), cheap=True)
     probes = (
         vectors.join(broadcast_if_small(lengths.join(wanted, "token", "left_semi")), "token")
         .selectExpr("token AS keyword", "context", "side AS keyword_side", "weight / length AS unit_weight")

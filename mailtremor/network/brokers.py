@@ -23,8 +23,10 @@ from mailtremor.sources.scratch import Workspace, materialize, materialize_and_m
 # With this many pairs, 0.01 plus a tenth of the true value is six standard errors at the least.
 SAMPLED_PAIRS = 8_192
 
-# Two fronts are looked up in the links if that takes this many times fewer rows than advancing one of them.
+# Two fronts are looked up in the links if that takes this many times fewer rows than advancing one of them,
+# and if advancing is dear enough to be worth a second join.
 _LOOKUP_ADVANTAGE = 8
+_DEAR_LINKS = 256
 _TURNS_PER_STRETCH = 12
 
 
@@ -130,7 +132,7 @@ def _survey(graph: Graph, fronts: DataFrame, meetings: DataFrame, weights: DataF
             F.when(F.isnull("total"), F.min("search").over(alike)).alias("leader"),
             F.sum("weight").over(alike).alias("led"),
             F.expr("near_links < far_links AS turn"),
-            F.expr(f"{_LOOKUP_ADVANTAGE} * lookups < least(near_links, far_links) AS short"),
+            F.expr(f"greatest({_LOOKUP_ADVANTAGE} * lookups, {_DEAR_LINKS}) < least(near_links, far_links) AS short"),
         )
     )
 

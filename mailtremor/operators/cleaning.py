@@ -59,7 +59,7 @@ def token_rows(
     mail: DataFrame, stop_list: DataFrame, columns: Sequence[str], *, distinct: bool = False
 ) -> DataFrame:
     """`columns` and `token` for each token of each body, or each `distinct` token."""
-    return drop_listed(word_rows(mail, columns, distinct=distinct), broadcast_if_small(stop_list))
+    return drop_listed(word_rows(mail, columns, distinct=distinct), broadcast_if_small(stop_list, cheap=True))
 
 
 def count_tokens(

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
@@ -16,15 +17,21 @@ ROWS_PER_TASK = 100_000
 _BLOOM_WORDS = BROADCAST_BYTES // 16
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS, *, cheap: bool = False) -> DataFrame:
     """Compute a join side once, and mark it for broadcast only if it proves to be small.
 
-    The executors count its rows and bytes while they store it. A larger side joins by shuffle.
+    The executors count its rows and bytes while they store it. A larger side joins by shuffle. A side
+    that is `cheap` to compute again is not stored: the executors hand it over if it proves to be small.
     """
     width = " + ".join(_bytes_of(field) for field in rows.schema)
-    table, measured = materialize_and_measure(rows, count=F.expr("count(*)"), size=F.expr(f"sum({width})"))
-    fits = measured["count"] <= max_rows and (measured["size"] or 0) <= BROADCAST_BYTES
-    return F.broadcast(table) if fits else table
+    fits = F.expr(f"count(*) <= {max_rows} AND coalesce(sum({width}), 0) <= {BROADCAST_BYTES}")
+    if not cheap:
+        table, measured = materialize_and_measure(rows, fits=fits)
+        return F.broadcast(table) if measured["fits"] else table
+    small = rows.limit(max_rows + 1).agg(F.when(fits, F.collect_list(F.struct("*")))).toArrow()[0][0]
+    if not small.is_valid:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_struct_array(small.values), rows.schema))
 
 
 def _bytes_of(field: StructField) -> str:

@@ -27,7 +27,7 @@ def keyword_lists(keywords: DataFrame) -> DataFrame:
 
 def with_month_keywords(mail: DataFrame, keywords: DataFrame) -> DataFrame:
     """The mail of the months that have keywords, each row with its month's array of `keywords`."""
-    return mail.join(broadcast_if_small(keyword_lists(keywords)), "month")
+    return mail.join(broadcast_if_small(keyword_lists(keywords), cheap=True), "month")
 
 
 def matching_sentences(bodies: DataFrame, keywords: DataFrame, *, whole_word: bool = False) -> DataFrame:
@@ -119,7 +119,7 @@ def gains_by_sender(mail: DataFrame, keywords: DataFrame) -> DataFrame:
     compared = keywords.select(
         F.col("month").alias("trend_month"), "token", F.explode(F.array("month", "prev_month")).alias("month")
     )
-    compared = broadcast_if_small(compared)
+    compared = broadcast_if_small(compared, cheap=True)
     relevant = mail.join(compared, "month", "left_semi").fillna("", ["sender"])
     in_trend_month = F.col("month") == F.col("trend_month")
     gains = (

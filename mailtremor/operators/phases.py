@@ -25,7 +25,7 @@ def in_phases(rows: DataFrame, phases: DataFrame, day: Column | None = None) ->
     """
     day = F.col("date") if day is None else day
     years = F.explode(F.sequence(F.year("start_date"), F.year("end_date")))
-    spans = broadcast_if_small(phases.withColumn("phase_year", years))
+    spans = broadcast_if_small(phases.withColumn("phase_year", years), cheap=True)
     holds = (F.year(day) == F.col("phase_year")) & day.between(F.col("start_date"), F.col("end_date"))
     return rows.join(spans, holds).drop("phase_year")
 

@@ -47,7 +47,7 @@ def keyword_reach(mail: DataFrame, keywords: DataFrame) -> DataFrame:
     until_now = Window.partitionBy("keyword").orderBy("month")
     return (
         word_rows(drop_incomplete(mail, ["sender"]), ["month", "sender"])
-        .join(broadcast_if_small(keywords.select("token")), "token", "left_semi")
+        .join(broadcast_if_small(keywords.select("token"), cheap=True), "token", "left_semi")
         .groupBy(F.col("token").alias("keyword"), "month")
         .agg(F.hll_sketch_agg("sender", HLL_PRECISION).alias("sketch"))
         .select(

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtremor.network.graph import Graph
 from mailtremor.operators.cleaning import count_tokens
-from mailtremor.operators.emails import bodies_by_month, mail_of_months, mail_of_years, with_calendar
+from mailtremor.operators.emails import bodies_by_month, mail_of_months, mail_of_years
 from mailtremor.operators.extraction import parse_emails
 from mailtremor.operators.keywords import score_keyword_sentences
 from mailtremor.operators.reports import negative_sentences
 from mailtremor.operators.trends import find_keywords, find_trends
 from mailtremor.operators.word_lists import build_lexicon, build_stop_list
 from mailtremor.settings import DEFAULTS, Settings
-from mailtremor.sources.scratch import materialize, scratch_folder
+from mailtremor.sources.scratch import scratch_folder
 from mailtremor.sources.study_folder import StudyFolder
 from mailtremor.sources.tables import Tables, spread
 
@@ -57,11 +57,6 @@ class Corpus:
         """The whole archive, laid out for work on its text."""
         return spread(self.tables.read("emails"))
 
-    @cached_property
-    def emails_by_month(self) -> DataFrame:
-        """Like `emails`, but a small archive is dealt out by month, so that storing it by month takes few files."""
-        return spread(with_calendar(self.tables.read("emails")), "month")
-
     @cached_property
     def mail(self) -> DataFrame:
         """The archive's mail of the study's years, with calendar columns."""
@@ -77,8 +72,9 @@ class Corpus:
 
     @cached_property
     def keywords(self) -> DataFrame:
-        """Computed once, since these few rows take a pass over all the mail."""
-        return materialize(find_keywords(self.counts, self.settings))
+        """Computed once and kept in memory: there are no more than `trends_per_year` for each year."""
+        found = find_keywords(self.counts, self.settings)
+        return self.tables.spark.createDataFrame(found.toArrow(), found.schema)
 
     @cached_property
     def watch_list(self) -> list[str]:
@@ -108,5 +104,4 @@ class Corpus:
         return Graph.of_mail(self.tables.read("emails"))
 
     def _keyword_values(self, *columns: str) -> set[str]:
-        # There are no more keywords than `trends_per_year` for each year.
         return {value for row in self.keywords.select(*columns).collect() for value in row}

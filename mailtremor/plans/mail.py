@@ -50,7 +50,7 @@ def distinct_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank raw bodies by month, as scoring receives them after the hand-over through CSV."""
     corpus = Corpus(spark, data_dir)
-    corpus.folder.write_month_bodies(emails.bodies_by_month(corpus.emails_by_month))
+    corpus.folder.write_month_bodies(emails.bodies_by_month(corpus.tables.read("emails")))
     return emails.drop_blank_bodies(corpus.folder.read_month_bodies()).drop("file")
 
 

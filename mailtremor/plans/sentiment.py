@@ -31,7 +31,7 @@ def keyword_sentiment(spark: SparkSession, data_dir: str, settings: Settings = D
     """Every sentence that mentions a keyword of its month, scored from the stored trends and bodies."""
     corpus = Corpus(spark, data_dir, settings)
     corpus.folder.write_trends(corpus.trends)
-    corpus.folder.write_month_bodies(bodies_by_month(mail_of_years(corpus.emails_by_month, settings.years)))
+    corpus.folder.write_month_bodies(bodies_by_month(mail_of_years(corpus.tables.read("emails"), settings.years)))
     stages.score(corpus.folder, corpus.lexicon, settings)
     return corpus.folder.read_scored_sentences().drop("year")
 

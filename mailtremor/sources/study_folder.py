@@ -41,7 +41,8 @@ class StudyFolder:
 
     def write_month_bodies(self, bodies: DataFrame) -> None:
         by_month = bodies.select(*schemas.MONTH_BODIES.names, F.coalesce("month", F.lit("undated")).alias("sent"))
-        write_csv(by_month, f"{self.path}/month_bodies", "overwrite", folders=["sent"])
+        # Otherwise every task would write a small file for every month. Large months are split by size.
+        write_csv(by_month.hint("rebalance", "sent"), f"{self.path}/month_bodies", "overwrite", folders=["sent"])
 
     def read_month_bodies(self, months: Iterable[str] | None = None) -> DataFrame:
         """The bodies of all months, or of some; the files of the others are not opened."""

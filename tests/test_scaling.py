@@ -83,17 +83,25 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, skewed, no_automatic_
     assert max(sizes) < sum(sizes) / 2
 
 
-def test_only_a_small_side_is_broadcast(spark, no_automatic_broadcast):
+@pytest.mark.parametrize("cheap", [False, True])
+def test_only_a_small_side_is_broadcast(spark, no_automatic_broadcast, cheap):
     rows, side = spark.range(100), spark.range(10)
-    small, large = (rows.join(broadcast_if_small(side, max_rows), "id") for max_rows in (10, 9))
+    small, large = (rows.join(broadcast_if_small(side, max_rows, cheap=cheap), "id") for max_rows in (10, 9))
     assert "BroadcastHashJoin" in plan_of(small)
     assert "Broadcast" not in plan_of(large)
     assert_same(large, small)
 
 
-def test_a_side_of_few_but_huge_rows_is_not_broadcast(spark, no_automatic_broadcast):
+@pytest.mark.parametrize("cheap", [False, True])
+def test_a_side_of_few_but_huge_rows_is_not_broadcast(spark, no_automatic_broadcast, cheap):
     side = spark.range(4).withColumn("text", F.repeat(F.col("id").cast("string"), 10_000_000))
-    assert "Broadcast" not in plan_of(spark.range(100).join(broadcast_if_small(side), "id"))
+    assert "Broadcast" not in plan_of(spark.range(100).join(broadcast_if_small(side, cheap=cheap), "id"))
+
+
+def test_a_large_costly_side_is_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+    side = spark.range(10).select(F.udf(lambda value: calls.add(1) or value, "long")("id").alias("id"))
+    assert broadcast_if_small(side, max_rows=3).join(spark.range(100), "id").count() == calls.value == 10
 
 
 def test_a_bloom_filter_keeps_all_its_keys_and_few_others(spark):
