@@ -29,6 +29,7 @@ VARIANTS_PER_BUCKET = 1 << 22
 _BITS = 64
 _SEED = 42
 _BITS_PER_SPLIT = 16
+_ROWS_PER_TASK = 1 << 20
 _SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -129,13 +130,14 @@ def _variant_buckets(fingerprints: DataFrame, size: int, ball: np.ndarray, limit
     # An even spread fills buckets to an eighth. `_colliding` needs the bits to hold a mask's number.
     bits = min(_BITS, max(len(ball).bit_length(), (8 * size * len(ball) // limit).bit_length()))
     widen = partial(_widen, radius=radius)
-    rows = widen(fingerprints.selectExpr("fingerprint", "0L AS bucket", "0 AS flipped"), 0, bits)
+    # A few stored bytes turn into many rows here, so the tasks are sized by what they emit.
+    tasks = 1 + size * len(_ball(bits, radius)) // _ROWS_PER_TASK
+    unsplit = fingerprints.repartition(tasks, "fingerprint").selectExpr("fingerprint", "0L AS bucket", "0 AS flipped")
+    rows = widen(unsplit, 0, bits)
     settled = rows.limit(0)
     while bits < _BITS:
         variants = [sum(comb(_BITS - bits, more) for more in range(radius - used + 1)) for used in range(radius + 1)]
-        loads = rows.groupBy("bucket").agg(
-            F.sum(F.lit(variants)[F.col("flipped")]).alias("load"), F.count("*").alias("count")
-        )
+        loads = rows.groupBy("bucket").agg(F.sum(F.lit(variants)[F.col("flipped")]).alias("load"))
         crowded = broadcast_if_small(loads.where(F.col("load") > limit).select("bucket"), max_rows=4_000_000)
         if crowded.isEmpty():
             break
@@ -179,8 +181,12 @@ def _colliding(bucket: pa.Table, ball: np.ndarray, max_distance: int) -> pa.Tabl
     pairs = (pairs & ~low | variant_bits) ^ ball[pairs & low]
     pairs = pairs[:, np.bitwise_count(pairs[0] ^ pairs[1]) <= max_distance]
 
-    roots = owners[_roots(len(owners), np.searchsorted(owners, pairs))]
-    return pa.table({"a": roots[roots != owners].view(np.int64), "b": owners[roots != owners].view(np.int64)})
+    # Each connected set is handed on as a binary tree, which has neither a hub nor a long path.
+    roots = _roots(len(owners), np.searchsorted(owners, pairs))
+    members, roots = owners[np.argsort(roots, kind="stable")].view(np.int64), np.sort(roots)
+    tops = np.searchsorted(roots, roots)
+    children = np.flatnonzero(tops != np.arange(len(tops)))
+    return pa.table({"a": members[(tops[children] + children - 1) // 2], "b": members[children]})
 
 
 def _roots(size: int, pairs: np.ndarray) -> np.ndarray:
