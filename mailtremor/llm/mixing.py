@@ -94,7 +94,8 @@ class Mix:
         return (
             self.layout.where("size > 0")
             .withColumn("block", F.explode(F.expr(blocks)))
-            .join(self.slots, ["source_no", "block"])
+            # The slots grow from a few rows, so Spark would take them for small enough to broadcast.
+            .join(self.slots.hint("merge"), ["source_no", "block"])
             .withColumns({"first": F.greatest(start, F.lit(0)), "last": F.least(start + F.col("length"), "size")})
             .where("first < last")
         )
