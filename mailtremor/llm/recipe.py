@@ -1,5 +1,6 @@
 """The production settings that the named queries and the corpus pipeline share."""
 
+import logging
 import os
 from collections.abc import Sequence
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from mailtremor.llm.mixing import Mix, mix_sources
 from mailtremor.llm.pieces import PieceCodec
 
+log = logging.getLogger(__name__)
+
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SECRET_SETTING = "spark.mailtremor.surrogates.secret"
@@ -21,7 +24,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def surrogate_secret(spark: SparkSession) -> str:
     """The session's `SECRET_SETTING`. Set it for real data: with the default, anyone can test a guess at a value."""
-    return spark.conf.get(SECRET_SETTING, "for trials only")
+    if secret := spark.conf.get(SECRET_SETTING, None):
+        return secret
+    log.warning("%s is not set, so surrogates are derived from a secret that anyone can know", SECRET_SETTING)
+    return "for trials only"
 
 
 def mix(documents: DataFrame) -> Mix:

@@ -107,6 +107,7 @@ def matching_classes(documents: DataFrame, threshold: float = THRESHOLD, scheme:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    workspace = Workspace(documents.sparkSession)
     signed = materialize(documents.select("doc_id", scheme.signatures("text").alias("signatures")))
     signed = signed.withColumn("set_id", F.xxhash64("signatures"))
     sets = materialize(
@@ -114,7 +115,16 @@ def matching_classes(documents: DataFrame, threshold: float = THRESHOLD, scheme:
             F.min("doc_id").alias("first_id"), F.count("*").alias("count"), F.first("signatures").alias("signatures")
         )
     )
-    workspace = Workspace(documents.sparkSession)
+    signed = materialize(signed.drop("signatures"))
+    workspace.keep_only(signed, sets)
+    components = with_components(sets.drop("signatures"), "set_id", _links(sets, threshold))
+    classes = join_summary(signed, components, "set_id", spread_by="doc_id")
+    workspace.keep_only(classes)
+    return classes.select("doc_id", "component_id")
+
+
+def _links(sets: DataFrame, threshold: float) -> DataFrame:
+    """Enough pairs of matching sets to connect all those that match."""
     index = materialize(_inverted_index(sets, threshold))
     lists, measured = materialize_and_measure(
         index.groupBy("list")
@@ -124,15 +134,17 @@ def matching_classes(documents: DataFrame, threshold: float = THRESHOLD, scheme:
     )
     long_lists = HotKeys.among(lists.select("list", "count"), measured["largest"])
 
-    def links_between(many: DataFrame, few: DataFrame) -> DataFrame:
+    def candidates(many: DataFrame, few: DataFrame) -> DataFrame:
         pairs = long_lists.join(many, few.select("list", F.struct("*").alias("other")), "list", spread_by="set_id")
         # If this is the first signature that two sets share, only the rest of either can add to their overlap.
         needed = (threshold / (1 + threshold) - _ROUNDING) * (F.col("size") + F.col("other.size"))
         pairs = pairs.where((F.col("label") != F.col("other.label")) & (F.least("rest", "other.rest") >= needed))
-        return _verify(pairs.selectExpr("set_id AS a", "other.set_id AS b"), sets, threshold)
+        return pairs.selectExpr("set_id AS a", "other.set_id AS b")
 
     alone = {"label": F.col("set_id")}
-    links = materialize(links_between(index.withColumns(alone), lists.select("list", "leader.*").withColumns(alone)))
+    with_leaders = candidates(index.withColumns(alone), lists.select("list", "leader.*").withColumns(alone))
+    links = materialize(_verify(with_leaders, sets, threshold))
+
     labels = with_components(sets.selectExpr("set_id", "set_id AS first_id"), "set_id", links)
     members = materialize(index.join(labels.selectExpr("set_id", "component_id AS label"), "set_id"))
     mixed_lists = (
@@ -144,12 +156,10 @@ def matching_classes(documents: DataFrame, threshold: float = THRESHOLD, scheme:
     )
     members = materialize(join_summary(members, mixed_lists, "list", spread_by="set_id"))
     strays, majority = members.where("label <> largest.label"), members.where("label = largest.label")
-    links = links.union(links_between(members, strays.where("indexed")))
-    links = links.union(links_between(majority.where("indexed"), strays.where("NOT indexed")))
-    components = with_components(sets.drop("signatures"), "set_id", links)
-    classes = join_summary(signed, components, "set_id", spread_by="doc_id")
-    workspace.keep_only(classes)
-    return classes.select("doc_id", "component_id")
+    undecided = candidates(members, strays.where("indexed")).union(
+        candidates(majority.where("indexed"), strays.where("NOT indexed"))
+    )
+    return links.union(_verify(undecided, sets, threshold))
 
 
 def _inverted_index(sets: DataFrame, threshold: float) -> DataFrame:

@@ -48,6 +48,7 @@ RECORDS = pa.schema(
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _LONGEST_STORED_BLOCK = 65_535
+_LONGEST_HEADER = 16 << 20
 _READ_BYTES = 1 << 20
 _INFLATE_BYTES = 16 << 10
 _WARC_MAGIC = b"WARC/"
@@ -254,25 +255,32 @@ class _Archive:
     def _decode(self, start: int) -> _Record | None:
         """The record at `start`, if a gzip member with a right checksum starts there and holds exactly one."""
         inflater, content, offset = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
+        headers, block = None, slice(0, _LONGEST_HEADER)
         while not inflater.eof:
             compressed = self._read(offset, _INFLATE_BYTES)
             offset += len(compressed)
             try:
                 content += inflater.decompress(compressed)
-            except zlib.error:
+                if headers is None and (head_end := content.find(_BLANK_LINE)) >= 0:
+                    headers, block_start = _parse_headers(content[:head_end]), head_end + len(_BLANK_LINE)
+                    block = slice(block_start, block_start + int(headers.get("content-length", "")))
+            except (zlib.error, ValueError):
                 return None
-            if not compressed or not _WARC_MAGIC.startswith(content[: len(_WARC_MAGIC)]):
+            # Giving up early keeps a member that is no single record from filling the memory.
+            overrun = len(content) > block.stop + len(_BLANK_LINE)
+            if overrun or not compressed or not _WARC_MAGIC.startswith(content[: len(_WARC_MAGIC)]):
                 return None
-        head, _, rest = bytes(content).partition(_BLANK_LINE)
-        lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
-        headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
-        length = headers.get("content-length", "")
-        if "warc-type" not in headers or not length.isdecimal() or not 0 <= len(rest) - int(length) <= len(_BLANK_LINE):
+        if headers is None or "warc-type" not in headers or len(content) < block.stop:
             return None
-        return _Record(start, offset - len(inflater.unused_data), headers, rest[: int(length)])
+        return _Record(start, offset - len(inflater.unused_data), headers, bytes(content[block]))
 
     def _read(self, offset: int, length: int) -> bytes:
         length, at = min(length, self._size - offset), offset - self._buffer_offset
         if at < 0 or at + length > len(self._buffer):
             self._buffer, self._buffer_offset, at = self._file.read_at(_READ_BYTES, offset), offset, 0
         return self._buffer[at : at + length]
+
+
+def _parse_headers(head: bytes) -> dict[str, str]:
+    _, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}

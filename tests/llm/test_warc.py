@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from mailtremor.llm.files import create_file
 from mailtremor.llm.tables import SCHEMAS
 from mailtremor.llm.warc import page_index, read_archives, write_archives
 from tests.llm.corpus import frame, in_order, odd_rows, prose, with_clashes
@@ -72,6 +73,26 @@ def test_damage_is_reported_and_costs_no_other_record(spark, tmp_path, split_byt
     assert [row.length for row in rows] == list(map(len, parts))
 
 
+def test_a_member_that_is_not_exactly_one_record_is_damage(spark, tmp_path):
+    record = gzip.decompress(member(b"payload"))
+    # These members are corrupted on purpose: two records in one, a short block, and a length that is no number.
+    wrong = [record * 2, record[:-8], record.replace(b"Length: 7", b"Length: x")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(each) + member(b"sound") for each in wrong))
+    assert [row.record_type for row in read(spark, tmp_path, 100)] == ["damaged", "resource"] * 3
+
+
+def test_lost_and_repeated_attempts_at_a_file_leave_one_copy(spark, tmp_path):
+    path = f"file:{tmp_path}/a.warc.gz"
+    with pytest.raises(OSError, match="lost"), create_file(path) as stream:
+        stream.write(member(b"half")[:30])
+        raise OSError("lost")
+    assert read(spark, tmp_path, 100) == []
+    for _ in range(2):
+        with create_file(path) as stream:
+            stream.write(member(b"whole"))
+    assert [row.payload for row in read(spark, tmp_path, 100)] == [b"whole"]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(frame(spark, SCHEMAS["pages"], []), str(tmp_path))
     assert page_index(read_archives(spark, str(tmp_path))).count() == 0
