@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,8 +65,11 @@ def assert_betweenness_close(estimates: dict, edges) -> None:
         assert abs(estimates[person] - value) <= (0.01 + value / 10 if value else 0), person
 
 
-def test_page_rank(graph):
+def test_page_rank(spark, graph):
+    root = Path(scratch.shared_root(spark))
+    earlier = set(root.iterdir())
     scores = column(page_rank(graph), "score")
+    assert len(set(root.iterdir()) - earlier) <= 2
     assert scores == pytest.approx(brute_force.page_rank(EDGES), rel=0.001)
     assert sum(scores.values()) == pytest.approx(1)
 
@@ -95,6 +99,12 @@ def test_betweenness(graph):
     assert_betweenness_close(column(estimate_betweenness(graph), "betweenness"), EDGES)
 
 
+def test_pairs_start_among_all_people_even_if_there_are_fewer_pairs(graph):
+    nodes = sorted(row.node for row in graph.nodes.collect())
+    starts = [nodes.index(row.node) for row in brokers._sample_ends(graph, 30).where("side").collect()]
+    assert {4 * place // len(nodes) for place in starts} == {0, 1, 2, 3}
+
+
 @pytest.fixture
 def stored_sizes(monkeypatch) -> list[int]:
     """The number of rows of each table that the searches store."""

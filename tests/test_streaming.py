@@ -150,6 +150,18 @@ def test_each_token_is_announced_once_with_its_first_message(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("job", "lookups"), [(NewTokens, ["stop_list"]), (NegativeReport, ["keywords", "lexicon"])])
+def test_appending_streams_never_read_their_history(spark, awkward_tables, tmp_path, monkeypatch, job, lookups):
+    corpus = Corpus(spark, awkward_tables)
+    post = Post(spark, tmp_path, job, *(getattr(corpus, name) for name in lookups))
+    first = post.deliver(odd_tables.ROWS["emails"])
+    post.drop(odd_tables.ROWS["emails"])
+    with monkeypatch.context() as patch:
+        patch.delattr("mailtremor.sources.versioned.VersionedTable.read")
+        post.job().catch_up(post.stream)
+    assert first and rows_of(post.job().result()) == first
+
+
 def test_a_message_counts_in_seven_windows_however_late(spark, tmp_path):
     post = Post(spark, tmp_path, KeywordWindows, ["audit", "unused"])
     post.deliver([email("1", "2001-03-10T00:00:00", "Audit, audit and auditor"), email("2", "2001-03-10", None)])
