@@ -240,7 +240,9 @@ def _draw_counts(quotas: np.ndarray, shards: int, generator: np.random.Generator
 
 
 def _row_key() -> Column:
-    return F.struct("doc_id", F.xxhash64(F.isnull("source"), "source", "text").alias("content")).alias("key")
+    """The cast gives it the very type that it has once stored; otherwise a join would shuffle the texts again."""
+    key = F.struct("doc_id", F.xxhash64(F.isnull("source"), "source", "text"))
+    return key.cast("struct<doc_id: long, content: long>").alias("key")
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
