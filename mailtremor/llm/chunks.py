@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from mailtremor.llm.batches import distinct_values, from_bytes, to_bytes
 
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 40 << 20
 
 _BYTES_PER_ENTRY = 120
 

@@ -31,7 +31,8 @@ from mailtremor.llm.chunks import ChunkEncoder
 SPACE_MARK = "▁"
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
+_SLICE_BYTES = 1 << 20
 
 
 class PieceCodec:
@@ -43,7 +44,7 @@ class PieceCodec:
     def encode(self, text: Column | str) -> Column:
         """The array of a text's ids. It is empty for a null or empty text."""
         model = self._model
-        return map_slices(text, lambda texts: model.value.to_ids(texts), "array<int>")
+        return map_slices(text, lambda texts: model.value.to_ids(texts), "array<int>", _SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; null for a null array or a null id.
@@ -65,7 +66,7 @@ class PieceCodec:
             same = pc.equal(model.value.to_texts(ids), texts.fill_null(""))
             return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
-        return map_slices(text, encode_and_decode, "struct<ids: array<int>, round_trip: boolean>")
+        return map_slices(text, encode_and_decode, "struct<ids: array<int>, round_trip: boolean>", _SLICE_BYTES)
 
 
 class Viterbi:
