@@ -17,17 +17,17 @@ DENSE_MODEL_WORDS = 1 << 20
 _WEIGHT_ERROR = 0.005
 
 
-def ridge_regression(penalty: float, rows: int, deviation: float) -> LinearRegression:
+def ridge_regression(penalty: float, rows: int, deviation: float, error: float = _WEIGHT_ERROR) -> LinearRegression:
     """MLlib's regression, set up to minimise summed squared error plus `penalty` times squared weights.
 
     MLlib itself averages over the `rows` and scales the labels by their standard `deviation`. The
-    fit stops once its progress is small beside what an error of `_WEIGHT_ERROR` would cost.
+    fit stops once its progress is small beside what an `error` in one weight would cost.
     """
     return LinearRegression(
         regParam=penalty * deviation / rows,
         standardization=False,
         solver="l-bfgs",
-        tol=penalty * _WEIGHT_ERROR**2 / (rows * deviation**2),
+        tol=penalty * error**2 / (rows * deviation**2),
         maxIter=10_000,
     )
 
@@ -60,8 +60,8 @@ def word_weights(
         encoder = CountVectorizer(
             inputCol="words", outputCol="features", minDF=min_examples, vocabSize=measured["size"]
         )
-        regression = ridge_regression(penalty, labels.rows, labels.deviation)
-        start = vocabulary.join(_fit_dense(examples, encoder, regression.setTol(regression.getTol() / 1e4)), "word")
+        regression = ridge_regression(penalty, labels.rows, labels.deviation, _WEIGHT_ERROR / 100)
+        start = vocabulary.join(_fit_dense(examples, encoder, regression), "word")
     else:
         start = vocabulary.withColumn("weight", F.lit(0.0))
     common = HotKeys.among(vocabulary, measured["commonest"])

@@ -47,7 +47,7 @@ def monthly_topic_shares(
     by_topic = ", ".join(f"{name} double" for name in names)
 
     def summed(column: str, by: str, key_type: str) -> DataFrame:
-        partial_sums = messages.select(list({"features", column})).mapInArrow(
+        partial_sums = messages.select(sorted({"features", column})).mapInArrow(
             _expectations(spark, model, column), f"{by} {key_type}, {by_topic}"
         )
         return partial_sums.groupBy(by).agg(F.array(*map(F.sum, names)).alias("uses"))
@@ -75,6 +75,7 @@ def _expectations(
     """A task that divides its messages among the topics, given the `uses` of each feature by each topic.
 
     It sums the topics' parts for each value of `column`: of the tokens if that is an array, else of the messages.
+    It uses nothing of this library, which therefore need not be installed on the executors.
     """
     totals = uses.sum(axis=1, keepdims=True) + smoothing * np.count_nonzero(uses.any(axis=0))
     shared = spark.sparkContext.broadcast(((uses + smoothing) / totals).astype(np.float32))

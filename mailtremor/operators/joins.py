@@ -65,7 +65,7 @@ class HotKeys:
         return self.slices is not None
 
     def join(
-        self, many: DataFrame, few: DataFrame, key: str, *, spread_by: str, how: str = "inner"
+        self, many: DataFrame, few: DataFrame, key: str, *, spread_by: str | None, how: str = "inner"
     ) -> DataFrame:
         """An inner or left join on `key` in which no task gets all of a hot key's rows.
 
