@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailtremor.functions.arrays import let
 from mailtremor.llm.classes import with_components
-from mailtremor.operators.joins import HotKeys, join_summary
+from mailtremor.operators.joins import HotKeys, broadcast_if_small, join_summary
 from mailtremor.sources.scratch import Workspace, materialize, materialize_and_measure
 
 THRESHOLD = 0.8
@@ -30,6 +30,7 @@ COMMON_WORDS = frozenset(
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _ROUNDING = 1e-9
+_FIRST_PARTNERS = 8
 
 
 @dataclass(frozen=True)
@@ -102,8 +103,8 @@ def matching_classes(documents: DataFrame, threshold: float = THRESHOLD, scheme:
     class without any id has a null `component_id`.
 
     Sets meet in an inverted index of their rarest signatures, by length partition. Each list's members
-    are first compared with one leader, which unites a group of near copies in linear work. After that,
-    only members outside a list's largest class still need comparing.
+    are first compared with one leader, which unites a group of near copies in linear work. Those who are
+    then outside a list's largest class try a few partners, and only if they stay outside all the others.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -145,6 +146,20 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
     with_leaders = candidates(index.withColumns(alone), lists.select("list", "leader.*").withColumns(alone))
     links = materialize(_verify(with_leaders, sets, threshold))
 
+    for partners in (_FIRST_PARTNERS, None):
+        members = _in_mixed_lists(index, sets, links)
+        strays = members.where("label <> largest.label")
+        if partners:
+            members = members.where(F.pmod(F.xxhash64("list", "set_id"), F.col("count")) < partners)
+        undecided = candidates(members, strays.where("indexed")).union(
+            candidates(members.where("indexed"), strays.where("NOT indexed"))
+        )
+        links = links.union(materialize(_verify(undecided, sets, threshold)))
+    return links
+
+
+def _in_mixed_lists(index: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries of the lists that `links` leave in several classes, with their `label` and the list's `largest`."""
     labels = with_components(sets.selectExpr("set_id", "set_id AS first_id"), "set_id", links)
     members = materialize(index.join(labels.selectExpr("set_id", "component_id AS label"), "set_id"))
     mixed_lists = (
@@ -154,12 +169,7 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
         .agg(F.expr("max(struct(count, label)) AS largest"), F.sum("count").alias("count"))
         .where("largest.count < count")
     )
-    members = materialize(join_summary(members, mixed_lists, "list", spread_by="set_id"))
-    strays, majority = members.where("label <> largest.label"), members.where("label = largest.label")
-    undecided = candidates(members, strays.where("indexed")).union(
-        candidates(majority.where("indexed"), strays.where("NOT indexed"))
-    )
-    return links.union(_verify(undecided, sets, threshold))
+    return materialize(join_summary(members, mixed_lists, "list", spread_by="set_id"))
 
 
 def _inverted_index(sets: DataFrame, threshold: float) -> DataFrame:
@@ -188,6 +198,8 @@ def _inverted_index(sets: DataFrame, threshold: float) -> DataFrame:
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those pairs of set ids `a` and `b` whose sets match. A set that is in many pairs is split over tasks."""
     pairs = joined = materialize(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    paired = broadcast_if_small(pairs.selectExpr("explode(array(a, b)) AS set_id").distinct(), max_rows=4_000_000)
+    sets = materialize(sets.select("set_id", "signatures").join(paired, "set_id", "left_semi"))
     for side, other in ("ab", "ba"):
         own = sets.selectExpr(f"set_id AS {side}", f"signatures AS of_{side}")
         joined = join_summary(joined, pairs.groupBy(side).count().join(own, side), side, spread_by=other)
