@@ -14,17 +14,19 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtremor.llm.batches import sliced
 from mailtremor.llm.ordering import with_offsets
+from mailtremor.operators.joins import broadcast_if_small
 from mailtremor.operators.ranking import top_rows
 from mailtremor.sources.scratch import materialize, materialize_and_measure
 
 BAND_COMPONENTS = 1 << 20
 QUERY_BLOCK_COMPONENTS = 1 << 20
 
+_LENGTH_MARKS = 1_024
 _TILE_QUERIES = 256
 _TILE_CANDIDATES = 512
 _PAIRS_AT_ONCE = 4_096
@@ -63,7 +65,8 @@ def top_inner_products(
 
     The candidates are cut into bands by length and the queries into blocks, each of a bounded number of
     components. The longest band is searched first. Its scores then tell which other bands a query
-    must visit at all.
+    must visit at all. Queries that go equally far share a block, and a band is sent only to the blocks
+    that get to it.
     """
     candidates, of_candidates = _measured(candidates)
     queries, of_queries = _measured(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
@@ -75,36 +78,55 @@ def top_inner_products(
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     blocks = max(ceil(of_queries["count"] * width / query_block_components), min(cores, of_queries["count"] // 128), 1)
 
-    ranked = with_offsets(candidates.withColumn("one", F.lit(1)), "one", F.desc("length"), "vec_id")
-    ranked = ranked.withColumn("band", F.expr(f"CAST(offset DIV {band_size} AS INT)"))
+    ranked = _in_groups(candidates, "band", band_size, F.desc("length"))
     queries = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
     scan = _Scan(_singular_vectors(candidates, width), k, skip_own_id)
 
     def search(visits: DataFrame, visited: DataFrame) -> DataFrame:
         visits = visits.select("band", "block", "vec_id", "vector", "floor")
-        visited = visited.selectExpr("band", f"explode(sequence(0, {blocks - 1})) AS block", "vec_id", "vector")
+        visited = visited.selectExpr("band", "explode(sequence(0, blocks - 1)) AS block", "vec_id", "vector")
         return visits.groupBy("band", "block").cogroup(visited.groupBy("band", "block")).applyInArrow(
             lambda block, band: scan.search(block, band), _HITS
         )
 
-    hits = search(queries.withColumns({"band": F.lit(0), "floor": F.lit(_NO_SCORE)}), ranked.where("band = 0"))
+    longest = ranked.where("band = 0").withColumn("blocks", F.lit(blocks))
+    hits = search(queries.withColumns({"band": F.lit(0), "floor": F.lit(_NO_SCORE)}), longest)
     if bands > 1:
         hits = materialize(hits)
         kth_score = F.when(F.count("*") == k, F.min("score"))
         floors = hits.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
-        heads = ranked.where(F.col("offset") % band_size == 0).select("length").toArrow()
-        longest = F.lit(np.sort(heads["length"].to_numpy())[::-1])[F.col("band")]
-        visits = (
+        unfinished = materialize(
             queries.join(floors, "vec_id", "left")
             .withColumn("floor", F.coalesce("floor", F.lit(_NO_SCORE)))
-            .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands - 1))))
-            .where(F.col("length") * longest * (1 + _SLACK) >= F.col("floor"))
+            .withColumn("last_band", _last_band(ranked, bands, band_size))
+            .where("last_band > 0")
         )
-        hits = hits.union(search(visits, ranked.where("band > 0")))
+        unfinished = _in_groups(unfinished, "block", max(1, ceil(of_queries["count"] / blocks)), F.desc("last_band"))
+        each_band = F.explode(F.sequence(F.lit(1), "last_band"))
+        routes = unfinished.groupBy("block").agg(F.max("last_band").alias("last_band")).withColumn("band", each_band)
+        visitors = broadcast_if_small(routes.groupBy("band").agg((F.max("block") + 1).alias("blocks")))
+        hits = hits.union(search(unfinished.withColumn("band", each_band), ranked.join(visitors, "band")))
     ranks = top_rows(hits, k, [F.desc("score"), "vec_id"], ["query_id"])
     return ranks.select("query_id", "rank", "vec_id", "score")
 
 
+def _in_groups(vectors: DataFrame, name: str, size: int, order: Column) -> DataFrame:
+    """Number the runs of `size` rows that follow each other in `order`, in the column `name`."""
+    numbered = with_offsets(vectors.withColumn("one", F.lit(1)), "one", order, "vec_id")
+    return numbered.withColumn(name, F.expr(f"CAST(offset DIV {size} AS INT)"))
+
+
+def _last_band(ranked: DataFrame, bands: int, band_size: int) -> Column:
+    """The band after which no candidate is long enough to give a query of some `length` its `floor`.
+
+    It is judged by the lengths at no more than `_LENGTH_MARKS` places, so it may lie too far, but never too near.
+    """
+    stride = ceil(bands / _LENGTH_MARKS)
+    marks = ranked.where(F.col("offset") % (stride * band_size) == 0).select("length").toArrow()["length"].to_numpy()
+    promising = F.filter(F.lit(marks), lambda mark: F.col("length") * mark * (1 + _SLACK) >= F.col("floor"))
+    return F.least(F.size(promising) * stride, F.lit(bands)) - 1
+
+
 def _measured(vectors: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     return materialize_and_measure(
         vectors.selectExpr(

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from mailtremor.llm import search
 from mailtremor.llm.search import quantize, top_inner_products
 from mailtremor.llm.tables import SCHEMAS
 from tests.llm.corpus import frame, in_order, with_clashes
@@ -37,6 +38,25 @@ def test_many_bands_and_blocks_give_the_exact_result(spark, kind):
     assert in_order(result.collect()) == from_all_pairs(rows[::30], rows, 10)
 
 
+@pytest.mark.parametrize("marks", [1_024, 7])
+def test_short_candidates_go_only_to_the_block_that_needs_them(spark, monkeypatch, marks):
+    sent, plain_search = spark.sparkContext.accumulator(0), search._Scan.search
+
+    def counted(scan, block, band):
+        sent.add(len(band))
+        return plain_search(scan, block, band)
+
+    monkeypatch.setattr(search._Scan, "search", counted)
+    monkeypatch.setattr(search, "_LENGTH_MARKS", marks)
+    rows = list(enumerate(sample("skewed").astype(int).tolist()))
+    # A zero vector ties with every candidate, so these ten must visit all bands.
+    asked = [*rows[:40], *((-number, [0] * 12) for number in range(1, 11))]
+    limits = {"band_components": 100 * 12, "query_block_components": 10 * 12}
+    result = top_inner_products(frame(spark, VECTORS, asked), frame(spark, VECTORS, rows), 3, **limits)
+    assert in_order(result.collect()) == from_all_pairs(asked, rows, 3)
+    assert len(rows) < sent.value < 3 * len(rows)
+
+
 @pytest.mark.parametrize(("k", "skip_own_id"), [(2, True), (20, False)])
 def test_odd_vectors(spark, k, skip_own_id):
     rows = [(1, [5, 5]), (2, [0, 0]), (3, []), (4, [-9, -9, 4]), (5, [1]), (-6, [5, 5]), (7, [-1, -1])]
