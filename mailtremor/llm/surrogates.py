@@ -6,6 +6,7 @@ values of the corpus, and drawn again until two different values never share one
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from hashlib import sha256
 from itertools import count
 
@@ -69,29 +70,35 @@ def replace_personal_data(documents: DataFrame, secret: str, styles: Sequence[Na
 
 
 def assign_surrogates(entities: DataFrame, secret: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Give each different `entity`, a struct of `kind` and `canonical`, a `surrogate` that is its alone."""
+    """Give each different `entity`, a struct of `kind` and `canonical`, a `surrogate` that is its alone.
+
+    Only those whose claim is refused draw again, and only their rows are stored again.
+    """
     workspace = Workspace(entities.sparkSession)
     inner, outer = (F.lit(sha256(f"{use}:{secret}".encode()).hexdigest()) for use in ("inner", "outer"))
-    # A real value comes before every claim on it, and an accepted claim before a new one.
-    claims = Window.partitionBy("surrogate").orderBy(F.desc("settled"), "entity")
-    state = entities.withColumns({"surrogate": F.lit(None).cast("string"), "settled": F.lit(False)})
+    # A value that is real, or already given away, has no `entity` and so comes before every claim on it.
+    first = F.row_number().over(Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("entity"))) == 1
+    waiting, accepted = materialize(entities), []
+    taken = waiting.selectExpr("entity.canonical AS surrogate")
     for attempt in count():
         message = F.concat_ws(":", inner, F.lit(str(attempt)), "entity.canonical")
         seed = F.sha2(F.concat(outer, F.sha2(message, 256)), 256)
         draw = Draw(F.col("seed"), outer, max(0, attempt + 1 - _ATTEMPTS_AT_OWN_LENGTH))
         invented = _by_kind(formats, lambda own: own.invent(draw, F.col("entity.canonical")))
-        state, measured = materialize_and_measure(
-            state.withColumn("seed", seed)
-            .withColumn("surrogate", F.when(F.col("settled"), F.col("surrogate")).otherwise(invented))
-            .unionByName(state.selectExpr("entity.canonical AS surrogate", "true AS settled"), allowMissingColumns=True)
-            .withColumn("settled", F.row_number().over(claims) == 1)
-            .where("entity IS NOT NULL")
-            .drop("seed"),
-            unsettled=F.expr("count_if(NOT settled)"),
+        claims = materialize(waiting.withColumn("seed", seed).withColumn("surrogate", invented).drop("seed"))
+        judged, measured = materialize_and_measure(
+            claims.unionByName(taken.join(claims, "surrogate", "left_semi"), allowMissingColumns=True)
+            .withColumn("granted", first)
+            .where("entity IS NOT NULL"),
+            refused=F.expr("count_if(NOT granted)"),
         )
-        workspace.keep_only(state)
-        if not measured["unsettled"]:
-            return state.drop("settled")
+        granted, waiting = (judged.where(outcome).drop("granted") for outcome in ("granted", "NOT granted"))
+        accepted.append(granted)
+        if not measured["refused"]:
+            workspace.keep_only(*accepted)
+            return reduce(DataFrame.union, accepted)
+        taken = taken.union(granted.select("surrogate"))
+        workspace.keep_only(taken)
 
 
 def _mentions(texts: DataFrame, formats: Sequence[Format], styles: Sequence[NameStyle]) -> DataFrame:

@@ -6,7 +6,8 @@ import re
 import pytest
 
 from mailtremor.llm import names, queries
-from mailtremor.llm.surrogates import replace_personal_data
+from mailtremor.llm.surrogates import assign_surrogates, replace_personal_data
+from mailtremor.sources.scratch import materialize_and_measure
 from tests.llm.corpus import documents, in_order, odd_rows, prose, stored_rows
 
 # A text, the kind of personal data in it, and the pattern that its surrogate text must match.
@@ -90,6 +91,21 @@ def test_a_crowded_format_still_gives_distinct_unreal_surrogates(spark):
     assert len(set(surrogates) - set(values)) == len(values)
 
 
+def test_only_refused_claims_are_stored_again(spark, monkeypatch):
+    stored = []
+
+    def counted(rows, **aggregates):
+        table, measured = materialize_and_measure(rows, **aggregates)
+        stored.append(table.count())
+        return table, measured
+
+    monkeypatch.setattr("mailtremor.llm.surrogates.materialize_and_measure", counted)
+    numbers = spark.range(20_000, 22_000).selectExpr("struct('phone' AS kind, string(id) AS canonical) AS entity")
+    given = {row.entity.canonical: row.surrogate for row in assign_surrogates(numbers, "made up").collect()}
+    assert len(set(given.values()) - set(given)) == 2_000
+    assert stored[0] == 2_000 and 0 < sum(stored[1:]) < 200
+
+
 def test_odd_and_clean_rows_are_unchanged(spark):
     rows = [*odd_rows(), *enumerate(CLEAN)]
     given = documents(spark, rows)
