@@ -14,9 +14,17 @@ _D = "[0-9٠-٩۰-۹०-९０-９]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _COUNTRY_CODE = r"^\+(?:[17]|\d{3}(?=\D)|\d\d)"
-_KEY_PREFIX = "AKIA|gh[pousr]_|sk-|xox[abpr]-"
+_KEY_PREFIX = "AIza|AKIA|eyJ|gh[pousr]_|glpat-|sk-|[rs]k_live_|xox[abpr]-"
 _KEY_LABEL = r"""(?i:token|secret|password|passwd|key)["']? ?[=:] ?["']?|Bearer """
 
+# What streets are called: after the name in English, joined to it in German, before it in French and Spanish.
+_ENGLISH_STREET = "Avenue|Boulevard|Drive|Lane|Road|Street|Ave|Blvd|Rd|St"
+_GERMAN_STREET = "allee|gasse|strasse|straße"
+_FRENCH_STREET = "avenue|boulevard|rue"
+_SPANISH_STREET = "Avenida|Calle|Paseo"
+_PARTICLE = "de la|de|del|des|du"
+_STREET_NAME = r"\p{Lu}\p{Ll}{2,30}+(?: \p{Lu}\p{Ll}{2,30}+)?"
+
 # A character that matches a pattern is replaced by one of the alphabet beside it.
 _ALPHABETS = (
     (r"\p{Nd}", "0123456789"),
@@ -98,6 +106,11 @@ def first_case(cases: Iterable[tuple[Column, Column]]) -> Column:
     return chosen
 
 
+def interleave(outer: Column, inner: Column | str) -> Column:
+    """The text made of two arrays' elements in turn. `outer` has one more than `inner`."""
+    return F.array_join(F.zip_with(outer, inner, lambda before, own: F.concat_ws("", before, own)), "")
+
+
 def _chars(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit("(?s)."), 0)
 
@@ -119,7 +132,9 @@ def _symbols(value: Column) -> Column:
 
 
 def _national_number(value: Column) -> Column:
-    return F.right(_symbols(F.regexp_replace(_ascii_digits(value), _COUNTRY_CODE, "")), F.lit(10))
+    """A phone number without its country code or the zero that is dialled in its place."""
+    dialled = _symbols(F.regexp_replace(_ascii_digits(value), _COUNTRY_CODE, ""))
+    return F.right(F.regexp_replace(dialled, "^0", ""), F.lit(10))
 
 
 def _lay_out(value: Column, symbols: Column) -> Column:
@@ -127,8 +142,7 @@ def _lay_out(value: Column, symbols: Column) -> Column:
     script = (F.position(F.right(value, F.lit(1)), F.lit(_DIGITS)) - 1) / 10
     digits = F.substr(F.lit(_DIGITS), script.cast("int") * 10 + 1, F.lit(10))
     written = _chars(F.call_function("translate", symbols, F.lit(_DIGITS[:10]), digits))
-    separators = F.split(value, f"[A-Z{_D}]")
-    return F.array_join(F.zip_with(separators, written, lambda before, own: F.concat_ws("", before, own)), "")
+    return interleave(F.split(value, f"[A-Z{_D}]"), written)
 
 
 def _lay_out_phone(value: Column, surrogate: Column) -> Column:
@@ -148,6 +162,33 @@ def _invent_digits(draw: Draw, digits: Column) -> Column:
     return F.array_join(F.transform(places, lambda place: draw.below(10, place).cast("string")), "")
 
 
+def _invent_phone(draw: Draw, number: Column) -> Column:
+    """The first digit is neither 0 nor 1, which would read as a prefix."""
+    return F.concat((2 + draw.below(8, 0)).cast("string"), _invent_digits(draw, F.substr(number, F.lit(2))))
+
+
+def _invent_street(draw: Draw, address: Column) -> Column:
+    """The street's name and the house number change; the words that make it an address stay."""
+    fixed = f"(?<![^ ])(?:{_ENGLISH_STREET}|{_FRENCH_STREET}|{_SPANISH_STREET}|{_PARTICLE})|{_GERMAN_STREET}".lower()
+    fixed = f"(?:{fixed})(?![^ ])"
+    address = F.regexp_replace(address, r"\d+", "1" * draw.extra + "$0")
+
+    def scramble(part: Column, place: Column) -> Column:
+        return Draw(F.concat_ws(":", draw.seed, place), draw.shared_seed, 0).scramble(part)
+
+    parts, kept = F.transform(F.split(address, fixed), scramble), F.regexp_extract_all(address, F.lit(fixed), 0)
+    return F.regexp_replace(interleave(parts, kept), r"(?<!\d)0", "1")
+
+
+def _lay_out_street(value: Column, surrogate: Column) -> Column:
+    """The house number may have grown, so it is put in first."""
+    return _copy_case(F.regexp_replace(value, F.lit(r"\d+"), F.regexp_extract(surrogate, r"\d+", 0)), surrogate)
+
+
+def _lay_out_mac(value: Column, surrogate: Column) -> Column:
+    return F.replace(_copy_case(value, surrogate), F.lit(":"), F.substring(value, 3, 1))
+
+
 def _invent_card(draw: Draw, number: Column) -> Column:
     """The first digit, which tells the card's network, stays, and the last is a right Luhn check digit."""
 
@@ -201,7 +242,13 @@ FORMATS = (
         _invent_email,
         _copy_case,
     ),
-    Format("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", _symbols, _invent_iban, _lay_out),
+    Format(
+        "iban",
+        r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}| (?![A-Z]{4})[A-Z\d]{4}){2,6}(?: ?\d{1,3})?",
+        _symbols,
+        _invent_iban,
+        _lay_out,
+    ),
     Format(
         "card",
         rf"(?<!\b0\.)(?:{_D}{{14,19}}|{_D}{{4}}(?:(?:[ -]{_D}{{4}}){{3}}|[ -]{_D}{{6}}[ -]{_D}{{5}}))",
@@ -218,18 +265,36 @@ FORMATS = (
         Draw.scramble,
         _copy_case,
     ),
+    Format(
+        "mac_address",
+        r"(?:\p{XDigit}{2}:){5}\p{XDigit}{2}|(?=[\d-]{0,16}+[a-fA-F])(?:\p{XDigit}{2}-){5}\p{XDigit}{2}",
+        lambda value: F.translate(F.lower(value), "-", ":"),
+        Draw.scramble,
+        _lay_out_mac,
+    ),
     Format(
         "phone",
         rf"(?:\+1[ .-]?|1-)?(?:\({_D}{{3}}\) ?|{_D}{{3}}[ .-]){_D}{{3}}[ .-]{_D}{{4}}"
-        rf"|\+{_D}{{1,3}}(?:[ .-]?\({_D}{{1,4}}\))?(?:[ .-]?{_D}){{7,11}}",
+        rf"|\+{_D}{{1,3}}(?:[ .-]?\({_D}{{1,4}}\))?(?:[ .-]?{_D}){{7,11}}"
+        r"|0(?<!\d[ .]0)[1-9](?:(?:[ .]\d\d){4}|\d{1,2} \d{3,4} \d{4}|\d{1,3}[ /]\d{6,8})(?![ .]\d)",
         _national_number,
-        _invent_digits,
+        _invent_phone,
         _lay_out_phone,
     ),
+    Format(
+        "street_address",
+        rf"[1-9]\d{{0,4}}+(?: {_STREET_NAME} (?:{_ENGLISH_STREET})"
+        rf"|,? (?:{_FRENCH_STREET}) (?:(?:{_PARTICLE}) )?{_STREET_NAME})"
+        rf"|(?:\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_GERMAN_STREET})"
+        rf"|(?:{_SPANISH_STREET}) (?:(?:{_PARTICLE}) )?{_STREET_NAME},?) [1-9]\d{{0,3}}+",
+        F.lower,
+        _invent_street,
+        _lay_out_street,
+    ),
     Format(
         "secret",
-        rf"(?=[A-Za-z_+/.-]{{0,99}}+\d)(?:(?:{_KEY_PREFIX})[\w-]{{16,}}|(?<={_KEY_LABEL})[\w+/.-]{{7,}}\w"
-        r"|(?=\d*+[a-fA-F])\p{XDigit}{32,}+)",
+        rf"(?=[A-Za-z_+/.-]{{0,99}}+\d)(?:(?:{_KEY_PREFIX})[\w-]{{16,}}(?:\.[\w-]{{16,}}){{0,2}}"
+        rf"|(?<={_KEY_LABEL})[\w+/.-]{{7,}}\w|(?=\d*+[a-fA-F])\p{{XDigit}}{{32,}}+)",
         lambda value: value,
         _invent_secret,
         lambda _, surrogate: surrogate,

@@ -9,6 +9,7 @@ class NameStyle:
 
     Attributes:
         script: A Unicode script.
+        gender: A key of `GENDERED_TITLES`.
         given: Given names, by which people are recognised and from which their surrogates are drawn.
         given_ending: Ends an invented given name.
         family_pattern: Matches the family names of this gender; the first style that matches counts.
@@ -16,6 +17,7 @@ class NameStyle:
     """
 
     script: str
+    gender: str
     given: tuple[str, ...]
     given_ending: str
     family_pattern: str
@@ -41,17 +43,21 @@ FEMALE_GREEK = _listed("αγγελική βασιλική δήμητρα ελέ
 MALE_GREEK = _listed("βασίλης γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης")
 
 STYLES = (
-    NameStyle("Cyrillic", FEMALE_CYRILLIC, "ия", "[ая]$", "ова"),
-    NameStyle("Cyrillic", MALE_CYRILLIC, "ий", "", "ов"),
-    NameStyle("Greek", MALE_GREEK, "ιος", "ς$", "άκης"),
-    NameStyle("Greek", FEMALE_GREEK, "ία", "", "άκη"),
-    NameStyle("Latin", FEMALE_LATIN, "ia", "(ov[aá]|ska)$", "ova"),
-    NameStyle("Latin", MALE_LATIN, "us", "", "er"),
+    NameStyle("Cyrillic", "female", FEMALE_CYRILLIC, "ия", "[ая]$", "ова"),
+    NameStyle("Cyrillic", "male", MALE_CYRILLIC, "ий", "", "ов"),
+    NameStyle("Greek", "male", MALE_GREEK, "ιος", "ς$", "άκης"),
+    NameStyle("Greek", "female", FEMALE_GREEK, "ία", "", "άκη"),
+    NameStyle("Latin", "female", FEMALE_LATIN, "ia", "(ov[aá]|ska)$", "ova"),
+    NameStyle("Latin", "male", MALE_LATIN, "us", "", "er"),
 )
 
 # Forms of address in English, German, French and Spanish.
 ABBREVIATED_TITLES = _listed("mr mrs ms mx dr prof mme mlle sr sra srta")
 TITLES = _listed("miss sir herr frau monsieur madame señor señora")
+GENDERED_TITLES = {
+    "female": _listed("mrs ms miss frau mme mlle madame sra srta señora"),
+    "male": _listed("mr sir herr monsieur sr señor"),
+}
 
 # The consonants and vowels from which names are invented.
 SOUNDS = {

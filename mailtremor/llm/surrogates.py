@@ -13,8 +13,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailtremor.llm.formats import FORMATS, TELLTALE, Draw, Format, first_case
-from mailtremor.llm.names import ABBREVIATED_TITLES, SOUNDS, STYLES, TITLES, NameStyle
+from mailtremor.llm.formats import FORMATS, TELLTALE, Draw, Format, first_case, interleave
+from mailtremor.llm.names import ABBREVIATED_TITLES, GENDERED_TITLES, SOUNDS, STYLES, TITLES, NameStyle
 from mailtremor.operators.joins import broadcast_if_small, join_summary
 from mailtremor.sources.scratch import Workspace, materialize, materialize_and_measure
 
@@ -32,7 +32,8 @@ def replace_personal_data(documents: DataFrame, secret: str, styles: Sequence[Na
     """All rows and columns, with surrogates in `text`, their number as `n_replaced`, and their `kinds`.
 
     Replaced are the `FORMATS` and people's names. A person is a title or a given name of `styles`,
-    followed by capitalised words; those words are then replaced throughout that document.
+    followed by capitalised words; those words are then replaced throughout that document. A given name
+    that no style lists takes the gender of the titles that most often precede it in the corpus.
 
     Texts without personal data, null ones too, are unchanged. Rows that are repeated, or share or lack
     a `doc_id`, are handled like any other. Input columns named like the two new ones are replaced.
@@ -42,7 +43,8 @@ def replace_personal_data(documents: DataFrame, secret: str, styles: Sequence[Na
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
     mentions = materialize(_mentions(documents.select(key, "text"), formats, styles))
     entities = mentions.where("entity IS NOT NULL")
-    surrogates = assign_surrogates(entities.groupBy("entity").count(), secret, formats)
+    different = entities.groupBy("entity").agg(F.count("*").alias("count"), F.mode("gender", True).alias("gender"))
+    surrogates = assign_surrogates(different, secret, formats).drop("gender")
     rendered = _by_kind(formats, lambda own: own.render(F.col("value"), F.col("surrogate")))
     edits = (
         join_summary(entities, surrogates, "entity", spread_by="key")
@@ -57,7 +59,7 @@ def replace_personal_data(documents: DataFrame, secret: str, styles: Sequence[Na
 
     text = F.col("row.text")
     between = F.when(F.col("has_names"), F.split(text, _pattern(formats))).otherwise(F.split(text, _pattern(FORMATS)))
-    spliced = F.array_join(F.zip_with(between, "edits.value", lambda kept, new: F.concat_ws("", kept, new)), "")
+    spliced = interleave(between, "edits.value")
     kinds = F.expr("coalesce(array_compact(edits.kind), array())")
     changed = (
         F.col("row")
@@ -108,15 +110,19 @@ def _mentions(texts: DataFrame, formats: Sequence[Format], styles: Sequence[Name
     matches = F.when(has_names, F.regexp_extract_all(text, F.lit(_pattern(formats)), 0)).when(
         text.rlike(TELLTALE), F.regexp_extract_all(text, F.lit(_pattern(FORMATS)), 0)
     )
-    marked = F.transform(
-        matches, lambda each: F.struct(each.alias("value"), F.array_contains("names", F.lower(each)).alias("named"))
-    )
+
+    def marked(match: Column) -> Column:
+        word = F.lower(match)
+        gender = first_case((F.array_contains(gender, word), F.lit(gender)) for gender in GENDERED_TITLES)
+        return F.struct(match.alias("value"), F.array_contains("names", word).alias("named"), gender.alias("gender"))
+
     # What has none of the other forms was matched for its context.
     by_form = [(value.rlike(f"^(?:{own.pattern})$"), F.lit(own.kind)) for own in formats]
     entity = F.struct("entity.kind", _by_kind(formats, lambda own: own.canonical(value)).alias("canonical"))
     return (
-        texts.withColumn("names", _names_in(text, styles))
-        .select("key", has_names.alias("has_names"), F.posexplode(marked).alias("place", "match"))
+        texts.withColumn("people", _people_in(text, styles))
+        .withColumns(_names_of(F.col("people")))
+        .select("key", has_names.alias("has_names"), F.posexplode(F.transform(matches, marked)).alias("place", "match"))
         .select("key", "has_names", "place", "match.*")
         .withColumn("entity", F.struct(first_case(by_form).otherwise("secret").alias("kind")))
         .withColumn("entity", F.when(F.expr("named OR entity.kind <> 'name'"), entity))
@@ -132,16 +138,26 @@ def _by_kind(formats: Sequence[Format], value: Callable[[Format], Column]) -> Co
     return first_case((F.col("entity.kind") == own.kind, value(own)) for own in formats)
 
 
-def _names_in(text: Column, styles: Sequence[NameStyle]) -> Column:
-    """The different words, in lower case, of the names of the people that a text introduces."""
+def _people_in(text: Column, styles: Sequence[NameStyle]) -> Column:
+    """The people that a text introduces, with their titles, in lower case and one to a line."""
     titles = [*TITLES, *ABBREVIATED_TITLES]
     openers = [*titles, *(f"{title}." for title in ABBREVIATED_TITLES), *(name for own in styles for name in own.given)]
     people = F.filter(
         F.regexp_extract_all(text, F.lit(_POSSIBLE_PERSON), 1),
         lambda words: F.lower(F.substring_index(words, " ", 1)).isin(openers),
     )
-    words = F.regexp_extract_all(F.lower(F.array_join(people, " ")), F.lit("[^ .]{2,}"), 0)
-    return F.array_except(words, F.lit(titles))
+    return F.lower(F.array_join(people, "\n"))
+
+
+def _names_of(people: Column) -> dict[str, Column]:
+    """The different words of all the `names`, and for each gender the given names that follow one of its titles."""
+
+    def words(pattern: str) -> Column:
+        return F.array_except(F.regexp_extract_all(people, F.lit(pattern), 1), F.lit([*TITLES, *ABBREVIATED_TITLES]))
+
+    word = r"([^ .\n]{2,})"
+    given = {gender: words(rf"(?m)^(?:{'|'.join(titles)})\.? {word} ") for gender, titles in GENDERED_TITLES.items()}
+    return {"names": words(word), **given}
 
 
 def _name_format(styles: Sequence[NameStyle]) -> Format:
@@ -150,16 +166,19 @@ def _name_format(styles: Sequence[NameStyle]) -> Format:
         letters = F.transform(places, lambda place: draw.letter(F.lit(list(SOUNDS[style.script]))[place % 2], place))
         return F.concat(F.array_join(letters, ""), F.lit(ending))
 
-    def given_name(draw: Draw, style: NameStyle, listed: Column) -> Column:
-        return coin(draw, style, style.given_ending) if draw.extra else listed[draw.below(len(style.given), 0)]
+    def given_name(draw: Draw, style: NameStyle) -> Column:
+        if draw.extra:
+            return coin(draw, style, style.given_ending)
+        return F.split(F.lit(" ".join(style.given)), " ")[draw.below(len(style.given), 0)]
 
     def invent(draw: Draw, name: Column) -> Column:
-        lists = [(own, F.split(F.lit(" ".join(own.given)), " ")) for own in styles]
-        given = [(F.array_contains(listed, name), given_name(draw, own, listed)) for own, listed in lists]
-        family = [
-            (name.rlike(rf"^\p{{Is{own.script}}}.*{own.family_pattern}"), coin(draw, own, own.family_ending))
-            for own in styles
-        ]
+        unlisted = ~name.isin([listed for own in styles for listed in own.given])
+        given, family = [], []
+        for own in styles:
+            in_script = name.rlike(rf"^\p{{Is{own.script}}}")
+            titled = unlisted & in_script & (F.col("gender") == own.gender)
+            given.append((name.isin(*own.given) | titled, given_name(draw, own)))
+            family.append((in_script & name.rlike(own.family_pattern), coin(draw, own, own.family_ending)))
         return first_case([*given, *family]).otherwise(draw.scramble(name))
 
     def render(value: Column, surrogate: Column) -> Column:

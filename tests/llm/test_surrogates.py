@@ -17,14 +17,23 @@ CASES = [
     ("call +1 (743) 555-3824.", "phone", r"call \+1 \(\d{3}\) \d{3}-\d{4}\."),
     ("+44 20 7946 0958", "phone", r"\+44 \d\d \d{4} \d{4}"),
     ("+٢٠ ١٠٠ ١٢٣ ٤٥٦٧", "phone", r"\+٢٠ [٠-٩]{3} [٠-٩]{3} [٠-٩]{4}"),
+    ("01 99 00 12 34", "phone", r"0[2-9]( \d\d){4}"),
+    ("030/23125000", "phone", r"0[2-9]\d/\d{8}"),
     ("4111 1111 1111 1111", "card", r"4\d{3}( \d{4}){3}"),
     ("9807915762804490$$$", "card", r"9\d{15}\$\$\$"),
     ("DE89 3704 0044 0532 0130 00", "iban", r"DE\d\d( \d{4}){4} \d\d"),
+    ("FR14 2004 1010 0505 0001 3M02 606 PAID", "iban", r"FR\d\d( \d{4}){4} \d[A-Z]\d\d \d{3} PAID"),
     ("078-05-1120", "national_id", r"\d{3}-\d\d-\d{4}"),
     ("227.5.21.1", "ipv4", r"\d{3}\.\d\.\d\d\.\d"),
     ("2001:db8::ff00:42", "ipv6", r"\d{4}:[a-f]{2}\d::[a-f]{2}\d\d:\d\d"),
     ('TOKEN = "9233A8ECF7C5B09FE5949719B6B82BC4"!!', "secret", r'TOKEN = "[0-9A-F]{32}"!!'),
     ("password: hunter2hunter", "secret", r"password: [a-z]{6}\d[a-z]{6}"),
+    (f"eyJ{'bc1' * 6}.{'df2' * 6}.{'gh3' * 6}.", "secret", r"eyJ(?!.*(bc1|df2|gh3){2})(([a-z]{2}\d){6}\.){3}"),
+    ("00-00-5E-00-53-AF", "mac_address", r"\d\d-\d\d-\d[A-F]-\d\d-\d\d-[A-F]{2}"),
+    ("at 742 Old Quill Road.", "street_address", r"at [1-9]\d\d [A-Z][a-z]{2} (?!Quill)[A-Z][a-z]{4} Road\."),
+    ("Mühlenstraße 12", "street_address", r"(?!Mühlen)[A-Z][a-z]{5}straße [1-9]\d"),
+    ("8, rue de la Plume", "street_address", r"[1-9], rue de la (?!Plume)[A-Z][a-z]{4}"),
+    ("Calle del Tintero, 5", "street_address", r"Calle del (?!Tintero)[A-Z][a-z]{6}, [1-9]"),
     ("Ms. Okafor", "name", r"Ms\. [A-Z][a-z]+"),
     ("Ольга Кузнецова", "name", "[А-Я][а-я]+[ая] [А-Я][а-я]+ова"),
     ("Νίκος Παπαδόπουλος", "name", "[Α-Ω][ά-ώ]+ς [Α-Ω][ά-ώ]+ς"),
@@ -32,6 +41,7 @@ CASES = [
 CLEAN = [
     "Licensed under the Apache License, Version 2.0. See the GNU General Public License, version 3.",
     "On 2021-03-04 at 10:30:15, 1,200,300 units cost 45.99; pi/10 is 0.314159265358979 in v1.2.3.4.5 @home.",
+    "Runs 01 02 03 04 05 06 ended at 21-03-04-10-30-15, when 3 men crossed the Street in 12 Easy Steps.",
     "I met Mary. Then the key: something else, and std::vector too.",
 ]
 
@@ -84,6 +94,20 @@ def test_all_mentions_of_one_entity_agree(spark):
     assert first.lower() == second.lower() != other and first.split("@")[1] == other.split("@")[1]
 
 
+def test_spellings_of_one_number_agree(spark):
+    texts = ["+33 1 99 00 12 34|01.99.00.12.34|+33 (0)1 99 00 12 34", "00:00:5e:00:53:af|00-00-5E-00-53-AF"]
+    for before, after in zip(texts, replaced(spark, texts)):
+        assert after.text != before
+        assert len({re.sub(r"\W", "", each).lower()[-9:] for each in after.text.split("|")}) == 1
+
+
+def test_titles_tell_the_gender_of_unlisted_given_names(spark):
+    texts = ["Mrs. Adaeze Quill", "Dr. Adaeze Quill", "Herr Tjark Quill", "Mr. Тимур Петров", "Mrs. John Quill"]
+    titled, elsewhere, *men = (row.text.split()[1].lower() for row in replaced(spark, texts))
+    assert titled == elsewhere and titled in names.FEMALE_LATIN
+    assert all(name in listed for name, listed in zip(men, (names.MALE_LATIN, names.MALE_CYRILLIC, names.MALE_LATIN)))
+
+
 def test_a_crowded_format_still_gives_distinct_unreal_surrogates(spark):
     values = [f"{vowel}{digit}@example.org" for vowel in "aeiou" for digit in range(8)]
     values += [f"Mr. {name.title()}" for name in names.MALE_LATIN]
