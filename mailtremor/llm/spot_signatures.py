@@ -31,6 +31,7 @@ COMMON_WORDS = frozenset(
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _ROUNDING = 1e-9
 _FIRST_PARTNERS = 8
+_PARITY_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -96,6 +97,23 @@ def matches(left: Column | str, right: Column | str, threshold: float = THRESHOL
     return adjacent & (shorter >= (threshold - _ROUNDING) * longer) & (jaccard(left, right) >= threshold)
 
 
+def parities(signatures: Column | str) -> Column:
+    """A set in 256 bits. Each signature flips one of them, so those that two sets share cancel out."""
+
+    def word(number: int) -> Column:
+        own = F.filter(signatures, lambda each: F.pmod(F.shiftright(each, 6), _PARITY_WORDS) == number)
+        zero, one = (F.lit(value).cast("long") for value in (0, 1))
+        flips = F.transform(own, lambda each: F.call_function("shiftleft", one, F.pmod(each, 64).cast("int")))
+        return F.aggregate(flips, zero, lambda bits, flip: bits.bitwiseXOR(flip))
+
+    return F.array(*map(word, range(_PARITY_WORDS)))
+
+
+def fewest_unshared(left: Column, right: Column) -> Column:
+    """From the `parities` of two sets, a lower bound on the signatures that only one of them has."""
+    return sum(F.bit_count(left[word].bitwiseXOR(right[word])) for word in range(_PARITY_WORDS))
+
+
 def matching_classes(documents: DataFrame, threshold: float = THRESHOLD, scheme: SpotSigs = SpotSigs()) -> DataFrame:
     """Each row's `doc_id` and `component_id`: the smallest id that a chain of `matches` leads to.
 
@@ -105,6 +123,7 @@ def matching_classes(documents: DataFrame, threshold: float = THRESHOLD, scheme:
     Sets meet in an inverted index of their rarest signatures, by length partition. Each list's members
     are first compared with one leader, which unites a group of near copies in linear work. Those who are
     then outside a list's largest class try a few partners, and only if they stay outside all the others.
+    A pair is ruled out where it meets, without fetching its sets, if their `parities` differ too much.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -127,19 +146,20 @@ def matching_classes(documents: DataFrame, threshold: float = THRESHOLD, scheme:
 def _links(sets: DataFrame, threshold: float) -> DataFrame:
     """Enough pairs of matching sets to connect all those that match."""
     index = materialize(_inverted_index(sets, threshold))
+    leader = F.expr("min(IF(indexed, struct(size, set_id, rest, parities), NULL)) AS leader")
     lists, measured = materialize_and_measure(
-        index.groupBy("list")
-        .agg(F.expr("min(IF(indexed, struct(size, set_id, rest), NULL)) AS leader"), F.count("*").alias("count"))
-        .where("leader IS NOT NULL AND count > 1"),
+        index.groupBy("list").agg(leader, F.count("*").alias("count")).where("leader IS NOT NULL AND count > 1"),
         largest=F.max("count"),
     )
     long_lists = HotKeys.among(lists.select("list", "count"), measured["largest"])
 
     def candidates(many: DataFrame, few: DataFrame) -> DataFrame:
         pairs = long_lists.join(many, few.select("list", F.struct("*").alias("other")), "list", spread_by="set_id")
+        total = F.col("size") + F.col("other.size")
+        needed = (threshold / (1 + threshold) - _ROUNDING) * total
         # If this is the first signature that two sets share, only the rest of either can add to their overlap.
-        needed = (threshold / (1 + threshold) - _ROUNDING) * (F.col("size") + F.col("other.size"))
         pairs = pairs.where((F.col("label") != F.col("other.label")) & (F.least("rest", "other.rest") >= needed))
+        pairs = pairs.where(total - fewest_unshared(F.col("parities"), F.col("other.parities")) >= 2 * needed)
         return pairs.selectExpr("set_id AS a", "other.set_id AS b")
 
     alone = {"label": F.col("set_id")}
@@ -186,10 +206,11 @@ def _inverted_index(sets: DataFrame, threshold: float) -> DataFrame:
         join_summary(postings, shared, "signature", spread_by="set_id")
         .withColumn("rest", F.row_number().over(commonest_first))
         .where(F.col("rest") >= (threshold - _ROUNDING) * F.col("size"))
+        .join(sets.select("set_id", parities("signatures").alias("parities")).hint("merge"), "set_id")
         .withColumn("below", F.explode(F.lit([0, 1])))
         .select(
             F.xxhash64("signature", length_partition(F.col("size"), threshold) - F.col("below")).alias("list"),
-            *("set_id", "size", "rest"),
+            *("set_id", "size", "rest", "parities"),
             ((F.col("below") == 0) & as_shorter).alias("indexed"),
         )
     )

@@ -7,7 +7,15 @@ import regex
 from pyspark.sql import functions as F
 
 from mailtremor.llm import queries
-from mailtremor.llm.spot_signatures import SpotSigs, fingerprint, jaccard, matches, matching_classes
+from mailtremor.llm.spot_signatures import (
+    SpotSigs,
+    fewest_unshared,
+    fingerprint,
+    jaccard,
+    matches,
+    matching_classes,
+    parities,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -63,6 +71,17 @@ def test_likeness_equals_that_of_the_plain_sets(spark, scheme):
         assert found == [len(x), plain_jaccard(x, y), plain_jaccard(x, y) >= 0.8, x == y]
 
 
+def test_parities_never_overstate_a_difference_and_see_most_of_a_small_one(spark):
+    texts = [*ODD_TEXTS, prose(3_000, 2), *(edited(prose(200, 1), n, n) for n in range(12))]
+    pairs = frame(spark, "a string, b string", list(combinations(texts, 2)))
+    signed = pairs.select(SpotSigs().signatures("a").alias("x"), SpotSigs().signatures("b").alias("y"))
+    bounded = signed.withColumn("bound", fewest_unshared(parities("x"), parities("y")))
+    found = [(bound, len(set(x) ^ set(y))) for x, y, bound in bounded.collect()]
+    assert all(bound <= unshared for bound, unshared in found)
+    bounds, differences = zip(*(pair for pair in found if pair[1] < 30))
+    assert sum(bounds) > 0.85 * sum(differences) > 0
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_classes_lose_no_link(spark, threshold):
     rows = [(number, edited(prose(60 + number % 4 * 9, number % 5), number % 7, number)) for number in range(200)]
