@@ -36,17 +36,22 @@ _PARITY_WORDS = 4
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """A signature is one of the `anchors` and the next `chain` other words, taking every `distance`-th."""
+    """A signature is one of the `anchors` and the next `chain` other words, taking every `distance`-th.
+
+    Any other word starts a chain of its own unless an anchor is among the `reach` words before it. So lists
+    and unlisted languages are covered wherever they lie, and one more anchor takes at most `reach` chains away.
+    """
 
     anchors: frozenset[str] = COMMON_WORDS
     chain: int = 2
     distance: int = 1
+    reach: int = 4
 
     def signatures(self, text: Column | str) -> Column:
         """The sorted, distinct 64-bit hashes of a text's signatures. Case and punctuation do not matter.
 
-        The start of a text is an anchor too. If a text has no other, every word starts a chain; if it has
-        no word, it is its own signature. A null or empty text has none.
+        The start of a text is an anchor too. If a text has no word, it is its own signature. A null or
+        empty text has none.
         """
         text = F.coalesce(text, F.lit(""))
         wordless = F.array_compact(F.array(F.when(text != "", F.xxhash64(text))))
@@ -60,11 +65,15 @@ class SpotSigs:
             def after(seen: Column) -> list[Column]:
                 return [F.get(content, seen + (step * self.distance - 1)) for step in range(1, self.chain + 1)]
 
+            def out_of_reach(place: Column) -> Column:
+                return F.coalesce(*(F.get(places, place - back) for back in range(self.reach + 1))).isNull()
+
             # The anchor at place p that has n anchors before it has p - n content words before it.
             anchored = F.transform(F.array_compact(places), lambda p, n: F.xxhash64(words[p], *after(p - n)))
-            everywhere = F.transform(content, lambda _, place: F.xxhash64(*after(place)))
+            others = F.array_compact(F.transform(places, lambda anchor, p: F.when(anchor.isNull(), p)))
+            unanchored = F.transform(others, lambda p, seen: F.when(out_of_reach(p), F.xxhash64(*after(seen))))
             opening = F.xxhash64(*after(F.lit(0)))
-            return F.when(F.size(content) == F.size(words), everywhere).otherwise(F.array_append(anchored, opening))
+            return F.concat(anchored, F.array_compact(unanchored), F.array(opening))
 
         hashes = let(
             F.transform(words, lambda word, place: F.when(word.isin(sorted(self.anchors)), place)),

@@ -37,7 +37,8 @@ def plain_signatures(text: str | None, scheme: SpotSigs = SpotSigs()) -> set[tup
         return content[scheme.distance - 1 :: scheme.distance][: scheme.chain]
 
     anchored = {(word, *chain_from(place)) for place, word in enumerate(words) if word in scheme.anchors}
-    starts = [0] if anchored else range(len(words))
+    nearby = [words[max(0, place - scheme.reach) : place + 1] for place in range(len(words))]
+    starts = [place for place, near in enumerate(nearby) if place == 0 or scheme.anchors.isdisjoint(near)]
     return anchored | {tuple(chain_from(place)) for place in starts} or {(text,)} - {("",), (None,)}
 
 
@@ -71,6 +72,26 @@ def test_likeness_equals_that_of_the_plain_sets(spark, scheme):
         assert found == [len(x), plain_jaccard(x, y), plain_jaccard(x, y) >= 0.8, x == y]
 
 
+def menu(words: int, anchor_at: int | None = None, stem: str = "item") -> str:
+    items = [f"{stem}{number}" for number in range(words)]
+    return " | ".join(items if anchor_at is None else [*items[:anchor_at], "the", *items[anchor_at:]])
+
+
+def test_one_added_anchor_keeps_the_link_to_an_anchorless_text(spark):
+    pairs = frame(spark, "a string, b string", [(menu(30), menu(30, place)) for place in range(31)])
+    signed = pairs.select(SpotSigs().signatures("a").alias("x"), SpotSigs().signatures("b").alias("y"))
+    assert [linked for (linked,) in signed.select(matches("x", "y")).collect()] == [True] * 31
+
+
+def test_a_stretch_without_anchors_counts_wherever_it_lies(spark):
+    layouts = ["the {}", "{} the", f"{prose(20, 1)} {{}} {prose(20, 2)}"]
+    same_start = menu(90), f"{menu(60)} | {menu(30, stem='other')}"
+    pairs = frame(spark, "a string, b string", [tuple(map(layout.format, same_start)) for layout in layouts])
+    signed = pairs.select(SpotSigs().signatures("a").alias("x"), SpotSigs().signatures("b").alias("y"))
+    for size, likeness in signed.select(F.size("x"), jaccard("x", "y")).collect():
+        assert size > 80 and 0.4 < likeness < 0.65
+
+
 def test_parities_never_overstate_a_difference_and_see_most_of_a_small_one(spark):
     texts = [*ODD_TEXTS, prose(3_000, 2), *(edited(prose(200, 1), n, n) for n in range(12))]
     pairs = frame(spark, "a string, b string", list(combinations(texts, 2)))
