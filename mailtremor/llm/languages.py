@@ -4,6 +4,9 @@ A text is taken as a mixture: each word comes from one language, with the likeli
 n-grams there. Expectation-maximisation finds the proportions. Every further language must raise the
 log-likelihood by more than a penalty, or it is left out (after Lui, Lau and Baldwin, "Automatic
 detection and language identification of multilingual documents", TACL 2014).
+
+A word is a run between ASCII white space. A run in a script without spaces, or one too long to be a
+word, is divided into units of about a word's length, and each of them counts as a word.
 """
 
 from collections import defaultdict
@@ -17,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtremor.llm.batches import SLICE_BYTES, Words, map_slices, offsets_of, sliced
+from mailtremor.llm.batches import SLICE_BYTES, Words, map_slices, offsets_of, ranges, sliced
 from mailtremor.sources.scratch import materialize_and_measure
 
 UNDETERMINED = "und"
@@ -29,11 +32,25 @@ _LONGEST_GRAM = 4
 _HASH_BITS = 17
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _BACKGROUND_SHARE = 0.01
-# No word, however long, speaks against a language by as much as the penalty.
+# No single word or unit speaks against a language by as much as the penalty.
 _STRONGEST_EVIDENCE = 9.0
 _TOLERANCE = 1e-3
 _RESULT_TYPE = "struct<lang: string, score: double, shares: map<string, double>>"
 
+# In a script with spaces, a run of more letters than this is taken for several words.
+_LONGEST_WORD = 30
+# A unit holds about six letters, or fewer in the scripts without spaces, which are given by their code points.
+_UNIT_WIDTH, _LETTER_WIDTH = 12, 2
+_UNSPACED_WIDTHS = {
+    (0x0E00, 0x109F): 3,  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x17FF): 3,  # Khmer
+    (0x3005, 0x312F): 6,  # Kana, Bopomofo
+    (0x31A0, 0xA4CF): 6,  # Han, Yi
+    (0xF900, 0xFAFF): 6,  # Compatibility forms of Han
+    (0xFF66, 0xFF9F): 6,  # Half-width Katakana
+    (0x20000, 0x3FFFF): 6,  # Rare Han
+}
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -116,43 +133,66 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in sliced([batch.filter(pc.equal(batch["lang"], lang))], "text", 4 * SLICE_BYTES):
                 words, occurrences = Words.of(part["text"]).distinct()
                 uses = np.bincount(occurrences).astype(float)
-                for owners, grams in _grams(words):
-                    totals[lang] += np.bincount(grams, uses[owners], 1 << _HASH_BITS)
+                chars, letters, owners = _characters(words)
+                for at, grams in _grams(chars, letters):
+                    totals[lang] += np.bincount(grams, uses[owners[at]], 1 << _HASH_BITS)
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts).astype(np.int32)
         yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "gram": seen, "count": counts[seen]})
 
 
-def _grams(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from one on: the word and the hash of every n-gram of lower-cased letters.
+def _characters(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-cased code points of the runs, each run after a line break; which are letters; and the run of each."""
+    text = b"\n".join([b"", *runs, b"\n" * _LONGEST_GRAM]).decode(errors="replace").lower()
+    chars = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return chars, np.char.isalpha(chars.view("<U1")), np.cumsum(chars == ord("\n")) - 1
+
+
+def _grams(chars: np.ndarray, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from one on: the start and the hash of every n-gram of letters.
 
     The edge of a run of letters counts as a character at either end of an n-gram.
     """
-    text = b"\n".join([b"", *words, b"\n" * _LONGEST_GRAM]).decode(errors="replace").lower()
-    chars = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    owners, letters = np.cumsum(chars == ord("\n")) - 1, np.char.isalpha(chars.view("<U1"))
     codes = np.where(letters, chars, np.uint32(ord(" ")))
     hashes, valid = codes * _HASH_FACTOR, letters
     for length in range(1, _LONGEST_GRAM + 1):
         at = np.flatnonzero(valid)
-        yield owners[at], (hashes[at] >> (32 - _HASH_BITS)).astype(np.intp)
+        yield at, (hashes[at] >> (32 - _HASH_BITS)).astype(np.intp)
         hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ codes[length:]) * _HASH_FACTOR
         valid = letters[:-1] | letters[1:] if length == 1 else valid[:-1] & letters[length - 1 : -1]
 
 
+def _units(chars: np.ndarray, letters: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unit of an n-gram that starts at each character, and each run's number of units: none without a letter."""
+    widths = letters * np.uint8(_LETTER_WIDTH)
+    for (first, last), width in _UNSPACED_WIDTHS.items():
+        widths[letters & (first <= chars) & (chars <= last)] = width
+    starts, before = np.flatnonzero(chars == ord("\n")), offsets_of(widths)
+    totals = np.diff(before[starts], append=before[-1])
+    divided = (np.maximum.reduceat(widths, starts) > _LETTER_WIDTH) | (totals > _LONGEST_WORD * _LETTER_WIDTH)
+    counts = np.maximum(divided * (totals // _UNIT_WIDTH), totals > 0)
+    units, at = offsets_of(counts)[owners], np.flatnonzero(divided[owners])
+    runs = owners[at]
+    units[at] += (before[at] - before[starts[runs]]) * counts[runs] // totals[runs]
+    return units, counts
+
+
 def _word_evidence(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each language's log-likelihood, less the best one's, for every word with a letter; and their number by text."""
     words = Words.of(texts)
     different, occurrences = words.distinct()
-    evidence, has_letter = np.zeros((len(table), len(different)), np.float32), np.zeros(len(different), bool)
-    for owners, grams in _grams(different):
-        has_letter[owners] = True
+    chars, letters, owners = _characters(different)
+    units, counts = _units(chars, letters, owners)
+    first_unit = offsets_of(counts)
+    evidence = np.zeros((len(table), first_unit[-1]), np.float32)
+    for at, grams in _grams(chars, letters):
+        in_unit = units[at]
         for own, log_probabilities in zip(evidence, table):
             # N-grams of all lengths cover the same letters, so their evidence is averaged.
-            own += np.bincount(owners, log_probabilities.take(grams), len(different)) / _LONGEST_GRAM
+            own += np.bincount(in_unit, log_probabilities.take(grams), len(own)) / _LONGEST_GRAM
     evidence = np.maximum(evidence - evidence.max(axis=0), -_STRONGEST_EVIDENCE)
-    counted = has_letter[occurrences]
-    return evidence.take(occurrences[counted], axis=1), np.diff(offsets_of(counted)[words.first])
+    counted = counts[occurrences]
+    return evidence.take(ranges(first_unit[occurrences], counted), axis=1), np.diff(offsets_of(counted)[words.first])
 
 
 @dataclass(frozen=True)

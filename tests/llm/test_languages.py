@@ -55,6 +55,30 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert identified(spark, model, [f"{speech('aa', 40_000)} {speech('bb', 50_000).upper()}"])[0].lang == "bb"
 
 
+@pytest.mark.parametrize("letters", ["山川日月水火木金", "あいうかきくサシ", "กขคงจฉชซ"])
+def test_an_unspaced_paragraph_counts_by_its_length(spark, letters):
+    # The paragraphs are random letters, made up for the test.
+    def paragraph(length: int, seed: int) -> str:
+        return "".join(random.Random(seed).choices(letters, k=length))
+
+    model = learn_languages(documents(spark, [(1, paragraph(5_000, 1), "uu"), (2, speech("aa", 1_000, 1), "aa")]))
+    texts = [
+        f"{paragraph(300, 2)}\n{speech('aa', 3)}\n{paragraph(300, 3)}",
+        f"{paragraph(28, 4)} {speech('aa', 3)}",
+        f"{paragraph(40, 5)} {speech('aa', 100)}",
+    ]
+    long, short, quoting = identified(spark, model, texts)
+    assert [long.lang, short.lang, quoting.lang] == ["uu", "uu", "aa"]
+    assert long.shares["uu"] > 0.95 and 0.05 < quoting.shares["uu"] < 0.2
+    assert [row.lang for row in keep_identified(documents(spark, [(1, texts[0], "uu")]), model).collect()] == ["uu"]
+
+
+def test_words_that_no_ascii_space_parts_are_not_taken_for_one(spark, model):
+    texts = [f"{speech('cc', 90).replace(' ', between)} {speech('aa', 10)}" for between in ("", "\u00a0", ",")]
+    for found in identified(spark, model, texts):
+        assert found.shares == pytest.approx({"cc": 0.9, "aa": 0.1}, abs=0.02)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     texts = [text for _, text in odd_rows()] + ["12 ½ ²", "\u0301", "ª"]
     assert model.languages == ["aa", "bb", "cc"]
