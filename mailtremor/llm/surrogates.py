@@ -5,6 +5,7 @@ however it is written there. Surrogates are then checked against each other and
 values of the corpus, and drawn again until two different values never share one and none is real.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 from hashlib import sha256
@@ -25,15 +26,18 @@ _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _NAME_TAIL = r"[\p{L}\p{M}]*+(?:-\p{Lu}[\p{L}\p{M}]++)?"
 _CAPITALISED = rf"(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}{_NAME_TAIL}"
 _POSSIBLE_NAME = rf"(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}{_NAME_TAIL}"
-_POSSIBLE_PERSON = rf"(?=\p{{Lu}}){_START}(?=({_CAPITALISED}\.?(?: \p{{Lu}}\.)?(?: {_CAPITALISED}){{1,2}}))"
+_SHORT_TITLE = rf"(?=\p{{Lu}}\p{{Ll}})(?i:{'|'.join(ABBREVIATED_TITLES)})\."
+# The repeats are possessive, so a run of any length is matched without recursion.
+_NAME_RUN = rf"(?: (?:\p{{Lu}}\. ?)*+(?:{_SHORT_TITLE}|{_CAPITALISED}))++"
 
 
 def replace_personal_data(documents: DataFrame, secret: str, styles: Sequence[NameStyle] = STYLES) -> DataFrame:
     """All rows and columns, with surrogates in `text`, their number as `n_replaced`, and their `kinds`.
 
     Replaced are the `FORMATS` and people's names. A person is a title or a given name of `styles`,
-    followed by capitalised words; those words are then replaced throughout that document. A given name
-    that no style lists takes the gender of the titles that most often precede it in the corpus.
+    followed by a whole run of capitalised words, perhaps with initials between them; those words are then
+    replaced throughout that document. A given name that no style lists takes the gender of the titles
+    that most often precede it in the corpus.
 
     Texts without personal data, null ones too, are unchanged. Rows that are repeated, or share or lack
     a `doc_id`, are handled like any other. Input columns named like the two new ones are replaced.
@@ -139,14 +143,12 @@ def _by_kind(formats: Sequence[Format], value: Callable[[Format], Column]) -> Co
 
 
 def _people_in(text: Column, styles: Sequence[NameStyle]) -> Column:
-    """The people that a text introduces, with their titles, in lower case and one to a line."""
+    """The people that a text introduces, with their titles, in lower case and one run of words to a line."""
     titles = [*TITLES, *ABBREVIATED_TITLES]
     openers = [*titles, *(f"{title}." for title in ABBREVIATED_TITLES), *(name for own in styles for name in own.given)]
-    people = F.filter(
-        F.regexp_extract_all(text, F.lit(_POSSIBLE_PERSON), 1),
-        lambda words: F.lower(F.substring_index(words, " ", 1)).isin(openers),
-    )
-    return F.lower(F.array_join(people, "\n"))
+    # Openers are tried only before another capital. A match uses up its run, so no run is read once for each word.
+    opener = rf"(?=\p{{Lu}}){_START}(?={_CAPITALISED}\.? \p{{Lu}})(?iu:{'|'.join(map(re.escape, openers))})"
+    return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(opener + _NAME_RUN), 0), "\n"))
 
 
 def _names_of(people: Column) -> dict[str, Column]:
@@ -156,7 +158,7 @@ def _names_of(people: Column) -> dict[str, Column]:
         return F.array_except(F.regexp_extract_all(people, F.lit(pattern), 1), F.lit([*TITLES, *ABBREVIATED_TITLES]))
 
     word = r"([^ .\n]{2,})"
-    given = {gender: words(rf"(?m)^(?:{'|'.join(titles)})\.? {word} ") for gender, titles in GENDERED_TITLES.items()}
+    given = {gender: words(rf"{_START}(?:{'|'.join(own)})\.? (?={word} )") for gender, own in GENDERED_TITLES.items()}
     return {"names": words(word), **given}
 
 

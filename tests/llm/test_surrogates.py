@@ -94,6 +94,25 @@ def test_all_mentions_of_one_entity_agree(spark):
     assert first.lower() == second.lower() != other and first.split("@")[1] == other.split("@")[1]
 
 
+def test_every_part_of_a_long_name_is_replaced(spark):
+    expected = {
+        "Dr. Amelia Rose Whitfield came. Then Whitfield left.": r"Dr\. \w+ \w+ (\w+) came\. Then \1 left\.",
+        "Ask Mary Amelia Rose Okafor Whitfield. Then go.": r"Ask( \w+){5}\. Then go\.",
+        "Dr. Amelia R. J. Whitfield": r"Dr\. \w+ R\. J\. \w+",
+        "Mary Okafor Prof. Mrs. Amelia Rose Whitfield": r"\w+ \w+ Prof\. Mrs\.( \w+){3}",
+    }
+    texts = [row.text for row in replaced(spark, expected)]
+    for text, pattern in zip(texts, expected.values()):
+        assert re.fullmatch(pattern, text)
+        assert not re.search(r"\b(Mary|Amelia|Rose|Okafor|Whitfield)\b", text)
+    assert texts[-1].split()[4].lower() in names.FEMALE_LATIN
+
+
+def test_a_run_of_names_is_followed_to_its_end(spark):
+    (row,) = replaced(spark, ["Mary Rose " * 10_000 + "Okafor Whitfield"])
+    assert row.n_replaced == 20_002
+
+
 def test_spellings_of_one_number_agree(spark):
     texts = ["+33 1 99 00 12 34|01.99.00.12.34|+33 (0)1 99 00 12 34", "00:00:5e:00:53:af|00-00-5E-00-53-AF"]
     for before, after in zip(texts, replaced(spark, texts)):
