@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from mailtremor import schemas
@@ -19,6 +19,8 @@ from mailtremor.streaming.job import StreamJob, on_changes
 
 GRACE_MONTHS = 1
 
+_WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
+
 
 class TokenJob(StreamJob):
     """A job on the tokens of a stream of archived mail."""
@@ -69,23 +71,37 @@ class ClosedMonthCounts(TokenJob):
     and are then appended to the result and dropped from the state.
     """
 
+    def start(
+        self, stream: DataFrame, *, partitions: int | None = None, **trigger: bool | str
+    ) -> list[StreamingQuery]:
+        usual = self.spark.conf.get(_WATERMARK_POLICY)
+        if usual == "min":
+            return super().start(stream, partitions=partitions, **trigger)
+        self.spark.conf.set(_WATERMARK_POLICY, "min")
+        try:
+            return super().start(stream, partitions=partitions, **trigger)
+        finally:
+            self.spark.conf.set(_WATERMARK_POLICY, usual)
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        close = _month_boundary("date_time", 1 + GRACE_MONTHS)
+        clock, close = _month_boundary("stored_at", 0), _month_boundary("date_time", 1 + GRACE_MONTHS)
         late = F.col("stored_at") >= close
-        # Mail that is not counted still moves the clock, so it is emptied rather than filtered out.
-        counted_body = F.when(in_years(F.col("date_time"), self.settings.years) & ~late, F.col("body"))
+        counted = in_years(F.col("date_time"), self.settings.years) & ~late
+        # Mail that is not counted still moves the watermark, so it is emptied rather than filtered out.
         mail = (
             with_calendar(stream)
-            .withColumns({"clock": _month_boundary("stored_at", 0), "close": close, "body": counted_body})
-            .withWatermark("clock", "0 seconds")
+            .withColumns({"due": F.when(counted, close).otherwise(clock), "body": F.when(counted, F.col("body"))})
+            .withWatermark("due", "0 seconds")
         )
-        # Months differ in length, which fixed windows cannot express. Sessions that each last from
-        # a message's arrival until its month's close merge into one window with exactly that end.
-        until_close = F.make_interval(secs=F.unix_seconds("close") - F.unix_seconds("clock"))
+        # The earlier of the two watermarks rules, and that is always the clock's. A count is thus found by
+        # its key alone; the search for a session window would step over the deleted counts of closed months.
+        ticks = stream.select(clock.alias("due")).withWatermark("due", "0 seconds")
         counts = (
-            token_rows(mail, self.stop_list, ["clock", "close", "month"])
-            .groupBy(F.session_window("clock", until_close), "month", "token")
-            .agg(F.count("*").alias("freq"))
+            token_rows(mail, self.stop_list, ["due", "month"])
+            .unionByName(ticks, allowMissingColumns=True)
+            .groupBy("due", "month", "token")
+            .agg(F.count("token").alias("freq"))
+            .where("freq > 0")
             .select(schemas.MONTHLY_COUNTS.names)
         )
         writers = {

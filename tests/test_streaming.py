@@ -10,6 +10,7 @@ import pytest
 from mailtremor import schemas
 from mailtremor.plans import mail_sql, network_sql, sentiment_sql, trends_sql
 from mailtremor.plans.corpus import Corpus
+from mailtremor.session import temporary_options
 from mailtremor.settings import Settings
 from mailtremor.streaming.alerts import KeywordAlerts, KeywordWindows, MonthlyAlertLog, NegativeReport
 from mailtremor.streaming.counts import ClosedMonthCounts, KeywordTrends, MonthlyCounts, NewTokens
@@ -127,6 +128,24 @@ def test_months_close_by_arrival_time_and_never_change(spark, tmp_path):
     assert rows_of(post.job().late_mail().select("file")) == [("late",), ("later",)]
 
 
+@pytest.mark.parametrize("policy", ["min", "max"])
+def test_open_months_keep_one_count_per_key_under_any_watermark_policy(spark, tmp_path, policy):
+    setting = "spark.sql.streaming.multipleWatermarkPolicy"
+    post = Post(spark, tmp_path, ClosedMonthCounts, words(spark, "the"))
+    post.drop([email("1", "2001-01-05", "audit deal"), email("early", "2001-03-20", "audit", stored="2001-01-06")])
+    post.drop([email("2", "2001-01-31", "audit", stored="2001-02-28")])
+    post.drop([email("3", "2001-03-02", "audit merger")])
+    with temporary_options(spark, {setting: policy}):
+        closing, side = post.job().start(post.stream, availableNow=True)
+        assert spark.conf.get(setting) == policy
+    closing.awaitTermination()
+    side.awaitTermination()
+    assert rows_of(post.job().result()) == [("2001-01", "audit", 2), ("2001-01", "deal", 1)]
+    # This operator looks its keys up directly, however many others have been deleted.
+    (state,) = closing.lastProgress.stateOperators
+    assert (state.operatorName, state.numRowsTotal) == ("stateStoreSave", 2)
+
+
 def test_late_mail_withdraws_an_alert(spark, tmp_path):
     post = Post(spark, tmp_path, KeywordAlerts, words(spark, "the"), Settings(keyword_threshold=3))
     january = [email("1", "2001-01-01", "audit one the deal")]
