@@ -6,6 +6,7 @@ Paepcke, "SpotSigs: robust and efficient near duplicate detection in large web c
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mailtremor.functions.arrays import let
 from mailtremor.llm.classes import with_components
-from mailtremor.operators.joins import HotKeys, broadcast_if_small, join_summary
+from mailtremor.operators.joins import HotKeys, bloom_filter, broadcast_if_small, join_summary
 from mailtremor.sources.scratch import Workspace, materialize, materialize_and_measure
 
 THRESHOLD = 0.8
@@ -32,6 +33,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _ROUNDING = 1e-9
 _FIRST_PARTNERS = 8
 _PARITY_WORDS = 4
+_BANDS = 64
+# The share of signatures seen after each pass, in multiples of the share that a match may lack.
+_PASS_ENDS = (1.75, 3, 5)
 
 
 @dataclass(frozen=True)
@@ -129,7 +133,8 @@ def matching_classes(documents: DataFrame, threshold: float = THRESHOLD, scheme:
     The result is exact. Null and empty texts are one class. A repeated row comes back repeated, and a
     class without any id has a null `component_id`.
 
-    Sets meet in an inverted index of their rarest signatures, by length partition. Each list's members
+    Signatures are stored once, and sets with too many that no other has go no further. The remaining
+    sets meet in an inverted index of their rarest signatures, by length partition. Each list's members
     are first compared with one leader, which unites a group of near copies in linear work. Those who are
     then outside a list's largest class try a few partners, and only if they stay outside all the others.
     A pair is ruled out where it meets, without fetching its sets, if their `parities` differ too much.
@@ -137,21 +142,47 @@ def matching_classes(documents: DataFrame, threshold: float = THRESHOLD, scheme:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     workspace = Workspace(documents.sparkSession)
-    signed = materialize(documents.select("doc_id", scheme.signatures("text").alias("signatures")))
-    signed = signed.withColumn("set_id", F.xxhash64("signatures"))
-    sets = materialize(
-        signed.groupBy("set_id").agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("count"), F.first("signatures").alias("signatures")
-        )
-    )
-    signed = materialize(signed.drop("signatures"))
+    signed = documents.select("doc_id", scheme.signatures("text").alias("signatures"))
+    signed = materialize(signed.withColumns({"set_id": F.xxhash64("signatures"), "size": F.size("signatures")}))
+    sets = _matchable_sets(signed, threshold)
+    signed = materialize(signed.select("doc_id", "set_id"))
     workspace.keep_only(signed, sets)
-    components = with_components(sets.drop("signatures"), "set_id", _links(sets, threshold))
+    groups = signed.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
+    components = with_components(groups, "set_id", _links(sets, threshold))
     classes = join_summary(signed, components, "set_id", spread_by="doc_id")
     workspace.keep_only(classes)
     return classes.select("doc_id", "component_id")
 
 
+def _matchable_sets(signed: DataFrame, threshold: float) -> DataFrame:
+    """The distinct sets, without those that are shown to share too few signatures to match another.
+
+    A match has at least `threshold` of a set's signatures. Each pass takes some bands of the hash values
+    and deducts the signatures that only one remaining set has. Most sets without a match are out after
+    the first, so the greater part of their signatures is never shuffled.
+    """
+    remaining, rows = signed.selectExpr("set_id", "size", "size AS shareable").distinct(), signed
+    ends = {min(_BANDS, 1 + int(_BANDS * (1 - threshold) * end)) for end in _PASS_ENDS}
+    for start, end in pairwise([0, *sorted(ends)]):
+        unshared = (
+            rows.select("set_id", F.explode("signatures").alias("signature"))
+            .where(F.pmod("signature", _BANDS).between(start, end - 1))
+            .groupBy("signature")
+            .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last_set_id"))
+            .where("set_id = last_set_id")
+            .groupBy("set_id")
+            .count()
+        )
+        remaining = materialize(
+            remaining.join(unshared, "set_id", "left")
+            .selectExpr("set_id", "size", "shareable - coalesce(count, 0) AS shareable")
+            .where(F.col("shareable") >= (threshold - _ROUNDING) * F.col("size"))
+        )
+        rows = bloom_filter(remaining, "set_id")(signed)
+    sets = rows.groupBy("set_id").agg(F.first("signatures").alias("signatures"))
+    return materialize(sets.join(remaining, "set_id", "left_semi"))
+
+
 def _links(sets: DataFrame, threshold: float) -> DataFrame:
     """Enough pairs of matching sets to connect all those that match."""
     index = materialize(_inverted_index(sets, threshold))
@@ -177,6 +208,8 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
 
     for partners in (_FIRST_PARTNERS, None):
         members = _in_mixed_lists(index, sets, links)
+        # Classes only merge, so a list that is in one class stays so.
+        index = members.select(index.columns)
         strays = members.where("label <> largest.label")
         if partners:
             members = members.where(F.pmod(F.xxhash64("list", "set_id"), F.col("count")) < partners)

@@ -6,7 +6,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from mailtremor.llm import queries
+from mailtremor.llm import queries, spot_signatures
 from mailtremor.llm.spot_signatures import (
     SpotSigs,
     fewest_unshared,
@@ -110,6 +110,23 @@ def test_classes_lose_no_link(spark, threshold):
     assert in_order(matching_classes(documents(spark, rows), threshold).collect()) == from_all_pairs(rows, threshold)
 
 
+def test_only_sets_that_could_match_are_indexed(spark, monkeypatch):
+    indexed, build = [], spot_signatures._inverted_index
+
+    def watched(sets, threshold):
+        indexed.extend(size for (size,) in sets.select(F.size("signatures")).collect())
+        return build(sets, threshold)
+
+    monkeypatch.setattr(spot_signatures, "_inverted_index", watched)
+    just_alike, just_unlike = [menu(41), menu(49)], [menu(41, stem="other"), menu(50, stem="other")]
+    assert plain_jaccard(*map(plain_signatures, just_alike)) == 0.8
+    assert plain_jaccard(*map(plain_signatures, just_unlike)) == 40 / 51
+    with_footer = [f"{prose(100, number)} {prose(50, 99)}" for number in range(40)]
+    rows = list(enumerate([*just_alike, *just_unlike, *with_footer, *with_footer[:10]]))
+    assert in_order(matching_classes(documents(spark, rows)).collect()) == from_all_pairs(rows, 0.8)
+    assert sorted(indexed) == [41, 41, 49, 50]
+
+
 def test_the_query_classifies_every_document(spark, small_tables):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(small_tables, "documents")]
     assert in_order(queries.spot_signature_classes(spark, small_tables).collect()) == from_all_pairs(rows, 0.8)
