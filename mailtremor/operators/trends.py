trends_by_senders: count words from each sender's bundled mail

Symptom: Tasks held an entry for every month, word and sender, a table several times the size of their text, which spills as the mail grows.
Evidence: On 300,000 messages the scan held up to 151 MB in a task and shuffled 8.2 million such entries (179 MB); the next stage held 122 MB.
Fix: Join each sender's bodies of a month and take each word once, so tasks keep one count per word. A first pass measures the mail, so that a prolific sender is split into bundles of about 512 KB.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 410 s, shuffle 2.65 -> 1.18 GB, spill 0.86 -> 0.00 GB, read 0.59 -> 1.18 GB, longest task 67 -> 12 s, peak JVM execution memory of a task 911 -> 118 MB; at 6 GB of input CPU 3978 -> 1274 s, shuffle 14.96 -> 6.98 GB, spill 11.16 -> 0.00 GB, read 3.54 -> 7.07 GB, longest task 80 -> 12 s, peak JVM execution memory of a task 1074 -> 201 MB; with hot keys, at 1 GB of input CPU 684 -> 468 s, shuffle 2.41 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.18 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 940 -> 134 MB.

@@ -20,6 +20,9 @@ from mailtremor.operators.ranking import top_rows
 from mailtremor.settings import DEFAULTS, KEYWORD_THRESHOLD, NON_KEYWORDS, TRENDS_PER_YEAR, Settings
 from mailtremor.sources.scratch import materialize, materialize_and_measure
 
+# About as much of one sender's text as is joined into a single row.
+BUNDLE_BYTES = 1 << 19
+
 
 def with_acceleration(
     counts: DataFrame, *, reset_each_year: bool = True, zero_fill: bool = False, by: Sequence[str] = ()
@@ -110,9 +113,15 @@ def with_share_gain(counts: DataFrame) -> DataFrame:
 
 
 def count_senders(mail: DataFrame, stop_list: DataFrame) -> DataFrame:
-    """Monthly counts in which `freq` is the number of different senders who used the token."""
-    uses = word_rows(drop_incomplete(mail, ["sender"]), ["month", "sender"])
-    return drop_listed(uses.groupBy("month", "token").agg(F.count_distinct("sender").alias("freq")), stop_list)
+    """Monthly counts in which `freq` is the number of different senders who used the token.
+
+    A sender's mail of a month is bundled and gives each word once, so tasks hold a count for each word
+    rather than all its senders. Only senders with several bundles still have to be told apart by name.
+    """
+    bundles = _bundle_bodies(drop_incomplete(mail, ["sender"]))
+    uses = word_rows(bundles, ["month", "split_sender"], distinct=True)
+    senders = F.count_if(F.isnull("split_sender")) + F.count_distinct("split_sender")
+    return drop_listed(uses.groupBy("month", "token").agg(senders.alias("freq")), stop_list)
 
 
 def count_phrases(mail: DataFrame, stop_list: DataFrame) -> DataFrame:
@@ -137,5 +146,21 @@ def daily_bursts(daily_counts: DataFrame, *, days: int = 28, min_freq: int = 20,
     )
 
 
+def _bundle_bodies(mail: DataFrame) -> DataFrame:
+    """Each sender's mail of a `month` as one `body`, or as several that name their `split_sender` if it is long.
+
+    The mail is read twice, first only to measure it, so that no row or task grows with a prolific sender.
+    """
+    # Joining on a struct keeps undated mail within the bound too.
+    keyed = mail.select(F.struct("month", "sender").alias("key"), "body")
+    sizes = keyed.groupBy("key").agg(F.ceil(F.sum(F.octet_length("body")) / BUNDLE_BYTES).alias("parts"))
+    return (
+        keyed.join(broadcast_if_small(sizes.where(F.col("parts") > 1)), "key", "left")
+        .groupBy("key.month", "key.sender", F.pmod(F.xxhash64("body"), "parts").alias("part"))
+        .agg(F.concat_ws(" ", F.collect_set("body")).alias("body"))
+        .select("month", F.when(F.isnotnull("part"), F.col("sender")).alias("split_sender"), "body")
+    )
+
+
 def _token_series(reset_each_year: bool, by: Sequence[str] = ()) -> WindowSpec:
     return Window.partitionBy([*by, "token", "year"] if reset_each_year else [*by, "token"]).orderBy("month")

@@ -13,19 +13,20 @@ from mailtremor.jobs import stages
 from mailtremor.jobs.archive import TrendArchive
 from mailtremor.operators import word_lists
 from mailtremor.operators.books import pages_in_ranges
-from mailtremor.operators.cleaning import clean_bodies, token_rows
+from mailtremor.operators.cleaning import clean_bodies, token_rows, word_rows
 from mailtremor.operators.emails import bodies_by_month, mail_of_years
 from mailtremor.operators.extraction import one_message_per_file
 from mailtremor.operators.joins import HotKeys, bloom_filter, broadcast_if_small, join_summary
 from mailtremor.operators.keywords import score_keyword_sentences
 from mailtremor.operators.ranking import rank_rows, top_rows
+from mailtremor.operators.trends import count_senders
 from mailtremor.plans import books, network, phases, sentiment, trends
 from mailtremor.plans.corpus import Corpus
 from mailtremor.session import temporary_options
 from mailtremor.sources.dumps import read_dump
 from mailtremor.sources.tables import Tables, spread
 from tests.builders import table, words
-from tests.comparison import assert_same
+from tests.comparison import assert_same, rows_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -128,6 +129,25 @@ def test_a_common_word_is_split_against_a_huge_stop_list(spark, no_automatic_bro
     assert "skew=true" in plan_of(tokens)
 
 
+def test_senders_are_counted_from_bundles_of_bounded_size(spark, monkeypatch):
+    seen = {}
+
+    def watched_word_rows(texts, *arguments, **options):
+        seen.update(texts=texts, uses=word_rows(texts, *arguments, **options))
+        return seen["uses"]
+
+    monkeypatch.setattr("mailtremor.operators.trends.word_rows", watched_word_rows)
+    # Made-up mail: 2.4 MB from one machine, and as much from 100 people.
+    mail = spark.range(4_000).selectExpr(
+        "'2001-01' AS month",
+        "IF(id < 2000, 'machine', string(id % 100)) AS sender",
+        "repeat('audit ', 200) || id AS body",
+    )
+    assert rows_of(count_senders(mail, words(spark))) == [("2001-01", "audit", 101)]
+    assert seen["uses"].count() < 110 and seen["uses"].distinct().count() == 2
+    assert seen["texts"].where("length(body) > 700000").isEmpty()
+
+
 def test_scoring_opens_only_the_bodies_of_keyword_months(spark, awkward_tables):
     corpus = Corpus(spark, awkward_tables)
     corpus.folder.write_trends(corpus.trends)

@@ -4,8 +4,9 @@ import pytest
 
 from mailtremor import schemas
 from mailtremor.operators import phases, trends, vocabulary
+from mailtremor.operators.emails import with_calendar
 from mailtremor.settings import Settings
-from tests.builders import table
+from tests.builders import email, emails, table, words
 from tests.comparison import rows_of
 
 
@@ -48,6 +49,37 @@ def test_keywords_are_picked_after_the_cut(spark):
     assert keywords(keyword_threshold=9, non_keywords=()) == set(jumps)
 
 
+@pytest.mark.parametrize("bundle_bytes", [1, 20, 1_000])
+def test_a_sender_counts_once_however_their_mail_is_bundled(spark, monkeypatch, bundle_bytes):
+    monkeypatch.setattr(trends, "BUNDLE_BYTES", bundle_bytes)
+    # This mail is made up for the test.
+    rows = [
+        *[email("1", "2001-01-05", "Audit the audit")] * 2,
+        email("2", "2001-01-06", "deal au"),
+        email("2", "2001-01-07", "dit, audit!"),
+        email("3", "2001-01-08", None),
+        email("4", "2001-01-08", "audit", sender="lee, ann"),
+        email("5", "2001-01-08", "audit deal", sender="Diaz, Bo"),
+        email("6", "2001-01-09", "audit merger", sender=None),
+        email("7", "2001-01-09", "audit merger", sender=""),
+        email("8", "2001-02-01", "audit"),
+        email("9", "2001-03-01", None),
+        email("10", "2001-04-01", ""),
+        email("11", None, "undated audit"),
+        email("12", None, "audit undated"),
+    ]
+    mail, stop_list = with_calendar(emails(spark, rows)), words(spark, "the")
+    assert rows_of(trends.count_senders(mail, stop_list)) == [
+        (None, "audit", 1),
+        (None, "undated", 1),
+        ("2001-01", "audit", 3),
+        ("2001-01", "deal", 2),
+        ("2001-01", "dit", 1),
+        ("2001-02", "audit", 1),
+    ]
+    assert trends.count_senders(mail.limit(0), stop_list).isEmpty()
+
+
 def test_drift_runs_from_zero_for_equal_months_to_one_for_disjoint_ones(spark):
     series = counts(
         spark, ("2001-01", "a", 1), ("2001-01", "b", 2), ("2001-02", "a", 3), ("2001-02", "b", 6), ("2001-05", "c", 1)
