@@ -2,12 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mailtremor import schemas
-from mailtremor.functions.dates import utc_date
+from mailtremor.functions.dates import in_years, utc_date
 from mailtremor.functions.text import first_line
 from mailtremor.operators.cleaning import clean_bodies, count_cleaned_tokens
 from mailtremor.operators.emails import bodies_by_month, mail_of_years
@@ -41,18 +43,33 @@ def extract(folder: StudyFolder, dump: DataFrame, settings: Settings = DEFAULTS)
 
 
 def clean(
-    folder: StudyFolder, emails: DataFrame, stop_list: DataFrame, settings: Settings = DEFAULTS, *, keep: bool = False
+    folder: StudyFolder,
+    emails: DataFrame,
+    stop_list: DataFrame,
+    settings: Settings = DEFAULTS,
+    earlier: Cleaning | None = None,
+    *,
+    keep: bool = False,
 ) -> Cleaning:
     """Store the content words of the study's years, and report which years there were.
 
-    The store holds only dates and words; `keep` also retains the cleaned rows with file and names.
+    The store holds only dates and words; `keep` also retains the newly cleaned rows with file and names.
+    Years that an `earlier` cleaning of the same mail by the same rules has stored stay as they are.
     """
     seen = Observation()
-    observed = emails.observe(seen, F.collect_set(F.struct(F.year(utc_date("date_time")))).alias("years"))
-    cleaned = clean_bodies(mail_of_years(observed, settings.years), stop_list, legacy=settings.legacy)
+    missing = [year for year in settings.years if not earlier or year not in earlier.years_after]
+    if earlier:
+        # The mail's years are known, so the scan may skip all rows but those of the missing ones.
+        sent = (in_years(F.col("date_time"), range(year, year + 1)) for year in missing if year in earlier.years_before)
+        emails = emails.where(reduce(or_, sent, F.lit(False)))
+    else:
+        emails = emails.observe(seen, F.collect_set(F.struct(F.year(utc_date("date_time")))).alias("years"))
+    cleaned = clean_bodies(mail_of_years(emails, settings.years), stop_list, legacy=settings.legacy)
     kept = materialize(cleaned.select(schemas.CLEAN_EMAILS.names)) if keep else None
-    after = folder.write_clean_bodies(kept if keep else cleaned, settings.years)
-    before = sorted((year for (year,) in seen.get["years"]), key=lambda year: (year is not None, year))
+    folder.write_clean_bodies(kept if keep else cleaned, missing)
+    found = earlier.years_before if earlier else (year for (year,) in seen.get["years"])
+    before = sorted(found, key=lambda year: (year is not None, year))
+    after = [year for year in before if year in settings.years]
     log.info("Years in the mail: %s. Years kept: %s.", before, after)
     return Cleaning(before, after, kept)
 

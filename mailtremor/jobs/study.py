@@ -38,12 +38,13 @@ _PROGRESS_FILE = "_progress.json"
 
 @dataclass(frozen=True)
 class Progress:
-    """What a study was started with, and its complete stages in order."""
+    """What a study was started with, its complete stages in order, and the years that `cleaning` has finished."""
 
     dump: str
     word_lists: str
     settings: Settings
     complete: tuple[str, ...] = ()
+    cleaning: stages.Cleaning | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Progress":
@@ -51,7 +52,9 @@ class Progress:
         if note is None:
             raise FileNotFoundError(f"No study has been started in {path}")
         saved = json.loads(note)
-        return cls(saved["dump"], saved["word_lists"], Settings(**saved["settings"]), tuple(saved["complete"]))
+        settings = Settings(**saved["settings"])
+        cleaning = stages.Cleaning(**saved["cleaning"]) if saved.get("cleaning") else None
+        return cls(saved["dump"], saved["word_lists"], settings, tuple(saved["complete"]), cleaning)
 
     def save(self, spark: SparkSession, path: str) -> None:
         filesystem.write_note(spark, f"{path}/{_PROGRESS_FILE}", json.dumps(asdict(self), indent=2))
@@ -92,7 +95,8 @@ def resume_study(
     """Go on with the study in `output` from its stored files, skipping the complete stages.
 
     The stage named in `redo`, the first that new `settings` affect, or the first that has lost a
-    folder, runs again with all after it.
+    folder, runs again with all after it. A year's cleaned bodies do not depend on which other years are
+    studied, so only missing years are cleaned. After a change to the stop list, `redo` the stage "clean".
     """
     _check_stage(redo or until)
     saved = Progress.load(spark, output)
@@ -103,7 +107,11 @@ def resume_study(
         if stage == redo or affected or not _is_stored(stage, folder, settings):
             break
         still_valid.append(stage)
-    return _run(folder, replace(saved, settings=settings, complete=tuple(still_valid)), until)
+    cleaning = None
+    if saved.cleaning and "extract" in still_valid and redo != "clean":
+        intact = [year for year in saved.cleaning.years_after if folder.holds("clean_bodies", [year])]
+        cleaning = replace(saved.cleaning, years_after=intact)
+    return _run(folder, replace(saved, settings=settings, complete=tuple(still_valid), cleaning=cleaning), until)
 
 
 def report_every_year(spark: SparkSession, output: str, settings: Settings) -> DataFrame:
@@ -149,20 +157,20 @@ def _run(folder: StudyFolder, progress: Progress, until: str) -> StudyFolder:
     progress.save(folder.spark, folder.path)
     for stage in order[len(progress.complete) : order.index(until) + 1]:
         log.info("Running stage %s in %s", stage, folder.path)
-        _run_stage(stage, folder, progress)
-        progress = replace(progress, complete=(*progress.complete, stage))
+        progress = replace(_run_stage(stage, folder, progress), complete=(*progress.complete, stage))
         progress.save(folder.spark, folder.path)
     return folder
 
 
-def _run_stage(stage: str, folder: StudyFolder, progress: Progress) -> None:
+def _run_stage(stage: str, folder: StudyFolder, progress: Progress) -> Progress:
     lists, settings = Tables(folder.spark, progress.word_lists), progress.settings
     match stage:
         case "extract":
             stages.extract(folder, read_dump(folder.spark, progress.dump), settings)
         case "clean":
             stop_list = build_stop_list(lists.read("stop_words"), lists.read("first_names"))
-            stages.clean(folder, folder.read_emails(), stop_list, settings)
+            cleaning = stages.clean(folder, folder.read_emails(), stop_list, settings, progress.cleaning)
+            progress = replace(progress, cleaning=cleaning)
         case "trends":
             stages.trends(folder, settings)
         case "score":
@@ -170,3 +178,4 @@ def _run_stage(stage: str, folder: StudyFolder, progress: Progress) -> None:
             stages.score(folder, lexicon, settings)
         case "report":
             stages.report(folder, settings)
+    return progress

@@ -1,5 +1,6 @@
 """The batch jobs end to end, including reruns and failures. All mail here is made up for the tests."""
 
+import json
 import shutil
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from mailtremor.plans.trends_sql import TRENDS
 from mailtremor.settings import DEFAULTS, Settings
 from mailtremor.sources.csv_files import write_csv
 from mailtremor.sources.dumps import read_dump
+from mailtremor.sources.filesystem import read_note, write_note
 from mailtremor.sources.study_folder import StudyFolder
 from mailtremor.sources.tables import Tables
 from tests.builders import email, emails, table, words
@@ -94,6 +96,68 @@ def test_a_restudy_equals_a_first_run_with_its_settings(spark, awkward_tables, d
     assert (tmp_path / "redone/negative_report_2002_min1_max-0.1").is_dir()
 
 
+@pytest.fixture
+def cleaned_study(spark, awkward_tables, tmp_path) -> StudyFolder:
+    """A study of 1999 to 2001, run as far as cleaning, on a dump with repeated files and missing parts."""
+    rows = [
+        ("1", "Date: 1 May 1998 09:00:00 +0000\n\nmerger"),
+        *[("2", "Date: 1 May 2000 09:00:00 +0000\n\naudit the\naudit")] * 2,
+        ("3", "Date: 1 Jan 2002 00:30:00 +0100\n\nledger"),
+        (None, "Date: 31 Dec 2001 23:30:00 -0100\n\nbonus"),
+        ("4", "Date: 1 May 2002 09:00:00 +0000\n\n"),
+        ("5", "Subject: undated\n\nlonely"),
+        ("6", None),
+    ]
+    write_csv(table(spark, schemas.RAW_EMAILS, rows), f"{tmp_path}/dump")
+    return run_study(spark, f"{tmp_path}/dump", awkward_tables, f"{tmp_path}/out", until="clean")
+
+
+def cleaned_bodies_of(folder: StudyFolder, settings: Settings) -> list[tuple]:
+    resume_study(folder.spark, folder.path, settings, until="clean")
+    assert folder.holds("clean_bodies", settings.years)
+    return rows_of(folder.read_clean_bodies(settings.years).drop("date"))
+
+
+ALL_CLEANED = [(1998, "merger"), (2000, "audit audit"), (2001, "ledger"), (2002, ""), (2002, "bonus")]
+
+
+@pytest.mark.parametrize("own", [Settings(1998, 2003), Settings(2001, 2002), Settings(2001, 2001)])
+def test_a_restudy_cleans_only_the_years_that_it_adds(spark, cleaned_study, own):
+    files = set(cleaned_study.read_clean_bodies([2000, 2001]).inputFiles())
+    expected = [row for row in ALL_CLEANED if row[0] in own.years]
+    assert cleaned_bodies_of(cleaned_study, own) == expected
+    assert set(cleaned_study.read_clean_bodies([2000, 2001]).inputFiles()) == files
+    cleaning = Progress.load(spark, cleaned_study.path).cleaning
+    assert cleaning.years_before == [None, 1998, 2000, 2001, 2002]
+    assert cleaning.years_after == sorted({year for year, _ in expected})
+
+
+def test_a_year_that_was_cleaned_by_other_rules_is_not_reused(cleaned_study):
+    cleaned_bodies_of(cleaned_study, Settings(2001, 2001, legacy=True))
+    assert cleaned_bodies_of(cleaned_study, Settings(2000, 2000, legacy=True)) == [(2000, "audit the audit")]
+
+
+def test_a_half_written_added_year_is_cleaned_again(cleaned_study, monkeypatch):
+    def stop_midway(*_):
+        (year := Path(cleaned_study.path, "clean_bodies/year=2002")).mkdir()
+        (year / "part-half.csv").write_text("date,cleaned_body\n2002-05-05,half wri")
+        fail()
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(StudyFolder, "write_clean_bodies", stop_midway)
+        cleaned_bodies_of(cleaned_study, Settings(1998, 2002))
+    assert cleaned_bodies_of(cleaned_study, Settings(1998, 2002)) == ALL_CLEANED
+
+
+def test_a_study_without_a_record_of_its_cleaned_years_cleans_them_all(spark, cleaned_study):
+    note = f"{cleaned_study.path}/_progress.json"
+    saved = json.loads(read_note(spark, note))
+    write_note(spark, note, json.dumps({key: value for key, value in saved.items() if key != "cleaning"}))
+    files = set(cleaned_study.read_clean_bodies().inputFiles())
+    assert cleaned_bodies_of(cleaned_study, Settings(1998, 2002)) == ALL_CLEANED
+    assert files.isdisjoint(cleaned_study.read_clean_bodies().inputFiles())
+
+
 @pytest.mark.parametrize(
     ("legacy", "expected"),
     [
