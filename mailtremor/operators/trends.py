phrase_trends: shuffle rare phrases only as hashes

Symptom: The text of every monthly phrase was shuffled twice, to count it and to compare its months, although few phrases occur often enough to be a trend.
Evidence: On 300,000 messages (0.07 GB) the two shuffles carried 5.5 and 5.2 million rows, 118 MB each, for a result of 300 rows.
Fix: Store the tokens once, count phrases by hash, and count by text only each month's most frequent. A year in which any other phrase could still be a trend is counted in full, so the rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 647 -> 516 s, shuffle 1.87 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.42 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 2895 -> 2631 s, shuffle 8.92 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 9.69 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 685 -> 801 s, shuffle 1.86 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.42 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -17,12 +17,21 @@ from mailtremor.operators.cleaning import drop_listed, with_tokens, word_rows
 from mailtremor.operators.emails import drop_incomplete
 from mailtremor.operators.joins import broadcast_if_small
 from mailtremor.operators.ranking import top_rows
+from mailtremor.session import temporary_options
 from mailtremor.settings import DEFAULTS, KEYWORD_THRESHOLD, NON_KEYWORDS, TRENDS_PER_YEAR, Settings
 from mailtremor.sources.scratch import materialize, materialize_and_measure
 
 # About as much of one sender's text as is joined into a single row.
 BUNDLE_BYTES = 1 << 19
 
+# A month's shortlist is ranked in lots, each with as many places as there are trends, or this minimum.
+# Its length affects cost only, never results.
+SHORTLIST_LOTS = 10
+MIN_PLACES_PER_LOT = 100
+
+# Stored tokens are denser than mail. A task that took several files would count more text than a task of the scan.
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1g"}
+
 
 def with_acceleration(
     counts: DataFrame, *, reset_each_year: bool = True, zero_fill: bool = False, by: Sequence[str] = ()
@@ -124,14 +133,13 @@ def count_senders(mail: DataFrame, stop_list: DataFrame) -> DataFrame:
     return drop_listed(uses.groupBy("month", "token").agg(senders.alias("freq")), stop_list)
 
 
-def count_phrases(mail: DataFrame, stop_list: DataFrame) -> DataFrame:
-    """Monthly counts in which `token` is two consecutive tokens of a message, joined by a space."""
-    return (
-        with_tokens(mail, stop_list)
-        .select("month", F.inline(adjacent_pairs("tokens")))
-        .groupBy("month", F.concat_ws(" ", "left", "right").alias("token"))
-        .agg(F.count("*").alias("freq"))
-    )
+def count_phrases(mail: DataFrame, stop_list: DataFrame, *, for_trends: Settings | None = None) -> DataFrame:
+    """Monthly counts in which `token` is two consecutive tokens of a message, joined by a space.
+
+    With `for_trends`, phrases are left out where it is certain that they are no trends under those settings.
+    """
+    texts = with_tokens(mail, stop_list).select("month", "tokens")
+    return _count_possible_trends(texts, for_trends) if for_trends else _count_pairs(_word_pairs(texts))
 
 
 def daily_bursts(daily_counts: DataFrame, *, days: int = 28, min_freq: int = 20, factor: int = 5) -> DataFrame:
@@ -162,5 +170,45 @@ def _bundle_bodies(mail: DataFrame) -> DataFrame:
     )
 
 
+def _word_pairs(texts: DataFrame) -> DataFrame:
+    pairs = texts.withColumn("year", year_of("month")).select("year", "month", F.inline(adjacent_pairs("tokens")))
+    return pairs.withColumn("hash", F.hash("left", "right"))
+
+
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("month", F.concat_ws(" ", "left", "right").alias("token")).agg(F.count("*").alias("freq"))
+
+
+def _count_possible_trends(texts: DataFrame, settings: Settings) -> DataFrame:
+    """A part of the phrase counts that has the same trends as the whole.
+
+    A jump is smaller than the count that it reaches. So if a year's last trend among the shortlisted phrases
+    jumps by as much as any other phrase can occur, no other can displace it. Otherwise the year is counted in full.
+    """
+    n, pairs = settings.trends_per_year, _word_pairs(materialize(texts))
+    with temporary_options(texts.sparkSession, _ONE_FILE_PER_TASK):
+        shortlist = broadcast_if_small(_shortlist(pairs, max(n, MIN_PLACES_PER_LOT)))
+    listed = materialize(_count_pairs(pairs.join(shortlist, ["year", "hash"], "left_semi")))
+    ceilings = shortlist.groupBy("year").agg(F.max("ceiling").alias("ceiling"))
+    last_trends = find_trends(listed, n).where(F.col("rank") == n).join(ceilings, "year")
+    settled = [row.year for row in last_trends.where("acceleration >= ceiling").collect()]
+    unsettled = [year for year in settings.years if year not in settled]
+    # Full counts come from the mail rather than the stored tokens, which keeps their tasks to the size of a split.
+    return counts_of_years(listed, settled).union(counts_of_years(_count_pairs(_word_pairs(texts)), unsettled))
+
+
+def _shortlist(pairs: DataFrame, places: int) -> DataFrame:
+    """The `year` and `hash` of each month's most frequent phrases: a table that does not grow with the mail.
+
+    No other phrase occurs more often in a month than its year's largest `ceiling`. A hash is much smaller
+    to shuffle than a phrase, and a collision can only overstate a count.
+    """
+    repeated = pairs.groupBy("month", "hash").count().where(F.col("count") > 1)
+    lots = repeated.withColumn("lot", F.pmod("hash", F.lit(SHORTLIST_LOTS)))
+    leaders = top_rows(lots, places, [F.desc("count"), "hash"], by=["month", "lot"])
+    ceiling = F.when(F.col("rank") == places, F.col("count")).otherwise(1)
+    return leaders.select(year_of("month").alias("year"), "hash", ceiling.alias("ceiling"))
+
+
 def _token_series(reset_each_year: bool, by: Sequence[str] = ()) -> WindowSpec:
     return Window.partitionBy([*by, "token", "year"] if reset_each_year else [*by, "token"]).orderBy("month")

@@ -97,7 +97,7 @@ def trends_own_text(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def phrase_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The two-word phrases whose monthly count jumps most."""
     corpus = Corpus(spark, data_dir, settings)
-    counts = trends.count_phrases(corpus.mail, corpus.stop_list)
+    counts = trends.count_phrases(corpus.mail, corpus.stop_list, for_trends=settings)
     return _trends_of(counts, settings).withColumnRenamed("token", "phrase")
 
 

@@ -19,11 +19,13 @@ from mailtremor.operators.extraction import one_message_per_file
 from mailtremor.operators.joins import HotKeys, bloom_filter, broadcast_if_small, join_summary
 from mailtremor.operators.keywords import score_keyword_sentences
 from mailtremor.operators.ranking import rank_rows, top_rows
-from mailtremor.operators.trends import count_senders
+from mailtremor.operators.trends import count_phrases, count_senders
 from mailtremor.plans import books, network, phases, sentiment, trends
 from mailtremor.plans.corpus import Corpus
 from mailtremor.session import temporary_options
+from mailtremor.settings import Settings
 from mailtremor.sources.dumps import read_dump
+from mailtremor.sources.scratch import materialize
 from mailtremor.sources.tables import Tables, spread
 from tests.builders import table, words
 from tests.comparison import assert_same, rows_of
@@ -148,6 +150,25 @@ def test_senders_are_counted_from_bundles_of_bounded_size(spark, monkeypatch):
     assert seen["texts"].where("length(body) > 700000").isEmpty()
 
 
+def test_rare_phrases_are_dropped_before_their_text_is_shuffled(spark, no_automatic_broadcast, monkeypatch):
+    plans = []
+
+    def watched_materialize(rows):
+        plans.append(plan_of(rows).partition("\n\n")[0])
+        return materialize(rows)
+
+    monkeypatch.setattr("mailtremor.operators.trends.materialize", watched_materialize)
+    # Made-up mail: every message has one common phrase and one of its own.
+    mail = spark.range(1_000, 5_000).selectExpr(
+        "IF(id < 2000, '2001-01', '2001-02') AS month",
+        "'audit due ' || translate(id, '0123456789', 'abcdefghij') AS body",
+    )
+    counts = count_phrases(mail, words(spark), for_trends=Settings(2001, 2001, trends_per_year=1))
+    assert rows_of(counts) == [("2001-01", "audit due", 1_000), ("2001-02", "audit due", 3_000)]
+    assert re.findall("Exchange|LeftSemi|Generate", plans[-1])[:3] == ["Exchange", "LeftSemi", "Generate"]
+    assert "Generate" not in plan_of(counts)
+
+
 def test_scoring_opens_only_the_bodies_of_keyword_months(spark, awkward_tables):
     corpus = Corpus(spark, awkward_tables)
     corpus.folder.write_trends(corpus.trends)

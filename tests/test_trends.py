@@ -1,13 +1,16 @@
 """Worked examples of jumps, keywords and the statistics built on counts."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from mailtremor import schemas
 from mailtremor.operators import phases, trends, vocabulary
-from mailtremor.operators.emails import with_calendar
+from mailtremor.operators.emails import mail_of_years, with_calendar
 from mailtremor.settings import Settings
 from tests.builders import email, emails, table, words
-from tests.comparison import rows_of
+from tests.comparison import assert_same, rows_of
 
 
 def counts(spark, *rows):
@@ -80,6 +83,79 @@ def test_a_sender_counts_once_however_their_mail_is_bundled(spark, monkeypatch,
     assert trends.count_senders(mail.limit(0), stop_list).isEmpty()
 
 
+@pytest.fixture
+def three_places(monkeypatch):
+    monkeypatch.setattr(trends, "SHORTLIST_LOTS", 1)
+    monkeypatch.setattr(trends, "MIN_PLACES_PER_LOT", 3)
+
+
+def mail_with(series: dict[str, list[int]], year: int = 2001) -> list[tuple]:
+    """Made-up messages of one phrase each, as many in each month from January on as `series` says."""
+    return [
+        email("1", f"{year}-{month:02}-15", phrase)
+        for phrase, freqs in series.items()
+        for month, freq in enumerate(freqs, 1)
+        for _ in range(freq)
+    ]
+
+
+def phrase_trends_as_in_full(spark, rows: list[tuple], n: int) -> list[tuple]:
+    mail, stop_list = mail_of_years(emails(spark, rows)), words(spark, "the")
+    found = trends.find_trends(trends.count_phrases(mail, stop_list, for_trends=Settings(trends_per_year=n)), n)
+    assert_same(found, trends.find_trends(trends.count_phrases(mail, stop_list), n))
+    return [row[2:] for row in rows_of(found.select("year", "rank", "token", "acceleration"))]
+
+
+STEADY = {"kind regards": [30, 30, 30], "dear all": [6, 6, 6]}
+
+
+@pytest.mark.parametrize(
+    ("series", "expected"),
+    [
+        pytest.param({"audit due": [1, 0, 20], "big deal": [5, 5, 5]}, ("audit due", 19), id="from a single use"),
+        pytest.param({"audit due": [1, 5], "big deal": [20, 23]}, ("audit due", 4), id="behind steady phrases"),
+        pytest.param({"audit due": [1, 5], "big deal": [20, 24]}, ("audit due", 4), id="tied with a frequent one"),
+        pytest.param({"audit due": [1, 1], "big deal": [20, 10]}, ("audit due", 0), id="when nothing rises"),
+    ],
+)
+def test_a_rare_phrase_is_found_if_it_jumps_most(spark, three_places, series, expected):
+    rows = mail_with({"big deal": [1, 9], "odd one": [1, 1]}, 2000) + mail_with(STEADY | series)
+    assert phrase_trends_as_in_full(spark, rows, 1) == [("big deal", 8), expected]
+
+
+def test_phrases_with_one_hash_keep_their_own_counts(spark, three_places):
+    phrase = F.concat(F.lit("audit "), F.translate(F.md5(F.col("id").cast("string")), "0123456789", "ghijklmnop"))
+    by_hash = spark.range(300_000).groupBy(F.hash(phrase)).agg(F.collect_list(phrase).alias("phrases"))
+    rising, falling = by_hash.where("size(phrases) = 2").first().phrases
+    assert phrase_trends_as_in_full(spark, mail_with({rising: [1, 9], falling: [9, 1]}), 1) == [(rising, 8)]
+
+
+@pytest.mark.parametrize("n", [2, 5, 60])
+def test_shortlisted_phrases_have_the_trends_of_all(spark, monkeypatch, n):
+    monkeypatch.setattr(trends, "MIN_PLACES_PER_LOT", 3)
+    generator, letters = random.Random(n), "abcdefghij"
+    phrases = [f"{left * 3} {right * 3}" for left in letters for right in letters]
+    rows = []
+    for year in (1999, 2000, 2001):
+        series = {p: [generator.randrange(2 + 90 // rank) for _ in range(4)] for rank, p in enumerate(phrases, 1)}
+        rows += mail_with(series, year)
+    assert len(phrase_trends_as_in_full(spark, rows, n)) == 3 * n
+
+
+def test_phrase_trends_of_sparse_and_incomplete_mail(spark):
+    # This mail is made up for the test.
+    rows = [
+        *[email("1", "2001-01-05", "Audit the books", sender=None)] * 2,
+        email("2", "2001-03-05", "audit books now"),
+        email("3", "2000-01-05", None),
+        email("4", "2000-02-05", ""),
+        email("5", "2000-03-05", "audit"),
+        email("6", None, "audit books"),
+    ]
+    assert phrase_trends_as_in_full(spark, rows, 9) == [("audit books", -1), ("audit books", None), ("books now", None)]
+    assert phrase_trends_as_in_full(spark, [], 9) == []
+
+
 def test_drift_runs_from_zero_for_equal_months_to_one_for_disjoint_ones(spark):
     series = counts(
         spark, ("2001-01", "a", 1), ("2001-01", "b", 2), ("2001-02", "a", 3), ("2001-02", "b", 6), ("2001-05", "c", 1)
